@@ -1,4 +1,4 @@
-"""Ranking accounts by how far their earning and spending departs from that of ordinary users."""
+"""Ranking accounts by how far their earning and spending departs from that of their peers."""
 
 from dataclasses import dataclass
 
@@ -8,37 +8,51 @@ from pyspark.sql import functions as F
 from pointledger.functions.money import ratio
 from pointledger.functions.times import day_of
 from pointledger.operators import activity
-from pointledger.operators.frames import small_frame, with_computed
+from pointledger.operators.frames import with_computed
 from pointledger.operators.ranking import running_totals
 from pointledger.session import materialize
 from pointledger.sinks.lake import Lake
 from pointledger.sources.tables import read_staged
 
+# Accounts are peers in a habit if it was observed 1, 2-3, 4-7, 8-15, 16-31, or 32 and more times.
+PEER_BANDS = 6
+# A band with fewer accounts than this is measured against all accounts instead.
+LEAST_PEERS = 30
+# Habits in which nearly all peers agree still allow for a difference of this much, in logarithms.
+LEAST_SPREAD = 0.15
+# Fewer hours than this look even by chance too often.
+HOURS_FOR_VARIATION = 16
+
 
 @dataclass(frozen=True)
 class Habit:
-    """A logarithmic measure of behaviour, and the column that counts the evidence for it.
+    """A measure of behaviour, the column that counts its observations, and what an extreme means.
 
     `direction` is 1 where a high value is suspicious, and -1 where a low one is.
     """
 
-    reason: str
+    name: str
     evidence: str
+    reason: str
     direction: int = 1
 
+    @property
+    def log_value(self) -> Column:
+        return F.log(F.abs(self.name) + 0.01)
 
-HABITS = {
-    "hours_per_day": Habit("active_for_too_many_hours", "active_days"),
-    "rows_per_hour": Habit("shared_by_many_devices", "earning_hours"),
-    "points_per_row": Habit("earns_too_much_without_spending", "unpaid_hours"),
-    "points_variation": Habit("earns_too_evenly", "unpaid_hours", direction=-1),
-    "purchases_per_hour": Habit("buys_too_often", "earning_hours"),
-    "mean_price": Habit("pays_unusual_prices", "purchases"),
-}
-# An account with this much evidence has 71% of its deviation counted, so one odd hour flags nobody.
-EVIDENCE_NEEDED = 5
-# Habits in which nearly all users agree still allow for a difference of this much, in logarithms.
-LEAST_SPREAD = 0.15
+    @property
+    def band(self) -> Column:
+        return F.least(F.floor(F.log2(F.col(self.evidence) + 0.5)), F.lit(PEER_BANDS - 1))
+
+
+HABITS = (
+    Habit("hours_per_day", "active_days", "active_for_too_many_hours"),
+    Habit("rows_per_hour", "earning_hours", "shared_by_many_devices"),
+    Habit("points_per_row", "unpaid_hours", "earns_too_much_without_spending"),
+    Habit("points_variation", "unpaid_hours", "earns_too_evenly", direction=-1),
+    Habit("purchases_per_hour", "earning_hours", "buys_too_often"),
+    Habit("mean_price", "purchases", "pays_unusual_prices"),
+)
 
 
 def flag_unusual_accounts(
@@ -46,8 +60,8 @@ def flag_unusual_accounts(
 ) -> DataFrame:
     """Rank all accounts by how unusual they are, with the main reason, and flag the clear cases.
 
-    Normal is the median of each habit, and its spread follows from the quartiles, so the accounts
-    being sought hardly move either. The score adds up a user's deviations like a distance.
+    A habit is compared among accounts with about as many observations, so a short history is not
+    suspicious for being noisy. The score adds up an account's deviations like a distance.
     """
     habits = materialize(user_habits(activity.user_hours(*read_staged(spark, data_dir))))
     norms = Lake(spark, output_root).keep("normal_habits", fit_norms(habits))
@@ -56,9 +70,9 @@ def flag_unusual_accounts(
 
 def user_habits(user_hours: DataFrame) -> DataFrame:
     """One row per user with the `HABITS` and their evidence; a habit without evidence is null."""
-    rows = F.col("loyalty_rows")
-    unpaid_points = F.when((F.col("purchases") == 0) & (F.col("points") > 0), F.col("points") / rows)
-    log_points = F.round(F.log(unpaid_points) * 1000).cast("bigint")
+    rows, points, purchases = F.col("loyalty_rows"), F.col("points"), F.col("purchases")
+    # In whole thousandths, so that the sums do not depend on row order.
+    log_points = F.round(F.log(F.when(purchases == 0, ratio(points, rows))) * 1000).cast("bigint")
     sums = {
         "earning_hours": F.count_if(rows > 0),
         "unpaid_hours": F.count(log_points),
@@ -72,57 +86,74 @@ def user_habits(user_hours: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.count("*").alias("active_days"), *(F.sum(name).alias(name) for name in sums))
     )
-    hours, unpaid, purchases = F.col("earning_hours"), F.col("unpaid_hours"), F.col("purchases")
+    hours, unpaid = F.col("earning_hours"), F.col("unpaid_hours")
     log_mean = ratio(F.col("log_sum"), unpaid)
     variance = ratio(F.col("log_squares") - F.col("log_sum") * log_mean, unpaid - 1)
+    variation = F.when(unpaid >= HOURS_FOR_VARIATION, F.sqrt(F.abs(variance)) / 1000)
     return users.select(
         "user_id",
-        *sorted({habit.evidence for habit in HABITS.values()}),
+        *sorted({habit.evidence for habit in HABITS}),
         ratio(hours, F.col("active_days")).alias("hours_per_day"),
         ratio(rows, hours).alias("rows_per_hour"),
         F.exp(log_mean / 1000).alias("points_per_row"),
-        F.when(unpaid >= EVIDENCE_NEEDED, F.sqrt(F.abs(variance)) / 1000).alias("points_variation"),
+        variation.alias("points_variation"),
         F.when(purchases > 0, ratio(purchases, hours)).alias("purchases_per_hour"),
         ratio(F.col("revenue"), purchases).alias("mean_price"),
     )
 
 
 def fit_norms(habits: DataFrame) -> DataFrame:
-    """`habit, median, spread` in logarithms. Exact quartiles on a grid of 0.001 need little memory."""
-    quartiles = habits.agg(*(F.percentile(F.round(_log(name), 3), [0.25, 0.5, 0.75]) for name in HABITS)).first()
+    """The median and spread of each habit per peer band, and over all bands where `band` is null.
+
+    Both come from quartiles, which the accounts being sought hardly move. On a grid of 0.001,
+    exact quartiles need little memory.
+    """
+    observations = (
+        F.struct(
+            F.lit(habit.name).alias("habit"),
+            habit.band.alias("band"),
+            F.round(habit.log_value, 3).alias("value"),
+        )
+        for habit in HABITS
+    )
+    lower, median, upper = (F.percentile("value", [0.25, 0.5, 0.75])[i] for i in range(3))
     # The quartiles of a normal distribution lie 1.349 standard deviations apart.
-    norms = [
-        (name, q[1], max((q[2] - q[0]) / 1.349, LEAST_SPREAD)) if q else (name, 0.0, LEAST_SPREAD)
-        for name, q in zip(HABITS, quartiles)
-    ]
-    return small_frame(habits.sparkSession, norms, "habit string, median double, spread double")
+    spread = F.greatest((upper - lower) / 1.349, F.lit(LEAST_SPREAD))
+    return (
+        habits.select(F.inline(F.array(*observations)))
+        .dropna()
+        .groupingSets([["habit", "band"], ["habit"]], "habit", "band")
+        .agg(F.count("*").alias("accounts"), median.alias("median"), spread.alias("spread"))
+        .where(F.col("band").isNull() | (F.col("accounts") >= LEAST_PEERS))
+    )
 
 
 def rank_accounts(habits: DataFrame, norms: DataFrame, threshold: float) -> DataFrame:
     """Score and rank every account. Equal scores share a rank."""
-    deviations = {}
-    for name, median, spread in sorted(norms.collect()):
-        habit = HABITS[name]
-        trust = F.sqrt(F.col(habit.evidence) / (F.col(habit.evidence) + EVIDENCE_NEEDED))
-        deviation = (_log(name) - median) / spread * habit.direction * trust
-        deviations[habit.reason] = F.greatest(deviation, F.lit(0.0))
-    score = F.col("score")
-    worst = F.greatest(*(F.struct(F.col(r).alias("size"), F.lit(r).alias("reason")) for r in deviations))
-    scored = with_computed(habits, **deviations).withColumn(
-        "score", F.round(F.sqrt(sum(F.col(reason) ** 2 for reason in deviations)), 4)
-    )
+    known = sorted(norms.collect(), key=lambda norm: norm.band is None)
+
+    def deviation(habit: Habit) -> Column:
+        candidates = (
+            F.when(
+                F.lit(norm.band is None) | (habit.band == norm.band),
+                (habit.log_value - norm.median) / norm.spread * habit.direction,
+            )
+            for norm in known
+            if norm.habit == habit.name
+        )
+        return F.greatest(F.coalesce(*candidates, F.lit(0.0)), F.lit(0.0))
+
+    deviations, score = {habit.reason: deviation(habit) for habit in HABITS}, F.col("score")
+    distance = F.sqrt(sum(F.col(reason) ** 2 for reason in deviations))
+    reasons = (F.struct(F.col(r).alias("size"), F.lit(r).alias("reason")) for r in deviations)
+    scored = with_computed(habits, **deviations).withColumn("score", F.round(distance, 4))
     places = running_totals(scored.groupBy(score).count(), F.round(-score * 10_000), ["count"])
     return scored.join(places, "score").select(
         (F.col("count_before") + 1).alias("rank"),
         "user_id",
         score,
         (score >= threshold).alias("flagged"),
-        F.when(score > 0, worst["reason"]).alias("main_reason"),
+        F.when(score > 0, F.greatest(*reasons)["reason"]).alias("main_reason"),
         "active_days",
-        *HABITS,
+        *(habit.name for habit in HABITS),
     )
-
-
-def _log(habit: str) -> Column:
-    """The logarithm of a habit, kept finite for an account whose habit is 0."""
-    return F.log(F.abs(habit) + 0.01)

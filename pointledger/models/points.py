@@ -1,6 +1,7 @@
 """How points relate to spending, and estimates for the points that cleaning left null."""
 
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,22 +23,33 @@ _MILLION = 1_000_000
 
 
 def fit_points_on_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, per country and week, the least-squares line of a row's points on its hour's revenue."""
+    """Fit, per country and week, the least-squares line of a row's points on its hour's revenue.
+
+    The sums are exact, so a few huge values cannot cancel out the digits of the intercept. Their
+    products outgrow a decimal, and are formed in Python on the one row of each group.
+    """
+
+    @F.udf("slope double, intercept double, r_squared double", useArrow=True)
+    def line(y_variance, *sums):
+        n, x, y, xx, xy = (Fraction(value or 0) for value in sums)
+        x_spread, joint_spread = n * xx - x * x, n * xy - x * y
+        if not x_spread:
+            return None, None, None
+        slope = joint_spread / x_spread
+        explained = float(slope * joint_spread / n / n)
+        r_squared = min(explained / y_variance, 1.0) if y_variance else None
+        return float(slope), float((y - slope * x) / n), r_squared
+
     loyalty, purchases = read_staged(spark, data_dir)
-    spending = _hourly(purchases).groupBy(*_USER_HOUR).agg(F.sum("revenue").cast("double").alias("revenue"))
-    x, y = or_zero("revenue"), F.col("total_lp_earned")
-    x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
-    covariance = F.covar_pop(x, y)
-    slope = F.when(x_varies, ratio(covariance, F.var_pop(x)))
+    hourly_total = F.sum("revenue").cast("decimal(18,2)").alias("revenue")
+    spending = _hourly(purchases).groupBy(*_USER_HOUR).agg(hourly_total)
+    x, y = F.col("revenue"), F.col("total_lp_earned")
+    sums = [F.count("*"), *map(F.sum, (x, y.cast("decimal(19,0)"), x * x, x * y))]
     return (
         look_up(loyalty.where(y.isNotNull()), spending, _USER_HOUR)
         .groupBy("country", week_of("event_time").alias("week_start"))
-        .agg(
-            F.count("*").alias("observations"),
-            slope.alias("slope"),
-            (F.mean(y) - slope * F.mean(x)).alias("intercept"),
-            F.when(y_varies, ratio(slope * covariance, F.var_pop(y))).alias("r_squared"),
-        )
+        .agg(F.count("*").alias("observations"), line(F.var_pop(y), *sums).alias("line"))
+        .select("country", "week_start", "observations", "line.*")
     )
 
 

@@ -37,7 +37,7 @@ def fit_segments(users: DataFrame, segments: int) -> DataFrame:
     # The seeding of k-means samples rows by their place, so the layout depends on the users alone.
     laid_out = users.repartition(count // _USERS_PER_TASK + 1, "user_id").sortWithinPartitions("user_id")
     points = laid_out.select(array_to_vector(_position(scaling)).alias("features"))
-    found = KMeans(k=segments, seed=1, maxIter=50, tol=0.005).fit(points).clusterCenters()
+    found = KMeans(k=segments, seed=1, maxIter=50, tol=0.005, solver="row").fit(points).clusterCenters()
     centres = {i: [round(float(x), _DECIMALS) for x in centre] for i, centre in enumerate(found)}
     means = [F.sum(name).cast("double") / F.count("*") for name in ("revenue", F.col("points").cast("decimal(28,0)"))]
     ranked = _nearest(users, scaling, centres).groupBy("segment").agg(*means).collect()

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pointledger.datasets import DATASETS, LOYALTY, PURCHASES, Dataset
+from pointledger.datasets import ALL_FIELDS, DATASETS, LOYALTY, PURCHASES, Dataset
 from pointledger.functions.money import or_zero, ratio
 from pointledger.functions.parsing import parse_number, parse_time
 from pointledger.functions.times import floor_hour
@@ -58,7 +58,8 @@ def set_aside_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         failed = staging.quarantine(read_raw(spark, data_dir, dataset), dataset)
         return failed.where(F.col("reject_reason").startswith("unfit_"))
 
-    return for_each_dataset(unfit)
+    values = [field.column for field in ALL_FIELDS]
+    return for_each_dataset(unfit).select("dataset", "row_id", "run_id", *values, "reject_reason")
 
 
 def reject_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
