@@ -4,6 +4,8 @@ Spark's casts accept more than a delivery may hold (`2024`, zone offsets, digits
 scripts), so text is matched against a pattern first. Text that fails gives null, never an error.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,11 +58,14 @@ def null_if_missing(text: Column, missing_texts: tuple[str, ...] = MISSING_TEXTS
     return F.when(~is_missing(text, missing_texts), text)
 
 
-def parse_time(text: Column) -> Column:
-    """The zone-less time written as `yyyy-MM-dd` or `MM/dd/yyyy`, with an optional clock time."""
+def parse_time(text: Column, more_formats: Sequence[str] = ()) -> Column:
+    """The zone-less time written as `yyyy-MM-dd` or `MM/dd/yyyy`, with an optional clock time.
+
+    `more_formats` are Spark datetime patterns that are tried in turn on any other text.
+    """
     as_iso = F.regexp_replace(text, r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2")
     iso = F.when(text.rlike(_ISO_TIME), text).when(text.rlike(_US_TIME), as_iso)
-    return iso.try_cast("timestamp_ntz")
+    return F.coalesce(iso.try_cast("timestamp_ntz"), *(_parse_as(text, f) for f in more_formats))
 
 
 def parse_number(text: Column) -> Column:
@@ -76,3 +81,11 @@ def parse_number(text: Column) -> Column:
 def parse_price(text: Column, tag: str = PRICE_TAG) -> Column:
     """The number that remains once every `tag` is removed; a price without a tag is accepted."""
     return parse_number(F.replace(text, F.lit(tag), F.lit("")))
+
+
+def _parse_as(text: Column, pattern: str) -> Column:
+    """Spark's lenient parser is zoned, so the text is read as UTC and then stripped of its zone."""
+    instant = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(
+        secs=F.unix_micros(instant).cast("decimal(18,0)") / 1_000_000
+    )

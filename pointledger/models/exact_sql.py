@@ -1,4 +1,4 @@
-"""The models that have one right answer, as plain DuckDB SQL. The tests compare the jobs with these."""
+"""The models that have one right answer, as plain DuckDB SQL for the tests to compare with."""
 
 from pointledger.plans.summaries_sql import EVENTS
 

@@ -22,7 +22,9 @@ STATES = ("paying", "earning", "idle", "lapsed")
 IDLE_DAYS = 7
 
 
-def forecast_hourly_revenue(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
+def forecast_hourly_revenue(
+    spark: SparkSession, data_dir: str, start: date = FORECAST_START
+) -> DataFrame:
     """Forecast the week from `start` hour by hour, next to what happened and to the week before.
 
     The forecast is a recent weekly total, shared out by weekday and by hour of the day as earlier
@@ -32,7 +34,9 @@ def forecast_hourly_revenue(spark: SparkSession, data_dir: str, start: date = FO
     hourly = (
         read_table(spark, data_dir, "staged_purchases")
         .where(F.col("event_time") < time_literal(start + timedelta(weeks=1)))
-        .groupBy((hour_number("event_time") - hour_number(time_literal(start))).alias("hours_ahead"))
+        .groupBy(
+            (hour_number("event_time") - hour_number(time_literal(start))).alias("hours_ahead")
+        )
         .agg(F.sum("revenue").alias("revenue"))
     )
 
@@ -54,10 +58,16 @@ def forecast_hourly_revenue(spark: SparkSession, data_dir: str, start: date = FO
     )
 
     def rhythm(*slots_alike: Column) -> Column:
-        return F.sum(F.greatest("rhythm", F.lit(0))).over(Window.partitionBy(*slots_alike)).cast("double")
+        return (
+            F.sum(F.greatest("rhythm", F.lit(0)))
+            .over(Window.partitionBy(*slots_alike))
+            .cast("double")
+        )
 
     week = Window.partitionBy()
-    weight_of_history = (1 - F.pow(F.lit(LEVEL_MEMORY), F.max("weeks").over(week))) / (1 - LEVEL_MEMORY)
+    weight_of_history = (
+        1 - F.pow(F.lit(LEVEL_MEMORY), F.max("weeks").over(week))
+    ) / (1 - LEVEL_MEMORY)
     weekly_total = F.try_divide(F.sum("level").over(week).cast("double"), weight_of_history)
     share = F.try_divide(rhythm(F.floor(slot / 24)) * rhythm(slot % 24), rhythm() ** 2)
     return slots.select(
@@ -75,7 +85,9 @@ def activity_state_outlook(spark: SparkSession, data_dir: str, days: int = 28) -
     all day-to-day moves; the four-by-four Markov chain they define is then applied once per day.
     """
     moves, users = np.zeros((len(STATES), len(STATES))), np.zeros(len(STATES))
-    for origin, target, count in state_moves(activity.user_days(*read_staged(spark, data_dir))).collect():
+    for origin, target, count in state_moves(
+        activity.user_days(*read_staged(spark, data_dir))
+    ).collect():
         if target is None:
             users[STATES.index(origin)] = count
         else:
@@ -98,8 +110,12 @@ def state_moves(user_days: DataFrame) -> DataFrame:
     last_day = user_days.select(F.max(day)).scalar()
     stretches = (
         user_days.withColumn("state", F.when(F.col("purchases") > 0, "paying").otherwise("earning"))
-        .withColumns({"next_day": F.lead(day).over(in_order), "next_state": F.lead(state).over(in_order)})
-        .withColumn("quiet_days", F.coalesce(F.datediff("next_day", day) - 1, F.datediff(last_day, day)))
+        .withColumns(
+            {"next_day": F.lead(day).over(in_order), "next_state": F.lead(state).over(in_order)}
+        )
+        .withColumn(
+            "quiet_days", F.coalesce(F.datediff("next_day", day) - 1, F.datediff(last_day, day))
+        )
         .groupBy(state, quiet, "next_state")
         .count()
     )
@@ -119,4 +135,8 @@ def state_moves(user_days: DataFrame) -> DataFrame:
         )
         for origin, target, times in steps
     )
-    return stretches.select(F.inline(F.array(*moves))).groupBy("origin", "target").agg(F.sum("moves").alias("moves"))
+    return (
+        stretches.select(F.inline(F.array(*moves)))
+        .groupBy("origin", "target")
+        .agg(F.sum("moves").alias("moves"))
+    )

@@ -19,7 +19,9 @@ WEIGHT_DECIMALS = 7
 
 
 def fit(
-    examples: DataFrame, features: Mapping[str, Column], label: Column, logistic: bool, penalty: float
+    examples: DataFrame, features: Mapping[
+        str, Column
+    ], label: Column, logistic: bool, penalty: float
 ) -> DataFrame:
     """`term, weight` rows for a model with an L2 penalty that weighs as much as `penalty` examples.
 
@@ -27,7 +29,9 @@ def fit(
     is a constant.
     """
     rows = examples.select(
-        label.cast("double").alias("label"), *(f.cast("double").alias(name) for name, f in features.items())
+        label.cast("double").alias("label"), *(
+            f.cast("double").alias(name) for name, f in features.items()
+        )
     ).persist()
     try:
         varies = ((F.min(name) < F.max(name)).alias(name) for name in rows.columns)
@@ -35,7 +39,9 @@ def fit(
         terms = [name for name in features if facts[name]]
         if terms and facts["label"]:
             model = GeneralizedLinearRegression(
-                family="binomial" if logistic else "gaussian", regParam=penalty / facts["n"], tol=1e-4
+                family="binomial"
+                if logistic
+                else "gaussian", regParam=penalty / facts["n"], tol=1e-4
             ).fit(VectorAssembler(inputCols=terms, outputCol="features").transform(rows))
             weights = {INTERCEPT: model.intercept, **dict(zip(terms, model.coefficients))}
         elif logistic:

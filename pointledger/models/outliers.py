@@ -94,7 +94,8 @@ def _finish(user_id: str, passes: int, removed: int, values: list[int], counts:
             end = first if values[first] < low else last
             first, last = (first + 1, last) if end == first else (first, last - 1)
             v, n = values[end], counts[end]
-            count, removed, total, squares = count - n, removed + n, total - v * n, squares - v * v * n
+            count, total, squares = count - n, total - v * n, squares - v * v * n
+            removed += n
         passes += 1
         low, high = allowed_range(count, total, squares)
     return user_id, count, removed, passes, values[first], values[last], total / count
@@ -107,7 +108,14 @@ def _describe(histogram: DataFrame) -> DataFrame:
     """
     value, count = F.col("value"), F.col("count").cast("decimal(19,0)")
     upper, lower = F.shiftright(value, 32), value.bitwiseAND(2**32 - 1)
-    terms = [count, count * upper, count * lower, count * upper * upper, count * upper * lower, count * lower * lower]
+    terms = [
+        count,
+        count * upper,
+        count * lower,
+        count * upper * upper,
+        count * upper * lower,
+        count * lower * lower,
+    ]
 
     @F.udf("low bigint, high bigint", useArrow=True)
     def ends(least, greatest, sums):
@@ -122,14 +130,26 @@ def _describe(histogram: DataFrame) -> DataFrame:
         (F.sum(count * value).cast("double") / F.sum("count")).alias("kept_mean"),
         F.array(*map(F.sum, terms)).alias("sums"),
     )
-    return users.withColumn("ends", ends("kept_min", "kept_max", "sums")).select(*_LIMITS.names, "ends.*")
+    return users.withColumn("ends", ends("kept_min", "kept_max", "sums")).select(
+        *_LIMITS.names, "ends.*"
+    )
 
 
 def _clip(histogram: DataFrame, ends: DataFrame) -> DataFrame:
-    bars, stays = histogram.join(ends, "user_id"), F.col("value").between(F.col("low"), F.col("high"))
+    bars, stays = histogram.join(ends, "user_id"), F.col("value").between(
+        F.col("low"), F.col("high")
+    )
     dropped = bars.where(~stays).groupBy("user_id").agg(F.sum("count").alias("dropped"))
-    progress = {"rounds": F.col("rounds") + 1, "removed_values": F.col("removed_values") + F.col("dropped")}
-    return bars.where(stays).join(materialize(dropped), "user_id").withColumns(progress).select(*histogram.columns)
+    progress = {
+        "rounds": F.col("rounds") + 1,
+        "removed_values": F.col("removed_values") + F.col("dropped"),
+    }
+    return (
+        bars.where(stays)
+        .join(materialize(dropped), "user_id")
+        .withColumns(progress)
+        .select(*histogram.columns)
+    )
 
 
 # The clipping loop travels with its tasks, so executors do not need this package installed.

@@ -14,7 +14,7 @@ from pointledger.session import materialize
 from pointledger.sources.tables import read_staged
 
 HELD_OUT_FROM = date(2024, 3, 4)
-# A user's level starts from that of all users, which counts as much as this many of the user's rows.
+# A user's level starts from that of all users, which weighs as much as this many own rows.
 PRIOR_ROWS = 0.5
 
 _USER_HOUR = ["user_id", "event_time"]
@@ -53,7 +53,9 @@ def fit_points_on_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def impute_missing_points(spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_FROM) -> DataFrame:
+def impute_missing_points(
+    spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_FROM
+) -> DataFrame:
     """Estimate the null points, and also all points from the cutoff on, as a held-out test.
 
     An estimate is the user's usual points in an hour without purchases, adjusted for the weekday,
@@ -78,7 +80,9 @@ def impute_missing_points(spark: SparkSession, data_dir: str, cutoff: date = HEL
     )
     unpaid = hours.where((F.col("known") > 0) & (F.col("spend") == 0))
     weekday_level = _weekday_level(unpaid)
-    user_offset = F.sum(F.col("log_sum") - F.col("known") * weekday_level) / (F.sum("known") + PRIOR_ROWS)
+    user_offset = F.sum(F.col("log_sum") - F.col("known") * weekday_level) / (
+        F.sum("known") + PRIOR_ROWS
+    )
     offsets = materialize(unpaid.groupBy("user_id").agg(user_offset.alias("offset")))
     usual = F.exp((weekday_level + or_zero("offset")) / _MILLION)
     hours = hours.join(offsets, "user_id", "left").withColumn("usual", usual)
@@ -94,7 +98,9 @@ def _hourly(purchases: DataFrame) -> DataFrame:
 
 def _weekday_level(unpaid: DataFrame) -> Column:
     """The mean logarithm of points on a row's weekday, in millionths."""
-    sums = {day: (s, n) for day, s, n in unpaid.groupBy("weekday").sum("log_sum", "known").collect()}
+    sums = {
+        day: (s, n) for day, s, n in unpaid.groupBy("weekday").sum("log_sum", "known").collect()
+    }
     overall = tuple(map(sum, zip(*sums.values()))) or (0, 1)
     levels = [s // n for s, n in (sums.get(day, overall) for day in range(7))]
     return F.lit(levels)[F.col("weekday")]
@@ -103,7 +109,7 @@ def _weekday_level(unpaid: DataFrame) -> Column:
 def _bonus_per_dollar(hours: DataFrame) -> float:
     """The rate with the least absolute error: the median over paid hours, weighted by spend.
 
-    Rates are first put on a logarithmic grid of a few thousand steps, which bounds the median's memory.
+    Rates are put on a logarithmic grid of a few thousand steps, which bounds the median's memory.
     """
     spend, steps = F.col("spend"), 200
     rate = (F.exp(F.col("log_sum") / F.col("known") / _MILLION) - F.col("usual")) / spend

@@ -1,4 +1,4 @@
-"""Predicting what each user will do in the two weeks after a cutoff: buy, leave, and spend how much.
+"""Predicting what each user will do in the two weeks after a cutoff: buy, leave or spend.
 
 A model learns from earlier dates whose two weeks had ended by the cutoff, so nothing from the
 cutoff on reaches a prediction. Each job returns what really happened next to its prediction.
@@ -70,8 +70,13 @@ def predict_user_revenue(
     spends, spent = F.col("next_revenue") > 0, _log("next_revenue")
     chance, amount = run_together(
         spark,
-        lambda: lake.keep("spending_chance_model", linear.fit(training, features, spends, True, PENALTY)),
-        lambda: lake.keep("spending_amount_model", linear.fit(training.where(spends), features, spent, False, PENALTY)),
+        lambda: lake.keep(
+            "spending_chance_model", linear.fit(training, features, spends, True, PENALTY)
+        ),
+        lambda: lake.keep(
+            "spending_amount_model",
+            linear.fit(training.where(spends), features, spent, False, PENALTY),
+        ),
     )
     expected = linear.probability(chance, features) * linear.score(amount, features)
     return current.select(
@@ -143,5 +148,8 @@ def _features() -> dict[str, Column]:
         "has_bought": purchases > 0,
         "purchases_per_day": _log(purchases / F.col("active_days")),
         "mean_price": _log(F.col("revenue").cast("double") / F.greatest(purchases, F.lit(1))),
-        **{n: _log(n) for n in ("purchases", "recent_purchases", "recent_revenue", "days_since_purchase")},
+        **{
+            n: _log(n)
+            for n in ("purchases", "recent_purchases", "recent_revenue", "days_since_purchase")
+        },
     }

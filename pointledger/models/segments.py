@@ -22,9 +22,13 @@ _DECIMALS = 8
 def segment_users(
     spark: SparkSession, data_dir: str, output_root: str | None = None, segments: int = 5
 ) -> DataFrame:
-    """Cluster users by k-means on standardised logarithms; segments rise with their mean revenue."""
-    users = materialize(activity.user_totals(*read_staged(spark, data_dir)).select("user_id", *TRAITS))
-    return assign_segments(users, Lake(spark, output_root).keep("segments", fit_segments(users, segments)))
+    """Cluster users by k-means on standardised logarithms; segments rise with mean revenue."""
+    users = materialize(
+        activity.user_totals(*read_staged(spark, data_dir)).select("user_id", *TRAITS)
+    )
+    return assign_segments(
+        users, Lake(spark, output_root).keep("segments", fit_segments(users, segments))
+    )
 
 
 def fit_segments(users: DataFrame, segments: int) -> DataFrame:
@@ -33,17 +37,28 @@ def fit_segments(users: DataFrame, segments: int) -> DataFrame:
     count, *moments = users.agg(F.count("*"), *spread).first()
     if not count:
         return small_frame(users.sparkSession, [], _MODEL)
-    scaling = {trait: tuple(round(m, _DECIMALS) for m in pair) for trait, pair in zip(TRAITS, moments)}
+    scaling = {
+        trait: tuple(round(m, _DECIMALS) for m in pair) for trait, pair in zip(TRAITS, moments)
+    }
     # The seeding of k-means samples rows by their place, so the layout depends on the users alone.
-    laid_out = users.repartition(count // _USERS_PER_TASK + 1, "user_id").sortWithinPartitions("user_id")
+    laid_out = users.repartition(
+        count // _USERS_PER_TASK + 1, "user_id"
+    ).sortWithinPartitions("user_id")
     points = laid_out.select(array_to_vector(_position(scaling)).alias("features"))
-    found = KMeans(k=segments, seed=1, maxIter=50, tol=0.005, solver="row").fit(points).clusterCenters()
+    found = (
+        KMeans(k=segments, seed=1, maxIter=50, tol=0.005, solver="row").fit(points).clusterCenters()
+    )
     centres = {i: [round(float(x), _DECIMALS) for x in centre] for i, centre in enumerate(found)}
-    means = [F.sum(name).cast("double") / F.count("*") for name in ("revenue", F.col("points").cast("decimal(28,0)"))]
+    means = [
+        F.sum(name).cast("double") / F.count("*")
+        for name in ("revenue", F.col("points").cast("decimal(28,0)"))
+    ]
     ranked = _nearest(users, scaling, centres).groupBy("segment").agg(*means).collect()
     rows = [
         (number, trait, *scaling[trait], coordinate)
-        for number, cluster in enumerate(sorted(ranked, key=lambda row: (*row[1:], centres[row[0]])), 1)
+        for number, cluster in enumerate(
+            sorted(ranked, key=lambda row: (*row[1:], centres[row[0]])), 1
+        )
         for trait, coordinate in zip(TRAITS, centres[cluster.segment])
     ]
     return small_frame(users.sparkSession, rows, _MODEL)
@@ -64,13 +79,18 @@ def _log(trait: str) -> Column:
 
 
 def _position(scaling: dict[str, tuple[float, float]]) -> Column:
-    return F.array(*((_log(t) - mean) / sd if sd else F.lit(0.0) for t, (mean, sd) in scaling.items()))
+    return F.array(
+        *((_log(t) - mean) / sd if sd else F.lit(0.0) for t, (mean, sd) in scaling.items())
+    )
 
 
 def _nearest(users: DataFrame, scaling: dict, centres: dict[int, list[float]]) -> DataFrame:
     def distance(centre: list[float]) -> Column:
         return sum((F.col("position")[i] - coordinate) ** 2 for i, coordinate in enumerate(centre))
 
-    options = (F.struct(distance(c).alias("distance"), F.lit(s).alias("segment")) for s, c in centres.items())
+    options = (
+        F.struct(distance(c).alias("distance"), F.lit(s).alias("segment"))
+        for s, c in centres.items()
+    )
     placed = with_computed(users, position=_position(scaling))
     return placed.withColumn("segment", F.array_min(F.array(*options))["segment"]).drop("position")

@@ -12,20 +12,23 @@ from pointledger.functions.money import as_money, total
 from pointledger.functions.times import day_of, floor_hour
 from pointledger.operators.frames import stack
 
-MEASURES = ["loyalty_rows", "points", "purchases", "revenue"]
+COUNTS = ["loyalty_rows", "points", "purchases"]
+MEASURES = [*COUNTS, "revenue"]
 
 
 def events(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The rows of both tables as time, user, country and `MEASURES`, null where they do not apply."""
+    """The rows of both tables as time, user, country and `MEASURES`, null where not applicable."""
     points = F.col("total_lp_earned").alias("points")
-    earned = loyalty.select("event_time", "user_id", "country", F.lit(1).alias("loyalty_rows"), points)
+    earned = loyalty.select(
+        "event_time", "user_id", "country", F.lit(1).alias("loyalty_rows"), points
+    )
     bought = purchases.select("event_time", "user_id", F.lit(1).alias("purchases"), "revenue")
     return stack([earned, bought])
 
 
 def totals() -> list[Column]:
     """Aggregates that sum `MEASURES`, each to 0 where there is nothing to sum."""
-    counts = [total(name).alias(name) for name in ("loyalty_rows", "points", "purchases")]
+    counts = [total(name).alias(name) for name in COUNTS]
     return [*counts, as_money(F.sum("revenue")).alias("revenue")]
 
 

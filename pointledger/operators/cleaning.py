@@ -48,10 +48,17 @@ def first_failure(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*(F.when(rule.fails, rule.reason) for rule in rules))
 
 
-def judge(rows: DataFrame, dataset: Dataset, more_rules: Sequence[Rule] = ()) -> DataFrame:
+def judge(
+    rows: DataFrame,
+    dataset: Dataset,
+    more_rules: Sequence[Rule] = (),
+    more_time_formats: Sequence[str] = (),
+    missing_texts: tuple[str, ...] = MISSING_TEXTS,
+) -> DataFrame:
     """Add `parsed_time`, `amount` and `reject_reason`. `more_rules` follow the standard ones."""
-    rules = [*_standard_rules(rows, dataset), *more_rules]
-    return with_computed(_parse(rows, dataset), reject_reason=first_failure(rules))
+    rules = [*_standard_rules(rows, dataset, missing_texts), *more_rules]
+    parsed = _parse(rows, dataset, more_time_formats)
+    return with_computed(parsed, reject_reason=first_failure(rules))
 
 
 def rejected(judged: DataFrame) -> DataFrame:
@@ -97,8 +104,12 @@ def with_outcome(
     if not dataset.drops_copies:
         return judged.withColumn("outcome", F.coalesce("reject_reason", F.lit("clean")))
     kept = drop_copies(passed(judged, dataset), dataset, order, within)
-    labelled = judged.join(kept.select(*order, F.lit("clean").alias("outcome")), list(order), "left")
-    return labelled.withColumn("outcome", F.coalesce("reject_reason", "outcome", F.lit("duplicate")))
+    labelled = judged.join(
+        kept.select(*order, F.lit("clean").alias("outcome")), list(order), "left"
+    )
+    return labelled.withColumn(
+        "outcome", F.coalesce("reject_reason", "outcome", F.lit("duplicate"))
+    )
 
 
 def clean_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -114,12 +125,14 @@ def clean_values(judged: DataFrame, dataset: Dataset) -> DataFrame:
 
 def clean_schema(dataset: Dataset) -> T.StructType:
     """The schema of `clean_values`."""
-    types = {f.column: EXACT_NUMBER if f == dataset.amount else f.stored_type for f in dataset.fields}
+    types = {
+        f.column: EXACT_NUMBER if f == dataset.amount else f.stored_type for f in dataset.fields
+    }
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 
 
 def failure_combinations(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """Count rows by all the rules they break. A missing value breaks no other rule of its column."""
+    """Count rows by all rules they break. A missing value breaks no other rule of its column."""
     broken = [
         F.when(r.fails & ~is_missing(F.col(r.column)) if r.column else r.fails, r.reason)
         for r in _standard_rules(raw, dataset)
@@ -143,20 +156,22 @@ def repair_loyalty(rows: DataFrame) -> DataFrame:
     )
 
 
-def _parse(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    time, amount = parse_time(F.col("event_time")), F.col(dataset.amount.column)
+def _parse(rows: DataFrame, dataset: Dataset, more_time_formats: Sequence[str] = ()) -> DataFrame:
+    time, amount = parse_time(F.col("event_time"), more_time_formats), F.col(dataset.amount.column)
     if dataset == LOYALTY:
         return with_computed(rows, parsed_time=time, amount=parse_number(amount))
     parsed = with_computed(rows, parsed_time=time, amount=parse_price(amount))
     return parsed.withColumn("parsed_time", floor_second("parsed_time"))
 
 
-def _standard_rules(rows: DataFrame, dataset: Dataset) -> list[Rule]:
+def _standard_rules(
+    rows: DataFrame, dataset: Dataset, missing_texts: tuple[str, ...] = MISSING_TEXTS
+) -> list[Rule]:
     """The dataset's rules in order. Points that are no number fail none; they are kept as null."""
-    missing = reduce(operator.or_, (is_missing(F.col(name)) for name in dataset.columns))
+    missing = reduce(operator.or_, (is_missing(F.col(c), missing_texts) for c in dataset.columns))
     if "extras" in rows.columns:
         # The overlap is null, rather than false, where a value is null.
-        overlap = F.arrays_overlap("extras.value", F.lit(list(MISSING_TEXTS)))
+        overlap = F.arrays_overlap("extras.value", F.lit(list(missing_texts)))
         missing |= F.coalesce(overlap, F.lit(True))
     amount = F.col("amount")
     missing_value = Rule("missing_value", missing)

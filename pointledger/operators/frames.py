@@ -17,7 +17,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str
+) -> DataFrame:
     """A frame of a few local rows, such as model weights. Going by Arrow spares a Python job."""
     schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]
@@ -34,6 +36,15 @@ def only(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return rows.where(F.col("dataset") == dataset.name).drop("dataset")
 
 
+def share_out(files: DataFrame) -> DataFrame:
+    """Spread file rows over all cores. Spark sizes tasks by bytes, but decoding costs far more."""
+    spark = files.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(
+        max(spark.sparkContext.defaultParallelism, shuffle_partitions), "file_id"
+    )
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pointledger.functions.times import day_of
 from pointledger.operators.frames import look_up, stack
+from pointledger.session import materialize
 from pointledger.sinks.days import DAY, on_days
 
 PURCHASE_KEY = ["user_id", "transaction_id"]
@@ -25,13 +26,17 @@ def merge_purchases(target: DataFrame, changes: DataFrame) -> DataFrame:
 
     A correction may move a purchase in time, so it touches its old day as well as its new one.
     """
-    outdated = target.join(changes, PURCHASE_KEY, "left_semi").select(*PURCHASE_KEY, DAY).distinct()
+    outdated = target.join(changes, PURCHASE_KEY, "left_semi")
+    outdated = materialize(outdated.select(*PURCHASE_KEY, DAY).distinct())
     days = stack([outdated, changes.withColumn(DAY, day_of("event_time"))])
     known = outdated.select(*PURCHASE_KEY, F.lit(True).alias("known")).distinct()
     is_known = F.col("known").isNotNull()
     old = look_up(on_days(target, days), known, PURCHASE_KEY).withColumn("removed", is_known)
     new = changes.join(known, PURCHASE_KEY, "left").withColumns(
-        {"merge_action": F.when(is_known, "replaced").otherwise("inserted"), "removed": F.lit(False)}
+        {
+            "merge_action": F.when(is_known, "replaced").otherwise("inserted"),
+            "removed": F.lit(False),
+        }
     )
     return stack([old, new])
 
@@ -42,7 +47,9 @@ def merge_loyalty(target: DataFrame, changes: DataFrame) -> DataFrame:
     Stored rows take part in the comparison, so replaying an old run cannot undo a newer one.
     """
     stored = on_days(target, changes.withColumn(DAY, day_of("event_time"))).drop(DAY)
-    rows = stack([stored.withColumn("is_new", F.lit(False)), changes.withColumn("is_new", F.lit(True))])
+    rows = stack(
+        [stored.withColumn("is_new", F.lit(False)), changes.withColumn("is_new", F.lit(True))]
+    )
     delivery = F.struct("run_id", "is_new")
     contested = (
         rows.groupBy(*LOYALTY_KEY)

@@ -5,44 +5,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointledger.functions.money import total
+from pointledger.functions.money import or_zero, total
 from pointledger.functions.parsing import is_missing, parse_number, parse_time
 from pointledger.functions.times import floor_second, seconds_between
-from pointledger.operators.frames import look_up, small_frame, stack, with_computed
+from pointledger.operators.frames import look_up, share_out, small_frame, stack, with_computed
 from pointledger.operators.ranking import running_totals
+from pointledger.session import materialize
 from pointledger.sources import workbooks
 
 
 def manifest(files: DataFrame) -> DataFrame:
-    """Each file as `read`, `ignored` or `unreadable`, with the first file that has its bytes."""
+    """Each file as `read`, `ignored` or `unreadable`, with the first file that has its bytes.
+
+    Of identical files only the first is decoded.
+    """
     is_workbook = workbooks.is_workbook_path(F.col("path"))
-    listing = files.select(
-        "file_id",
-        "path",
-        F.length("content").cast("bigint").alias("size_bytes"),
-        F.sha2("content", 256).alias("digest"),
-    )
-    originals = (
-        listing.where(is_workbook)
-        .groupBy("digest")
-        .agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+    listing = materialize(
+        files.select(
+            "file_id",
+            "path",
+            F.length("content").cast("bigint").alias("size_bytes"),
+            F.when(is_workbook, F.sha2("content", 256)).alias("digest"),
+        )
     )
+    originals = listing.where(is_workbook).groupBy("digest").agg(F.min("file_id").alias("file_id"))
     decoded = (
-        workbooks.sheet_rows(files)
+        workbooks.sheet_rows(share_out(files.join(originals, "file_id", "left_semi")))
         .where((F.col("row_no") == 1) | F.col("damage").isNotNull())
         .groupBy("file_id")
         .agg(F.count("row_no").alias("sheets"), F.count("damage").alias("faults"))
     )
-    status = F.when(~is_workbook, "ignored").when(F.col("faults") > 0, "unreadable")
-    is_read = status.isNull()
-    return look_up(listing.join(decoded, "file_id", "left"), originals, ["digest"]).select(
+    contents = originals.join(decoded, "file_id", "left").withColumnRenamed("file_id", "original")
+    problem = F.when(~is_workbook, "ignored").when(F.col("faults") > 0, "unreadable")
+    return look_up(listing, contents, ["digest"]).select(
         "file_id",
         "path",
-        status.otherwise("read").alias("status"),
+        problem.otherwise("read").alias("status"),
         "size_bytes",
-        F.when(is_read, F.coalesce("sheets", F.lit(0)).cast("int")).alias("sheet_count"),
-        F.when(is_read, F.nullif("original", "file_id")).alias("copy_of"),
+        F.when(problem.isNull(), or_zero("sheets").cast("int")).alias("sheet_count"),
+        F.when(problem.isNull(), F.nullif("original", "file_id")).alias("copy_of"),
     )
 
 
@@ -55,7 +56,9 @@ def infer_types(records: DataFrame) -> DataFrame:
     integer, decimal, time, other = 1, 2, 4, 8
     kind = (
         F.when(is_missing(text), None)
-        .when(parse_number(text).isNotNull(), F.when(text.rlike("[.eE]"), decimal).otherwise(integer))
+        .when(
+            parse_number(text).isNotNull(), F.when(text.rlike("[.eE]"), decimal).otherwise(integer)
+        )
         .when(parse_time(text).isNotNull(), time)
         .otherwise(other)
     )
@@ -101,13 +104,14 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def arrival_delays(rows: DataFrame, unit: Sequence[str], late_after_hours: int = 72) -> DataFrame:
-    """Seconds from `event_time` to `landed_at` per `unit`, with an exact median and 99th percentile.
+    """Seconds from `event_time` to `landed_at` per `unit`, with exact percentiles.
 
     The percentiles come from running counts over a histogram, so no run is sorted in one task.
     """
-    timed = with_computed(rows, time=parse_time(F.col("event_time"))).where("time IS NOT NULL")
+    texts = rows.groupBy(*unit, "landed_at", "event_time").count()
+    timed = with_computed(texts, time=parse_time(F.col("event_time"))).where("time IS NOT NULL")
     seconds = seconds_between(floor_second("time"), floor_second("landed_at"))
-    histogram = timed.groupBy(*unit, seconds.alias("delay")).count()
+    histogram = timed.groupBy(*unit, seconds.alias("delay")).agg(F.sum("count").alias("count"))
     delay, count = F.col("delay"), F.col("count")
 
     def percentile(percent: int):

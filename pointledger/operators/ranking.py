@@ -30,11 +30,18 @@ def running_totals(
             *(F.sum(v).over(group).alias(f"{v}_overall") for v in values),
         )
     )
+    # A null-safe join adds no filter to either side, so both share one computation of `rows`.
+    offsets = offsets.withColumnsRenamed({key: f"offset_{key}" for key in keys})
+    same_range = [F.col(key).eqNullSafe(F.col(f"offset_{key}")) for key in keys]
     in_range = Window.partitionBy(*keys).orderBy(order)
     return (
-        rows.join(offsets, keys)
-        .withColumns({f"{v}_before": F.col(f"{v}_before") + _before(v, in_range) for v in values})
-        .drop("range_no")
+        rows.withColumns({f"{v}_in_range": _before(v, in_range) for v in values})
+        .join(offsets, same_range)
+        .select(
+            *(name for name in rows.columns if name != "range_no"),
+            *((F.col(f"{v}_before") + F.col(f"{v}_in_range")).alias(f"{v}_before") for v in values),
+            *(f"{v}_overall" for v in values),
+        )
     )
 
 

@@ -1,4 +1,4 @@
-"""Fitting rows to the staging tables: rounding amounts, and finding what is too large or too long."""
+"""Fitting rows to the staging tables: rounding amounts, and finding what is too big."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

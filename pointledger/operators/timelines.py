@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pointledger.functions.money import as_money, total
 from pointledger.functions.times import ONE_HOUR, day_of, floor_hour, hour_number, time_literal
-from pointledger.operators.frames import look_up, stack
+from pointledger.operators.frames import stack
 from pointledger.session import materialize
 
 SESSION = ["user_id", "session_start", "session_end", "loyalty_rows", "points"]
@@ -32,7 +32,7 @@ def hourly_spans(loyalty: DataFrame) -> DataFrame:
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
-    """Merge a user's spans that overlap or touch. Sessions are spans too, so they can be extended."""
+    """Merge a user's spans that overlap or touch. Sessions are spans too, and can be extended."""
     in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -53,7 +53,9 @@ def with_session_purchases(sessions: DataFrame, purchases: DataFrame) -> DataFra
     """Add each session's purchases, through an equi-join on the clock hours that it covers."""
     time, start, end = F.col("event_time"), F.col("session_start"), F.col("session_end")
     last_moment = end - F.expr("INTERVAL 1 MICROSECOND")
-    hours = sessions.withColumn("hour", F.explode(F.sequence(hour_number(start), hour_number(last_moment))))
+    hours = sessions.withColumn(
+        "hour", F.explode(F.sequence(hour_number(start), hour_number(last_moment)))
+    )
     sales = purchases.groupBy(F.col("user_id").alias("payer"), time).agg(
         F.count("*").alias("purchases"), F.sum("revenue").alias("revenue")
     )
@@ -66,7 +68,7 @@ def with_session_purchases(sessions: DataFrame, purchases: DataFrame) -> DataFra
 
 
 def country_mark() -> Column:
-    """A loyalty row's time and country, ordered so that the least is the latest, then the smallest."""
+    """A loyalty row's time and country. The least mark is the latest, then the smallest country."""
     age = time_literal(date(1970, 1, 1)) - F.col("event_time")
     return F.struct(age.alias("age"), "country", F.col("event_time").alias("loyalty_time"))
 
@@ -77,7 +79,9 @@ def with_country_as_of(rows: DataFrame, loyalty: DataFrame) -> DataFrame:
     Of several countries at that time, the smallest counts.
     """
     time, hour = F.col("event_time"), F.col("hour")
-    marks = loyalty.select("user_id", time, floor_hour(time).alias("hour"), country_mark().alias("mark"))
+    marks = loyalty.select(
+        "user_id", time, floor_hour(time).alias("hour"), country_mark().alias("mark")
+    )
     asked = rows.select("user_id", time).distinct()
     asked = asked.withColumns({"hour": floor_hour(time), "asked": F.lit(True)})
 
@@ -113,7 +117,9 @@ def country_periods(loyalty: DataFrame) -> DataFrame:
         .agg(F.min("country").alias("country"))
         .withColumn("moved", ~F.lag("country").over(in_day).eqNullSafe(F.col("country")))
         .where("moved")
-        .withColumns({"stay_no": F.row_number().over(in_day), "until": F.lead("valid_from").over(in_day)})
+        .withColumns(
+            {"stay_no": F.row_number().over(in_day), "until": F.lead("valid_from").over(in_day)}
+        )
     )
     is_first, is_last = F.col("stay_no") == 1, F.col("until").isNull()
     forwards = Window.partitionBy("user_id").orderBy("day")
@@ -128,7 +134,10 @@ def country_periods(loyalty: DataFrame) -> DataFrame:
             F.max(F.when(is_last, F.col("country"))).alias("last_country"),
             F.max("stay_no").alias("stays"),
         )
-        .withColumn("carried", F.lag("last_country").over(forwards).eqNullSafe(F.col("first.country")).cast("int"))
+        .withColumn(
+            "carried",
+            F.lag("last_country").over(forwards).eqNullSafe(F.col("first.country")).cast("int"),
+        )
         .where(F.col("stays") > carried)
         .select(
             "user_id",

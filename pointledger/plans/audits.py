@@ -1,4 +1,4 @@
-"""Audits of the staged tables: what the summary loses or repeats, and what looks wrong in the feed."""
+"""Audits of the staged tables: what the summary loses or repeats, and faults in the feed."""
 
 from datetime import timedelta
 
@@ -18,7 +18,7 @@ PLACEHOLDER_TRANSACTION = "00000000-0000-0000-0000-000000000000"
 
 
 def unmatched_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the purchases that the summary drops for want of a loyalty row at the start of their hour.
+    """List the purchases that the summary drops for want of a loyalty row on their hour.
 
     The cause is `off_hour` if the user has a row elsewhere in that hour, `other_hours` if the user
     has one at any time, and otherwise `unknown_user`.
@@ -38,7 +38,7 @@ def unmatched_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the user-hours whose points or revenue the summary counts more than once, and by how much."""
+    """Find the user-hours whose points or revenue the summary repeats, and by how much."""
     rows, purchases = F.col("pairing_rows"), F.col("purchases")
     return (
         activity.user_hours(*read_staged(spark, data_dir))
@@ -90,7 +90,7 @@ def conflicting_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = 60) -> DataFrame:
-    """Find purchases that repeat the user's last one of that amount within a minute, under a new id.
+    """Find purchases that repeat the user's last of that amount within a minute, under a new id.
 
     Time is cut into slices so that no account is sorted as a whole. A purchase near the end of
     its slice is also shown to the next one, where it can only be a predecessor.
@@ -122,7 +122,7 @@ def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = 60)
 
 
 def loyalty_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the hours in which a country delivered no loyalty rows, and the purchases made meanwhile.
+    """Find the hours in which a country sent no loyalty rows, and the purchases made meanwhile.
 
     A gap meets the hourly purchase totals through an equi-join on each of the days it spans.
     """
@@ -137,7 +137,9 @@ def loyalty_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lead(hour).over(Window.partitionBy("country").orderBy(hour)).alias("gap_end"),
         )
         .where(end > start)
-        .withColumn("gap_day", F.explode(F.sequence(*(F.unix_date(day_of(t)) for t in (start, end)))))
+        .withColumn(
+            "gap_day", F.explode(F.sequence(*(F.unix_date(day_of(t)) for t in (start, end))))
+        )
     )
     sales = purchases.groupBy(floor_hour("event_time").alias("hour_start")).agg(
         F.count("*").alias("purchases"), F.sum("revenue").alias("revenue")

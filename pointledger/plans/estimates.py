@@ -14,14 +14,16 @@ from pointledger.session import run_together
 from pointledger.sinks.lake import Lake
 from pointledger.sources.tables import read_table
 
-# A sketch keeps 2^14 hashes (128 KB): exact up to that many users, and within 0.8% (one sigma) beyond.
+# A sketch keeps 2^14 hashes (128 KB): exact up to that many users, then within 0.8% (one sigma).
 SKETCH_LOG_SIZE = 14
 PERCENTILES = (50, 90, 99)
 # A reported percentile is off by at most one in this many positions.
 PERCENTILE_ACCURACY = 2_000
 
 
-def approx_active_users(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def approx_active_users(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Estimate distinct earning users per day, week and month from stored daily theta sketches.
 
     A theta sketch keeps the smallest hashes, so neither row order nor repeats move an estimate.
@@ -37,11 +39,15 @@ def approx_active_users(spark: SparkSession, data_dir: str, output_root: str | N
     stored = Lake(spark, output_root).keep("daily_user_sketches", daily)
     return (
         stored.withColumns({"week": week_of("day"), "month": F.trunc("day", "month")})
-        .unpivot(["country", "loyalty_rows", "users"], ["day", "week", "month"], "grain", "period_start")
+        .unpivot(
+            ["country", "loyalty_rows", "users"], ["day", "week", "month"], "grain", "period_start"
+        )
         .groupBy("grain", "period_start", "country")
         .agg(
             F.sum("loyalty_rows").alias("loyalty_rows"),
-            F.theta_sketch_estimate(F.theta_union_agg("users", SKETCH_LOG_SIZE)).alias("approx_users"),
+            F.theta_sketch_estimate(
+                F.theta_union_agg("users", SKETCH_LOG_SIZE)
+            ).alias("approx_users"),
         )
     )
 
@@ -81,10 +87,14 @@ def approx_heavy_users(spark: SparkSession, data_dir: str, one_in: int = 200) ->
     return stack(run_together(spark, *(partial(heavy, dataset) for dataset in DATASETS)))
 
 
-def approx_seen_transactions(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def approx_seen_transactions(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Screen landed purchases against a stored Bloom filter of all staged transaction ids."""
     staged = read_table(spark, data_dir, "staged_purchases")
-    bloom = Lake(spark, output_root).keep("seen_transactions", membership.build_filter(staged, "transaction_id"))
+    bloom = Lake(spark, output_root).keep(
+        "seen_transactions", membership.build_filter(staged, "transaction_id")
+    )
     landed = read_table(spark, data_dir, "raw_purchases").select("row_id", "transaction_id")
     with_id = landed.where(~is_missing(F.col("transaction_id")))
     return membership.might_contain(with_id, "transaction_id", bloom, answer="maybe_seen")

@@ -1,4 +1,4 @@
-"""Jobs that bring stored tables up to date with newly landed rows, touching only the days concerned."""
+"""Jobs that bring stored tables up to date with newly landed rows, day by day."""
 
 import uuid
 from functools import partial
@@ -19,28 +19,40 @@ from pointledger.sinks.warehouse import SUMMARY_TABLE
 from pointledger.sources.tables import read_raw, read_staged, read_table
 
 
-def upsert_purchases(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def upsert_purchases(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Merge landed purchases into the stored table, so that corrections replace earlier versions.
 
     Returns the whole table with what this merge did to each row: `kept`, `replaced` or `inserted`.
     """
     raw, merge_id = read_raw(spark, data_dir, PURCHASES), uuid.uuid4().hex
-    initial = _with_nulls(read_table(spark, data_dir, "staged_purchases"), "merge_action", "merge_id")
-    changes = merging.latest_purchases(_staged_rows(raw, PURCHASES)).withColumn("merge_id", F.lit(merge_id))
-    merged = _upsert(Lake(spark, output_root), PURCHASES, initial, raw, changes, merging.merge_purchases)
+    initial = _with_nulls(
+        read_table(spark, data_dir, "staged_purchases"), "merge_action", "merge_id"
+    )
+    changes = merging.latest_purchases(_staged_rows(raw, PURCHASES)).withColumn(
+        "merge_id", F.lit(merge_id)
+    )
+    merged = _upsert(
+        Lake(spark, output_root), PURCHASES, initial, raw, changes, merging.merge_purchases
+    )
     action = F.when(F.col("merge_id") == merge_id, F.col("merge_action")).otherwise("kept")
     return merged.select(*PURCHASES.columns, action.alias("merge_action"))
 
 
-def upsert_loyalty_hours(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Merge landed loyalty rows into the stored table, so that a user-hour's latest delivery counts.
+def upsert_loyalty_hours(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Merge landed loyalty rows into the stored table; a user-hour's latest delivery counts.
 
     Returns the whole table with the run that brought each row, null for rows of earlier loads.
     """
     raw = read_raw(spark, data_dir, LOYALTY)
     initial = _with_nulls(read_table(spark, data_dir, "staged_loyalty"), "run_id")
     changes = _staged_rows(raw, LOYALTY).select(*initial.columns)
-    merged = _upsert(Lake(spark, output_root), LOYALTY, initial, raw, changes, merging.merge_loyalty)
+    merged = _upsert(
+        Lake(spark, output_root), LOYALTY, initial, raw, changes, merging.merge_loyalty
+    )
     return merged.select(*initial.columns)
 
 
@@ -50,7 +62,9 @@ def refresh_summary_incrementally(
     """Add landed rows to a published summary, rebuilding only the days that receive rows."""
     published = RefreshableSummary(Lake(spark, output_root))
     published.publish(*read_staged(spark, data_dir))
-    run_together(spark, *(partial(published.add, read_raw(spark, data_dir, d), d) for d in DATASETS))
+    run_together(
+        spark, *(partial(published.add, read_raw(spark, data_dir, d), d) for d in DATASETS)
+    )
     published.refresh()
     return published.read()
 
@@ -58,7 +72,9 @@ def refresh_summary_incrementally(
 def summary_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the figures of already published days that loading the landed rows would change."""
     loyalty, purchases = read_staged(spark, data_dir)
-    landed = summary.entries(*(staging.stage_raw(read_raw(spark, data_dir, d), d) for d in DATASETS))
+    landed = summary.entries(
+        *(staging.stage_raw(read_raw(spark, data_dir, d), d) for d in DATASETS)
+    )
     published_days = loyalty.select(day_of("event_time").alias(DAY))
     late = materialize(on_days(landed.withColumn(DAY, day_of("app_date")), published_days))
     old = on_days(summary.entries(loyalty, purchases).withColumn(DAY, day_of("app_date")), late)
@@ -84,7 +100,9 @@ class RefreshableSummary:
             for d in DATASETS
         }
         schema = summary.summarize(*(table.read([]) for table in self._staging.values())).schema
-        self._summary = DayTable(lake.spark, lake.path("refreshed", SUMMARY_TABLE), schema, "app_date")
+        self._summary = DayTable(
+            lake.spark, lake.path("refreshed", SUMMARY_TABLE), schema, "app_date"
+        )
 
     def publish(self, loyalty: DataFrame, purchases: DataFrame) -> None:
         """Store the first staged rows and their summary, unless that has been done."""
@@ -98,7 +116,9 @@ class RefreshableSummary:
         """Clean and stage the landed rows of those runs that have not been added yet."""
         table = self._staging[dataset]
         known_runs = table.read(table.numbers()[1:]).select("run_id").distinct()
-        table.put(_staged_rows(raw, dataset).join(known_runs, "run_id", "left_anti"), table.next_number())
+        table.put(
+            _staged_rows(raw, dataset).join(known_runs, "run_id", "left_anti"), table.next_number()
+        )
 
     def refresh(self) -> None:
         """Rebuild the days that have received rows since the last refresh."""
@@ -117,7 +137,9 @@ class RefreshableSummary:
             stored[table.path].where(F.col("increment") == number).select(DAY)
             for table, number in map(additions.get, pending)
         )
-        self._summary.replace_days(summary.summarize(*(on_days(rows, days) for rows in stored.values())))
+        self._summary.replace_days(
+            summary.summarize(*(on_days(rows, days) for rows in stored.values()))
+        )
         for name in pending:
             filesystem.touch(self.spark, f"{markers}/{name}")
 
@@ -136,7 +158,7 @@ def _staged_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
 def _upsert(
     lake: Lake, dataset: Dataset, initial: DataFrame, raw: DataFrame, changes: DataFrame, merge
 ) -> DataFrame:
-    """Quarantine what cannot be staged, and merge the rest into a table that starts as `initial`."""
+    """Quarantine what cannot be staged; merge the rest into a table that starts as `initial`."""
     target = DayTable(lake.spark, lake.path("merged", dataset.table), initial.schema, "event_time")
     changes, *_ = run_together(
         lake.spark,

@@ -42,7 +42,9 @@ def top_daily_spenders(spark: SparkSession, data_dir: str, places: int = 10) ->
 
     Spark applies the limit in every task before the shuffle, so no day is sorted as a whole.
     """
-    purchases = read_table(spark, data_dir, "staged_purchases").withColumn("event_day", day_of("event_time"))
+    purchases = read_table(spark, data_dir, "staged_purchases").withColumn(
+        "event_day", day_of("event_time")
+    )
     by_spend = Window.partitionBy("event_day").orderBy(F.desc("revenue"), "user_id")
     leaders = (
         purchases.groupBy("event_day", "user_id")
@@ -52,7 +54,9 @@ def top_daily_spenders(spark: SparkSession, data_dir: str, places: int = 10) ->
     )
     days = purchases.groupBy("event_day").agg(F.sum("revenue").alias("day_revenue"))
     share = ratio(F.col("revenue"), F.col("day_revenue")).alias("revenue_share")
-    return leaders.join(days, "event_day").select("event_day", "place", "user_id", "revenue", "purchases", share)
+    return leaders.join(days, "event_day").select(
+        "event_day", "place", "user_id", "revenue", "purchases", share
+    )
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +75,9 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(day, "days")
         .count()
     )
-    users = (total(F.when(F.col("age") < n, F.col("count"))).alias(f"users_{n}d") for n in ACTIVITY_SPANS)
+    users = (
+        total(F.when(F.col("age") < n, F.col("count"))).alias(f"users_{n}d") for n in ACTIVITY_SPANS
+    )
     return (
         visits.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
         .groupBy(F.date_add(day, "age").alias("event_day"))
@@ -82,7 +88,7 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow weekly cohorts: how many members return, and how much revenue each has brought so far."""
+    """Follow weekly cohorts: how many members return, and their revenue per member so far."""
     to_date = Window.partitionBy("cohort_week").orderBy("week_no")
     members = F.first("active_users").over(to_date)
     return (
@@ -90,7 +96,9 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("user_id", week_of("event_time").alias("week"))
         .agg(F.sum("revenue").alias("revenue"))
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
-        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
+        .groupBy(
+            "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no")
+        )
         .agg(F.count("*").alias("active_users"), as_money(F.sum("revenue")).alias("revenue"))
         .select(
             "cohort_week",

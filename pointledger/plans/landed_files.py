@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pointledger.datasets import ALL_FIELDS, DATASETS, Dataset
 from pointledger.functions.money import total
 from pointledger.functions.parsing import null_if_missing
-from pointledger.operators import cleaning, headers, profiling, validation
+from pointledger.operators import cleaning, headers, profiling, staging, validation
 from pointledger.operators.frames import only, stack
+from pointledger.plans.summaries import publish_summary
 from pointledger.session import materialize, run_together
 from pointledger.sinks.lake import Lake
 from pointledger.sources.csv_text import csv_records, data_records
@@ -43,15 +44,8 @@ def header_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 def validate_landed_files(
     spark: SparkSession, input_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Check every file against its dataset's schema, and report the findings per dataset and run."""
-    lake, files = Lake(spark, output_root), _landed(spark, input_dir)
-    findings = materialize(validation.validate_csv_files(csv_records(files)))
-
-    def report(dataset: Dataset) -> None:
-        table = lake.errors("file_findings", dataset.name)
-        table.replace_runs(_few_files(only(findings, dataset)), only(files, dataset))
-
-    run_together(spark, *(partial(report, dataset) for dataset in DATASETS))
+    """Check every file against its dataset's schema, and report findings per dataset and run."""
+    findings = _validate(_landed(spark, input_dir), Lake(spark, output_root))
     return findings.select("file_id", "check_no", "dataset", "error")
 
 
@@ -67,6 +61,26 @@ def transform_landed_files(
     return stack(run_together(spark, *(partial(_transform, files, d, lake) for d in DATASETS)))
 
 
+def landed_files_to_summary(
+    spark: SparkSession, input_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Run the whole job for deliveries that arrive as CSV: validate, clean, stage and publish.
+
+    The summary covers all runs in the processed zone, including those of earlier calls.
+    """
+    lake, files = Lake(spark, output_root), _landed(spark, input_dir)
+    cleaners = (partial(_transform, files, dataset, lake) for dataset in DATASETS)
+    run_together(spark, partial(_validate, files, lake), *cleaners)
+    writes = []
+    for dataset in DATASETS:
+        clean = lake.processed(dataset).read(cleaning.clean_schema(dataset).add("run_id", "string"))
+        staged, unfit = staging.stage(clean, dataset), staging.set_aside(clean, dataset)
+        writes.append(partial(lake.staging.replace, dataset.table, staged.drop("run_id")))
+        writes.append(partial(lake.set_aside(dataset).replace_runs, unfit, only(files, dataset)))
+    run_together(spark, *writes)
+    return publish_summary(lake)
+
+
 def compact_landing_zone(
     spark: SparkSession, input_dir: str, output_root: str | None = None
 ) -> DataFrame:
@@ -107,6 +121,17 @@ def _few_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "run_id")
 
 
+def _validate(files: DataFrame, lake: Lake) -> DataFrame:
+    findings = materialize(validation.validate_csv_files(csv_records(files)))
+
+    def report(dataset: Dataset) -> None:
+        table = lake.errors("file_findings", dataset.name)
+        table.report_runs(_few_files(only(findings, dataset)), only(files, dataset))
+
+    run_together(lake.spark, *(partial(report, dataset) for dataset in DATASETS))
+    return findings
+
+
 def _transform(files: DataFrame, dataset: Dataset, lake: Lake) -> DataFrame:
     files = only(files, dataset)
     records = headers.by_name(data_records(files), dataset.fields, keep=[*RECORD, "run_id"])
@@ -114,7 +139,9 @@ def _transform(files: DataFrame, dataset: Dataset, lake: Lake) -> DataFrame:
     outcomes = cleaning.with_outcome(judged, dataset, order=RECORD, within=["run_id"])
     is_clean = F.col("outcome") == "clean"
     kept = cleaning.passed(judged, dataset).drop(*RECORD)
-    clean = cleaning.drop_copies(kept, dataset, within=["run_id"]).select("run_id", *dataset.columns)
+    clean = cleaning.drop_copies(kept, dataset, within=["run_id"]).select(
+        "run_id", *dataset.columns
+    )
     run_together(
         lake.spark,
         partial(lake.processed(dataset).replace_runs, _few_files(clean), files),

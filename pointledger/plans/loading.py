@@ -17,7 +17,8 @@ from pointledger.sinks.zones import new_run_id
 from pointledger.sources.csv_text import csv_records, data_records
 from pointledger.sources.tables import read_csv_files, read_raw, read_table
 
-_HISTORY = "file_id bigint, dataset string, run_id string, digest string, status string, rows_loaded bigint"
+_HISTORY = """file_id bigint, dataset string, run_id string, digest string, status string,
+    rows_loaded bigint"""
 
 
 def load_faults(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -26,14 +27,18 @@ def load_faults(spark: SparkSession, input_dir: str) -> DataFrame:
     return faults.select("file_id", "record_no", "dataset", "fault", "field_text")
 
 
-def bulk_load_staging(spark: SparkSession, input_dir: str, output_root: str | None = None) -> DataFrame:
+def bulk_load_staging(
+    spark: SparkSession, input_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Replace both staging tables with the processed files, and return the rows as stored."""
     lake = Lake(spark, output_root)
     bulk_load(_processed(spark, input_dir), lake)
     return for_each_dataset(lambda dataset: lake.staging.read(dataset.table))
 
 
-def load_and_publish(spark: SparkSession, input_dir: str, output_root: str | None = None) -> DataFrame:
+def load_and_publish(
+    spark: SparkSession, input_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Replace both staging tables with the processed files, then publish their summary."""
     lake = Lake(spark, output_root)
     bulk_load(_processed(spark, input_dir), lake)
@@ -45,7 +50,9 @@ def preview_staged_purchases(spark: SparkSession, data_dir: str, rows: int = 10)
     return read_table(spark, data_dir, "staged_purchases").limit(rows)
 
 
-def load_files_once(spark: SparkSession, input_dir: str, output_root: str | None = None) -> DataFrame:
+def load_files_once(
+    spark: SparkSession, input_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Load the backlog of earlier runs, then all files, and return the load history.
 
     The second load is offered every file again and adds only what the history does not know.
@@ -57,7 +64,9 @@ def load_files_once(spark: SparkSession, input_dir: str, output_root: str | None
     return loader.history.read().select("file_id", "dataset", "run_id", "status", "rows_loaded")
 
 
-def raw_rows_to_summary(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def raw_rows_to_summary(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Rebuild quarantine, staging and the published summary from the landed rows of all runs.
 
     What became of the input rows is counted in `reports/row_counts`.
@@ -79,7 +88,7 @@ def raw_rows_to_summary(spark: SparkSession, data_dir: str, output_root: str | N
 
 
 def bulk_load(files: DataFrame, lake: Lake) -> None:
-    """Load CSV files by position, each wholly or not at all; failures go to `error/failed_files`."""
+    """Load CSV files by position, each wholly or not at all, and name the files that failed."""
     first_fault = F.min(F.struct("record_no", "fault")).alias("first")
     failed = (
         _faults(files)
@@ -88,9 +97,11 @@ def bulk_load(files: DataFrame, lake: Lake) -> None:
         .select("file_id", "run_id", "dataset", "path", "faults", "first.*")
     )
     zone = lake.errors("failed_files")
-    zone.replace_runs(failed, files)
+    zone.report_runs(failed, files)
     sound = files.join(zone.read(failed.schema), ["file_id", "run_id"], "left_anti")
-    run_together(lake.spark, *(partial(lake.staging.replace, d.table, _typed(sound, d)) for d in DATASETS))
+    run_together(
+        lake.spark, *(partial(lake.staging.replace, d.table, _typed(sound, d)) for d in DATASETS)
+    )
 
 
 class IncrementalLoader:
@@ -102,17 +113,25 @@ class IncrementalLoader:
 
     def __init__(self, lake: Lake):
         self.spark = spark = lake.spark
-        self.history = IncrementalTable(spark, lake.path("loads", "history"), T.DataType.fromDDL(_HISTORY))
+        self.history = IncrementalTable(
+            spark, lake.path("incremental_staging", "load_history"), T.DataType.fromDDL(_HISTORY)
+        )
         self._tables = {
-            d: IncrementalTable(spark, lake.path("loads", d.table), d.staging_schema) for d in DATASETS
+            d: IncrementalTable(
+                spark, lake.path("incremental_staging", d.table), d.staging_schema
+            ) for d in DATASETS
         }
 
     def load(self, files: DataFrame) -> None:
-        """Record each new file as `failed`, as `repeated` if its content is known, or as `loaded`."""
+        """Record each new file as `failed`, `repeated` (its content is known) or `loaded`."""
         number, history = self.history.next_number(), self.history.read()
-        entries = materialize(_history_entries(files.join(history, "file_id", "left_anti"), history))
+        entries = materialize(
+            _history_entries(files.join(history, "file_id", "left_anti"), history)
+        )
         chosen = files.join(entries.where(F.col("status") == "loaded"), "file_id", "left_semi")
-        appends = (partial(table.put, _typed(chosen, d), number) for d, table in self._tables.items())
+        appends = (
+            partial(table.put, _typed(chosen, d), number) for d, table in self._tables.items()
+        )
         run_together(self.spark, *appends)
         self.history.put(entries, number)
 
@@ -161,7 +180,9 @@ def _history_entries(files: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _row_counts(raw: DataFrame, failed_schema: T.StructType, dataset: Dataset, lake: Lake) -> DataFrame:
+def _row_counts(
+    raw: DataFrame, failed_schema: T.StructType, dataset: Dataset, lake: Lake
+) -> DataFrame:
     """Counted from what was stored, which unlike task metrics is not inflated by retried tasks."""
     failed = lake.rejects(dataset).read(failed_schema)
     failed = failed.join(raw.select("run_id").distinct(), "run_id", "left_semi")
@@ -173,6 +194,8 @@ def _row_counts(raw: DataFrame, failed_schema: T.StructType, dataset: Dataset, l
             lake.staging.read(dataset.table).select(F.lit("staged").alias("fate")),
         ]
     )
-    count = {f: F.count_if(F.col("fate") == f) for f in ("input", "rejected", "set_aside", "staged")}
+    count = {
+        f: F.count_if(F.col("fate") == f) for f in ("input", "rejected", "set_aside", "staged")
+    }
     count["duplicate"] = count["input"] - count["rejected"] - count["set_aside"] - count["staged"]
     return fates.agg(*(rows.alias(f"{fate}_rows") for fate, rows in count.items()))

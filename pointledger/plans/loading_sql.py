@@ -1,4 +1,4 @@
-"""The rebuild from landed rows stated as plain DuckDB SQL. The tests compare the Spark job with it."""
+"""The rebuild from landed rows as plain DuckDB SQL, for the tests to compare with."""
 
 from pointledger.plans.quality_sql import NEWLY_STAGED_LOYALTY, NEWLY_STAGED_PURCHASES
 from pointledger.plans.summaries_sql import summary_of

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pointledger.datasets import ALL_FIELDS, DATASETS, LOYALTY, PURCHASES, Dataset
 from pointledger.functions.money import or_zero, ratio
 from pointledger.functions.parsing import parse_number, parse_time
-from pointledger.functions.times import floor_hour
 from pointledger.operators import cleaning, profiling, staging
 from pointledger.operators.frames import for_each_dataset
 from pointledger.operators.validation import Check, validate_values
@@ -20,14 +19,18 @@ from pointledger.sources.tables import read_raw, read_table
 
 
 def _is_whole_hour(text: Column) -> Column:
-    return parse_time(text) == floor_hour(parse_time(text))
+    return ~text.rlike(":.*[1-9]") & parse_time(text).isNotNull()
+
+
+def _is_whole_number(text: Column) -> Column:
+    return text.rlike(r"^\d{1,20}\z") | (parse_number(text) % 1 == 0)
 
 
 LOYALTY_CHECKS = {
     "event_time": Check("is_whole_hour", _is_whole_hour),
     "user_id": Check("is_ascii_alnum", lambda text: text.rlike(r"^[A-Za-z0-9]+\z")),
     "country": Check("is_two_capitals", lambda text: text.rlike(r"^[A-Z]{2}\z")),
-    "total_lp_earned": Check("is_whole_number", lambda text: parse_number(text) % 1 == 0),
+    "total_lp_earned": Check("is_whole_number", _is_whole_number),
 }
 
 
@@ -36,7 +39,9 @@ def clean_loyalty(spark: SparkSession, data_dir: str, output_root: str | None =
     return _clean(read_raw(spark, data_dir, LOYALTY), LOYALTY, Lake(spark, output_root))
 
 
-def clean_purchases(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def clean_purchases(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Quarantine the purchases that fail a rule, and store and return the rest once each, typed."""
     return _clean(read_raw(spark, data_dir, PURCHASES), PURCHASES, Lake(spark, output_root))
 
@@ -52,7 +57,7 @@ def purchase_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def set_aside_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rows that pass every rule and still miss the summary, being too large for staging."""
+    """List the rows that pass every rule and still miss the summary, being too big to stage."""
 
     def unfit(dataset: Dataset) -> DataFrame:
         failed = staging.quarantine(read_raw(spark, data_dir, dataset), dataset)
@@ -125,7 +130,9 @@ def run_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
             return counts.withColumn("clean_rows", F.col("passed_rows"))
         clean = cleaning.drop_copies(cleaning.passed(judged, dataset), dataset, order=["row_id"])
         kept = clean.groupBy("run_id").agg(
-            F.count("*").alias("clean_rows"), F.count(staging.unfit_reason(dataset)).alias("unfit_rows")
+            F.count("*")
+            .alias("clean_rows"), F.count(staging.unfit_reason(dataset))
+            .alias("unfit_rows")
         )
         return judged.groupBy("run_id").agg(*landed).join(kept, "run_id", "left")
 
@@ -144,7 +151,9 @@ def run_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_failure_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows by the full set of rules they break, which a first-failure reason hides."""
-    return for_each_dataset(lambda d: cleaning.failure_combinations(read_raw(spark, data_dir, d), d))
+    return for_each_dataset(
+        lambda d: cleaning.failure_combinations(read_raw(spark, data_dir, d), d)
+    )
 
 
 def custom_column_checks(
@@ -159,7 +168,9 @@ def custom_column_checks(
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each raw column: missing and distinct values, lengths, and the commonest value."""
-    return for_each_dataset(lambda d: profiling.column_profile(read_raw(spark, data_dir, d), d.columns))
+    return for_each_dataset(
+        lambda d: profiling.column_profile(read_raw(spark, data_dir, d), d.columns)
+    )
 
 
 def arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,9 +185,14 @@ def sample_rejects(spark: SparkSession, data_dir: str, size: int = 50, seed: int
     The draw goes by a hash of the row id, so it is repeatable and ignores row order. Each task
     passes on only its best `size` rows of a reason, however frequent that reason is.
     """
-    columns, stratum = ["row_id", "reject_reason", "event_time", "user_id"], ["dataset", "reject_reason"]
+    columns, stratum = ["row_id", "reject_reason", "event_time", "user_id"], [
+        "dataset",
+        "reject_reason",
+    ]
     rejects = materialize(for_each_dataset(lambda d: _rejects(spark, data_dir, d).select(*columns)))
-    shuffled = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "dataset", "row_id"), "row_id")
+    shuffled = Window.partitionBy(*stratum).orderBy(
+        F.xxhash64(F.lit(seed), "dataset", "row_id"), "row_id"
+    )
     drawn = rejects.withColumn("draw", F.row_number().over(shuffled)).where(F.col("draw") <= size)
     sizes = rejects.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
     return drawn.join(sizes, stratum).select("dataset", *columns, "stratum_rows")

@@ -35,7 +35,7 @@ def route_sheets(spark: SparkSession, input_dir: str) -> DataFrame:
 def validate_named_sheets(
     spark: SparkSession, input_dir: str, output_root: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Check the two named sheets of each workbook by their cells' kinds, and report any findings."""
+    """Check the two named sheets of each workbook by their cells' kinds, and report findings."""
     findings = materialize(validation.validate_named_sheets(_named_sheets(spark, input_dir)))
     Lake(spark, output_root).errors("sheet_findings").report_run(findings, run_id or new_run_id())
     return findings

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointledger.datasets import DATASETS
-from pointledger.functions.money import as_money, mean_price, total
+from pointledger.functions.money import as_money, mean_price, or_zero, total
 from pointledger.functions.times import day_of, floor_hour
 from pointledger.operators import activity, summary
 from pointledger.sinks.export import export_csv, read_export
@@ -14,7 +14,7 @@ from pointledger.sources.tables import read_staged
 
 
 def hourly_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum points, revenue and purchases per user, hour and country, with the user's daily revenue."""
+    """Sum points, revenue and purchases per user, hour and country, with daily revenue."""
     return summary.summarize(*read_staged(spark, data_dir))
 
 
@@ -25,21 +25,26 @@ def summary_points_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build an hourly summary that agrees with the books: every row of both tables counts once."""
-    hours = (
+    user_day = Window.partitionBy("user_id", "event_day")
+    in_order = user_day.orderBy("hour_start")
+    same_hour = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    # An hour's countries are merged in the window that the daily total needs anyway.
+    return (
         activity.events(*read_staged(spark, data_dir))
         .groupBy(floor_hour("event_time").alias("hour_start"), "user_id", "country")
-        .agg(*activity.totals())
+        .agg(*(F.sum(name).alias(name) for name in activity.MEASURES))
         .withColumn("event_day", day_of("hour_start"))
-        .repartition("user_id", "event_day")
-        .groupBy("user_id", "event_day", "hour_start")
-        .agg(F.sort_array(F.collect_list("country")).alias("countries"), *activity.totals())
-    )
-    return hours.select(
-        "hour_start",
-        "user_id",
-        "countries",
-        *activity.MEASURES,
-        F.sum("revenue").over(Window.partitionBy("user_id", "event_day")).alias("daily_revenue"),
+        .select(
+            "hour_start",
+            "user_id",
+            F.sort_array(F.collect_list("country").over(same_hour)).alias("countries"),
+            *(or_zero(F.sum(name).over(same_hour)).alias(name) for name in activity.COUNTS),
+            as_money(F.max("revenue").over(same_hour)).alias("revenue"),
+            as_money(F.sum("revenue").over(user_day)).alias("daily_revenue"),
+            (F.row_number().over(in_order) == F.rank().over(in_order)).alias("is_first"),
+        )
+        .where("is_first")
+        .drop("is_first")
     )
 
 
@@ -55,7 +60,9 @@ def summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("month", F.trunc("day", "month"))
     )
-    levels = [[*period, *place] for period in (["day"], ["month"], []) for place in (["country"], [])]
+    levels = [
+        [*period, *place] for period in (["day"], ["month"], []) for place in (["country"], [])
+    ]
     month = F.substring(F.col("month").cast("string"), 1, 7)
     return (
         user_days.groupingSets(levels, "day", "month", "country")
@@ -76,7 +83,9 @@ def summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_summary_csv(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def export_summary_csv(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Export the summary as CSV in one global order, and return it as read back, with positions."""
     rows = hourly_daily_summary(spark, data_dir)
     path = Lake(spark, output_root).path("export", SUMMARY_TABLE)

@@ -7,7 +7,6 @@ from pointledger.datasets import PURCHASES
 from pointledger.functions.money import as_money, or_zero
 from pointledger.functions.times import day_of, floor_hour, hour_number
 from pointledger.operators import activity, timelines
-from pointledger.operators.frames import look_up
 from pointledger.operators.ranking import quantile_scores
 from pointledger.session import materialize
 from pointledger.sinks.lake import Lake
@@ -33,14 +32,16 @@ def user_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def user_country_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def user_country_history(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Replace the stored history of each user's country, one row per period of validity."""
     periods = timelines.country_periods(read_table(spark, data_dir, "staged_loyalty"))
     return Lake(spark, output_root).production.replace("user_country_history", periods)
 
 
 def purchase_country_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every purchase the country its user last earned in, so that no revenue goes unattributed."""
+    """Give every purchase the country its user last earned in, to attribute all revenue."""
     loyalty, purchases = read_staged(spark, data_dir)
     return timelines.with_country_as_of(purchases, loyalty)
 
@@ -89,4 +90,6 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     today = payers.select(F.max("last_day")).scalar()
     recency = F.datediff(today, "last_day").alias("recency_days")
-    return quantile_scores(payers, merits, 5).select("user_id", recency, "purchases", "revenue", *merits)
+    return quantile_scores(payers, merits, 5).select(
+        "user_id", recency, "purchases", "revenue", *merits
+    )

@@ -18,7 +18,8 @@ FROM (SELECT user_id, event_time::DATE AS event_day, sum(points)::BIGINT AS poin
       FROM {EVENTS} GROUP BY ALL)
 WINDOW w AS (PARTITION BY user_id ORDER BY event_day)"""
 
-_COUNTRIES = "(SELECT user_id, event_time, min(country) AS country FROM staged_loyalty GROUP BY ALL)"
+_COUNTRIES = """(
+SELECT user_id, event_time, min(country) AS country FROM staged_loyalty GROUP BY ALL)"""
 
 USER_COUNTRY_HISTORY = f"""
 WITH moves AS (

@@ -1,4 +1,4 @@
-"""The whole job: workbooks are landed, validated, cleaned, staged and summarised, under one run id."""
+"""The whole job: workbooks are landed, validated, cleaned, staged and summarised."""
 
 from collections.abc import Callable
 from functools import partial
@@ -43,7 +43,9 @@ def extract_workbooks(
     run = WorkbookRun(read_workbook_files(spark, input_dir), Lake(spark, output_root), run_id)
     run.extract()
     values = (null_if_missing(F.col(field.column)).alias(field.column) for field in ALL_FIELDS)
-    return for_each_dataset(run.landed).select("file_id", "sheet_name", "row_no", "dataset", *values)
+    return for_each_dataset(run.landed).select(
+        "file_id", "sheet_name", "row_no", "dataset", *values
+    )
 
 
 def resume_stopped_run(
@@ -53,7 +55,9 @@ def resume_stopped_run(
     stop_before: str = "clean_purchases",
 ) -> DataFrame:
     """Rehearse a recovery: stop the whole job, restart it, and count the rows in every zone."""
-    files, lake, run_id = read_workbook_files(spark, input_dir), Lake(spark, output_root), new_run_id()
+    files, lake, run_id = read_workbook_files(spark, input_dir), Lake(
+        spark, output_root
+    ), new_run_id()
     WorkbookRun(files, lake, run_id).advance(stop_before)
     restarted = WorkbookRun(files, lake, run_id)
     restarted.advance()
@@ -83,7 +87,9 @@ class WorkbookRun:
             {"validate": self.validate, **cleaners},
             {"load": self.load},
         ):
-            due = [partial(self._complete, name, stages[name]) for name in stages if name in pending]
+            due = [
+                partial(self._complete, name, stages[name]) for name in stages if name in pending
+            ]
             run_together(self.spark, *due)
 
     def finished_stages(self) -> list[str]:
@@ -100,7 +106,9 @@ class WorkbookRun:
     def validate(self) -> None:
         """Report the landed sheets whose columns depart from their dataset's schema."""
         sheet = ["file_id", "sheet_name"]
-        findings = for_each_dataset(lambda d: validation.validate_landed_rows(self.landed(d), d, sheet))
+        findings = for_each_dataset(
+            lambda d: validation.validate_landed_rows(self.landed(d), d, sheet)
+        )
         self.lake.errors("sheet_findings").report_run(findings, self.run_id)
 
     def clean(self, dataset: Dataset) -> None:
@@ -122,16 +130,25 @@ class WorkbookRun:
         staged, unfit = [], []
         for dataset in DATASETS:
             clean = self.processed(dataset)
-            staged.append(partial(self.lake.staging.replace, dataset.table, staging.stage(clean, dataset)))
-            unfit.append((self.lake.errors("set_aside", dataset.name), staging.set_aside(clean, dataset)))
+            staged.append(
+                partial(self.lake.staging.replace, dataset.table, staging.stage(clean, dataset))
+            )
+            unfit.append((self.lake.set_aside(dataset), staging.set_aside(clean, dataset)))
         run_together(self.spark, *staged, partial(self._store, unfit))
         publish_summary(self.lake)
 
     def landed(self, dataset: Dataset) -> DataFrame:
-        schema = T.StructType().add("file_id", "long").add("sheet_name", "string").add("row_no", "integer")
+        schema = (
+            T.StructType()
+            .add("file_id", "long")
+            .add("sheet_name", "string")
+            .add("row_no", "integer")
+        )
         for column in dataset.columns:
             schema.add(column, "string")
-        return self.lake.landing(dataset).read_run(schema.add("extras", headers.EXTRAS), self.run_id)
+        return self.lake.landing(dataset).read_run(
+            schema.add("extras", headers.EXTRAS), self.run_id
+        )
 
     def processed(self, dataset: Dataset) -> DataFrame:
         return self.lake.processed(dataset).read_run(cleaning.clean_schema(dataset), self.run_id)
@@ -144,11 +161,16 @@ class WorkbookRun:
             with_reason = T.StructType(list(landed.schema)).add("reject_reason", "string")
             stored["landing", dataset.name] = landed
             stored["processed", dataset.name] = self.processed(dataset)
-            stored["error", dataset.name] = self.lake.rejects(dataset).read_run(with_reason, self.run_id)
+            stored["error", dataset.name] = self.lake.rejects(dataset).read_run(
+                with_reason, self.run_id
+            )
             stored["staging", dataset.name] = self.lake.staging.read(dataset.table)
         return stack(
             rows.select(
-                F.lit(zone).alias("zone"), F.lit(name).alias("dataset"), F.count("*").alias("row_count")
+                F.lit(zone)
+                .alias("zone"), F.lit(name)
+                .alias("dataset"), F.count("*")
+                .alias("row_count")
             )
             for (zone, name), rows in stored.items()
         )

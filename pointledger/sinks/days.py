@@ -21,9 +21,10 @@ def by_day(rows: DataFrame, time_column: str) -> DataFrameWriter:
 def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
     """The rows whose `event_day` occurs in `days`. Spark skips the folders of all other days.
 
-    The years 1 to 9999 have 3.7 million days, which bounds the broadcast at 15 MB of dates.
+    Only the distinct days are fetched, and the calendar bounds their number.
     """
-    return rows.join(F.broadcast(days.select(DAY).distinct()), DAY, "left_semi")
+    numbers = [str(n) for (n,) in days.select(F.unix_date(DAY)).distinct().collect()]
+    return rows.where(f"unix_date({DAY}) IN ({', '.join(numbers)})" if numbers else "false")
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,8 @@ class DayTable:
         Swapping day folders is not atomic, and the old rows exist nowhere else. So the new
         content is first written to a journal, from which `recover` finishes a stopped rewrite.
         """
-        entry = f"{self._journal}/{len(filesystem.names_in(self.spark, self._journal)):010d}"
+        number = max(map(int, filesystem.names_in(self.spark, self._journal)), default=0) + 1
+        entry = f"{self._journal}/{number:010d}"
         rows.select(*self.schema.names, "removed").write.parquet(entry)
         self._apply(entry)
 

@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 from pointledger.sinks.zones import CSV_WRITE_OPTIONS, ROWS_PER_FILE, as_text, read_text
 
+_FILES_PER_BROADCAST = 100_000
+
 
 def export_csv(
     rows: DataFrame, path: str, order: Sequence[str], headings: Mapping[str, str]
@@ -21,19 +23,17 @@ def export_csv(
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The exported rows with `record_no`, their position in the whole export, from 1.
 
-    A file is read by one task from top to bottom. Rows are numbered within their file, and only
-    the row count of each file takes part in the global order.
+    One task reads a file from top to bottom, and Spark's row ids are consecutive within a task.
+    So only the size and last id of each file take part in the global order.
     """
     rows = read_text(spark, path, schema, headings={}).select(
         "*",
         F.col("_metadata.file_name").alias("file"),
-        F.monotonically_increasing_id().alias("read_order"),
-    )
-    sizes = rows.groupBy("file").count()
-    rows_before = F.sum("count").over(Window.orderBy("file")) - F.col("count")
-    in_file = F.row_number().over(Window.partitionBy("file").orderBy("read_order"))
-    return (
-        rows.withColumn("in_file", in_file)
-        .join(sizes.select("file", rows_before.alias("rows_before")), "file")
-        .select(*schema.names, (F.col("rows_before") + F.col("in_file")).alias("record_no"))
+        F.monotonically_increasing_id().alias("read_id"),
     )
+    files = rows.groupBy("file").agg(F.count("*").alias("size"), F.max("read_id").alias("last_id"))
+    shift = F.sum("size").over(Window.orderBy("file")) - F.col("last_id")
+    shifts = files.select("file", shift.alias("shift"))
+    is_small = len(rows.inputFiles()) <= _FILES_PER_BROADCAST
+    numbered = rows.join(F.broadcast(shifts) if is_small else shifts, "file")
+    return numbered.select(*schema.names, (F.col("read_id") + F.col("shift")).alias("record_no"))

@@ -33,7 +33,7 @@ class IncrementalTable:
         )
 
     def numbers(self) -> list[int]:
-        """The finished increments, ascending. They are written in order, so only the last can be open."""
+        """The finished increments, ascending. Being written in order, only the last can be open."""
         names = filesystem.names_in(self.spark, self.path)
         numbers = sorted(int(n.partition("=")[2]) for n in names if n.startswith("increment="))
         if numbers and not filesystem.is_complete(self.spark, self._folder(numbers[-1])):

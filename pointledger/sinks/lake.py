@@ -40,6 +40,10 @@ class Lake:
         """Rows that failed, with their original values and the reason."""
         return self.errors("rejects", dataset.name)
 
+    def set_aside(self, dataset: Dataset) -> ZoneTable:
+        """Clean rows that are too large or too long for staging."""
+        return self.errors("set_aside", dataset.name)
+
     def errors(self, *names: str) -> ZoneTable:
         return ZoneTable(self.spark, self.path("error", *names))
 

@@ -75,6 +75,10 @@ def read_text(
     return rows.select(*(restore(F.col(t.name), f).alias(f.name) for t, f in zip(texts, schema)))
 
 
+def _runs_of(rows: DataFrame) -> set[str]:
+    return {row.run_id for row in rows.select("run_id").distinct().collect()}
+
+
 @dataclass(frozen=True)
 class ZoneTable:
     """Rows kept as `csv` or `parquet` under `<path>/run_id=<run>/`."""
@@ -100,18 +104,26 @@ class ZoneTable:
             rows.unpersist()
 
     def replace_runs(self, rows: DataFrame, source: DataFrame) -> None:
+        """Like `report_runs`, but a table without rows gets a header, so any tool can read it."""
+        self.report_runs(rows, source)
+        if not any(
+            name.startswith("run_id=") for name in filesystem.names_in(self.spark, self.path)
+        ):
+            self._clear(rows, source.agg(F.max("run_id")).first()[0] or "")
+
+    def report_runs(self, rows: DataFrame, source: DataFrame) -> None:
         """Store rows that carry a `run_id`, replacing each run that `source` has, and no other.
 
         `source` is the input that the rows came from. It names the runs that have no rows any
         more, which a partition overwrite alone would leave as they were.
         """
-        is_retry = filesystem.exists(self.spark, self.path)
+        stored = set(filesystem.names_in(self.spark, self.path))
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("run_id").save(self.path)
-        if is_retry:
-            for (run_id,) in source.select("run_id").subtract(rows.select("run_id")).collect():
-                if self.has_run(run_id):
-                    self.replace_run(rows.drop("run_id").limit(0), run_id)
+        retried = {run for run in _runs_of(source) if run_folder(run) in stored} if stored else None
+        if retried:
+            for run_id in retried - _runs_of(rows):
+                self._clear(rows, run_id)
 
     def read(self, schema: T.StructType) -> DataFrame:
         """The rows of all runs; `schema` is that of the rows given to `replace_runs`."""
@@ -121,6 +133,9 @@ class ZoneTable:
     def read_run(self, schema: T.StructType, run_id: str) -> DataFrame:
         return self._read(f"{self.path}/{run_folder(run_id)}", schema)
 
+    def _clear(self, rows: DataFrame, run_id: str) -> None:
+        self.replace_run(rows.drop("run_id").limit(0), run_id)
+
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
         if self.format == "csv":
             return read_text(self.spark, path, schema)
@@ -129,4 +144,6 @@ class ZoneTable:
     def _writer(self, rows: DataFrame):
         is_csv = self.format == "csv"
         writer = as_text(rows).write.options(**CSV_WRITE_OPTIONS) if is_csv else rows.write
-        return writer.format(self.format).mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
+        return (
+            writer.format(self.format).mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
+        )

@@ -13,7 +13,8 @@ from pointledger.operators.frames import with_computed
 
 # A quote opens a quoted field only at the start of a field, and a lone CR is ordinary text.
 # All repeats are possessive, so matching takes linear time and no stack on text of any length.
-_QUOTED = r'"(?:[^"]++|"")*+"?+'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = f'"{_INSIDE_QUOTES}"?+'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _COMMA_AND_FIELD = rf"\G,((?:{_QUOTED})?+[^,]*+)"
@@ -53,7 +54,9 @@ def read_uniform_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     A file with another header fails the read instead of being matched by position.
     """
     rows = spark.read.csv(paths, header=True, escape='"', multiLine=True, enforceSchema=False)
-    return rows.select(*(null_if_missing(rows[i]).alias(n) for i, n in enumerate(rows.columns)))
+    places = [f"column_{index}" for index in range(len(rows.columns))]
+    values = rows.toDF(*places).select(*(null_if_missing(F.col(place)) for place in places))
+    return values.toDF(*rows.columns)
 
 
 def _split_fields(record: Column) -> Column:
@@ -64,6 +67,12 @@ def _split_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    return F.when(
-        field.startswith('"'), F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
-    ).otherwise(field)
+    """Anything after the closing quote is kept as it is."""
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    inside = F.regexp_extract(field, f'^"({_INSIDE_QUOTES})', 1)
+    after = F.regexp_replace(field, f"^{_QUOTED}", "")
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(field.endswith('"') & ~inner.contains('"'), inner)
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
+    )

@@ -1,6 +1,6 @@
 """Folders of delivered files, read into the same shape as the file tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointledger import filesystem
@@ -32,30 +32,37 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_00
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_id, dataset, run_id, path, content` for the CSV files in `<folder>/<dataset>/`.
+    """`file_id, dataset, run_id, path, content` for the CSV files under `folder`.
 
-    The run is that of a `run_id=` folder, or else the run stamp in the file's path.
+    A file belongs to the dataset with whose name its path begins, in any case, as in
+    `loyalty/a.csv` or `Purchases_May.csv`; other files are ignored. Its run is that of a
+    `run_id=` folder, or else the run stamp in its path, or else empty.
     """
     path = F.col("path")
-    run_folder = F.url_decode(F.regexp_replace(F.regexp_extract(path, _RUN_FOLDER, 1), r"\+", "%2B"))
-    run_id = F.when(path.rlike(_RUN_FOLDER), run_folder)
-    return (
-        read_folder(spark, folder)
-        .select(
-            "file_id",
-            F.substring_index(path, "/", 1).alias("dataset"),
-            run_id.otherwise(F.regexp_extract(path, _RUN_STAMP, 0)).alias("run_id"),
-            "path",
-            F.regexp_replace(F.col("content").cast("string"), r"^﻿", "").alias("content"),
-        )
-        .where(path.endswith(".csv") & F.col("dataset").isin([d.name for d in DATASETS]))
+    dataset = F.coalesce(*(F.when(F.lower(path).startswith(d.name), d.name) for d in DATASETS))
+    in_run_folder = F.when(
+        path.rlike(_RUN_FOLDER), _decoded(F.regexp_extract(path, _RUN_FOLDER, 1))
     )
+    without_byte_order_mark = F.regexp_replace(F.col("content").cast("string"), r"^\uFEFF", "")
+    files = read_folder(spark, folder).where(path.endswith(".csv") & dataset.isNotNull())
+    return files.select(
+        "file_id",
+        dataset.alias("dataset"),
+        in_run_folder.otherwise(F.regexp_extract(path, _RUN_STAMP, 0)).alias("run_id"),
+        "path",
+        without_byte_order_mark.alias("content"),
+    )
+
+
+def _decoded(text: Column) -> Column:
+    """Undo percent-encoding, in which, unlike in a web form, a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
 def _empty_files(files: DataFrame) -> DataFrame:
     """Spark lists files of zero bytes but does not scan them, and they too must be reported."""
     listed = small_frame(files.sparkSession, zip(files.inputFiles()), "uri string")
-    path = F.url_decode(F.regexp_replace(F.regexp_replace("uri", r"\+", "%2B"), ":///", ":/"))
+    path = _decoded(F.regexp_replace("uri", ":///", ":/"))
     unscanned = listed.select(path.alias("path")).join(files.select("path"), "path", "left_anti")
     return unscanned.withColumn("content", F.lit(b""))
 

@@ -45,7 +45,7 @@ def read_raw(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
 def read_workbook_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per file, from the folder's `workbooks` table or else from the folder itself."""
     if filesystem.exists(spark, table_path(input_dir, "workbooks")):
-        return _share_out(read_table(spark, input_dir, "workbooks"))
+        return _unpack(read_table(spark, input_dir, "workbooks"))
     return folders.read_folder(spark, str(input_dir))
 
 
@@ -53,11 +53,11 @@ def read_csv_files(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One row per CSV file of a known dataset, from the table `name` or else from the folder."""
     if filesystem.exists(spark, table_path(input_dir, name)):
         files = read_table(spark, input_dir, name)
-        return _share_out(files.where(F.col("dataset").isin([d.name for d in DATASETS])))
+        return _unpack(files.where(F.col("dataset").isin([d.name for d in DATASETS])))
     return folders.read_csv_folder(spark, str(input_dir))
 
 
-def _share_out(files: DataFrame) -> DataFrame:
-    """Decoding costs far more than reading, so files packed into few Parquet files are spread."""
+def _unpack(files: DataFrame) -> DataFrame:
+    """Files that are packed into few Parquet files are spread, so that all cores decode them."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files.repartition(cores, "file_id") if len(files.inputFiles()) < cores else files

@@ -15,6 +15,7 @@ DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
+    ArithmeticError,
     EOFError,
     LookupError,
     OSError,
@@ -27,6 +28,7 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 _MAX_COLUMNS = 16_384
+_CHUNK_BYTES = 1 << 18
 
 Row = tuple[int, list[str | None], list[str | None]]
 
@@ -38,7 +40,8 @@ class Workbook:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         main = dict(self._links("").values()).get("officeDocument", "xl/workbook.xml")
         book = self._xml(main)
-        self._ns = book.tag[: book.tag.index("workbook")]
+        namespace = book.tag[: book.tag.index("workbook")]
+        self._tags = {name: namespace + name for name in ("sheetData", "v", "is", "r", "t")}
         links = self._links(main)
         parts = dict(links.values())
         self._sheet_parts = {
@@ -58,47 +61,55 @@ class Workbook:
 
     def rows(self, sheet_name: str) -> Iterator[Row]:
         """The number, texts and kinds of each row that has a value, with None for empty cells."""
-        row_no, row_tag = 0, self._ns + "row"
-        with self._archive.open(self._sheet_parts[sheet_name]) as part:
-            for _, row in ElementTree.iterparse(part):
-                if row.tag == row_tag:
-                    row_no = int(row.get("r", row_no + 1))
-                    texts, kinds = self._cells(row)
-                    row.clear()
-                    if texts:
-                        yield row_no, texts, kinds
-
-    def _cells(self, row) -> tuple[list, list]:
-        texts, kinds, column = [], [], 0
-        for cell in row.findall(self._ns + "c"):
-            address = cell.get("r")
-            column = _column_number(address) if address else column + 1
-            kind, text = self._value(cell)
-            if text:
-                gap = [None] * (column - len(texts))
-                texts += gap
-                kinds += gap
-                texts[column - 1], kinds[column - 1] = text, kind
-        return texts, kinds
-
-    def _value(self, cell) -> tuple[str | None, str | None]:
-        cell_type = cell.get("t", "n")
-        if cell_type == "inlineStr":
-            return "text", "".join(map(self._text, cell.findall(self._ns + "is")))
-        stored = cell.findtext(self._ns + "v")
-        if not stored or cell_type == "e":
-            return None, None
-        if cell_type == "s":
-            return "text", self._strings[int(stored)]
-        if cell_type == "str":
-            return "text", _unescape(stored)
-        if cell_type == "b":
-            return "boolean", str(stored in ("1", "true"))
-        if cell_type == "d":
-            return "date", _date_text(datetime.fromisoformat(stored).replace(tzinfo=None))
-        if cell.get("s", "0") in self._date_styles and (moment := self._moment(stored)):
-            return "date", _date_text(moment)
-        return "number", stored
+        row_no = 0
+        for row in self._row_elements(self._sheet_parts[sheet_name]):
+            row_no = int(row.get("r", row_no + 1))
+            texts, kinds, column = [], [], 0
+            for cell in row:
+                address = cell.get("r")
+                column = _column_number(address) if address else column + 1
+                kind, text = self._value(cell)
+                if text:
+                    gap = [None] * (column - len(texts))
+                    texts += gap
+                    kinds += gap
+                    texts[column - 1], kinds[column - 1] = text, kind
+            if texts:
+                yield row_no, texts, kinds
+
+    def _row_elements(self, part: str) -> Iterator[ElementTree.Element]:
+        """Parse a sheet chunk by chunk, letting go of its rows as they are completed."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+        rows = []
+        with self._archive.open(part) as stream:
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                rows = next(document.iter(self._tags["sheetData"]), [])
+                yield from rows[:-1]
+                del rows[:-1]
+        parser.close()
+        yield from next(document.iter(self._tags["sheetData"]), [])
+
+    def _value(self, cell: ElementTree.Element) -> tuple[str | None, str | None]:
+        cell_type, stored = cell.get("t"), cell.findtext(self._tags["v"])
+        if not stored:
+            inline = cell.find(self._tags["is"])
+            return "text", None if inline is None else self._text(inline)
+        match cell_type:
+            case "s":
+                return "text", self._strings[int(stored)]
+            case None | "n":
+                moment = cell.get("s", "0") in self._date_styles and self._moment(stored)
+                return ("date", _date_text(moment)) if moment else ("number", stored)
+            case "b":
+                return "boolean", str(stored in ("1", "true"))
+            case "d":
+                moment = datetime.fromisoformat(stored if "-" in stored else f"1899-12-30T{stored}")
+                return "date", _date_text(moment.replace(tzinfo=None) + timedelta(microseconds=500))
+            case "e":
+                return None, None
+        return "text", _unescape(stored)
 
     def _moment(self, serial: str) -> datetime | None:
         """The time that a day count stands for; None beyond the calendar."""
@@ -110,12 +121,14 @@ class Workbook:
         except (OverflowError, ValueError):
             return None
 
-    def _text(self, item) -> str:
+    def _text(self, item: ElementTree.Element) -> str:
         """Plain or rich text, without its phonetic hints."""
-        pieces = [item, *item.findall(self._ns + "r")]
-        return _unescape("".join(piece.findtext(self._ns + "t", "") for piece in pieces))
+        text = item.findtext(self._tags["t"], "")
+        for run in item.findall(self._tags["r"]):
+            text += run.findtext(self._tags["t"], "")
+        return _unescape(text)
 
-    def _xml(self, part: str | None):
+    def _xml(self, part: str | None) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(part) if part else b"<absent/>")
 
     def _links(self, part: str) -> dict[str, tuple[str, str]]:
@@ -130,7 +143,7 @@ class Workbook:
         return links
 
 
-def _date_styles(styles) -> set[str]:
+def _date_styles(styles: ElementTree.Element) -> set[str]:
     """The indexes of the cell styles whose number format shows a date or a time."""
     is_date = dict.fromkeys(_DATE_FORMAT_IDS, True)
     for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
@@ -141,6 +154,8 @@ def _date_styles(styles) -> set[str]:
 
 
 def _column_number(address: str) -> int:
+    if "A" <= address[0] <= "Z" and address[1:].isdigit():
+        return ord(address[0]) - ord("A") + 1
     number = 0
     for letter in address.rstrip("0123456789").upper():
         number = number * 26 + ord(letter) - ord("A") + 1

@@ -12,7 +12,7 @@ from pointledger.sinks.days import DAY, on_days
 from pointledger.sinks.increments import IncrementalTable, KeyedTable
 from pointledger.sinks.lake import Lake
 from pointledger.sinks.warehouse import SUMMARY_TABLE
-from pointledger.streaming.runner import Stream, append, each_batch, replay
+from pointledger.streaming.runner import Stream, each_batch, replay
 
 
 def stream_summary(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -21,13 +21,17 @@ def stream_summary(spark: SparkSession, data_dir: str, output_root: str | None =
     return live_summary(*_replay_both(lake, data_dir), lake).catch_up()
 
 
-def stream_match_purchases(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def stream_match_purchases(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Stream both staged tables, and tell for each purchase whether its loyalty row has arrived."""
     lake = Lake(spark, output_root)
     return purchase_matching(*_replay_both(lake, data_dir), lake).catch_up()
 
 
-def stream_earning_sessions(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def stream_earning_sessions(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Stream the staged loyalty rows into sessions, merging those that a late row bridges."""
     lake = Lake(spark, output_root)
     return live_sessions(replay(lake, data_dir, "staged_loyalty"), lake).catch_up()
@@ -43,7 +47,9 @@ def live_summary(loyalty: DataFrame, purchases: DataFrame, lake: Lake) -> Stream
     tally_schema = summary.tally(entries).schema
     tallies = IncrementalTable(lake.spark, lake.path("live", "tallies"), tally_schema, "app_date")
     schema = summary.summarize_entries(tallies.read([])).schema
-    published = KeyedTable(IncrementalTable(lake.spark, lake.path("live", SUMMARY_TABLE), schema), tuple(summary.KEY))
+    published = KeyedTable(
+        IncrementalTable(lake.spark, lake.path("live", SUMMARY_TABLE), schema), tuple(summary.KEY)
+    )
 
     def update(batch: DataFrame, number: int) -> None:
         tallies.put(summary.tally(batch), number)
@@ -55,26 +61,39 @@ def live_summary(loyalty: DataFrame, purchases: DataFrame, lake: Lake) -> Stream
 
 
 def purchase_matching(loyalty: DataFrame, purchases: DataFrame, lake: Lake) -> Stream:
-    """Log each purchase when it arrives, and again when a loyalty row for its hour is there too."""
-    hour = ["user_id", "hour_start"]
-    earning_hours = (
-        loyalty.where(F.col("event_time") == floor_hour("event_time"))
-        .select("user_id", F.col("event_time").alias("hour_start"))
-        .dropDuplicates()
-    )
-    matches = purchases.withColumn("hour_start", floor_hour("event_time")).join(earning_hours, hour)
-    events = stack(
-        rows.select(*PURCHASES.columns, F.lit(event).alias("event"))
-        for event, rows in (("arrived", purchases), ("matched", matches))
+    """Record each purchase as matched in the batch in which its second side arrives.
+
+    Either side may wait for ever, so both are kept in storage by day. A stream-stream join would
+    keep them in the state of the executors.
+    """
+    spark, columns, hour = lake.spark, PURCHASES.columns, ["user_id", "hour_start"]
+    on_the_hour = loyalty.where(F.col("event_time") == floor_hour("event_time"))
+    rows = stack([purchases, on_the_hour.select("event_time", "user_id")])
+    is_purchase = F.col("transaction_id").isNotNull()
+    arrivals = IncrementalTable(
+        spark, lake.path("live", "arrivals"), PURCHASES.staging_schema.add(
+            "count", "long"
+        ), "event_time"
     )
+    matches = IncrementalTable(spark, lake.path("live", "matches"), PURCHASES.staging_schema)
 
-    def status(log: DataFrame) -> DataFrame:
-        return log.groupBy(*PURCHASES.columns).agg(
-            F.count_if(F.col("event") == "arrived").alias("copies"),
-            F.bool_or(F.col("event") == "matched").alias("matched"),
+    def update(batch: DataFrame, number: int) -> None:
+        arrivals.put(batch.groupBy(*columns).count(), number)
+        known = on_days(arrivals.read(), arrivals.read([number]))
+        known = known.withColumn("hour_start", floor_hour("event_time"))
+        bought = known.where(is_purchase).groupBy(*columns, "hour_start")
+        earned = known.where(~is_purchase).groupBy(*hour)
+        pairs = bought.agg(F.min("increment").alias("bought_in")).join(
+            earned.agg(F.min("increment").alias("earned_in")), hour
         )
+        matches.put(pairs.where(F.greatest("bought_in", "earned_in") == number), number)
+
+    def status() -> DataFrame:
+        both = stack([arrivals.read().where(is_purchase), matches.read()])
+        matched = F.bool_or(F.col("count").isNull())
+        return both.groupBy(*columns).agg(F.sum("count").alias("copies"), matched.alias("matched"))
 
-    return append(events, lake, "live", "purchase_events").reading(status)
+    return Stream([each_batch(rows, update, lake, "live", "matches")], status)
 
 
 def live_sessions(loyalty: DataFrame, lake: Lake) -> Stream:
@@ -83,21 +102,31 @@ def live_sessions(loyalty: DataFrame, lake: Lake) -> Stream:
     A batch is merged with just those stored sessions that its users' new rows could reach.
     """
     start, end = F.col("session_start"), F.col("session_end")
-    ledger = IncrementalTable(lake.spark, lake.path("live", "sessions"), timelines.hourly_spans(loyalty).schema)
+    ledger = IncrementalTable(
+        lake.spark, lake.path("live", "sessions"), timelines.hourly_spans(loyalty).schema
+    )
 
     def update(batch: DataFrame, number: int) -> None:
         spans = timelines.hourly_spans(batch)
-        reach = spans.groupBy(F.col("user_id").alias("user")).agg(F.min(start).alias("since"), F.max(end).alias("until"))
-        in_reach = (F.col("user_id") == F.col("user")) & (end >= F.col("since")) & (start <= F.col("until"))
+        reach = spans.groupBy(F.col("user_id").alias("user")).agg(
+            F.min(start).alias("since"), F.max(end).alias("until")
+        )
+        in_reach = (F.col("user_id") == F.col("user")) & (end >= F.col("since")) & (
+            start <= F.col("until")
+        )
         history = ledger.read(n for n in ledger.numbers() if n < number)
         if earliest := batch.agg(F.min("event_time")).first()[0]:
             # Implied by the join, but as a constant it lets Parquet skip the old files.
             history = history.where(end >= time_literal(earliest))
         stored = _balance(history.join(reach, in_reach, "left_semi"))
         withdrawn = stored.withColumns({name: -F.col(name) for name in ("loyalty_rows", "points")})
-        ledger.put(_balance(stack([withdrawn, timelines.merge_spans(stack([stored, spans]))])), number)
+        ledger.put(
+            _balance(stack([withdrawn, timelines.merge_spans(stack([stored, spans]))])), number
+        )
 
-    return Stream([each_batch(loyalty, update, lake, "live", "sessions")], lambda: _balance(ledger.read()))
+    return Stream(
+        [each_batch(loyalty, update, lake, "live", "sessions")], lambda: _balance(ledger.read())
+    )
 
 
 def _balance(bookings: DataFrame) -> DataFrame:

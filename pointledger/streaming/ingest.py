@@ -17,22 +17,32 @@ from pointledger.sources.tables import table_path
 from pointledger.streaming.runner import Stream, append, each_batch, replay
 
 
-def stream_workbook_landing(spark: SparkSession, input_dir: str, output_root: str | None = None) -> DataFrame:
-    """Land and check the workbooks that have arrived since the last call, and count rows per file."""
+def stream_workbook_landing(
+    spark: SparkSession, input_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Land and check the workbooks that arrived since the last call, and count rows per file."""
     lake = Lake(spark, output_root)
     is_table = filesystem.exists(spark, table_path(input_dir, "workbooks"))
-    files = replay(lake, input_dir, "workbooks") if is_table else folders.watch_folder(spark, str(input_dir))
+    files = (
+        replay(lake, input_dir, "workbooks")
+        if is_table
+        else folders.watch_folder(spark, str(input_dir))
+    )
     return workbook_landing(files, lake).catch_up()
 
 
-def stream_clean_loyalty(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def stream_clean_loyalty(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Clean the landed loyalty rows as a stream, and return clean rows and rejects together."""
     lake = Lake(spark, output_root)
     return loyalty_cleaning(replay(lake, data_dir, "raw_loyalty"), lake).catch_up()
 
 
-def stream_dedup_purchases(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Clean the landed purchases as a stream, passing each on once however late it is sent again."""
+def stream_dedup_purchases(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Clean the landed purchases as a stream, passing each on once however late it is resent."""
     lake = Lake(spark, output_root)
     return purchase_cleaning(replay(lake, data_dir, "raw_purchases"), lake).catch_up()
 
@@ -48,12 +58,16 @@ def workbook_landing(files: DataFrame, lake: Lake) -> Stream:
     sheets = workbooks.sheet_rows(files).drop("kinds")
     paths = ["landing/workbook_rows", "error/rejects/workbook_rows", "error/unused_inputs"]
     tables = [
-        IncrementalTable(lake.spark, lake.path(path), rows.schema) for path, rows in zip(paths, outputs(sheets))
+        IncrementalTable(lake.spark, lake.path(path), rows.schema) for path, rows in zip(
+            paths, outputs(sheets)
+        )
     ]
 
     def store(batch: DataFrame, number: int) -> None:
         with cached(batch) as decoded:
-            writes = (partial(table.put, rows, number) for table, rows in zip(tables, outputs(decoded)))
+            writes = (
+                partial(table.put, rows, number) for table, rows in zip(tables, outputs(decoded))
+            )
             run_together(lake.spark, *writes)
 
     def counts() -> DataFrame:
@@ -61,14 +75,18 @@ def workbook_landing(files: DataFrame, lake: Lake) -> Stream:
         return (
             stack(table.read() for table in tables[:2])
             .groupBy("file_id", "dataset")
-            .agg(landed.alias("landed_rows"), (landed - rejected).alias("passed_rows"), rejected.alias("rejected_rows"))
+            .agg(
+                landed.alias("landed_rows"),
+                (landed - rejected).alias("passed_rows"),
+                rejected.alias("rejected_rows"),
+            )
         )
 
     return Stream([each_batch(sheets, store, lake, "workbook_landing")], counts)
 
 
 def loyalty_cleaning(raw: DataFrame, lake: Lake) -> Stream:
-    """Split arriving loyalty rows between the processed zone and the error zone. No state is kept."""
+    """Split arriving loyalty rows between the processed zone and the error zone, statelessly."""
     judged = cleaning.judge(raw, LOYALTY)
     clean = append(cleaning.passed(judged, LOYALTY), lake, "processed", LOYALTY.name)
     rejects = _quarantine(judged, LOYALTY, lake)
@@ -94,9 +112,13 @@ def purchase_cleaning(raw: DataFrame, lake: Lake) -> Stream:
         .groupBy(*PURCHASES.columns)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    table = IncrementalTable(lake.spark, lake.path("processed", PURCHASES.name), cleaning.clean_schema(PURCHASES))
+    table = IncrementalTable(
+        lake.spark, lake.path("processed", PURCHASES.name), cleaning.clean_schema(PURCHASES)
+    )
     writer = each_batch(
-        sightings, lambda batch, number: table.put(batch.where("is_new"), number), lake, "first_purchases"
+        sightings, lambda batch, number: table.put(
+            batch.where("is_new"), number
+        ), lake, "first_purchases"
     )
     first_occurrences = Stream([writer], lambda: table.read().select(*PURCHASES.columns))
     return first_occurrences.along_with(_quarantine(judged, PURCHASES, lake))

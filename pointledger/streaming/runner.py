@@ -1,4 +1,4 @@
-"""Starting streams, connecting them to restartable outputs, and replaying stored tables into them."""
+"""Starting streams, giving them restartable outputs, and replaying stored tables into them."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -21,7 +21,7 @@ class Stream:
     result: Callable[[], DataFrame]
 
     def start(self, **trigger) -> list[StreamingQuery]:
-        """Start, or resume from the checkpoints, with a trigger such as `processingTime="1 minute"`."""
+        """Start or resume the queries, with a trigger such as `processingTime="1 minute"`."""
         return [writer.trigger(**trigger).start() for writer in self.writers]
 
     def catch_up(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running totals as streaming aggregates. No row is dropped for being late, so none has a watermark."""
+"""Running totals as streaming aggregates. No late row is dropped, so none has a watermark."""
 
 from datetime import timedelta
 
@@ -14,26 +14,32 @@ from pointledger.sinks.lake import Lake
 from pointledger.streaming.runner import Stream, append, replay, upsert
 
 
-def stream_hourly_revenue(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def stream_hourly_revenue(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Stream the staged purchases into purchases, payers and revenue per hour."""
     lake = Lake(spark, output_root)
     return hourly_revenue(replay(lake, data_dir, "staged_purchases"), lake).catch_up()
 
 
-def stream_points_with_cutoff(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Stream the landed loyalty rows into points per hour and country, closing hours after three days."""
+def stream_points_with_cutoff(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Stream landed loyalty rows into points per hour and country; hours close after three days."""
     lake = Lake(spark, output_root)
     return points_with_cutoff(replay(lake, data_dir, "raw_loyalty"), lake).catch_up()
 
 
-def stream_user_points(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def stream_user_points(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Stream the staged loyalty rows into each user's point balance and current country."""
     lake = Lake(spark, output_root)
     return user_points(replay(lake, data_dir, "staged_loyalty"), lake).catch_up()
 
 
 def hourly_revenue(purchases: DataFrame, lake: Lake) -> Stream:
-    """Keep hourly sales current. Payers are exact: each is counted at the first purchase of an hour."""
+    """Keep hourly sales current. Payers are exact: each counts at an hour's first purchase."""
     sales = purchases.withColumn("hour_start", floor_hour("event_time"))
     first_sales = sales.select("hour_start", "user_id").dropDuplicates()
     count, revenue = F.count("revenue"), F.sum("revenue")
@@ -50,7 +56,9 @@ def hourly_revenue(purchases: DataFrame, lake: Lake) -> Stream:
     return upsert(totals, ["hour_start"], lake, "live", "hourly_revenue")
 
 
-def points_with_cutoff(raw: DataFrame, lake: Lake, open_for: timedelta = timedelta(hours=72)) -> Stream:
+def points_with_cutoff(
+    raw: DataFrame, lake: Lake, open_for: timedelta = timedelta(hours=72)
+) -> Stream:
     """Keep hourly points current, counting apart and diverting the rows that land after `open_for`.
 
     Lateness goes by a row's own `landed_at`. A watermark would make it depend on reading order.
@@ -67,8 +75,12 @@ def points_with_cutoff(raw: DataFrame, lake: Lake, open_for: timedelta = timedel
         F.count_if(late).alias("late_rows"),
         total(F.when(late, points)).alias("late_points"),
     )
-    diverted = append(rows.where(late).drop("hour_start", "late"), lake, "error", "late", LOYALTY.name)
-    return upsert(totals, ["hour_start", "country"], lake, "live", "hourly_points").along_with(diverted)
+    diverted = append(
+        rows.where(late).drop("hour_start", "late"), lake, "error", "late", LOYALTY.name
+    )
+    return upsert(
+        totals, ["hour_start", "country"], lake, "live", "hourly_points"
+    ).along_with(diverted)
 
 
 def user_points(loyalty: DataFrame, lake: Lake) -> Stream:

@@ -2,11 +2,14 @@
 
 import csv
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 TEXT, TIME, ID = pa.string(), pa.timestamp("us"), pa.int64()
@@ -85,6 +88,24 @@ def data_files(folder: Path) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
 
 
+@contextmanager
+def stopping(owner: type, method: str, when=lambda *_: True, after: bool = False):
+    """Stop the block just before, or `after`, a call of `method` that fits `when`."""
+    original = getattr(owner, method)
+
+    def stop(*arguments):
+        if not when(*arguments):
+            return original(*arguments)
+        if after:
+            original(*arguments)
+        raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(owner, method, stop), pytest.raises(
+        Exception, match="stopped by the test"
+    ):
+        yield
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -88,7 +88,9 @@ def _csv_files(draw: random.Random, odd_share: float, tagged: bool) -> list[tupl
     for dataset in list(HEADERS) * 30:
         header, text = _header(draw, dataset), io.StringIO()
         quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        writer = csv.writer(text, quoting=quoting, lineterminator=draw.choice(["\n", "\r\n", "\n\n"]))
+        writer = csv.writer(
+            text, quoting=quoting, lineterminator=draw.choice(["\n", "\r\n", "\n\n"])
+        )
         writer.writerow(header)
         for _ in range(draw.choice([0, 1, 5, 20])):
             fields = [_text(draw, name, odd_share) for name in [*header, "surplus"]]
@@ -138,7 +140,9 @@ def _workbooks(draw: random.Random) -> list[tuple]:
 
 
 def _staged_time(draw: random.Random, on_the_hour: float) -> datetime:
-    day = draw.choice([datetime(2024, 3, 10)] * 6 + [datetime(2024, 3, 10) - timedelta(draw.randrange(70))] * 4)
+    day = draw.choice(
+        [datetime(2024, 3, 10)] * 6 + [datetime(2024, 3, 10) - timedelta(draw.randrange(70))] * 4
+    )
     hour = day + timedelta(hours=draw.choice([-25, -24, -1, 0, 1, 2, 2, 4, 6]))
     offsets = [0, 0.000001, 30, 60, 90, 90.5, 1800, 3540, 3570, 3599.999999]
     return hour + timedelta(seconds=0 if draw.random() < on_the_hour else draw.choice(offsets))
@@ -162,7 +166,12 @@ def _staged_loyalty(draw: random.Random) -> list[tuple]:
 def _staged_purchases(draw: random.Random) -> list[tuple]:
     prices = [Decimal(p) for p in ("4.99", "4.99", "4.99", "5.26", "0", "-7.01", "99999999.99")]
     rows = [
-        (_staged_time(draw, 0.1), _staged_user(draw), draw.choice(prices), f"n{draw.randrange(9000)}")
+        (
+            _staged_time(draw, 0.1),
+            _staged_user(draw),
+            draw.choice(prices),
+            f"n{draw.randrange(9000)}",
+        )
         for _ in range(500)
     ]
     rows += [(_staged_time(draw, 0), u, prices[0], t) for u in USERS[1:4] for t in TRANSACTIONS[2:]]

@@ -30,7 +30,9 @@ def test_read_by_name(spark, any_dir):
         for record_no, fields in enumerate(file.records, 1):
             texts, extras = slow.by_name(file.header, fields, slow.ALL_NAMES)
             listed = [f"{name}={slow.value(text) or ''}" for name, text in extras]
-            expected.append((file.file_id, record_no, file.dataset, *map(slow.value, texts), listed))
+            expected.append(
+                (file.file_id, record_no, file.dataset, *map(slow.value, texts), listed)
+            )
     assert_same_rows(landed_files.read_landed_csv(spark, any_dir), expected)
 
 
@@ -63,7 +65,9 @@ def test_findings(spark, any_dir):
 
         return slow.findings(file.dataset, file.header, is_wrong)
 
-    expected = [(f.file_id, n, f.dataset, error) for f in landed(any_dir) for n, error in findings(f)]
+    expected = [
+        (f.file_id, n, f.dataset, error) for f in landed(any_dir) for n, error in findings(f)
+    ]
     assert_same_rows(landed_files.validate_landed_files(spark, any_dir), expected)
 
 
@@ -81,6 +85,16 @@ def test_outcomes(spark, any_dir):
     assert_same_rows(landed_files.transform_landed_files(spark, any_dir), expected)
 
 
+def test_whole_job_from_landed_files(spark, any_dir):
+    clean = {dataset: [] for dataset in HEADERS}
+    for file in landed(any_dir):
+        rows = (slow.judge(file.dataset, file.header, fields)[1] for fields in file.records)
+        clean[file.dataset] += [(*row, file.run_id) for row in rows if row]
+    clean["purchases"] = set(clean["purchases"])
+    staged = ([row for r in rows if (row := slow.staged(d, r))] for d, rows in clean.items())
+    assert_same_rows(landed_files.landed_files_to_summary(spark, any_dir), slow.summary(*staged))
+
+
 def test_header_layouts(spark, any_dir):
     layouts, expected = defaultdict(list), []
     for file in landed(any_dir):
@@ -118,7 +132,9 @@ def test_load_faults(spark, any_dir):
 
 def test_bulk_load(spark, any_dir):
     expected = [("loyalty", *row, None, None) for row in loaded_rows(any_dir, "loyalty")]
-    expected += [("purchases", *r[:2], None, None, *r[2:]) for r in loaded_rows(any_dir, "purchases")]
+    expected += [
+        ("purchases", *r[:2], None, None, *r[2:]) for r in loaded_rows(any_dir, "purchases")
+    ]
     assert_same_rows(loading.bulk_load_staging(spark, any_dir), expected)
 
 

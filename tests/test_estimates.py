@@ -44,7 +44,9 @@ def test_quantiles_hold_a_near_position(spark, any_dir):
     for time, _, price, _ in table_rows(any_dir, "staged_purchases"):
         days[time.date()].append(price)
     rows = rows_of(estimates.approx_revenue_quantiles(spark, any_dir))
-    assert_same_rows([r[:3] for r in rows], [(d, p, len(days[d])) for d in days for p in (50, 90, 99)])
+    assert_same_rows(
+        [r[:3] for r in rows], [(d, p, len(days[d])) for d in days for p in (50, 90, 99)]
+    )
     for day, percent, n, amount in rows:
         places = [place for place, price in enumerate(sorted(days[day]), 1) if price == amount]
         assert min(abs(place - n * percent / 100) for place in places) <= n / 200 + 1
@@ -89,11 +91,16 @@ def test_the_filter_is_small_and_rarely_wrong(spark, tmp_path):
 
 def test_sample_takes_fifty_of_each_reason(spark, any_dir):
     strata = defaultdict(set)
-    for dataset, sql in (("loyalty", quality_sql.LOYALTY_REJECTS), ("purchases", quality_sql.PURCHASE_REJECTS)):
+    for dataset, sql in (
+        ("loyalty", quality_sql.LOYALTY_REJECTS),
+        ("purchases", quality_sql.PURCHASE_REJECTS),
+    ):
         for row_id, _, time, user, *_, reason in run_sql(any_dir, sql)[1]:
             strata[dataset, reason].add((dataset, row_id, reason, time, user))
     rows = rows_of(quality.sample_rejects(spark, any_dir))
-    assert Counter((r[0], r[2]) for r in set(rows)) == {k: min(len(v), 50) for k, v in strata.items()}
+    assert Counter((r[0], r[2]) for r in set(rows)) == {
+        k: min(len(v), 50) for k, v in strata.items()
+    }
     assert all(r[:5] in strata[r[0], r[2]] and r[5] == len(strata[r[0], r[2]]) for r in rows)
 
 

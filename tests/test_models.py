@@ -72,7 +72,9 @@ def test_estimated_points_beat_the_median(spark, medium_dir):
 def test_purchase_model_scores_every_known_user(spark, any_dir):
     users = propensity.predict_purchasers(spark, any_dir)
     facts = f"count(*) {_BEFORE} AS recent_purchases, count(*) {_AFTER} > 0 AS purchased"
-    assert_matches_sql(users.drop("probability"), any_dir, f"SELECT user_id, {facts} FROM {_SEEN_USERS}")
+    assert_matches_sql(
+        users.drop("probability"), any_dir, f"SELECT user_id, {facts} FROM {_SEEN_USERS}"
+    )
     assert all(0 <= row[-1] <= 1 for row in rows_of(users))
 
 
@@ -98,13 +100,17 @@ def test_forecast_covers_every_hour_of_the_week(spark, any_dir):
         revenue[time.replace(minute=0, second=0, microsecond=0)] += price
     week = [HELD_OUT_WEEK + timedelta(hours=n) for n in range(168)]
     rows = rows_of(forecasts.forecast_hourly_revenue(spark, any_dir))
-    assert_same_rows([r[:3] for r in rows], [(h, revenue[h], revenue[h - timedelta(7)]) for h in week])
+    assert_same_rows(
+        [r[:3] for r in rows], [(h, revenue[h], revenue[h - timedelta(7)]) for h in week]
+    )
     assert all(0 <= row[-1] < math.inf for row in rows)
 
 
 def test_every_null_and_held_out_row_gets_one_estimate(spark, any_dir):
     rows = rows_of(points.impute_missing_points(spark, any_dir))
-    wanted = [r for r in table_rows(any_dir, "staged_loyalty") if r[3] is None or r[0] >= HELD_OUT_WEEK]
+    wanted = [
+        r for r in table_rows(any_dir, "staged_loyalty") if r[3] is None or r[0] >= HELD_OUT_WEEK
+    ]
     assert Counter(row[:4] for row in rows) == Counter(wanted)
     assert all(0 <= row[-1] < math.inf for row in rows)
     assert len({row[:3] for row in rows}) == len({(*row[:3], row[-1]) for row in rows})
@@ -172,7 +178,9 @@ def test_segments_are_tight_and_ordered_by_revenue(spark, medium_dir):
 def test_segments_ignore_row_order(spark, any_dir, tmp_path):
     backwards = {n: table_rows(any_dir, n)[::-1] for n in ("staged_loyalty", "staged_purchases")}
     users = segments.segment_users(spark, any_dir)
-    assert_same_rows(segments.segment_users(spark, write_tables(tmp_path, **backwards)), rows_of(users))
+    assert_same_rows(
+        segments.segment_users(spark, write_tables(tmp_path, **backwards)), rows_of(users)
+    )
     sql = f"SELECT user_id, active_days, points, purchases, revenue FROM ({USER_LIFETIME_TOTALS})"
     assert_matches_sql(users.drop("segment"), any_dir, sql)
 
@@ -223,15 +231,26 @@ def test_planted_bots_rank_first(spark, tmp_path):
 
     def account(user: str, hours: int, level: float, noise: float = 0.4, devices: int = 1):
         return [
-            (CUTOFF + timedelta(day, hours=hour), user, "US", int(level * draw.lognormvariate(0, noise)))
+            (
+                CUTOFF + timedelta(day, hours=hour),
+                user,
+                "US",
+                int(level * draw.lognormvariate(0, noise)),
+            )
             for day in range(15)
             for hour in draw.sample(range(24), hours) * devices
         ]
 
-    rows = [r for n in range(200) for r in account(f"user {n}", draw.randint(2, 4), draw.uniform(50, 150))]
+    rows = [
+        r
+        for n in range(200)
+        for r in account(f"user {n}", draw.randint(2, 4), draw.uniform(50, 150))
+    ]
     rows += account("sleepless", 24, 100) + account("farmer", 3, 5000)
     rows += account("script", 3, 100, noise=0) + account("shared", 3, 100, devices=9)
-    ranked = anomalies.flag_unusual_accounts(spark, write_tables(tmp_path, staged_loyalty=rows)).collect()
+    ranked = anomalies.flag_unusual_accounts(
+        spark, write_tables(tmp_path, staged_loyalty=rows)
+    ).collect()
     assert {row.user_id: row.main_reason for row in ranked if row.flagged} == {
         "sleepless": "active_for_too_many_hours",
         "farmer": "earns_too_much_without_spending",
@@ -243,5 +262,7 @@ def test_planted_bots_rank_first(spark, tmp_path):
 
 def test_every_account_gets_a_finite_score(spark, any_dir):
     ranked = anomalies.flag_unusual_accounts(spark, any_dir)
-    assert_matches_sql(ranked.select("user_id"), any_dir, f"SELECT user_id FROM ({USER_LIFETIME_TOTALS})")
+    assert_matches_sql(
+        ranked.select("user_id"), any_dir, f"SELECT user_id FROM ({USER_LIFETIME_TOTALS})"
+    )
     assert all(0 <= row.score < math.inf for row in ranked.collect())

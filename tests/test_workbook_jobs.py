@@ -43,7 +43,14 @@ def test_cells(spark, any_dir):
 
 def test_routes(spark, any_dir):
     expected = [
-        (s.file_id, s.name, s.dataset, len(s.cells.get(1, {})), len(s.data), *map(s.absent, HEADERS))
+        (
+            s.file_id,
+            s.name,
+            s.dataset,
+            len(s.cells.get(1, {})),
+            len(s.data),
+            *map(s.absent, HEADERS),
+        )
         for s in slow.sheets(any_dir)
     ]
     assert_same_rows(sheets.route_sheets(spark, any_dir), expected)
@@ -112,7 +119,9 @@ def test_report(spark, any_dir):
         (*r[:3], even(r[3]), even(r[4]), r[5], even(r[6]), r[0].date(), even(r[7]))
         for r in slow.exact_summary(clean("loyalty"), clean("purchases"))
     ]
-    assert sorted(map(tuple, sheets.named_sheets_to_report(spark, any_dir).collect())) == sorted(expected)
+    assert sorted(
+        map(tuple, sheets.named_sheets_to_report(spark, any_dir).collect())
+    ) == sorted(expected)
 
 
 def test_streamed_landing(spark, any_dir):
