@@ -36,13 +36,14 @@ def only(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return rows.where(F.col("dataset") == dataset.name).drop("dataset")
 
 
-def share_out(files: DataFrame) -> DataFrame:
-    """Spread file rows over all cores. Spark sizes tasks by bytes, but decoding costs far more."""
-    spark = files.sparkSession
+def share_out(pieces: DataFrame, *key: str) -> DataFrame:
+    """Spread files, or blocks of files, evenly over all cores.
+
+    Spark sizes tasks by bytes, but decoding a byte costs some twenty times more than shuffling it.
+    """
+    spark = pieces.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(
-        max(spark.sparkContext.defaultParallelism, shuffle_partitions), "file_id"
-    )
+    return pieces.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *key)
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

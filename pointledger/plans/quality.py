@@ -175,7 +175,7 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late each run's rows landed, to decide how far back a refresh must reach."""
-    rows = for_each_dataset(lambda d: read_raw(spark, data_dir, d))
+    rows = for_each_dataset(lambda d: read_table(spark, data_dir, f"raw_{d.name}"))
     return profiling.arrival_delays(rows, unit=["dataset", "run_id"])
 
 

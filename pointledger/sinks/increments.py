@@ -1,5 +1,6 @@
 """Parquet tables that grow by numbered increments, for incremental loads and for streams."""
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointledger import filesystem
-from pointledger.operators.frames import small_frame
+from pointledger.operators.frames import small_frame, stack
 from pointledger.sinks.days import DAY, by_day
 
 
@@ -71,21 +72,20 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, number: int) -> None:
         if number and number % self.snapshot_every == 0:
-            earlier = self.log.read(self._since_snapshot(before=number))
             changes = rows.withColumn("increment", F.lit(number))
-            rows = self._latest(earlier.unionByName(changes, allowMissingColumns=True))
+            rows = self._latest(stack([self._versions(before=number), changes]))
         self.log.put(rows, number)
 
-    def current(self) -> DataFrame:
-        return self._latest(self.log.read(self._since_snapshot()))
+    def current(self, before: float = math.inf) -> DataFrame:
+        """The rows as they are now, or as they were `before` an increment."""
+        return self._latest(self._versions(before))
 
-    def _since_snapshot(self, before: float = float("inf")) -> list[int]:
+    def _versions(self, before: float) -> DataFrame:
         numbers = [n for n in self.log.numbers() if n < before]
         snapshot = max((n for n in numbers if n % self.snapshot_every == 0), default=0)
-        return [n for n in numbers if n >= snapshot]
+        return self.log.read(n for n in numbers if n >= snapshot)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         names = self.log.schema.names
-        values = F.struct(*(name for name in names if name not in self.key))
-        latest = versions.groupBy(*self.key).agg(F.max_by(values, "increment").alias("latest"))
-        return latest.select(*self.key, "latest.*").select(*names)
+        values = [F.max_by(name, "increment").alias(name) for name in names if name not in self.key]
+        return versions.groupBy(*self.key).agg(*values).select(*names)

@@ -9,36 +9,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointledger.functions.parsing import null_if_missing
-from pointledger.operators.frames import with_computed
+from pointledger.operators.frames import share_out, with_computed
 
 # A quote opens a quoted field only at the start of a field, and a lone CR is ordinary text.
 # All repeats are possessive, so matching takes linear time and no stack on text of any length.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = f'"{_INSIDE_QUOTES}"?+'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _COMMA_AND_FIELD = rf"\G,((?:{_QUOTED})?+[^,]*+)"
 
+RECORDS_PER_BLOCK = 10_000
+# Smaller files are not worth cutting into blocks.
+LARGE_FILE_BYTES = 1 << 20
+
 
 def csv_records(files: DataFrame) -> DataFrame:
     """Replace each file's `content` by rows of `header`, `record_no` and `fields`.
 
     Record 0 is the header itself. An empty file has one too, without names, so that every file
-    stays visible. Empty lines are skipped.
+    stays visible. Empty lines are skipped. A large file is first cut into blocks of whole records,
+    so that many tasks share the work on it.
     """
-    content = F.col("content")
+    content, record = F.col("content"), rf"\G{_RECORD}"
     kept = [name for name in files.columns if name != "content"]
-    first = F.regexp_extract(content, _RECORD, 1)
-    header = F.when(first == "", F.array()).otherwise(_split_fields(first))
-    records = with_computed(files, header=header).select(
+    cut = F.regexp_extract_all(content, F.lit(rf"\G(?:{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+"), 0)
+    pieces = F.when(F.octet_length(content) > LARGE_FILE_BYTES, cut).otherwise(F.array(content))
+    blocks = with_computed(files, first=F.regexp_extract(content, record, 1)).select(
+        *kept, "first", F.posexplode_outer(pieces).alias("block_no", "block")
+    )
+    header = F.when(F.col("first") == "", F.array()).otherwise(_split_fields(F.col("first")))
+    records = with_computed(share_out(blocks, "file_id", "block_no"), header=header).select(
         *kept,
         "header",
-        F.posexplode_outer(F.regexp_extract_all(content, F.lit(_RECORD), 1)).alias("index", "text"),
+        "block_no",
+        F.posexplode_outer(F.regexp_extract_all("block", F.lit(record), 1)).alias("index", "text"),
     )
+    record_no = F.col("block_no") * RECORDS_PER_BLOCK + F.col("index")
     return with_computed(records, fields=_split_fields(F.col("text"))).select(
         *kept,
         "header",
-        F.coalesce("index", F.lit(0)).alias("record_no"),
+        F.coalesce(record_no, F.lit(0)).alias("record_no"),
         F.coalesce("fields", F.array()).alias("fields"),
     )
 

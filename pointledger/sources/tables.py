@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pointledger import filesystem
 from pointledger.datasets import DATASETS, LOYALTY, PURCHASES, Dataset
+from pointledger.operators.frames import share_out
 from pointledger.sources import folders
 
 _CSV_FILES = "file_id bigint, dataset string, run_id string, path string, content string"
@@ -43,21 +44,20 @@ def read_raw(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
 
 
 def read_workbook_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One row per file, from the folder's `workbooks` table or else from the folder itself."""
-    if filesystem.exists(spark, table_path(input_dir, "workbooks")):
-        return _unpack(read_table(spark, input_dir, "workbooks"))
-    return folders.read_folder(spark, str(input_dir))
+    """One row per file, from the folder's `workbooks` table or else from the folder itself.
+
+    Workbooks that are packed into few Parquet files are shared out, so that all cores decode them.
+    """
+    if not filesystem.exists(spark, table_path(input_dir, "workbooks")):
+        return folders.read_folder(spark, str(input_dir))
+    files = read_table(spark, input_dir, "workbooks")
+    is_packed = len(files.inputFiles()) < spark.sparkContext.defaultParallelism
+    return share_out(files, "file_id") if is_packed else files
 
 
 def read_csv_files(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One row per CSV file of a known dataset, from the table `name` or else from the folder."""
-    if filesystem.exists(spark, table_path(input_dir, name)):
-        files = read_table(spark, input_dir, name)
-        return _unpack(files.where(F.col("dataset").isin([d.name for d in DATASETS])))
-    return folders.read_csv_folder(spark, str(input_dir))
-
-
-def _unpack(files: DataFrame) -> DataFrame:
-    """Files that are packed into few Parquet files are spread, so that all cores decode them."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if len(files.inputFiles()) < cores else files
+    if not filesystem.exists(spark, table_path(input_dir, name)):
+        return folders.read_csv_folder(spark, str(input_dir))
+    files = read_table(spark, input_dir, name)
+    return files.where(F.col("dataset").isin([dataset.name for dataset in DATASETS]))

@@ -14,7 +14,7 @@ from pointledger.sinks.increments import IncrementalTable
 from pointledger.sinks.lake import Lake
 from pointledger.sources import folders, workbooks
 from pointledger.sources.tables import table_path
-from pointledger.streaming.runner import Stream, append, each_batch, replay
+from pointledger.streaming.runner import Stream, append, each_batch, is_new_group, replay
 
 
 def stream_workbook_landing(
@@ -101,17 +101,11 @@ def loyalty_cleaning(raw: DataFrame, lake: Lake) -> Stream:
 def purchase_cleaning(raw: DataFrame, lake: Lake) -> Stream:
     """Append the first occurrence of each valid purchase to the processed zone.
 
-    The state holds, per purchase, the first and the latest batch time that saw it; they are equal
-    only in the first. Unlike `dropDuplicates`, this aggregation merges copies before the shuffle.
     There is no watermark, because a copy may come at any time.
     """
     judged = cleaning.judge(raw, PURCHASES)
-    sightings = (
-        cleaning.passed(judged, PURCHASES)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*PURCHASES.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
+    copies = cleaning.passed(judged, PURCHASES).groupBy(*PURCHASES.columns)
+    sightings = copies.agg(is_new_group().alias("is_new"))
     table = IncrementalTable(
         lake.spark, lake.path("processed", PURCHASES.name), cleaning.clean_schema(PURCHASES)
     )

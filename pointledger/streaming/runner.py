@@ -4,7 +4,8 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pointledger import filesystem
@@ -67,6 +68,15 @@ def each_batch(
     return _checkpointed(rows, lake, name).outputMode("update").foreachBatch(call)
 
 
+def is_new_group() -> Column:
+    """An aggregate that is true only in the batch in which its group first occurs.
+
+    In a stream the current time is that of the batch, and stays the same when the batch is run
+    again. Unlike `dropDuplicates`, an aggregation merges copies before the shuffle.
+    """
+    return F.min(F.current_timestamp()) == F.max(F.current_timestamp())
+
+
 def replay(lake: Lake, data_dir: str, table: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about `batches` batches, to backfill a streaming job.
 

@@ -4,14 +4,18 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pointledger.datasets import LOYALTY
-from pointledger.functions.money import as_money, mean_price, total
+from pointledger.functions.money import as_money, mean_price, or_zero, total
 from pointledger.functions.times import ONE_HOUR, floor_hour
 from pointledger.operators import cleaning, staging, timelines
-from pointledger.operators.frames import stack
+from pointledger.sinks.increments import IncrementalTable, KeyedTable
 from pointledger.sinks.lake import Lake
-from pointledger.streaming.runner import Stream, append, replay, upsert
+from pointledger.streaming.runner import Stream, append, each_batch, is_new_group, replay, upsert
+
+_HOURLY_SALES = """hour_start timestamp_ntz, purchases bigint, payers bigint,
+    revenue decimal(38,2), avg_revenue decimal(10,2)"""
 
 
 def stream_hourly_revenue(
@@ -39,21 +43,41 @@ def stream_user_points(
 
 
 def hourly_revenue(purchases: DataFrame, lake: Lake) -> Stream:
-    """Keep hourly sales current. Payers are exact: each counts at an hour's first purchase."""
-    sales = purchases.withColumn("hour_start", floor_hour("event_time"))
-    first_sales = sales.select("hour_start", "user_id").dropDuplicates()
-    count, revenue = F.count("revenue"), F.sum("revenue")
-    totals = (
-        stack([sales.select("hour_start", "revenue"), first_sales])
-        .groupBy("hour_start")
+    """Keep hourly sales current, with an exact count of payers.
+
+    Each purchase is counted under its hour, for the totals, and under its hour and user, to notice
+    a new payer. A batch adds its new payers to the stored count.
+    """
+    revenue = F.sum("revenue")
+    groups = (
+        purchases.withColumn("payer", F.explode(F.array("user_id", F.lit(None))))
+        .groupBy(floor_hour("event_time").alias("hour_start"), "payer")
         .agg(
-            count.alias("purchases"),
-            F.count("user_id").alias("payers"),
-            as_money(revenue).alias("revenue"),
-            mean_price(revenue, count).alias("avg_revenue"),
+            F.count("*").alias("purchases"),
+            revenue.alias("revenue"),
+            is_new_group().alias("is_new"),
         )
     )
-    return upsert(totals, ["hour_start"], lake, "live", "hourly_revenue")
+    log = IncrementalTable(
+        lake.spark, lake.path("live", "hourly_revenue"), T.DataType.fromDDL(_HOURLY_SALES)
+    )
+    hours = KeyedTable(log, ("hour_start",))
+
+    def update(batch: DataFrame, number: int) -> None:
+        is_total = F.col("payer").isNull()
+        changed = batch.groupBy("hour_start").agg(
+            F.max(F.when(is_total, F.col("purchases"))).alias("purchases"),
+            as_money(F.max(F.when(is_total, F.col("revenue")))).alias("revenue"),
+            F.count_if(~is_total & F.col("is_new")).alias("new_payers"),
+        )
+        stored = hours.current(before=number).select("hour_start", "payers")
+        derived = {
+            "payers": or_zero("payers") + F.col("new_payers"),
+            "avg_revenue": mean_price(F.col("revenue"), F.col("purchases")),
+        }
+        hours.upsert(changed.join(stored, "hour_start", "left").withColumns(derived), number)
+
+    return Stream([each_batch(groups, update, lake, "live", "hourly_revenue")], hours.current)
 
 
 def points_with_cutoff(

@@ -92,7 +92,12 @@ def parsed(spark, contents: list[str]) -> list[list[list[str]]]:
     return found
 
 
-def test_records_match_the_standard_library_even_with_stray_quotes(spark):
+@pytest.mark.parametrize("large_file_bytes", [0, 100])
+def test_records_match_the_standard_library_in_blocks_or_whole(
+    spark, monkeypatch, large_file_bytes
+):
+    monkeypatch.setattr(csv_text, "RECORDS_PER_BLOCK", 2)
+    monkeypatch.setattr(csv_text, "LARGE_FILE_BYTES", large_file_bytes)
     draw, pieces = random.Random(2), ["a", "é", " ", "\\", ",", ",", '"', '"', "\n", "\r\n"]
     contents = ["".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(3000)]
     expected = [[r for r in csv.reader(io.StringIO(c, newline="")) if r] or [[]] for c in contents]
