@@ -6,7 +6,9 @@ that remain. The test is made in whole numbers, so a value at exactly three alwa
 
 import math
 import sys
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -41,26 +43,18 @@ def points_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def normal_ranges(loyalty: DataFrame, values_per_task: int = 200_000) -> DataFrame:
     """Clip each user's histogram of points until it is stable.
 
-    A histogram of at most `values_per_task` distinct values is finished inside one task. A wider
-    one is clipped by whole Spark passes until it is stable or has become narrow enough.
+    A histogram of at most `values_per_task` distinct values is clipped inside one task. A wider
+    one is never gathered: each of its passes is a Spark aggregation.
     """
-    histogram = (
-        loyalty.where(F.col("total_lp_earned").isNotNull())
-        .groupBy("user_id", F.col("total_lp_earned").alias("value"))
-        .count()
-        .withColumns({"rounds": F.lit(0), "removed_values": F.lit(0).cast("bigint")})
-    )
-    results = []
-    while True:
-        histogram = materialize(histogram)
-        wide_users = histogram.groupBy("user_id").count().where(F.col("count") > values_per_task)
-        if wide_users.isEmpty():
-            return stack([_finish_in_tasks(histogram), *results])
-        wide = materialize(_describe(histogram.join(wide_users, "user_id", "left_semi")))
-        is_stable = (F.col("kept_min") == F.col("low")) & (F.col("kept_max") == F.col("high"))
-        results.append(_finish_in_tasks(histogram.join(wide, "user_id", "left_anti")))
-        results.append(wide.where(is_stable).select(*_LIMITS.names))
-        histogram = _clip(histogram, wide.where(~is_stable).select("user_id", "low", "high"))
+    known = loyalty.select("user_id", F.col("total_lp_earned").alias("value")).dropna()
+    histogram = materialize(known.groupBy("user_id", "value").count())
+    sizes = histogram.groupBy("user_id").agg(F.count("*").alias("size"))
+    wide = sizes.where(F.col("size") > values_per_task).select("user_id")
+    if wide.isEmpty():
+        return _clip_in_tasks(histogram)
+    wide = materialize(wide)
+    narrow = _clip_in_tasks(histogram.join(wide, "user_id", "left_anti"))
+    return stack([narrow, *_clip_in_passes(histogram.join(wide, "user_id", "left_semi"), wide)])
 
 
 def allowed_range(count: int, total: int, squares: int) -> tuple[int, int]:
@@ -69,87 +63,73 @@ def allowed_range(count: int, total: int, squares: int) -> tuple[int, int]:
     return -((reach - total) // count), (total + reach) // count
 
 
-def _finish_in_tasks(histogram: DataFrame) -> DataFrame:
-    users = histogram.groupBy("user_id", "rounds", "removed_values")
-    bars = users.agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("bars"))
-    columns = bars.select("user_id", "rounds", "removed_values", "bars.value", "bars.count")
-    return columns.mapInArrow(_finish_batches, from_arrow_schema(_LIMITS))
+def _clip_in_tasks(histogram: DataFrame) -> DataFrame:
+    bars = F.sort_array(F.collect_list(F.struct("value", "count"))).alias("bars")
+    users = histogram.repartition("user_id").groupBy("user_id").agg(bars)
+    lists = users.select("user_id", "bars.value", "bars.count")
+    return lists.mapInArrow(_clip_batches, from_arrow_schema(_LIMITS))
 
 
-def _finish_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        limits = [_finish(*user) for user in zip(*(column.to_pylist() for column in batch.columns))]
+        limits = [_clip(*user) for user in zip(*(column.to_pylist() for column in batch.columns))]
         yield pa.RecordBatch.from_struct_array(pa.array(limits, pa.struct(_LIMITS)))
 
 
-def _finish(user_id: str, passes: int, removed: int, values: list[int], counts: list[int]) -> tuple:
-    """Outliers lie at the two ends of the sorted values, so each value is looked at about once."""
-    count = sum(counts)
-    total = sum(v * n for v, n in zip(values, counts))
-    squares = sum(v * v * n for v, n in zip(values, counts))
-    first, last = 0, len(values) - 1
-    low, high = allowed_range(count, total, squares)
-    while values[first] < low or values[last] > high:
-        while values[first] < low or values[last] > high:
-            end = first if values[first] < low else last
-            first, last = (first + 1, last) if end == first else (first, last - 1)
-            v, n = values[end], counts[end]
-            count, total, squares = count - n, total - v * n, squares - v * v * n
-            removed += n
-        passes += 1
+def _clip(user_id: str, values: list[int], counts: list[int]) -> tuple:
+    """What remains is a slice of the sorted values, so running sums give its moments at once."""
+    sums = [
+        list(accumulate((n * v**power for v, n in zip(values, counts)), initial=0))
+        for power in range(3)
+    ]
+    start, end, passes = 0, len(values), 0
+    while True:
+        count, total, squares = (running[end] - running[start] for running in sums)
         low, high = allowed_range(count, total, squares)
-    return user_id, count, removed, passes, values[first], values[last], total / count
+        least, greatest = values[start], values[end - 1]
+        if low <= least and greatest <= high:
+            return user_id, count, sum(counts) - count, passes, least, greatest, total / count
+        start, end = bisect_left(values, low, start, end), bisect_right(values, high, start, end)
+        passes += 1
+
+
+def _clip_in_passes(histogram: DataFrame, users: DataFrame) -> Iterator[DataFrame]:
+    """Narrow each user's range from `low` to `high`, and yield the users who are done, per pass."""
+    histogram, passes = materialize(histogram), 0
+    ranges = users.withColumns({"low": F.lit(-(2**63)), "high": F.lit(2**63 - 1)})
+    is_stable = (F.col("kept_min") == F.col("low")) & (F.col("kept_max") == F.col("high"))
+    while not ranges.isEmpty():
+        described = materialize(_describe(histogram.join(ranges, "user_id")))
+        yield described.where(is_stable).withColumn("rounds", F.lit(passes)).select(*_LIMITS.names)
+        ranges, passes = described.where(~is_stable).select("user_id", "low", "high"), passes + 1
 
 
-def _describe(histogram: DataFrame) -> DataFrame:
-    """Per user, the remaining values' figures and the `low` and `high` ends of those to keep.
+def _describe(bars: DataFrame) -> DataFrame:
+    """Per user, the figures of the values in range, and the range for the next pass.
 
     Squares of 64-bit values outgrow a decimal, so the sums are taken over their 32-bit halves.
     """
-    value, count = F.col("value"), F.col("count").cast("decimal(19,0)")
-    upper, lower = F.shiftright(value, 32), value.bitwiseAND(2**32 - 1)
-    terms = [
-        count,
-        count * upper,
-        count * lower,
-        count * upper * upper,
-        count * upper * lower,
-        count * lower * lower,
-    ]
 
     @F.udf("low bigint, high bigint", useArrow=True)
-    def ends(least, greatest, sums):
-        n, u, l, uu, ul, ll = map(int, sums)
-        low, high = allowed_range(n, (u << 32) + l, (uu << 64) + (ul << 33) + ll)
+    def next_range(least, greatest, sums):
+        count, total, uppers, mixed, lowers = map(int, sums)
+        low, high = allowed_range(count, total, (uppers << 64) + (mixed << 33) + lowers)
         return max(low, int(least)), min(high, int(greatest))
 
-    users = histogram.groupBy("user_id", "rounds", "removed_values").agg(
-        F.sum("count").alias("kept_values"),
+    in_range = F.col("value").between(F.col("low"), F.col("high"))
+    value, count = F.when(in_range, F.col("value")), F.when(in_range, F.col("count"))
+    upper, lower = F.shiftright(value, 32), value.bitwiseAND(2**32 - 1)
+    n = count.cast("decimal(19,0)")
+    terms = [n, n * value, n * upper * upper, n * upper * lower, n * lower * lower]
+    users = bars.groupBy("user_id").agg(
+        F.sum(count).alias("kept_values"),
+        (F.sum("count") - F.sum(count)).alias("removed_values"),
         F.min(value).alias("kept_min"),
         F.max(value).alias("kept_max"),
-        (F.sum(count * value).cast("double") / F.sum("count")).alias("kept_mean"),
-        F.array(*map(F.sum, terms)).alias("sums"),
-    )
-    return users.withColumn("ends", ends("kept_min", "kept_max", "sums")).select(
-        *_LIMITS.names, "ends.*"
-    )
-
-
-def _clip(histogram: DataFrame, ends: DataFrame) -> DataFrame:
-    bars, stays = histogram.join(ends, "user_id"), F.col("value").between(
-        F.col("low"), F.col("high")
-    )
-    dropped = bars.where(~stays).groupBy("user_id").agg(F.sum("count").alias("dropped"))
-    progress = {
-        "rounds": F.col("rounds") + 1,
-        "removed_values": F.col("removed_values") + F.col("dropped"),
-    }
-    return (
-        bars.where(stays)
-        .join(materialize(dropped), "user_id")
-        .withColumns(progress)
-        .select(*histogram.columns)
+        (F.sum(n * value).cast("double") / F.sum(count)).alias("kept_mean"),
+        next_range(F.min(value), F.max(value), F.array(*map(F.sum, terms))).alias("next"),
     )
+    return users.select("*", "next.*").drop("next")
 
 
 # The clipping loop travels with its tasks, so executors do not need this package installed.

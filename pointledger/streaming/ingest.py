@@ -14,7 +14,7 @@ from pointledger.sinks.increments import IncrementalTable
 from pointledger.sinks.lake import Lake
 from pointledger.sources import folders, workbooks
 from pointledger.sources.tables import table_path
-from pointledger.streaming.runner import Stream, append, each_batch, is_new_group, replay
+from pointledger.streaming.runner import Stream, append, each_batch, replay, sightings
 
 
 def stream_workbook_landing(
@@ -104,16 +104,14 @@ def purchase_cleaning(raw: DataFrame, lake: Lake) -> Stream:
     There is no watermark, because a copy may come at any time.
     """
     judged = cleaning.judge(raw, PURCHASES)
-    copies = cleaning.passed(judged, PURCHASES).groupBy(*PURCHASES.columns)
-    sightings = copies.agg(is_new_group().alias("is_new"))
-    table = IncrementalTable(
-        lake.spark, lake.path("processed", PURCHASES.name), cleaning.clean_schema(PURCHASES)
-    )
-    writer = each_batch(
-        sightings, lambda batch, number: table.put(
-            batch.where("is_new"), number
-        ), lake, "first_purchases"
-    )
+    seen = sightings(cleaning.passed(judged, PURCHASES), PURCHASES.columns)
+    path = lake.path("processed", PURCHASES.name)
+    table = IncrementalTable(lake.spark, path, cleaning.clean_schema(PURCHASES))
+
+    def store(batch: DataFrame, number: int) -> None:
+        table.put(batch.where("is_new"), number)
+
+    writer = each_batch(seen, store, lake, "processed", PURCHASES.name)
     first_occurrences = Stream([writer], lambda: table.read().select(*PURCHASES.columns))
     return first_occurrences.along_with(_quarantine(judged, PURCHASES, lake))
 

@@ -68,13 +68,14 @@ def each_batch(
     return _checkpointed(rows, lake, name).outputMode("update").foreachBatch(call)
 
 
-def is_new_group() -> Column:
-    """An aggregate that is true only in the batch in which its group first occurs.
+def sightings(rows: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:
+    """A streaming aggregate whose `is_new` is true only in the batch in which a key first occurs.
 
     In a stream the current time is that of the batch, and stays the same when the batch is run
     again. Unlike `dropDuplicates`, an aggregation merges copies before the shuffle.
     """
-    return F.min(F.current_timestamp()) == F.max(F.current_timestamp())
+    groups = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*key)
+    return groups.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *totals)
 
 
 def replay(lake: Lake, data_dir: str, table: str, batches: int = 3) -> DataFrame:

@@ -12,7 +12,7 @@ from pointledger.functions.times import ONE_HOUR, floor_hour
 from pointledger.operators import cleaning, staging, timelines
 from pointledger.sinks.increments import IncrementalTable, KeyedTable
 from pointledger.sinks.lake import Lake
-from pointledger.streaming.runner import Stream, append, each_batch, is_new_group, replay, upsert
+from pointledger.streaming.runner import Stream, append, each_batch, replay, sightings, upsert
 
 _HOURLY_SALES = """hour_start timestamp_ntz, purchases bigint, payers bigint,
     revenue decimal(38,2), avg_revenue decimal(10,2)"""
@@ -48,20 +48,15 @@ def hourly_revenue(purchases: DataFrame, lake: Lake) -> Stream:
     Each purchase is counted under its hour, for the totals, and under its hour and user, to notice
     a new payer. A batch adds its new payers to the stored count.
     """
-    revenue = F.sum("revenue")
-    groups = (
-        purchases.withColumn("payer", F.explode(F.array("user_id", F.lit(None))))
-        .groupBy(floor_hour("event_time").alias("hour_start"), "payer")
-        .agg(
-            F.count("*").alias("purchases"),
-            revenue.alias("revenue"),
-            is_new_group().alias("is_new"),
-        )
-    )
-    log = IncrementalTable(
-        lake.spark, lake.path("live", "hourly_revenue"), T.DataType.fromDDL(_HOURLY_SALES)
+    sales = purchases.select(
+        floor_hour("event_time").alias("hour_start"),
+        F.explode(F.array("user_id", F.lit(None))).alias("payer"),
+        "revenue",
     )
-    hours = KeyedTable(log, ("hour_start",))
+    sums = F.count("*").alias("purchases"), F.sum("revenue").alias("revenue")
+    groups = sightings(sales, ["hour_start", "payer"], *sums)
+    path, schema = lake.path("live", "hourly_revenue"), T.DataType.fromDDL(_HOURLY_SALES)
+    hours = KeyedTable(IncrementalTable(lake.spark, path, schema), ("hour_start",))
 
     def update(batch: DataFrame, number: int) -> None:
         is_total = F.col("payer").isNull()
