@@ -24,7 +24,7 @@ def column_count() -> Column:
 
 def value_under(name: str, values: str = "fields") -> Column:
     """The element of `values` below the first column called `name`; null if there is none."""
-    return F.get(values, (F.array_position("header", name) - 1).cast("int"))
+    return F.get(values, _index_of(name))
 
 
 def absent_names(dataset: Dataset) -> Column:
@@ -46,15 +46,18 @@ def by_name(records: DataFrame, fields: Sequence[Field], keep: Sequence[str]) ->
 
     `extras` lists names and values in header order. A repeat of a known name is an extra column.
     """
-    positions = [F.array_position("header", field.header) for field in fields]
+    indexes = {field.column: f"{field.column}_index" for field in fields}
+    located = with_computed(records, **{indexes[f.column]: _index_of(f.header) for f in fields})
+    known = [F.col(index) for index in indexes.values()]
     columns = F.transform(
         "header", lambda name, i: F.struct(name.alias("name"), F.get("fields", i).alias("value"))
     )
-    others = F.filter(columns, lambda c, i: c["name"].isNotNull() & ~(i + 1).isin(*positions))
-    has_others = F.size("header") > sum((position > 0).cast("int") for position in positions)
-    named = {field.column: value_under(field.header) for field in fields}
+    others = F.filter(columns, lambda column, i: column["name"].isNotNull() & ~i.isin(*known))
+    # Lambda functions are interpreted, so they are spared the rows that have no other column.
+    has_others = F.size("header") > sum((index >= 0).cast("int") for index in known)
     extras = F.when(has_others, others).otherwise(F.array()).cast(EXTRAS)
-    return with_computed(records, **named, extras=extras).select(*keep, *named, "extras")
+    values = (F.get("fields", index).alias(column) for column, index in indexes.items())
+    return with_computed(located, extras=extras).select(*keep, *values, "extras")
 
 
 def sheet_routes(rows: DataFrame) -> DataFrame:
@@ -125,6 +128,10 @@ def header_layouts(records: DataFrame) -> DataFrame:
     )
 
 
+def _index_of(name: str) -> Column:
+    return (F.array_position("header", name) - 1).cast("int")
+
+
 def _data_rows(rows: DataFrame, dataset: Dataset) -> DataFrame:
     data = rows.where(F.col("row_no") > 1)
     return by_name(data, dataset.fields, keep=["file_id", "sheet_name", "row_no"])

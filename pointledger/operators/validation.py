@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pointledger.datasets import DATASETS, Dataset, Field
+from pointledger.datasets import ALL_FIELDS, DATASETS, Dataset, Field
 from pointledger.functions.parsing import is_missing, parse_number, parse_time
 from pointledger.operators import headers
+from pointledger.operators.frames import with_computed
 
 # The messages of the schema report, and the name it gives to the check for each kind of column.
 COUNT_MESSAGE = "Column count mismatch. Expected %d, found %d."
@@ -43,25 +44,20 @@ class Check:
 def validate_csv_files(records: DataFrame) -> DataFrame:
     """Findings per CSV file, judging each column's kind from its text."""
     return _validate_by_header(
-        records,
+        _with_values(records, is_data=F.col("record_no") > 0),
         unit=["file_id", "dataset", "run_id"],
         belongs_to=lambda dataset: F.col("dataset") == dataset.name,
-        is_wrong=lambda field: _text_is_wrong(field, _data_value(field, F.col("record_no") > 0)),
+        is_wrong=_text_is_wrong,
     )
 
 
 def validate_named_sheets(rows: DataFrame) -> DataFrame:
     """Findings per sheet that has a dataset's sheet name, judging by the cells' own kinds."""
-
-    def is_wrong(field: Field) -> Column:
-        present = ~is_missing(_data_value(field, F.col("row_no") > 1))
-        return F.bool_or(present & (headers.value_under(field.header, "kinds") != field.kind))
-
     return _validate_by_header(
-        rows,
+        _with_values(rows, is_data=F.col("row_no") > 1),
         unit=["file_id", "sheet_name"],
         belongs_to=lambda dataset: F.col("sheet_name") == dataset.sheet_name,
-        is_wrong=is_wrong,
+        is_wrong=_kind_is_wrong,
     )
 
 
@@ -69,7 +65,7 @@ def validate_landed_rows(rows: DataFrame, dataset: Dataset, unit: Sequence[str])
     """Findings per `unit` of rows that were already routed, and so lack no expected column."""
     profile = rows.groupBy(*unit).agg(
         (F.max(F.size("extras")) + len(dataset.fields)).alias("column_count"),
-        *(_text_is_wrong(f, F.col(f.column)).alias(f"wrong_{f.column}") for f in dataset.fields),
+        *(_text_is_wrong(f).alias(f"wrong_{f.column}") for f in dataset.fields),
     )
     messages = _messages(dataset, F.col("column_count"), has=lambda field: F.lit(True))
     return _findings(profile, unit, messages)
@@ -114,9 +110,8 @@ def _validate_by_header(
     belongs_to: Callable[[Dataset], Column],
     is_wrong: Callable[[Field], Column],
 ) -> DataFrame:
-    fields = dict.fromkeys(field for dataset in DATASETS for field in dataset.fields)
     profile = rows.groupBy(*unit, "header").agg(
-        *(is_wrong(field).alias(f"wrong_{field.column}") for field in fields)
+        *(is_wrong(field).alias(f"wrong_{field.column}") for field in ALL_FIELDS)
     )
 
     def has(field: Field) -> Column:
@@ -126,17 +121,23 @@ def _validate_by_header(
     return _findings(profile, unit, F.coalesce(*messages))
 
 
-def _data_value(field: Field, is_data: Column) -> Column:
-    return F.when(is_data, headers.value_under(field.header))
+def _with_values(rows: DataFrame, is_data: Column) -> DataFrame:
+    values = {f.column: F.when(is_data, headers.value_under(f.header)) for f in ALL_FIELDS}
+    return with_computed(rows, **values)
 
 
-def _text_is_wrong(field: Field, text: Column) -> Column:
+def _text_is_wrong(field: Field) -> Column:
     """Dates and numbers must all parse; a text column is wrong only if it is all numbers."""
-    parse = parse_time if field.kind == "date" else parse_number
+    text, parse = F.col(field.column), parse_time if field.kind == "date" else parse_number
     all_parse = F.bool_and(F.when(~is_missing(text), parse(text).isNotNull()))
     return all_parse if field.kind == "text" else ~all_parse
 
 
+def _kind_is_wrong(field: Field) -> Column:
+    kind = headers.value_under(field.header, "kinds")
+    return F.bool_or(~is_missing(F.col(field.column)) & (kind != field.kind))
+
+
 def _type_message(field: Field) -> str:
     return TYPE_MESSAGE % (field.header, CHECK_NAMES[field.kind])
 

@@ -18,6 +18,7 @@ _QUOTED = f'"{_INSIDE_QUOTES}"?+'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _COMMA_AND_FIELD = rf"\G,((?:{_QUOTED})?+[^,]*+)"
+_NEEDLESSLY_QUOTED = r'^"[^",]*+"(?:,"[^",]*+")*+\z'
 
 RECORDS_PER_BLOCK = 10_000
 # Smaller files are not worth cutting into blocks.
@@ -31,22 +32,17 @@ def csv_records(files: DataFrame) -> DataFrame:
     stays visible. Empty lines are skipped. A large file is first cut into blocks of whole records,
     so that many tasks share the work on it.
     """
-    content, record = F.col("content"), rf"\G{_RECORD}"
+    content, first = F.col("content"), F.col("first")
     kept = [name for name in files.columns if name != "content"]
-    cut = F.regexp_extract_all(content, F.lit(rf"\G(?:{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+"), 0)
-    pieces = F.when(F.octet_length(content) > LARGE_FILE_BYTES, cut).otherwise(F.array(content))
-    blocks = with_computed(files, first=F.regexp_extract(content, record, 1)).select(
-        *kept, "first", F.posexplode_outer(pieces).alias("block_no", "block")
+    blocks = with_computed(files, first=F.regexp_extract(content, f"^{_RECORD}", 1)).select(
+        *kept, first, F.posexplode_outer(_split_blocks(content)).alias("block_no", "block")
     )
-    header = F.when(F.col("first") == "", F.array()).otherwise(_split_fields(F.col("first")))
+    header = F.when(first == "", F.array()).otherwise(_split_fields(first))
     records = with_computed(share_out(blocks, "file_id", "block_no"), header=header).select(
-        *kept,
-        "header",
-        "block_no",
-        F.posexplode_outer(F.regexp_extract_all("block", F.lit(record), 1)).alias("index", "text"),
+        "*", F.posexplode_outer(_split_records(F.col("block"))).alias("index", "record")
     )
     record_no = F.col("block_no") * RECORDS_PER_BLOCK + F.col("index")
-    return with_computed(records, fields=_split_fields(F.col("text"))).select(
+    return with_computed(records, fields=_split_fields(F.col("record"))).select(
         *kept,
         "header",
         F.coalesce(record_no, F.lit(0)).alias("record_no"),
@@ -70,10 +66,23 @@ def read_uniform_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return values.toDF(*rows.columns)
 
 
+def _split_blocks(content: Column) -> Column:
+    blocks = F.regexp_extract_all(content, F.lit(rf"\G(?:{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+"), 0)
+    return F.when(F.octet_length(content) > LARGE_FILE_BYTES, blocks).otherwise(F.array(content))
+
+
+def _split_records(block: Column) -> Column:
+    lines = F.array_remove(F.split(F.replace(block, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    records = F.regexp_extract_all(block, F.lit(rf"\G{_RECORD}"), 1)
+    return F.when(block.contains('"'), records).otherwise(lines)
+
+
 def _split_fields(record: Column) -> Column:
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(
-        F.split(record, ",")
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(record.rlike(_NEEDLESSLY_QUOTED), F.split(F.replace(record, F.lit('"')), ","))
+        .otherwise(F.transform(quoted, _unquote))
     )
 
 
