@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pointledger.functions.money import as_money
+from pointledger.functions.money import as_money, ratio, total
 from pointledger.functions.times import hour_number, time_literal
 from pointledger.operators import activity
 from pointledger.operators.frames import small_frame, stack
@@ -30,51 +30,23 @@ def forecast_hourly_revenue(
     The forecast is a recent weekly total, shared out by weekday and by hour of the day as earlier
     revenue was. All history takes part, older weeks with less weight.
     """
-    hours_ahead, weeks_back, slot = F.col("hours_ahead"), F.col("weeks_back"), F.col("slot")
-    hourly = (
-        read_table(spark, data_dir, "staged_purchases")
-        .where(F.col("event_time") < time_literal(start + timedelta(weeks=1)))
-        .groupBy(
-            (hour_number("event_time") - hour_number(time_literal(start))).alias("hours_ahead")
-        )
-        .agg(F.sum("revenue").alias("revenue"))
-    )
-
-    def remembered(memory: float) -> Column:
-        weight = F.when(weeks_back > 0, F.pow(F.lit(memory), weeks_back - 1)).cast("decimal(10,9)")
-        return F.coalesce(F.sum(F.col("revenue") * weight), F.lit(0))
-
-    slots = (
-        stack([hourly, spark.range(HOURS_PER_WEEK, numPartitions=1).toDF("hours_ahead")])
-        .withColumn("weeks_back", -F.floor(hours_ahead / HOURS_PER_WEEK))
-        .groupBy(F.pmod(hours_ahead, HOURS_PER_WEEK).cast("int").alias("slot"))
-        .agg(
-            as_money(F.sum(F.when(weeks_back == 0, F.col("revenue")))).alias("actual_revenue"),
-            as_money(F.sum(F.when(weeks_back == 1, F.col("revenue")))).alias("last_week_revenue"),
-            remembered(LEVEL_MEMORY).alias("level"),
-            remembered(RHYTHM_MEMORY).alias("rhythm"),
-            F.max(weeks_back).alias("weeks"),
-        )
-    )
-
-    def rhythm(*slots_alike: Column) -> Column:
-        return (
-            F.sum(F.greatest("rhythm", F.lit(0)))
-            .over(Window.partitionBy(*slots_alike))
-            .cast("double")
-        )
-
-    week = Window.partitionBy()
-    weight_of_history = (
-        1 - F.pow(F.lit(LEVEL_MEMORY), F.max("weeks").over(week))
-    ) / (1 - LEVEL_MEMORY)
-    weekly_total = F.try_divide(F.sum("level").over(week).cast("double"), weight_of_history)
-    share = F.try_divide(rhythm(F.floor(slot / 24)) * rhythm(slot % 24), rhythm() ** 2)
+    slots = _week_slots(read_table(spark, data_dir, "staged_purchases"), start)
+    slot = F.col("slot")
+
+    def summed(name: str, *alike: Column) -> Column:
+        """A sum over the 168 slots, or over those of them that agree in `alike`."""
+        return F.sum(name).over(Window.partitionBy(*alike)).cast("double")
+
+    weeks = F.max("weeks").over(Window.partitionBy())
+    weight_of_history = (1 - F.pow(F.lit(LEVEL_MEMORY), weeks)) / (1 - LEVEL_MEMORY)
+    weekly_total = ratio(summed("level"), weight_of_history)
+    day_share = ratio(summed("rhythm", F.floor(slot / 24)), summed("rhythm"))
+    hour_share = ratio(summed("rhythm", slot % 24), summed("rhythm"))
     return slots.select(
         (time_literal(start) + F.make_dt_interval(hours=slot)).alias("hour_start"),
         "actual_revenue",
         "last_week_revenue",
-        F.greatest(weekly_total * share, F.lit(0.0)).alias("forecast_revenue"),
+        F.greatest(weekly_total * day_share * hour_share, F.lit(0.0)).alias("forecast_revenue"),
     )
 
 
@@ -84,14 +56,14 @@ def activity_state_outlook(spark: SparkSession, data_dir: str, days: int = 28) -
     A user is idle for seven days after the last activity, and lapsed from then on. Spark counts
     all day-to-day moves; the four-by-four Markov chain they define is then applied once per day.
     """
+    user_days = activity.user_days(*read_staged(spark, data_dir))
     moves, users = np.zeros((len(STATES), len(STATES))), np.zeros(len(STATES))
-    for origin, target, count in state_moves(
-        activity.user_days(*read_staged(spark, data_dir))
-    ).collect():
+    for origin, target, count in state_moves(user_days).collect():
         if target is None:
             users[STATES.index(origin)] = count
         else:
             moves[STATES.index(origin), STATES.index(target)] = count
+    # A state that nobody was seen to leave or stay in keeps its users.
     moves += np.diag(moves.sum(axis=1) == 0)
     chances, rows = moves / moves.sum(axis=1, keepdims=True), []
     for day in range(1, days + 1):
@@ -108,13 +80,13 @@ def state_moves(user_days: DataFrame) -> DataFrame:
     day, state, quiet = F.col("event_day"), F.col("state"), F.col("quiet_days")
     in_order = Window.partitionBy("user_id").orderBy(day)
     last_day = user_days.select(F.max(day)).scalar()
+    until_next_visit = F.datediff(F.lead(day).over(in_order), day) - 1
     stretches = (
         user_days.withColumn("state", F.when(F.col("purchases") > 0, "paying").otherwise("earning"))
-        .withColumns(
-            {"next_day": F.lead(day).over(in_order), "next_state": F.lead(state).over(in_order)}
-        )
-        .withColumn(
-            "quiet_days", F.coalesce(F.datediff("next_day", day) - 1, F.datediff(last_day, day))
+        .select(
+            state,
+            F.coalesce(until_next_visit, F.datediff(last_day, day)).alias("quiet_days"),
+            F.lead(state).over(in_order).alias("next_state"),
         )
         .groupBy(state, quiet, "next_state")
         .count()
@@ -140,3 +112,32 @@ def state_moves(user_days: DataFrame) -> DataFrame:
         .groupBy("origin", "target")
         .agg(F.sum("moves").alias("moves"))
     )
+
+
+def _week_slots(purchases: DataFrame, start: date) -> DataFrame:
+    """One row per hour of the week from `start`: its revenue, and that of the same hour before."""
+    ahead, weeks_back, revenue = F.col("hours_ahead"), F.col("weeks_back"), F.col("revenue")
+    hourly = (
+        purchases.where(F.col("event_time") < time_literal(start + timedelta(weeks=1)))
+        .withColumn("hours_ahead", hour_number("event_time") - hour_number(time_literal(start)))
+        .groupBy(ahead)
+        .agg(F.sum(revenue).alias("revenue"))
+    )
+    every_hour = purchases.sparkSession.range(HOURS_PER_WEEK, numPartitions=1).toDF("hours_ahead")
+
+    def remembered(memory: float) -> Column:
+        weight = F.when(weeks_back > 0, F.pow(F.lit(memory), weeks_back - 1))
+        return total(revenue * weight.cast("decimal(10,9)"))
+
+    return (
+        stack([hourly, every_hour])
+        .withColumn("weeks_back", -F.floor(ahead / HOURS_PER_WEEK))
+        .groupBy(F.pmod(ahead, HOURS_PER_WEEK).cast("int").alias("slot"))
+        .agg(
+            as_money(F.sum(F.when(weeks_back == 0, revenue))).alias("actual_revenue"),
+            as_money(F.sum(F.when(weeks_back == 1, revenue))).alias("last_week_revenue"),
+            remembered(LEVEL_MEMORY).alias("level"),
+            F.greatest(remembered(RHYTHM_MEMORY), F.lit(0)).alias("rhythm"),
+            F.max(weeks_back).alias("weeks"),
+        )
+    )

@@ -11,46 +11,40 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointledger.functions.money import total
 from pointledger.operators.frames import small_frame
+from pointledger.session import cached
 
 INTERCEPT = "intercept"
 # Weights are rounded so that the order in which tasks finish cannot show in a prediction.
 WEIGHT_DECIMALS = 7
+# The L2 penalty weighs as much as this many examples, so it matters only where they are few.
+PENALTY = 3.0
 
 
 def fit(
-    examples: DataFrame, features: Mapping[
-        str, Column
-    ], label: Column, logistic: bool, penalty: float
+    examples: DataFrame, features: Mapping[str, Column], label: Column, family: str
 ) -> DataFrame:
-    """`term, weight` rows for a model with an L2 penalty that weighs as much as `penalty` examples.
+    """`term, weight` rows of a `gaussian` (linear) or `binomial` (logistic) model.
 
     Features that never vary are left out. Without examples, or with a single outcome, the model
     is a constant.
     """
-    rows = examples.select(
-        label.cast("double").alias("label"), *(
-            f.cast("double").alias(name) for name, f in features.items()
-        )
-    ).persist()
-    try:
-        varies = ((F.min(name) < F.max(name)).alias(name) for name in rows.columns)
-        facts = rows.agg(F.count("*").alias("n"), F.sum("label").alias("sum"), *varies).first()
-        terms = [name for name in features if facts[name]]
-        if terms and facts["label"]:
-            model = GeneralizedLinearRegression(
-                family="binomial"
-                if logistic
-                else "gaussian", regParam=penalty / facts["n"], tol=1e-4
-            ).fit(VectorAssembler(inputCols=terms, outputCol="features").transform(rows))
+    columns = {"label": label, **features}
+    numbers = examples.select(*(c.cast("double").alias(name) for name, c in columns.items()))
+    with cached(numbers) as rows:
+        varies = F.struct(*((F.min(name) < F.max(name)).alias(name) for name in columns))
+        count, label_sum, varying = rows.agg(F.count("*"), total("label"), varies).first()
+        terms = [name for name in features if varying[name]]
+        if terms and varying["label"]:
+            vectors = VectorAssembler(inputCols=terms, outputCol="features").transform(rows)
+            learner = GeneralizedLinearRegression(family=family, regParam=PENALTY / count, tol=1e-4)
+            model = learner.fit(vectors)
             weights = {INTERCEPT: model.intercept, **dict(zip(terms, model.coefficients))}
-        elif logistic:
-            positives = facts["sum"] or 0
-            weights = {INTERCEPT: math.log((positives + 1) / (facts["n"] - positives + 1))}
+        elif family == "binomial":
+            weights = {INTERCEPT: math.log((label_sum + 1) / (count - label_sum + 1))}
         else:
-            weights = {INTERCEPT: (facts["sum"] or 0) / max(facts["n"], 1)}
-    finally:
-        rows.unpersist()
+            weights = {INTERCEPT: label_sum / max(count, 1)}
     rounded = [(term, round(float(weight), WEIGHT_DECIMALS)) for term, weight in weights.items()]
     return small_frame(examples.sparkSession, rounded, "term string, weight double")
 

@@ -45,10 +45,11 @@ def fit_points_on_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     spending = _hourly(purchases).groupBy(*_USER_HOUR).agg(hourly_total)
     x, y = F.col("revenue"), F.col("total_lp_earned")
     sums = [F.count("*"), *map(F.sum, (x, y.cast("decimal(19,0)"), x * x, x * y))]
+    y_variance = F.when(F.min(y) < F.max(y), F.var_pop(y))
     return (
         look_up(loyalty.where(y.isNotNull()), spending, _USER_HOUR)
         .groupBy("country", week_of("event_time").alias("week_start"))
-        .agg(F.count("*").alias("observations"), line(F.var_pop(y), *sums).alias("line"))
+        .agg(F.count("*").alias("observations"), line(y_variance, *sums).alias("line"))
         .select("country", "week_start", "observations", "line.*")
     )
 
@@ -62,34 +63,42 @@ def impute_missing_points(
     plus a bonus per dollar spent in that hour. No points from the cutoff on are used.
     """
     loyalty, purchases = read_staged(spark, data_dir)
-    held_out, points = F.col("event_time") >= time_literal(cutoff), F.col("total_lp_earned")
-    known = F.when(~held_out & (points > 0), points)
-    hours = materialize(
+    is_wanted = F.col("total_lp_earned").isNull() | (F.col("event_time") >= time_literal(cutoff))
+    hours = materialize(_earning_hours(loyalty.withColumn("wanted", is_wanted), purchases))
+    unpaid = hours.where((F.col("known") > 0) & (F.col("spend") == 0))
+
+    weekday_level = _weekday_level(unpaid)
+    above_level = F.sum(F.col("log_sum") - F.col("known") * weekday_level)
+    offset = (above_level / (F.sum("known") + PRIOR_ROWS)).alias("offset")
+    offsets = materialize(unpaid.groupBy("user_id").agg(offset))
+    usual = F.exp((weekday_level + or_zero("offset")) / _MILLION)
+    hours = hours.join(offsets, "user_id", "left").withColumn("usual", usual)
+
+    estimate = F.greatest(F.col("usual") + F.col("spend") * _bonus_per_dollar(hours), F.lit(0.0))
+    estimates = hours.where("wanted").select(*_USER_HOUR, estimate.alias("estimated_points"))
+    estimated = loyalty.where(is_wanted).join(estimates, _USER_HOUR)
+    return estimated.select(*LOYALTY.columns, "estimated_points")
+
+
+def _earning_hours(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per user and loyalty time: the `known` positive points, and the `spend` per row.
+
+    A shared account has many rows in an hour, and its spending is divided among them.
+    """
+    points = F.col("total_lp_earned")
+    known = F.when(~F.col("wanted") & (points > 0), points)
+    return (
         stack([loyalty, _hourly(purchases)])
         .groupBy(*_USER_HOUR)
         .agg(
-            F.count("country").alias("rows"),
+            F.bool_or("wanted").alias("wanted"),
             F.count(known).alias("known"),
             F.sum(F.floor(F.log(known) * _MILLION)).alias("log_sum"),
-            # A shared account has many rows in an hour, and its spending is shared among them.
-            or_zero(ratio(F.sum("revenue"), F.count("country"))).alias("spend"),
-            F.bool_or(F.col("country").isNotNull() & (held_out | points.isNull())).alias("wanted"),
+            or_zero(ratio(F.sum("revenue"), F.count("wanted"))).alias("spend"),
         )
-        .where(F.col("rows") > 0)
+        .dropna(subset="wanted")
         .withColumn("weekday", F.weekday(day_of("event_time")))
     )
-    unpaid = hours.where((F.col("known") > 0) & (F.col("spend") == 0))
-    weekday_level = _weekday_level(unpaid)
-    user_offset = F.sum(F.col("log_sum") - F.col("known") * weekday_level) / (
-        F.sum("known") + PRIOR_ROWS
-    )
-    offsets = materialize(unpaid.groupBy("user_id").agg(user_offset.alias("offset")))
-    usual = F.exp((weekday_level + or_zero("offset")) / _MILLION)
-    hours = hours.join(offsets, "user_id", "left").withColumn("usual", usual)
-    estimate = F.greatest(F.col("usual") + F.col("spend") * _bonus_per_dollar(hours), F.lit(0.0))
-    estimates = hours.where("wanted").select(*_USER_HOUR, estimate.alias("estimated_points"))
-    estimated = loyalty.where(held_out | points.isNull()).join(estimates, _USER_HOUR)
-    return estimated.select(*LOYALTY.columns, "estimated_points")
 
 
 def _hourly(purchases: DataFrame) -> DataFrame:
@@ -98,12 +107,10 @@ def _hourly(purchases: DataFrame) -> DataFrame:
 
 def _weekday_level(unpaid: DataFrame) -> Column:
     """The mean logarithm of points on a row's weekday, in millionths."""
-    sums = {
-        day: (s, n) for day, s, n in unpaid.groupBy("weekday").sum("log_sum", "known").collect()
-    }
-    overall = tuple(map(sum, zip(*sums.values()))) or (0, 1)
-    levels = [s // n for s, n in (sums.get(day, overall) for day in range(7))]
-    return F.lit(levels)[F.col("weekday")]
+    days = unpaid.rollup("weekday").agg(F.floor(F.sum("log_sum") / F.sum("known")))
+    levels = dict(days.collect())
+    overall = levels.get(None, 0)
+    return F.lit([levels.get(day, overall) for day in range(7)])[F.col("weekday")]
 
 
 def _bonus_per_dollar(hours: DataFrame) -> float:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pointledger.functions.money import as_money, total
 from pointledger.models import linear
 from pointledger.operators import activity
-from pointledger.session import materialize, run_together
+from pointledger.session import concurrently, materialize
 from pointledger.sinks.lake import Lake
 from pointledger.sources.tables import read_staged
 
@@ -20,7 +20,8 @@ CUTOFF = date(2024, 2, 26)
 HORIZON_DAYS = 14
 # How many days before the cutoff the training snapshots are taken.
 TRAINING_LAGS = (HORIZON_DAYS, HORIZON_DAYS + 7, HORIZON_DAYS + 14)
-PENALTY = 3.0
+# Far above the logarithm of any real amount; it only keeps a wild extrapolation finite.
+_GREATEST_LOG = 80.0
 
 
 def predict_purchasers(
@@ -29,7 +30,7 @@ def predict_purchasers(
     """Learn who will buy in the two weeks from the cutoff, and score every user seen before it."""
     training, current = _snapshots(spark, data_dir, cutoff)
     features, purchased = _features(), F.col("next_purchases") > 0
-    weights = linear.fit(training, features, purchased, logistic=True, penalty=PENALTY)
+    weights = linear.fit(training, features, purchased, "binomial")
     model = Lake(spark, output_root).keep("purchase_model", weights)
     return current.select(
         "user_id",
@@ -46,7 +47,7 @@ def predict_churn(
     is_active = F.col("idle_days") <= HORIZON_DAYS
     training, current = (users.where(is_active) for users in _snapshots(spark, data_dir, cutoff))
     features, churned = _activity_features(), F.col("next_loyalty_rows") == 0
-    weights = linear.fit(training, features, churned, logistic=True, penalty=PENALTY)
+    weights = linear.fit(training, features, churned, "binomial")
     model = Lake(spark, output_root).keep("churn_model", weights)
     return current.select(
         "user_id",
@@ -67,23 +68,21 @@ def predict_user_revenue(
     """
     lake, features = Lake(spark, output_root), _features()
     training, current = _snapshots(spark, data_dir, cutoff)
-    spends, spent = F.col("next_revenue") > 0, _log("next_revenue")
-    chance, amount = run_together(
-        spark,
-        lambda: lake.keep(
-            "spending_chance_model", linear.fit(training, features, spends, True, PENALTY)
-        ),
-        lambda: lake.keep(
-            "spending_amount_model",
-            linear.fit(training.where(spends), features, spent, False, PENALTY),
-        ),
-    )
-    expected = linear.probability(chance, features) * linear.score(amount, features)
+    spends = F.col("next_revenue") > 0
+
+    def learn(name: str, examples: DataFrame, label: Column, family: str) -> DataFrame:
+        return lake.keep(f"spending_{name}_model", linear.fit(examples, features, label, family))
+
+    with concurrently(spark) as start:
+        chance = start(learn, "chance", training, spends, "binomial")
+        amount = learn("amount", training.where(spends), _log("next_revenue"), "gaussian")
+    expected = linear.probability(chance.result(), features) * linear.score(amount, features)
+    bounded = F.least(F.greatest(expected, F.lit(0.0)), F.lit(_GREATEST_LOG))
     return current.select(
         "user_id",
         "recent_revenue",
         F.col("next_revenue").alias("actual_revenue"),
-        F.expm1(F.least(F.greatest(expected, F.lit(0.0)), F.lit(80.0))).alias("predicted_revenue"),
+        F.expm1(bounded).alias("predicted_revenue"),
     )
 
 
@@ -126,6 +125,7 @@ def _snapshots(spark: SparkSession, data_dir: str, cutoff: date) -> tuple[DataFr
 
 
 def _log(value: Column | str) -> Column:
+    """ln(1 + value), with null and negative values as 0."""
     return F.log1p(F.greatest(value, F.lit(0.0)))
 
 
@@ -137,7 +137,10 @@ def _activity_features() -> dict[str, Column]:
         "habit": _log(habit),
         # The visits that the user's habit would have led to since the last one.
         "missed_visits": _log((idle - 1) * habit),
-        **{n: _log(n) for n in ("tenure_days", "active_days", "active_days_7", "active_days_14")},
+        "tenure_days": _log("tenure_days"),
+        "active_days": _log("active_days"),
+        "active_days_7": _log("active_days_7"),
+        "active_days_14": _log("active_days_14"),
         "rows_per_day": _log(F.col("loyalty_rows") / F.col("active_days")),
     }
 
@@ -148,8 +151,8 @@ def _features() -> dict[str, Column]:
         "has_bought": purchases > 0,
         "purchases_per_day": _log(purchases / F.col("active_days")),
         "mean_price": _log(F.col("revenue").cast("double") / F.greatest(purchases, F.lit(1))),
-        **{
-            n: _log(n)
-            for n in ("purchases", "recent_purchases", "recent_revenue", "days_since_purchase")
-        },
+        "purchases": _log(purchases),
+        "recent_purchases": _log("recent_purchases"),
+        "recent_revenue": _log("recent_revenue"),
+        "days_since_purchase": _log("days_since_purchase"),
     }

@@ -1,96 +1,99 @@
 """Clustering users by activity, points and spending."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointledger.functions.money import ratio
 from pointledger.operators import activity
 from pointledger.operators.frames import small_frame, with_computed
-from pointledger.session import materialize
+from pointledger.session import concurrently, materialize
 from pointledger.sinks.lake import Lake
 from pointledger.sources.tables import read_staged
 
 TRAITS = ["active_days", "points", "purchases", "revenue"]
+# K-means can settle in a poor optimum, so the best of several starts is taken.
+SEEDS = (1, 2, 3)
 
-_MODEL = "segment int, trait string, mean double, deviation double, centre double"
-_USERS_PER_TASK = 250_000
+_MODEL = "number int, means array<double>, deviations array<double>, centre array<double>"
+_USERS_PER_TASK = 100_000
 # Learnt numbers are rounded so that the order in which tasks finish cannot move a user.
 _DECIMALS = 8
 
 
+class Segment(NamedTuple):
+    """A row of the stored model: the scaling of the `TRAITS`' logarithms, and a centre."""
+
+    number: int
+    means: list[float]
+    deviations: list[float]
+    centre: list[float]
+
+
 def segment_users(
     spark: SparkSession, data_dir: str, output_root: str | None = None, segments: int = 5
 ) -> DataFrame:
     """Cluster users by k-means on standardised logarithms; segments rise with mean revenue."""
-    users = materialize(
-        activity.user_totals(*read_staged(spark, data_dir)).select("user_id", *TRAITS)
+    totals = activity.user_totals(*read_staged(spark, data_dir))
+    users = materialize(totals.select("user_id", *TRAITS))
+    model = small_frame(spark, fit_segments(users, segments), _MODEL)
+    stored = Lake(spark, output_root).keep("segments", model)
+    return assign_segments(users, [Segment(*row) for row in stored.collect()])
+
+
+def fit_segments(users: DataFrame, segments: int) -> list[Segment]:
+    """Up to `segments` centres, numbered by their users' mean revenue and then mean points."""
+    means, deviations = (
+        F.array(*(F.round(moment(_log(trait)), _DECIMALS) for trait in TRAITS))
+        for moment in (F.mean, F.stddev_pop)
     )
-    return assign_segments(
-        users, Lake(spark, output_root).keep("segments", fit_segments(users, segments))
+    count, *scaling = users.agg(F.count("*"), means, deviations).first()
+    if not count:
+        return []
+    # K-means samples its starting points by row position, so the layout must be reproducible.
+    tasks = count // _USERS_PER_TASK + 1
+    laid_out = users.repartition(tasks, "user_id").sortWithinPartitions("user_id")
+    points = laid_out.select(array_to_vector(_position(*scaling)).alias("features"))
+    found = [Segment(i, *scaling, centre) for i, centre in enumerate(_centres(points, segments))]
+    worth = assign_segments(users, found).groupBy("segment").agg(
+        ratio(F.sum("revenue"), F.count("*")).alias("revenue"),
+        F.mean(F.col("points").cast("decimal(20,0)")).alias("points"),
     )
+    ranked = sorted(worth.collect(), key=lambda row: (row.revenue, row.points, row.segment))
+    return [found[row.segment]._replace(number=number) for number, row in enumerate(ranked, 1)]
 
 
-def fit_segments(users: DataFrame, segments: int) -> DataFrame:
-    """The model: for each segment and trait, the scaling and the centre's coordinate."""
-    spread = [F.struct(F.mean(_log(trait)), F.stddev_pop(_log(trait))) for trait in TRAITS]
-    count, *moments = users.agg(F.count("*"), *spread).first()
-    if not count:
-        return small_frame(users.sparkSession, [], _MODEL)
-    scaling = {
-        trait: tuple(round(m, _DECIMALS) for m in pair) for trait, pair in zip(TRAITS, moments)
-    }
-    # The seeding of k-means samples rows by their place, so the layout depends on the users alone.
-    laid_out = users.repartition(
-        count // _USERS_PER_TASK + 1, "user_id"
-    ).sortWithinPartitions("user_id")
-    points = laid_out.select(array_to_vector(_position(scaling)).alias("features"))
-    found = (
-        KMeans(k=segments, seed=1, maxIter=50, tol=0.005, solver="row").fit(points).clusterCenters()
-    )
-    centres = {i: [round(float(x), _DECIMALS) for x in centre] for i, centre in enumerate(found)}
-    means = [
-        F.sum(name).cast("double") / F.count("*")
-        for name in ("revenue", F.col("points").cast("decimal(28,0)"))
-    ]
-    ranked = _nearest(users, scaling, centres).groupBy("segment").agg(*means).collect()
-    rows = [
-        (number, trait, *scaling[trait], coordinate)
-        for number, cluster in enumerate(
-            sorted(ranked, key=lambda row: (*row[1:], centres[row[0]])), 1
-        )
-        for trait, coordinate in zip(TRAITS, centres[cluster.segment])
-    ]
-    return small_frame(users.sparkSession, rows, _MODEL)
-
-
-def assign_segments(users: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the `segment` whose centre is nearest."""
-    rows = {(row.segment, row.trait): row for row in model.collect()}
-    if not rows:
+def assign_segments(users: DataFrame, segments: Sequence[Segment]) -> DataFrame:
+    """Add the number of the `segment` whose centre is nearest."""
+    if not segments:
         return users.withColumn("segment", F.lit(None).cast("int"))
-    scaling = {trait: (rows[1, trait].mean, rows[1, trait].deviation) for trait in TRAITS}
-    centres = {segment: [rows[segment, trait].centre for trait in TRAITS] for segment, _ in rows}
-    return _nearest(users, scaling, centres)
 
+    def option(segment: Segment) -> Column:
+        distance = sum((F.col("position")[i] - x) ** 2 for i, x in enumerate(segment.centre))
+        return F.struct(distance.alias("distance"), F.lit(segment.number).alias("number"))
 
-def _log(trait: str) -> Column:
-    return F.log1p(F.greatest(F.col(trait).cast("double"), F.lit(0.0)))
+    placed = with_computed(users, position=_position(segments[0].means, segments[0].deviations))
+    nearest = F.array_min(F.array(*map(option, segments)))
+    return placed.withColumn("segment", nearest["number"]).drop("position")
 
 
-def _position(scaling: dict[str, tuple[float, float]]) -> Column:
-    return F.array(
-        *((_log(t) - mean) / sd if sd else F.lit(0.0) for t, (mean, sd) in scaling.items())
-    )
+def _centres(points: DataFrame, count: int) -> list[list[float]]:
+    # The default solver fails where there are fewer distinct points than centres.
+    learners = [KMeans(k=count, seed=seed, maxIter=50, tol=0.005, solver="row") for seed in SEEDS]
+    with concurrently(points.sparkSession) as start:
+        attempts = [start(learner.fit, points) for learner in learners]
+    best = min((a.result() for a in attempts), key=lambda model: model.summary.trainingCost)
+    return sorted(centre.round(_DECIMALS).tolist() for centre in best.clusterCenters())
 
 
-def _nearest(users: DataFrame, scaling: dict, centres: dict[int, list[float]]) -> DataFrame:
-    def distance(centre: list[float]) -> Column:
-        return sum((F.col("position")[i] - coordinate) ** 2 for i, coordinate in enumerate(centre))
+def _log(trait: str) -> Column:
+    return F.log1p(F.greatest(F.col(trait).cast("double"), F.lit(0.0)))
 
-    options = (
-        F.struct(distance(c).alias("distance"), F.lit(s).alias("segment"))
-        for s, c in centres.items()
-    )
-    placed = with_computed(users, position=_position(scaling))
-    return placed.withColumn("segment", F.array_min(F.array(*options))["segment"]).drop("position")
+
+def _position(means: list[float], deviations: list[float]) -> Column:
+    scaling = zip(TRAITS, means, deviations)
+    return F.array(*((_log(t) - mean) / sd if sd else F.lit(0.0) for t, mean, sd in scaling))

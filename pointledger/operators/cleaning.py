@@ -117,10 +117,12 @@ def clean_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return drop_copies(passed(judge(raw, dataset), dataset), dataset, order=["row_id"])
 
 
-def clean_values(judged: DataFrame, dataset: Dataset) -> DataFrame:
-    """The dataset's four columns for the rows that pass, without copies and without origin."""
-    compared = [name for name in (*dataset.columns, "extras") if name in judged.columns]
-    return drop_copies(passed(judged, dataset).select(*compared), dataset).select(*dataset.columns)
+def clean_values(judged: DataFrame, dataset: Dataset, within: Sequence[str] = ()) -> DataFrame:
+    """`within` and the dataset's four columns for the rows that pass, without their copies."""
+    kept = [*within, *dataset.columns]
+    compared = [*kept, "extras"] if "extras" in judged.columns else kept
+    rows = passed(judged, dataset).select(*compared)
+    return drop_copies(rows, dataset, within=within).select(*kept)
 
 
 def clean_schema(dataset: Dataset) -> T.StructType:

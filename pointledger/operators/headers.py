@@ -16,6 +16,9 @@ from pointledger.operators.frames import with_computed
 SKIPPED = "skipped"
 
 EXTRAS = T.ArrayType(T.StructType().add("name", T.StringType()).add("value", T.StringType()))
+SHEET_ROW = (
+    T.StructType().add("file_id", "long").add("sheet_name", "string").add("row_no", "integer")
+)
 
 
 def column_count() -> Column:
@@ -77,6 +80,12 @@ def sheet_routes(rows: DataFrame) -> DataFrame:
     )
 
 
+def routed_schema(dataset: Dataset) -> T.StructType:
+    """The schema of `routed_rows`."""
+    texts = [T.StructField(name, T.StringType()) for name in dataset.columns]
+    return T.StructType([*SHEET_ROW, *texts, T.StructField("extras", EXTRAS)])
+
+
 def routed_rows(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """The data rows of the sheets that are routed to `dataset`, by column name."""
     return _data_rows(rows.where(route() == dataset.name), dataset)
@@ -134,4 +143,4 @@ def _index_of(name: str) -> Column:
 
 def _data_rows(rows: DataFrame, dataset: Dataset) -> DataFrame:
     data = rows.where(F.col("row_no") > 1)
-    return by_name(data, dataset.fields, keep=["file_id", "sheet_name", "row_no"])
+    return by_name(data, dataset.fields, keep=SHEET_ROW.names)

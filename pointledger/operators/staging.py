@@ -9,6 +9,9 @@ from pointledger.operators import cleaning
 from pointledger.operators.cleaning import Rule, first_failure
 from pointledger.operators.frames import with_computed
 
+# What the reason of a row that is set aside begins with; the name of the column follows.
+UNFIT = "unfit_"
+
 
 def rounded(number: Column, field: Field) -> Column:
     """A number in the field's stored type, halves away from zero; null if it does not fit."""
@@ -20,11 +23,11 @@ def unfit_reason(dataset: Dataset, amount: Column | None = None) -> Column:
     amount = F.col(dataset.amount.column) if amount is None else amount
     too_large = amount.isNotNull() & rounded(amount, dataset.amount).isNull()
     too_long = [
-        Rule(f"unfit_{field.column}", F.length(field.column) > field.max_length)
+        Rule(UNFIT + field.column, F.length(field.column) > field.max_length)
         for field in dataset.fields
         if field.max_length
     ]
-    return first_failure([Rule(f"unfit_{dataset.amount.column}", too_large), *too_long])
+    return first_failure([Rule(UNFIT + dataset.amount.column, too_large), *too_long])
 
 
 def stage(clean: DataFrame, dataset: Dataset) -> DataFrame:

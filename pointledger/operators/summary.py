@@ -12,13 +12,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from pointledger.functions.money import as_money, join_cents, mean_price, or_zero, split_cents
+from pyspark.sql import types as T
+
+from pointledger.functions.money import (
+    MONEY_TOTAL,
+    PRICE,
+    as_money,
+    join_cents,
+    mean_price,
+    or_zero,
+    split_cents,
+)
 from pointledger.functions.times import day_of, floor_hour
 from pointledger.operators.frames import stack
 
 KEY = ["app_date", "user_id", "country"]
 MEASURES = ["loyalty_rows", "points", "purchases", "revenue"]
+SCHEMA = (
+    T.StructType()
+    .add("app_date", T.TimestampNTZType())
+    .add("user_id", T.StringType())
+    .add("country", T.StringType())
+    .add("user_total_lp_earned", T.LongType())
+    .add("user_total_revenue", MONEY_TOTAL)
+    .add("user_total_purchases", T.LongType())
+    .add("user_avg_revenue_per_purchase", PRICE)
+    .add("total_daily_revenue", MONEY_TOTAL)
+)
 
 
 def summarize(loyalty: DataFrame, purchases: DataFrame, points_once: bool = False) -> DataFrame:

@@ -53,9 +53,8 @@ def with_session_purchases(sessions: DataFrame, purchases: DataFrame) -> DataFra
     """Add each session's purchases, through an equi-join on the clock hours that it covers."""
     time, start, end = F.col("event_time"), F.col("session_start"), F.col("session_end")
     last_moment = end - F.expr("INTERVAL 1 MICROSECOND")
-    hours = sessions.withColumn(
-        "hour", F.explode(F.sequence(hour_number(start), hour_number(last_moment)))
-    )
+    covered = F.sequence(hour_number(start), hour_number(last_moment))
+    hours = sessions.withColumn("hour", F.explode(covered))
     sales = purchases.groupBy(F.col("user_id").alias("payer"), time).agg(
         F.count("*").alias("purchases"), F.sum("revenue").alias("revenue")
     )
@@ -79,12 +78,12 @@ def with_country_as_of(rows: DataFrame, loyalty: DataFrame) -> DataFrame:
     Of several countries at that time, the smallest counts.
     """
     time, hour = F.col("event_time"), F.col("hour")
-    marks = loyalty.select(
-        "user_id", time, floor_hour(time).alias("hour"), country_mark().alias("mark")
-    )
+    marks = loyalty.select("user_id", time, country_mark().alias("mark"))
+    marks = marks.withColumn("hour", floor_hour(time))
     asked = rows.select("user_id", time).distinct()
     asked = asked.withColumns({"hour": floor_hour(time), "asked": F.lit(True)})
 
+    # First the mark in force at the start of each hour asked about, then the marks within it.
     first_full_hour = F.when(time == hour, hour).otherwise(hour + F.lit(ONE_HOUR))
     at_hour_start = (
         stack([marks.withColumn("hour", first_full_hour), asked])
@@ -105,56 +104,61 @@ def with_country_as_of(rows: DataFrame, loyalty: DataFrame) -> DataFrame:
 
 
 def country_periods(loyalty: DataFrame) -> DataFrame:
-    """The numbered periods in which a user stayed in one country; the last has no `valid_to`."""
-    in_day = Window.partitionBy("user_id", "day").orderBy("valid_from")
-    # Stays: the periods as they would be if each day stood alone.
-    stays = materialize(
-        loyalty.select("user_id", F.col("event_time").alias("valid_from"), "country")
-        .distinct()
-        .withColumn("day", day_of("valid_from"))
-        .repartition("user_id", "day")
-        .groupBy("user_id", "day", "valid_from")
-        .agg(F.min("country").alias("country"))
-        .withColumn("moved", ~F.lag("country").over(in_day).eqNullSafe(F.col("country")))
-        .where("moved")
-        .withColumns(
-            {"stay_no": F.row_number().over(in_day), "until": F.lead("valid_from").over(in_day)}
-        )
-    )
-    is_first, is_last = F.col("stay_no") == 1, F.col("until").isNull()
-    forwards = Window.partitionBy("user_id").orderBy("day")
-    carried = F.col("carried")
-    first_change = F.when(carried == 1, F.col("first.until")).otherwise(F.col("first.valid_from"))
-    days = (
-        stays.where(is_first | is_last)
-        .repartition("user_id")
-        .groupBy("user_id", "day")
-        .agg(
-            F.max(F.when(is_first, F.struct("country", "valid_from", "until"))).alias("first"),
-            F.max(F.when(is_last, F.col("country"))).alias("last_country"),
-            F.max("stay_no").alias("stays"),
-        )
-        .withColumn(
-            "carried",
-            F.lag("last_country").over(forwards).eqNullSafe(F.col("first.country")).cast("int"),
-        )
+    """The numbered periods in which a user stayed in one country; the last has no `valid_to`.
+
+    Each day is first cut into stays on its own. A day's first stay is then `carried` over into
+    the period before it if the user's previous day ended in the same country.
+    """
+    stays = materialize(_daily_stays(loyalty))
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    carried, stay_no = F.col("carried"), F.col("stay_no")
+    continues = F.lag("last_country").over(by_day).eqNullSafe(F.col("country"))
+    periods_to_date = F.sum(F.col("stays") - carried).over(by_day)
+    first_change = F.when(carried == 1, F.col("until")).otherwise(F.col("valid_from"))
+    days_with_changes = (
+        stays.where(stay_no == 1)
+        .withColumn("carried", continues.cast("int"))
         .where(F.col("stays") > carried)
         .select(
             "user_id",
             "day",
             carried,
-            (F.sum(F.col("stays") - carried).over(forwards) - F.col("stays")).alias("offset"),
-            F.lead(first_change).over(forwards).alias("next_change"),
+            (periods_to_date - F.col("stays")).alias("offset"),
+            F.lead(first_change).over(by_day).alias("next_change"),
         )
     )
     return (
-        stays.join(days, ["user_id", "day"])
-        .where(F.col("stay_no") > carried)
+        stays.join(days_with_changes, ["user_id", "day"])
+        .where(stay_no > carried)
         .select(
             "user_id",
-            (F.col("offset") + F.col("stay_no")).cast("int").alias("period_no"),
+            (F.col("offset") + stay_no).cast("int").alias("period_no"),
             "country",
             "valid_from",
             F.coalesce("until", "next_change").alias("valid_to"),
         )
     )
+
+
+def _daily_stays(loyalty: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("user_id", "day").orderBy("valid_from", "country")
+    whole_day = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def changes(rows: DataFrame, name: str) -> DataFrame:
+        repeats = F.lag(name).over(in_order).eqNullSafe(F.col(name))
+        return rows.withColumn("repeats", repeats).where("NOT repeats").drop("repeats")
+
+    return (
+        loyalty.select("user_id", F.col("event_time").alias("valid_from"), "country")
+        .distinct()
+        .withColumn("day", day_of("valid_from"))
+        .transform(changes, "valid_from")
+        .transform(changes, "country")
+        .select(
+            "*",
+            F.row_number().over(in_order).alias("stay_no"),
+            F.lead("valid_from").over(in_order).alias("until"),
+            F.count("*").over(whole_day).alias("stays"),
+            F.last("country").over(whole_day).alias("last_country"),
+        )
+    )

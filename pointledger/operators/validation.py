@@ -61,8 +61,9 @@ def validate_named_sheets(rows: DataFrame) -> DataFrame:
     )
 
 
-def validate_landed_rows(rows: DataFrame, dataset: Dataset, unit: Sequence[str]) -> DataFrame:
-    """Findings per `unit` of rows that were already routed, and so lack no expected column."""
+def validate_landed_sheets(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Findings per sheet, from its landed text. Having been routed, it lacks no expected column."""
+    unit = ["file_id", "sheet_name"]
     profile = rows.groupBy(*unit).agg(
         (F.max(F.size("extras")) + len(dataset.fields)).alias("column_count"),
         *(_text_is_wrong(f).alias(f"wrong_{f.column}") for f in dataset.fields),

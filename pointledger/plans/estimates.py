@@ -1,7 +1,5 @@
 """Jobs that trade a small, stated error for summaries of bounded size and far smaller shuffles."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from pointledger.functions.parsing import is_missing
 from pointledger.functions.times import day_of, week_of
 from pointledger.operators import membership
 from pointledger.operators.frames import stack
-from pointledger.session import run_together
+from pointledger.session import concurrently
 from pointledger.sinks.lake import Lake
 from pointledger.sources.tables import read_table
 
@@ -37,18 +35,13 @@ def approx_active_users(
         )
     )
     stored = Lake(spark, output_root).keep("daily_user_sketches", daily)
+    periods = {"day": F.col("day"), "week": week_of("day"), "month": F.trunc("day", "month")}
+    users = F.theta_sketch_estimate(F.theta_union_agg("users", SKETCH_LOG_SIZE))
     return (
-        stored.withColumns({"week": week_of("day"), "month": F.trunc("day", "month")})
-        .unpivot(
-            ["country", "loyalty_rows", "users"], ["day", "week", "month"], "grain", "period_start"
-        )
+        stored.withColumns(periods)
+        .unpivot(["country", "loyalty_rows", "users"], list(periods), "grain", "period_start")
         .groupBy("grain", "period_start", "country")
-        .agg(
-            F.sum("loyalty_rows").alias("loyalty_rows"),
-            F.theta_sketch_estimate(
-                F.theta_union_agg("users", SKETCH_LOG_SIZE)
-            ).alias("approx_users"),
-        )
+        .agg(F.sum("loyalty_rows").alias("loyalty_rows"), users.alias("approx_users"))
     )
 
 
@@ -84,7 +77,9 @@ def approx_heavy_users(spark: SparkSession, data_dir: str, one_in: int = 200) ->
             .where(user.isNotNull() & (F.col("approx_rows") * one_in >= F.col("counted_rows")))
         )
 
-    return stack(run_together(spark, *(partial(heavy, dataset) for dataset in DATASETS)))
+    with concurrently(spark) as start:
+        searches = [start(heavy, dataset) for dataset in DATASETS]
+    return stack(search.result() for search in searches)
 
 
 def approx_seen_transactions(
@@ -92,9 +87,8 @@ def approx_seen_transactions(
 ) -> DataFrame:
     """Screen landed purchases against a stored Bloom filter of all staged transaction ids."""
     staged = read_table(spark, data_dir, "staged_purchases")
-    bloom = Lake(spark, output_root).keep(
-        "seen_transactions", membership.build_filter(staged, "transaction_id")
-    )
+    blocks = membership.build_filter(staged, "transaction_id")
+    bloom = Lake(spark, output_root).keep("seen_transactions", blocks)
     landed = read_table(spark, data_dir, "raw_purchases").select("row_id", "transaction_id")
     with_id = landed.where(~is_missing(F.col("transaction_id")))
     return membership.might_contain(with_id, "transaction_id", bloom, answer="maybe_seen")

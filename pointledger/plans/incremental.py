@@ -1,7 +1,7 @@
 """Jobs that bring stored tables up to date with newly landed rows, day by day."""
 
 import uuid
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from pointledger import filesystem
 from pointledger.datasets import DATASETS, LOYALTY, PURCHASES, Dataset
 from pointledger.functions.times import day_of
 from pointledger.operators import cleaning, merging, staging, summary
-from pointledger.operators.frames import stack
-from pointledger.session import materialize, run_together
-from pointledger.sinks.days import DAY, DayTable, on_days
+from pointledger.operators.frames import look_up, stack
+from pointledger.session import concurrently, materialize
+from pointledger.sinks.days import DAY, DayTable, is_day_of, on_days
 from pointledger.sinks.increments import IncrementalTable
 from pointledger.sinks.lake import Lake
 from pointledger.sinks.warehouse import SUMMARY_TABLE
@@ -26,16 +26,14 @@ def upsert_purchases(
 
     Returns the whole table with what this merge did to each row: `kept`, `replaced` or `inserted`.
     """
-    raw, merge_id = read_raw(spark, data_dir, PURCHASES), uuid.uuid4().hex
-    initial = _with_nulls(
-        read_table(spark, data_dir, "staged_purchases"), "merge_action", "merge_id"
-    )
-    changes = merging.latest_purchases(_staged_rows(raw, PURCHASES)).withColumn(
-        "merge_id", F.lit(merge_id)
-    )
-    merged = _upsert(
-        Lake(spark, output_root), PURCHASES, initial, raw, changes, merging.merge_purchases
-    )
+    merge_id = uuid.uuid4().hex
+
+    def merge(target: DataFrame, landed: DataFrame) -> DataFrame:
+        changes = merging.latest_purchases(landed).withColumn("merge_id", F.lit(merge_id))
+        return merging.merge_purchases(target, changes)
+
+    lake = Lake(spark, output_root)
+    merged = _upsert(lake, data_dir, PURCHASES, ["merge_action", "merge_id"], merge)
     action = F.when(F.col("merge_id") == merge_id, F.col("merge_action")).otherwise("kept")
     return merged.select(*PURCHASES.columns, action.alias("merge_action"))
 
@@ -47,13 +45,7 @@ def upsert_loyalty_hours(
 
     Returns the whole table with the run that brought each row, null for rows of earlier loads.
     """
-    raw = read_raw(spark, data_dir, LOYALTY)
-    initial = _with_nulls(read_table(spark, data_dir, "staged_loyalty"), "run_id")
-    changes = _staged_rows(raw, LOYALTY).select(*initial.columns)
-    merged = _upsert(
-        Lake(spark, output_root), LOYALTY, initial, raw, changes, merging.merge_loyalty
-    )
-    return merged.select(*initial.columns)
+    return _upsert(Lake(spark, output_root), data_dir, LOYALTY, ["run_id"], merging.merge_loyalty)
 
 
 def refresh_summary_incrementally(
@@ -62,9 +54,9 @@ def refresh_summary_incrementally(
     """Add landed rows to a published summary, rebuilding only the days that receive rows."""
     published = RefreshableSummary(Lake(spark, output_root))
     published.publish(*read_staged(spark, data_dir))
-    run_together(
-        spark, *(partial(published.add, read_raw(spark, data_dir, d), d) for d in DATASETS)
-    )
+    with concurrently(spark) as start:
+        for dataset in DATASETS:
+            start(published.add, read_raw(spark, data_dir, dataset), dataset)
     published.refresh()
     return published.read()
 
@@ -72,13 +64,12 @@ def refresh_summary_incrementally(
 def summary_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the figures of already published days that loading the landed rows would change."""
     loyalty, purchases = read_staged(spark, data_dir)
-    landed = summary.entries(
-        *(staging.stage_raw(read_raw(spark, data_dir, d), d) for d in DATASETS)
-    )
+    landed = (staging.stage_raw(read_raw(spark, data_dir, d), d) for d in DATASETS)
+    old = summary.entries(loyalty, purchases).withColumn(DAY, day_of("app_date"))
+    new = summary.entries(*landed).withColumn(DAY, day_of("app_date"))
     published_days = loyalty.select(day_of("event_time").alias(DAY))
-    late = materialize(on_days(landed.withColumn(DAY, day_of("app_date")), published_days))
-    old = on_days(summary.entries(loyalty, purchases).withColumn(DAY, day_of("app_date")), late)
-    return summary.restatements(old, late)
+    late = materialize(on_days(new, published_days))
+    return summary.restatements(on_days(old, late), late)
 
 
 class RefreshableSummary:
@@ -90,64 +81,50 @@ class RefreshableSummary:
 
     def __init__(self, lake: Lake):
         self.spark = lake.spark
-        self._staging = {
-            d: IncrementalTable(
-                lake.spark,
-                lake.path("refreshed", d.table),
-                d.staging_schema.add("run_id", "string"),
-                time_column="event_time",
-            )
-            for d in DATASETS
-        }
-        schema = summary.summarize(*(table.read([]) for table in self._staging.values())).schema
-        self._summary = DayTable(
-            lake.spark, lake.path("refreshed", SUMMARY_TABLE), schema, "app_date"
-        )
+        self.lake = lake
+        path = lake.path("refreshed", SUMMARY_TABLE)
+        self._summary = DayTable(self.spark, path, summary.SCHEMA, time_column="app_date")
 
     def publish(self, loyalty: DataFrame, purchases: DataFrame) -> None:
-        """Store the first staged rows and their summary, unless that has been done."""
-        writes = [partial(self._summary.create, summary.summarize(loyalty, purchases))]
-        for table, rows in zip(self._staging.values(), (loyalty, purchases)):
-            if not table.numbers():
-                writes.append(partial(table.put, _with_nulls(rows, "run_id"), 0))
-        run_together(self.spark, *writes)
+        """Store the first staged rows, as increment 0, and their summary, unless that is done."""
+        with concurrently(self.spark) as start:
+            start(self._summary.create, summary.summarize(loyalty, purchases))
+            for dataset, rows in zip(DATASETS, (loyalty, purchases)):
+                table = self._staging(dataset)
+                if not table.numbers():
+                    start(table.put, _with_nulls(rows, ["run_id"]), 0)
 
     def add(self, raw: DataFrame, dataset: Dataset) -> None:
         """Clean and stage the landed rows of those runs that have not been added yet."""
-        table = self._staging[dataset]
+        table = self._staging(dataset)
         known_runs = table.read(table.numbers()[1:]).select("run_id").distinct()
-        table.put(
-            _staged_rows(raw, dataset).join(known_runs, "run_id", "left_anti"), table.next_number()
-        )
+        new_rows = look_up(_staged_rows(raw, dataset), known_runs, ["run_id"], "left_anti")
+        table.put(new_rows, table.next_number())
 
     def refresh(self) -> None:
-        """Rebuild the days that have received rows since the last refresh."""
-        markers = f"{self._summary.path}/_included"
-        included = filesystem.names_in(self.spark, markers)
-        additions = {
-            f"{dataset.name}-{number}": (table, number)
-            for dataset, table in self._staging.items()
-            for number in table.numbers()[1:]
-        }
-        pending = [name for name in additions if name not in included]
-        if not pending:
-            return
-        stored = {table.path: table.read() for table in self._staging.values()}
-        days = stack(
-            stored[table.path].where(F.col("increment") == number).select(DAY)
-            for table, number in map(additions.get, pending)
-        )
-        self._summary.replace_days(
-            summary.summarize(*(on_days(rows, days) for rows in stored.values()))
-        )
-        for name in pending:
-            filesystem.touch(self.spark, f"{markers}/{name}")
+        """Rebuild the days of the increments that the summary does not include yet."""
+        staged, additions, markers = [], [], []
+        for dataset in DATASETS:
+            table = self._staging(dataset)
+            folder = self.lake.path("refreshed", "summarised", dataset.name)
+            included = max(map(int, filesystem.names_in(self.spark, folder)), default=0)
+            staged.append(table.read())
+            additions.append(staged[-1].where(F.col("increment") > included).select(DAY))
+            markers.append(f"{folder}/{table.numbers()[-1]}")
+        touched = is_day_of(stack(additions))
+        self._summary.replace_days(summary.summarize(*(rows.where(touched) for rows in staged)))
+        for marker in markers:
+            filesystem.touch(self.spark, marker)
 
     def read(self) -> DataFrame:
         return self._summary.read().drop(DAY)
 
+    def _staging(self, dataset: Dataset) -> IncrementalTable:
+        schema = dataset.staging_schema.add("run_id", "string")
+        return self.lake.increments(f"refreshed/{dataset.table}", schema, time_column="event_time")
+
 
-def _with_nulls(rows: DataFrame, *text_columns: str) -> DataFrame:
+def _with_nulls(rows: DataFrame, text_columns: list[str]) -> DataFrame:
     return rows.withColumns({name: F.lit(None).cast("string") for name in text_columns})
 
 
@@ -156,16 +133,24 @@ def _staged_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def _upsert(
-    lake: Lake, dataset: Dataset, initial: DataFrame, raw: DataFrame, changes: DataFrame, merge
+    lake: Lake,
+    data_dir: str,
+    dataset: Dataset,
+    labels: list[str],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Quarantine what cannot be staged; merge the rest into a table that starts as `initial`."""
-    target = DayTable(lake.spark, lake.path("merged", dataset.table), initial.schema, "event_time")
-    changes, *_ = run_together(
-        lake.spark,
-        partial(materialize, changes),
-        partial(target.create, initial),
-        partial(lake.rejects(dataset).replace_runs, staging.quarantine(raw, dataset), raw),
-    )
+    """Quarantine the landed rows that cannot be staged, and `merge` the rest into the target.
+
+    The target starts as a copy of the staged table, with null in the columns named by `labels`.
+    """
+    spark = lake.spark
+    initial = _with_nulls(read_table(spark, data_dir, f"staged_{dataset.name}"), labels)
+    target = DayTable(spark, lake.path("merged", dataset.table), initial.schema, "event_time")
+    raw = read_raw(spark, data_dir, dataset)
+    with concurrently(spark) as start:
+        start(target.create, initial)
+        landed = start(materialize, _staged_rows(raw, dataset))
+        start(lake.rejects(dataset).replace_runs, staging.quarantine(raw, dataset), raw)
     target.recover()
-    target.rewrite(merge(target.read(), changes))
-    return target.read()
+    target.rewrite(merge(target.read(), landed.result()))
+    return target.read().drop(DAY)

@@ -1,17 +1,15 @@
 """Jobs on the CSV files of the landing zone, whose headers may differ from file to file."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointledger.datasets import ALL_FIELDS, DATASETS, Dataset
 from pointledger.functions.money import total
 from pointledger.functions.parsing import null_if_missing
 from pointledger.operators import cleaning, headers, profiling, staging, validation
-from pointledger.operators.frames import only, stack
+from pointledger.operators.frames import for_each_dataset, only
 from pointledger.plans.summaries import publish_summary
-from pointledger.session import materialize, run_together
+from pointledger.session import concurrently, materialize
 from pointledger.sinks.lake import Lake
 from pointledger.sources.csv_text import csv_records, data_records
 from pointledger.sources.tables import read_csv_files
@@ -22,12 +20,15 @@ RECORD = ["file_id", "record_no"]
 def read_landed_csv(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read all files into one table by column name; other columns become `name=value` extras."""
     records = data_records(_landed(spark, input_dir))
-    extras = F.transform(
-        "extras",
-        lambda c: F.concat_ws("", c["name"], F.lit("="), null_if_missing(c["value"])),
-    )
-    return headers.by_name(records, ALL_FIELDS, keep=[*RECORD, "dataset"]).withColumns(
-        {"extras": extras} | {f.column: null_if_missing(F.col(f.column)) for f in ALL_FIELDS}
+    origin = [*RECORD, "dataset"]
+
+    def as_text(extra: Column) -> Column:
+        return F.concat_ws("", extra["name"], F.lit("="), null_if_missing(extra["value"]))
+
+    return headers.by_name(records, ALL_FIELDS, keep=origin).select(
+        *origin,
+        *(null_if_missing(F.col(field.column)).alias(field.column) for field in ALL_FIELDS),
+        F.transform("extras", as_text).alias("extras"),
     )
 
 
@@ -58,7 +59,21 @@ def transform_landed_files(
     already delivered. The processed files have the four columns that the bulk load expects.
     """
     lake, files = Lake(spark, output_root), _landed(spark, input_dir)
-    return stack(run_together(spark, *(partial(_transform, files, d, lake) for d in DATASETS)))
+    with concurrently(spark) as start:
+        judged = {dataset: start(_transform, files, dataset, lake) for dataset in DATASETS}
+
+    def outcomes(dataset: Dataset) -> DataFrame:
+        return cleaning.with_outcome(judged[dataset].result(), dataset, RECORD, within=["run_id"])
+
+    is_clean = F.col("outcome") == "clean"
+    return for_each_dataset(outcomes).select(
+        *RECORD,
+        "dataset",
+        "run_id",
+        "outcome",
+        F.when(is_clean, F.col("parsed_time")).alias("event_time"),
+        F.when(is_clean, F.col("amount")).alias("amount"),
+    )
 
 
 def landed_files_to_summary(
@@ -69,15 +84,17 @@ def landed_files_to_summary(
     The summary covers all runs in the processed zone, including those of earlier calls.
     """
     lake, files = Lake(spark, output_root), _landed(spark, input_dir)
-    cleaners = (partial(_transform, files, dataset, lake) for dataset in DATASETS)
-    run_together(spark, partial(_validate, files, lake), *cleaners)
-    writes = []
-    for dataset in DATASETS:
-        clean = lake.processed(dataset).read(cleaning.clean_schema(dataset).add("run_id", "string"))
-        staged, unfit = staging.stage(clean, dataset), staging.set_aside(clean, dataset)
-        writes.append(partial(lake.staging.replace, dataset.table, staged.drop("run_id")))
-        writes.append(partial(lake.set_aside(dataset).replace_runs, unfit, only(files, dataset)))
-    run_together(spark, *writes)
+    with concurrently(spark) as start:
+        start(_validate, files, lake)
+        for dataset in DATASETS:
+            start(_transform, files, dataset, lake)
+    with concurrently(spark) as start:
+        for dataset in DATASETS:
+            schema = cleaning.clean_schema(dataset).add("run_id", "string")
+            clean = lake.processed(dataset).read(schema)
+            start(lake.staging.replace, dataset.table, staging.stage(clean, dataset).drop("run_id"))
+            unfit = staging.set_aside(clean, dataset)
+            start(lake.set_aside(dataset).report_runs, unfit, only(files, dataset))
     return publish_summary(lake)
 
 
@@ -89,15 +106,11 @@ def compact_landing_zone(
     The archive keeps each record's file, position and fields; record 0 is the file's header.
     """
     path = Lake(spark, output_root).path("archive", "landing")
-    records, folder = csv_records(_landed(spark, input_dir)).drop("header"), ["dataset", "run_id"]
-    (
-        records.hint("rebalance", *folder)
-        .sortWithinPartitions(*folder, *RECORD)
-        .write.mode("overwrite")
-        .options(compression="zstd", partitionOverwriteMode="static")
-        .partitionBy(*folder)
-        .parquet(path)
-    )
+    folder = ["dataset", "run_id"]
+    records = csv_records(_landed(spark, input_dir)).drop("header")
+    packed = records.hint("rebalance", *folder).sortWithinPartitions(*folder, *RECORD)
+    writer = packed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=folder, compression="zstd")
     is_data = F.col("record_no") > 0
     return (
         spark.read.schema(records.schema)
@@ -123,35 +136,20 @@ def _few_files(rows: DataFrame) -> DataFrame:
 
 def _validate(files: DataFrame, lake: Lake) -> DataFrame:
     findings = materialize(validation.validate_csv_files(csv_records(files)))
-
-    def report(dataset: Dataset) -> None:
-        table = lake.errors("file_findings", dataset.name)
-        table.report_runs(_few_files(only(findings, dataset)), only(files, dataset))
-
-    run_together(lake.spark, *(partial(report, dataset) for dataset in DATASETS))
+    with concurrently(lake.spark) as start:
+        for dataset in DATASETS:
+            report = lake.errors("file_findings", dataset.name)
+            start(report.report_runs, _few_files(only(findings, dataset)), only(files, dataset))
     return findings
 
 
 def _transform(files: DataFrame, dataset: Dataset, lake: Lake) -> DataFrame:
+    """Store a dataset's clean rows and rejects, and return all its records as judged."""
     files = only(files, dataset)
     records = headers.by_name(data_records(files), dataset.fields, keep=[*RECORD, "run_id"])
     judged = materialize(cleaning.judge(records, dataset))
-    outcomes = cleaning.with_outcome(judged, dataset, order=RECORD, within=["run_id"])
-    is_clean = F.col("outcome") == "clean"
-    kept = cleaning.passed(judged, dataset).drop(*RECORD)
-    clean = cleaning.drop_copies(kept, dataset, within=["run_id"]).select(
-        "run_id", *dataset.columns
-    )
-    run_together(
-        lake.spark,
-        partial(lake.processed(dataset).replace_runs, _few_files(clean), files),
-        partial(lake.rejects(dataset).replace_runs, _few_files(cleaning.rejected(judged)), files),
-    )
-    return outcomes.select(
-        *RECORD,
-        F.lit(dataset.name).alias("dataset"),
-        "run_id",
-        "outcome",
-        F.when(is_clean, F.col("parsed_time")).alias("event_time"),
-        F.when(is_clean, F.col("amount")).alias("amount"),
-    )
+    with concurrently(lake.spark) as start:
+        clean = cleaning.clean_values(judged, dataset, within=["run_id"])
+        start(lake.processed(dataset).replace_runs, _few_files(clean), files)
+        start(lake.rejects(dataset).replace_runs, _few_files(cleaning.rejected(judged)), files)
+    return judged

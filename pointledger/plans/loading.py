@@ -1,22 +1,24 @@
 """Jobs that fill the typed staging tables, from processed CSV files or from landed rows."""
 
-from functools import partial
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pointledger.datasets import DATASETS, Dataset
+from pointledger.functions.money import total
 from pointledger.operators import staging
-from pointledger.operators.frames import for_each_dataset, only, stack
+from pointledger.operators.frames import for_each_dataset, only, small_frame, stack
 from pointledger.plans.summaries import publish_summary
-from pointledger.session import materialize, run_together
+from pointledger.session import concurrently, materialize
 from pointledger.sinks.increments import IncrementalTable
 from pointledger.sinks.lake import Lake
 from pointledger.sinks.zones import new_run_id
 from pointledger.sources.csv_text import csv_records, data_records
 from pointledger.sources.tables import read_csv_files, read_raw, read_table
 
+log = logging.getLogger(__name__)
+
 _HISTORY = """file_id bigint, dataset string, run_id string, digest string, status string,
     rows_loaded bigint"""
 
@@ -69,22 +71,14 @@ def raw_rows_to_summary(
 ) -> DataFrame:
     """Rebuild quarantine, staging and the published summary from the landed rows of all runs.
 
-    What became of the input rows is counted in `reports/row_counts`.
+    What became of the input rows is logged, and stored in `reports/row_counts`.
     """
-    lake, writes, reports = Lake(spark, output_root), [], {}
-    for dataset in DATASETS:
-        raw = read_raw(spark, data_dir, dataset)
-        failed = staging.quarantine(raw, dataset)
-        writes.append(partial(lake.staging.replace, dataset.table, staging.stage_raw(raw, dataset)))
-        writes.append(partial(lake.rejects(dataset).replace_runs, failed, raw))
-        reports[dataset] = partial(_row_counts, raw, failed.schema, dataset, lake)
-    run_together(spark, *writes)
-
-    def report() -> None:
-        counts = for_each_dataset(lambda dataset: reports[dataset]())
-        lake.report("row_counts").replace_run(counts, new_run_id())
-
-    return run_together(spark, partial(publish_summary, lake), report)[0]
+    lake = Lake(spark, output_root)
+    with concurrently(spark) as start:
+        rebuilds = [start(_restage, read_raw(spark, data_dir, d), d, lake) for d in DATASETS]
+    with concurrently(spark) as start:
+        start(_report_counts, stack(rebuild.result() for rebuild in rebuilds), lake)
+        return publish_summary(lake)
 
 
 def bulk_load(files: DataFrame, lake: Lake) -> None:
@@ -99,9 +93,9 @@ def bulk_load(files: DataFrame, lake: Lake) -> None:
     zone = lake.errors("failed_files")
     zone.report_runs(failed, files)
     sound = files.join(zone.read(failed.schema), ["file_id", "run_id"], "left_anti")
-    run_together(
-        lake.spark, *(partial(lake.staging.replace, d.table, _typed(sound, d)) for d in DATASETS)
-    )
+    with concurrently(lake.spark) as start:
+        for dataset in DATASETS:
+            start(lake.staging.replace, dataset.table, _typed(sound, dataset))
 
 
 class IncrementalLoader:
@@ -112,32 +106,26 @@ class IncrementalLoader:
     """
 
     def __init__(self, lake: Lake):
-        self.spark = spark = lake.spark
-        self.history = IncrementalTable(
-            spark, lake.path("incremental_staging", "load_history"), T.DataType.fromDDL(_HISTORY)
-        )
-        self._tables = {
-            d: IncrementalTable(
-                spark, lake.path("incremental_staging", d.table), d.staging_schema
-            ) for d in DATASETS
-        }
+        self.lake = lake
+        self.history = lake.increments("incremental_staging/load_history", _HISTORY)
 
     def load(self, files: DataFrame) -> None:
         """Record each new file as `failed`, `repeated` (its content is known) or `loaded`."""
         number, history = self.history.next_number(), self.history.read()
-        entries = materialize(
-            _history_entries(files.join(history, "file_id", "left_anti"), history)
-        )
+        new_files = files.join(history, "file_id", "left_anti")
+        entries = materialize(_history_entries(new_files, history))
         chosen = files.join(entries.where(F.col("status") == "loaded"), "file_id", "left_semi")
-        appends = (
-            partial(table.put, _typed(chosen, d), number) for d, table in self._tables.items()
-        )
-        run_together(self.spark, *appends)
+        with concurrently(self.lake.spark) as start:
+            for dataset in DATASETS:
+                start(self._staging(dataset).put, _typed(chosen, dataset), number)
         self.history.put(entries, number)
 
     def staged(self, dataset: Dataset) -> DataFrame:
         """The rows of all finished loads."""
-        return self._tables[dataset].read(self.history.numbers()).select(*dataset.columns)
+        return self._staging(dataset).read(self.history.numbers()).select(*dataset.columns)
+
+    def _staging(self, dataset: Dataset) -> IncrementalTable:
+        return self.lake.increments(f"incremental_staging/{dataset.table}", dataset.staging_schema)
 
 
 def _processed(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -180,22 +168,38 @@ def _history_entries(files: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _row_counts(
-    raw: DataFrame, failed_schema: T.StructType, dataset: Dataset, lake: Lake
-) -> DataFrame:
-    """Counted from what was stored, which unlike task metrics is not inflated by retried tasks."""
-    failed = lake.rejects(dataset).read(failed_schema)
-    failed = failed.join(raw.select("run_id").distinct(), "run_id", "left_semi")
-    is_unfit = F.col("reject_reason").startswith("unfit_")
-    fates = stack(
-        [
-            raw.select(F.lit("input").alias("fate")),
-            failed.select(F.when(is_unfit, "set_aside").otherwise("rejected").alias("fate")),
-            lake.staging.read(dataset.table).select(F.lit("staged").alias("fate")),
-        ]
+def _restage(raw: DataFrame, dataset: Dataset, lake: Lake) -> DataFrame:
+    """Replace a dataset's staging table and quarantine, and return a count of what they hold.
+
+    The counts come from storage, because task metrics would also count the tasks that were retried.
+    """
+    with concurrently(lake.spark) as start:
+        start(lake.staging.replace, dataset.table, staging.stage_raw(raw, dataset))
+        failed = staging.quarantine(raw, dataset)
+        start(lake.rejects(dataset).replace_runs, failed, raw)
+    is_unfit = F.col("reject_reason").startswith(staging.UNFIT)
+    quarantined = (
+        lake.rejects(dataset)
+        .read(failed.schema)
+        .groupBy("run_id")
+        .agg(F.count_if(~is_unfit).alias("rejected"), F.count_if(is_unfit).alias("unfit"))
+    )
+    runs = raw.groupBy("run_id").count().join(quarantined, "run_id", "left")
+    counts = runs.agg(*(total(name).alias(name) for name in ("count", "rejected", "unfit")))
+    landed, rejected, unfit = (F.col(name) for name in counts.columns)
+    staged = lake.staging.read(dataset.table).select(F.count("*")).scalar()
+    return counts.select(
+        F.lit(dataset.name).alias("dataset"),
+        landed.alias("input_rows"),
+        rejected.alias("rejected_rows"),
+        unfit.alias("set_aside_rows"),
+        staged.alias("staged_rows"),
+        (landed - rejected - unfit - staged).alias("duplicate_rows"),
     )
-    count = {
-        f: F.count_if(F.col("fate") == f) for f in ("input", "rejected", "set_aside", "staged")
-    }
-    count["duplicate"] = count["input"] - count["rejected"] - count["set_aside"] - count["staged"]
-    return fates.agg(*(rows.alias(f"{fate}_rows") for fate, rows in count.items()))
+
+
+def _report_counts(counts: DataFrame, lake: Lake) -> None:
+    per_dataset = counts.collect()
+    log.info("Row counts: %s", [row.asDict() for row in per_dataset])
+    report = small_frame(lake.spark, per_dataset, counts.schema)
+    lake.report("row_counts").replace_run(report, new_run_id())

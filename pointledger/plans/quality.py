@@ -1,7 +1,6 @@
 """Jobs on the landed rows of all runs: cleaning, quarantine, and reports on their quality."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pointledger.functions.parsing import parse_number, parse_time
 from pointledger.operators import cleaning, profiling, staging
 from pointledger.operators.frames import for_each_dataset
 from pointledger.operators.validation import Check, validate_values
-from pointledger.session import materialize, run_together
+from pointledger.session import concurrently, materialize
 from pointledger.sinks.lake import Lake
 from pointledger.sinks.zones import ZoneTable
 from pointledger.sources.tables import read_raw, read_table
@@ -61,7 +60,7 @@ def set_aside_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def unfit(dataset: Dataset) -> DataFrame:
         failed = staging.quarantine(read_raw(spark, data_dir, dataset), dataset)
-        return failed.where(F.col("reject_reason").startswith("unfit_"))
+        return failed.where(F.col("reject_reason").startswith(staging.UNFIT))
 
     values = [field.column for field in ALL_FIELDS]
     return for_each_dataset(unfit).select("dataset", "row_id", "run_id", *values, "reject_reason")
@@ -84,10 +83,11 @@ def reject_history(spark: SparkSession, data_dir: str, output_root: str | None =
             zone.replace_runs(rejects.where(chosen), raw.where(chosen))
         return zone.read(rejects.schema).select("run_id", "reject_reason")
 
-    stored = dict(zip(DATASETS, run_together(spark, *(partial(store, d) for d in DATASETS))))
+    with concurrently(spark) as start:
+        stored = {dataset: start(store, dataset) for dataset in DATASETS}
     to_date = Window.partitionBy("dataset", "reject_reason").orderBy("run_id")
     return (
-        for_each_dataset(stored.get)
+        for_each_dataset(lambda dataset: stored[dataset].result())
         .groupBy("dataset", "run_id", "reject_reason")
         .agg(F.count("*").alias("rejected_rows"))
         .withColumn("rejected_to_date", F.sum("rejected_rows").over(to_date))
@@ -109,11 +109,9 @@ def replay_repaired_rejects(
     recovered = cleaning.passed(judged, LOYALTY).drop("original")
     still_failing = cleaning.rejected(judged).select("original.*")
     zone = ZoneTable(spark, lake.path("processed", "loyalty_recovered"), "parquet")
-    run_together(
-        spark,
-        partial(zone.replace_runs, recovered, rejects),
-        partial(lake.rejects(LOYALTY).replace_runs, still_failing, rejects),
-    )
+    with concurrently(spark) as start:
+        start(zone.replace_runs, recovered, rejects)
+        start(lake.rejects(LOYALTY).replace_runs, still_failing, rejects)
     return zone.read(recovered.schema).select("row_id", "former_reason", *LOYALTY.columns)
 
 
@@ -130,9 +128,8 @@ def run_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
             return counts.withColumn("clean_rows", F.col("passed_rows"))
         clean = cleaning.drop_copies(cleaning.passed(judged, dataset), dataset, order=["row_id"])
         kept = clean.groupBy("run_id").agg(
-            F.count("*")
-            .alias("clean_rows"), F.count(staging.unfit_reason(dataset))
-            .alias("unfit_rows")
+            F.count("*").alias("clean_rows"),
+            F.count(staging.unfit_reason(dataset)).alias("unfit_rows"),
         )
         return judged.groupBy("run_id").agg(*landed).join(kept, "run_id", "left")
 
@@ -185,14 +182,11 @@ def sample_rejects(spark: SparkSession, data_dir: str, size: int = 50, seed: int
     The draw goes by a hash of the row id, so it is repeatable and ignores row order. Each task
     passes on only its best `size` rows of a reason, however frequent that reason is.
     """
-    columns, stratum = ["row_id", "reject_reason", "event_time", "user_id"], [
-        "dataset",
-        "reject_reason",
-    ]
+    stratum = ["dataset", "reject_reason"]
+    columns = ["row_id", "reject_reason", "event_time", "user_id"]
     rejects = materialize(for_each_dataset(lambda d: _rejects(spark, data_dir, d).select(*columns)))
-    shuffled = Window.partitionBy(*stratum).orderBy(
-        F.xxhash64(F.lit(seed), "dataset", "row_id"), "row_id"
-    )
+    lot = F.xxhash64(F.lit(seed), "dataset", "row_id")
+    shuffled = Window.partitionBy(*stratum).orderBy(lot, "row_id")
     drawn = rejects.withColumn("draw", F.row_number().over(shuffled)).where(F.col("draw") <= size)
     sizes = rejects.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
     return drawn.join(sizes, stratum).select("dataset", *columns, "stratum_rows")
@@ -210,9 +204,7 @@ def _clean(raw: DataFrame, dataset: Dataset, lake: Lake) -> DataFrame:
     if dataset.drops_copies:
         clean = cleaning.drop_copies(clean, dataset, order=["row_id"]).hint("rebalance", "run_id")
     processed = lake.processed(dataset, "parquet")
-    run_together(
-        lake.spark,
-        partial(processed.replace_runs, clean, raw),
-        partial(lake.rejects(dataset).replace_runs, cleaning.rejected(judged), raw),
-    )
+    with concurrently(lake.spark) as start:
+        start(processed.replace_runs, clean, raw)
+        start(lake.rejects(dataset).replace_runs, cleaning.rejected(judged), raw)
     return processed.read(clean.schema).drop("run_id")

@@ -1,12 +1,11 @@
 """Jobs that look into workbooks directly, without landing or staging their rows."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pointledger.datasets import DATASETS
 from pointledger.operators import cleaning, headers, profiling, summary, validation
-from pointledger.session import cached, materialize, run_together
+from pointledger.plans.workbook_run import clean_sheet_rows
+from pointledger.session import cached, concurrently, materialize
 from pointledger.sinks.export import export_csv
 from pointledger.sinks.lake import Lake
 from pointledger.sinks.zones import new_run_id, read_text
@@ -49,17 +48,14 @@ def named_sheets_to_report(
     Nothing is staged, so amounts stay exact until the report rounds them and none is too large.
     """
     lake, run_id = Lake(spark, output_root), run_id or new_run_id()
-    with cached(_named_sheets(spark, input_dir)) as rows:
-        findings = validation.validate_named_sheets(rows)
-        writes = [partial(lake.errors("sheet_findings").report_run, findings, run_id)]
+    with cached(_named_sheets(spark, input_dir)) as rows, concurrently(spark) as start:
         for dataset in DATASETS:
-            judged = cleaning.judge(headers.named_sheet_rows(rows, dataset), dataset)
-            clean, rejects = cleaning.clean_values(judged, dataset), cleaning.rejected(judged)
-            writes.append(partial(lake.processed(dataset).replace_run, clean, run_id))
-            writes.append(partial(lake.rejects(dataset).replace_run, rejects, run_id))
-        run_together(spark, *writes)
+            start(clean_sheet_rows, headers.named_sheet_rows(rows, dataset), dataset, lake, run_id)
+        findings = validation.validate_named_sheets(rows)
+        start(lake.errors("sheet_findings").report_run, findings, run_id)
     stored = (lake.processed(d).read_run(cleaning.clean_schema(d), run_id) for d in DATASETS)
-    report, path = summary.exact_report(*stored), lake.path("export", "summary_report")
+    report = summary.exact_report(*stored)
+    path = lake.path("export", "summary_report")
     export_csv(report, path, summary.KEY, REPORT_HEADINGS)
     return read_text(spark, path, report.schema, REPORT_HEADINGS)
 

@@ -1,11 +1,10 @@
 """The whole job: workbooks are landed, validated, cleaned, staged and summarised."""
 
+import logging
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pointledger import filesystem
 from pointledger.datasets import ALL_FIELDS, DATASETS, Dataset
@@ -13,13 +12,15 @@ from pointledger.functions.parsing import null_if_missing
 from pointledger.operators import cleaning, headers, staging, validation
 from pointledger.operators.frames import for_each_dataset, stack
 from pointledger.plans.summaries import publish_summary
-from pointledger.session import cached, run_together
+from pointledger.session import cached, concurrently
 from pointledger.sinks.lake import Lake
 from pointledger.sinks.warehouse import SUMMARY_TABLE
 from pointledger.sinks.zones import new_run_id
 from pointledger.sources import workbooks
 from pointledger.sources.tables import read_workbook_files
 
+log = logging.getLogger(__name__)
+
 STAGES = ("extract", "validate", "clean_loyalty", "clean_purchases", "load")
 
 
@@ -43,9 +44,7 @@ def extract_workbooks(
     run = WorkbookRun(read_workbook_files(spark, input_dir), Lake(spark, output_root), run_id)
     run.extract()
     values = (null_if_missing(F.col(field.column)).alias(field.column) for field in ALL_FIELDS)
-    return for_each_dataset(run.landed).select(
-        "file_id", "sheet_name", "row_no", "dataset", *values
-    )
+    return for_each_dataset(run.landed).select(*headers.SHEET_ROW.names, "dataset", *values)
 
 
 def resume_stopped_run(
@@ -55,11 +54,9 @@ def resume_stopped_run(
     stop_before: str = "clean_purchases",
 ) -> DataFrame:
     """Rehearse a recovery: stop the whole job, restart it, and count the rows in every zone."""
-    files, lake, run_id = read_workbook_files(spark, input_dir), Lake(
-        spark, output_root
-    ), new_run_id()
-    WorkbookRun(files, lake, run_id).advance(stop_before)
-    restarted = WorkbookRun(files, lake, run_id)
+    stopped = WorkbookRun(read_workbook_files(spark, input_dir), Lake(spark, output_root))
+    stopped.advance(stop_before)
+    restarted = WorkbookRun(stopped.files, stopped.lake, stopped.run_id)
     restarted.advance()
     return restarted.stored_row_counts()
 
@@ -79,47 +76,41 @@ class WorkbookRun:
 
     def advance(self, stop_before: str | None = None) -> None:
         """Carry out the unfinished stages, up to but excluding `stop_before`."""
+        progress = self.lake.progress(self.run_id)
         wanted = STAGES[: STAGES.index(stop_before)] if stop_before else STAGES
-        pending = set(wanted) - set(self.finished_stages())
-        cleaners = {f"clean_{dataset.name}": partial(self.clean, dataset) for dataset in DATASETS}
-        for stages in (
-            {"extract": self.extract},
-            {"validate": self.validate, **cleaners},
-            {"load": self.load},
-        ):
-            due = [
-                partial(self._complete, name, stages[name]) for name in stages if name in pending
-            ]
-            run_together(self.spark, *due)
+        pending = set(wanted) - set(filesystem.names_in(self.spark, progress))
+
+        def complete(name: str, stage: Callable, *arguments) -> None:
+            if name in pending:
+                stage(*arguments)
+                filesystem.touch(self.spark, f"{progress}/{name}")
+                log.info("Run %s finished its stage %s", self.run_id, name)
 
-    def finished_stages(self) -> list[str]:
-        markers = filesystem.names_in(self.spark, self.lake.progress(self.run_id))
-        return [stage for stage in STAGES if stage in markers]
+        complete("extract", self.extract)
+        with concurrently(self.spark) as start:
+            start(complete, "validate", self.validate)
+            for dataset in DATASETS:
+                start(complete, f"clean_{dataset.name}", self.clean, dataset)
+        complete("load", self.load)
 
     def extract(self) -> None:
         """Land the routed rows per dataset, and name the files and sheets that gave none."""
-        with cached(workbooks.sheet_rows(self.files).drop("kinds")) as rows:
-            outputs = [(self.lake.landing(d), headers.routed_rows(rows, d)) for d in DATASETS]
-            outputs.append((self.lake.errors("unused_inputs"), headers.unused_inputs(rows)))
-            self._store(outputs)
+        decoded = workbooks.sheet_rows(self.files).drop("kinds")
+        with cached(decoded) as rows, concurrently(self.spark) as start:
+            for dataset in DATASETS:
+                routed = headers.routed_rows(rows, dataset)
+                start(self.lake.landing(dataset).replace_run, routed, self.run_id)
+            unused = headers.unused_inputs(rows)
+            start(self.lake.errors("unused_inputs").replace_run, unused, self.run_id)
 
     def validate(self) -> None:
         """Report the landed sheets whose columns depart from their dataset's schema."""
-        sheet = ["file_id", "sheet_name"]
-        findings = for_each_dataset(
-            lambda d: validation.validate_landed_rows(self.landed(d), d, sheet)
-        )
+        findings = for_each_dataset(lambda d: validation.validate_landed_sheets(self.landed(d), d))
         self.lake.errors("sheet_findings").report_run(findings, self.run_id)
 
     def clean(self, dataset: Dataset) -> None:
         """Split the landed rows between the processed zone and the error zone."""
-        judged = cleaning.judge(self.landed(dataset), dataset)
-        self._store(
-            [
-                (self.lake.processed(dataset), cleaning.clean_values(judged, dataset)),
-                (self.lake.rejects(dataset), cleaning.rejected(judged)),
-            ]
-        )
+        clean_sheet_rows(self.landed(dataset), dataset, self.lake, self.run_id)
 
     def load(self) -> None:
         """Replace both staging tables and then the summary.
@@ -127,58 +118,46 @@ class WorkbookRun:
         All runs share these tables, so this is one stage: a restart must not combine one
         staging table of its own with one that another run has replaced since.
         """
-        staged, unfit = [], []
-        for dataset in DATASETS:
-            clean = self.processed(dataset)
-            staged.append(
-                partial(self.lake.staging.replace, dataset.table, staging.stage(clean, dataset))
-            )
-            unfit.append((self.lake.set_aside(dataset), staging.set_aside(clean, dataset)))
-        run_together(self.spark, *staged, partial(self._store, unfit))
+        with concurrently(self.spark) as start:
+            for dataset in DATASETS:
+                clean = self.processed(dataset)
+                start(self.lake.staging.replace, dataset.table, staging.stage(clean, dataset))
+                unfit = staging.set_aside(clean, dataset)
+                start(self.lake.set_aside(dataset).replace_run, unfit, self.run_id)
         publish_summary(self.lake)
 
     def landed(self, dataset: Dataset) -> DataFrame:
-        schema = (
-            T.StructType()
-            .add("file_id", "long")
-            .add("sheet_name", "string")
-            .add("row_no", "integer")
-        )
-        for column in dataset.columns:
-            schema.add(column, "string")
-        return self.lake.landing(dataset).read_run(
-            schema.add("extras", headers.EXTRAS), self.run_id
-        )
+        return self.lake.landing(dataset).read_run(headers.routed_schema(dataset), self.run_id)
 
     def processed(self, dataset: Dataset) -> DataFrame:
         return self.lake.processed(dataset).read_run(cleaning.clean_schema(dataset), self.run_id)
 
+    def rejected(self, dataset: Dataset) -> DataFrame:
+        schema = headers.routed_schema(dataset).add("reject_reason", "string")
+        return self.lake.rejects(dataset).read_run(schema, self.run_id)
+
     def stored_row_counts(self) -> DataFrame:
         """The rows that a finished run has in each zone and table, counted from storage."""
-        stored = {("published", "summary"): self.lake.production.read(SUMMARY_TABLE)}
+        counts = [_count("published", "summary", self.lake.production.read(SUMMARY_TABLE))]
         for dataset in DATASETS:
-            landed = self.landed(dataset)
-            with_reason = T.StructType(list(landed.schema)).add("reject_reason", "string")
-            stored["landing", dataset.name] = landed
-            stored["processed", dataset.name] = self.processed(dataset)
-            stored["error", dataset.name] = self.lake.rejects(dataset).read_run(
-                with_reason, self.run_id
-            )
-            stored["staging", dataset.name] = self.lake.staging.read(dataset.table)
-        return stack(
-            rows.select(
-                F.lit(zone)
-                .alias("zone"), F.lit(name)
-                .alias("dataset"), F.count("*")
-                .alias("row_count")
-            )
-            for (zone, name), rows in stored.items()
-        )
-
-    def _store(self, outputs: list) -> None:
-        writes = (partial(table.replace_run, rows, self.run_id) for table, rows in outputs)
-        run_together(self.spark, *writes)
-
-    def _complete(self, name: str, stage: Callable[[], None]) -> None:
-        stage()
-        filesystem.touch(self.spark, f"{self.lake.progress(self.run_id)}/{name}")
+            counts += [
+                _count("landing", dataset.name, self.landed(dataset)),
+                _count("processed", dataset.name, self.processed(dataset)),
+                _count("error", dataset.name, self.rejected(dataset)),
+                _count("staging", dataset.name, self.lake.staging.read(dataset.table)),
+            ]
+        return stack(counts)
+
+
+def clean_sheet_rows(rows: DataFrame, dataset: Dataset, lake: Lake, run_id: str) -> None:
+    """Store one run's clean rows in the processed zone and its rejects in the error zone."""
+    judged = cleaning.judge(rows, dataset)
+    with concurrently(lake.spark) as start:
+        start(lake.processed(dataset).replace_run, cleaning.clean_values(judged, dataset), run_id)
+        start(lake.rejects(dataset).replace_run, cleaning.rejected(judged), run_id)
+
+
+def _count(zone: str, dataset: str, rows: DataFrame) -> DataFrame:
+    return rows.select(
+        F.lit(zone).alias("zone"), F.lit(dataset).alias("dataset"), F.count("*").alias("row_count")
+    )

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -61,12 +61,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run actions that do not depend on one another at once, and return their results in order.
+@contextmanager
+def concurrently(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a block `start(action, *arguments)`, which runs a Spark action beside the others.
 
-    The last tasks of one write then overlap with the others. All actions end before an error
-    is raised, so nothing is still writing when the caller retries.
+    The last tasks of one write then overlap with the next. The block ends when all actions have,
+    and only then raises the first error, so nothing is still writing when the caller retries.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+    started = []
+    with ThreadPoolExecutor() as pool:
+
+        def start(action: Callable, *arguments) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+            return started[-1]
+
+        yield start
+    for action in started:
+        action.result()

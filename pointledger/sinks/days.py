@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointledger import filesystem
 from pointledger.functions.times import day_of
-from pointledger.session import run_together
+from pointledger.session import concurrently
 
 DAY = "event_day"
 
@@ -18,13 +18,17 @@ def by_day(rows: DataFrame, time_column: str) -> DataFrameWriter:
     return rows.withColumn(DAY, day_of(time_column)).hint("rebalance", DAY).write.partitionBy(DAY)
 
 
-def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """The rows whose `event_day` occurs in `days`. Spark skips the folders of all other days.
+def is_day_of(days: DataFrame) -> Column:
+    """Whether a row's `event_day` occurs in `days`. Spark skips the folders of all other days.
 
     Only the distinct days are fetched, and the calendar bounds their number.
     """
     numbers = [str(n) for (n,) in days.select(F.unix_date(DAY)).distinct().collect()]
-    return rows.where(f"unix_date({DAY}) IN ({', '.join(numbers)})" if numbers else "false")
+    return F.expr(f"unix_date({DAY}) IN ({', '.join(numbers)})") if numbers else F.lit(False)
+
+
+def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    return rows.where(is_day_of(days))
 
 
 @dataclass(frozen=True)
@@ -80,11 +84,9 @@ class DayTable:
         schema = T.StructType(list(self.schema)).add("removed", T.BooleanType())
         rows = self.spark.read.schema(schema).parquet(entry)
         days = rows.groupBy(day_of(self.time_column)).agg(F.bool_and("removed").alias("emptied"))
-        _, emptied = run_together(
-            self.spark,
-            lambda: self.replace_days(rows.where(~F.col("removed"))),
-            days.where("emptied").collect,
-        )
+        with concurrently(self.spark) as start:
+            start(self.replace_days, rows.where(~F.col("removed")))
+            emptied = days.where("emptied").collect()
         for day, _ in emptied:
             nothing = rows.select(*self.schema.names).limit(0)
             nothing.write.mode("overwrite").parquet(f"{self.path}/{DAY}={day.isoformat()}")

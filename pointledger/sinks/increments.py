@@ -1,7 +1,7 @@
 """Parquet tables that grow by numbered increments, for incremental loads and for streams."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +29,8 @@ class IncrementalTable:
     def put(self, rows: DataFrame, number: int) -> None:
         rows = rows.select(*self.schema.names)
         writer = by_day(rows, self.time_column) if self.time_column else rows.write
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self._folder(number)
-        )
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(number))
 
     def numbers(self) -> list[int]:
         """The finished increments, ascending. Being written in order, only the last can be open."""
@@ -67,7 +66,7 @@ class KeyedTable:
     """
 
     log: IncrementalTable
-    key: tuple[str, ...]
+    key: Sequence[str]
     snapshot_every: int = 64
 
     def upsert(self, rows: DataFrame, number: int) -> None:

@@ -3,10 +3,12 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from pointledger import filesystem
 from pointledger.datasets import Dataset
 from pointledger.session import scratch_folder
+from pointledger.sinks.increments import IncrementalTable
 from pointledger.sinks.warehouse import Namespace
 from pointledger.sinks.zones import ZoneTable, run_folder
 
@@ -50,6 +52,13 @@ class Lake:
     def report(self, name: str) -> ZoneTable:
         return ZoneTable(self.spark, self.path("reports", name))
 
+    def increments(
+        self, folder: str, schema: T.StructType | str, time_column: str | None = None
+    ) -> IncrementalTable:
+        """A table that grows by numbered increments, in day folders if `time_column` is given."""
+        schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
+        return IncrementalTable(self.spark, self.path(folder), schema, time_column)
+
     def progress(self, run_id: str) -> str:
         """The folder that records which stages a run has finished."""
         return self.path("runs", run_folder(run_id))

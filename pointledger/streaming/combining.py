@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointledger.datasets import PURCHASES
-from pointledger.functions.times import floor_hour, time_literal
+from pointledger.datasets import DATASETS, PURCHASES
+from pointledger.functions.times import ONE_HOUR, floor_hour, time_literal
 from pointledger.operators import summary, timelines
 from pointledger.operators.frames import stack
-from pointledger.session import run_together
+from pointledger.session import concurrently
 from pointledger.sinks.days import DAY, on_days
-from pointledger.sinks.increments import IncrementalTable, KeyedTable
+from pointledger.sinks.increments import KeyedTable
 from pointledger.sinks.lake import Lake
 from pointledger.sinks.warehouse import SUMMARY_TABLE
 from pointledger.streaming.runner import Stream, each_batch, replay
@@ -45,11 +45,8 @@ def live_summary(loyalty: DataFrame, purchases: DataFrame, lake: Lake) -> Stream
     """
     entries = summary.entries(loyalty, purchases)
     tally_schema = summary.tally(entries).schema
-    tallies = IncrementalTable(lake.spark, lake.path("live", "tallies"), tally_schema, "app_date")
-    schema = summary.summarize_entries(tallies.read([])).schema
-    published = KeyedTable(
-        IncrementalTable(lake.spark, lake.path("live", SUMMARY_TABLE), schema), tuple(summary.KEY)
-    )
+    tallies = lake.increments("live/tallies", tally_schema, time_column="app_date")
+    published = KeyedTable(lake.increments(f"live/{SUMMARY_TABLE}", summary.SCHEMA), summary.KEY)
 
     def update(batch: DataFrame, number: int) -> None:
         tallies.put(summary.tally(batch), number)
@@ -57,7 +54,7 @@ def live_summary(loyalty: DataFrame, purchases: DataFrame, lake: Lake) -> Stream
         affected = on_days(tallies.read(), touched).join(touched, ["user_id", DAY], "left_semi")
         published.upsert(summary.summarize_entries(affected), number)
 
-    return Stream([each_batch(entries, update, lake, "live", SUMMARY_TABLE)], published.current)
+    return Stream([each_batch(entries, update, lake, f"live/{SUMMARY_TABLE}")], published.current)
 
 
 def purchase_matching(loyalty: DataFrame, purchases: DataFrame, lake: Lake) -> Stream:
@@ -66,34 +63,30 @@ def purchase_matching(loyalty: DataFrame, purchases: DataFrame, lake: Lake) -> S
     Either side may wait for ever, so both are kept in storage by day. A stream-stream join would
     keep them in the state of the executors.
     """
-    spark, columns, hour = lake.spark, PURCHASES.columns, ["user_id", "hour_start"]
-    on_the_hour = loyalty.where(F.col("event_time") == floor_hour("event_time"))
-    rows = stack([purchases, on_the_hour.select("event_time", "user_id")])
+    columns, hour = PURCHASES.columns, ["user_id", "hour_start"]
+    counted = PURCHASES.staging_schema.add("count", "long")
+    arrivals = lake.increments("live/arrivals", counted, time_column="event_time")
+    matches = lake.increments("live/matches", PURCHASES.staging_schema)
     is_purchase = F.col("transaction_id").isNotNull()
-    arrivals = IncrementalTable(
-        spark, lake.path("live", "arrivals"), PURCHASES.staging_schema.add(
-            "count", "long"
-        ), "event_time"
-    )
-    matches = IncrementalTable(spark, lake.path("live", "matches"), PURCHASES.staging_schema)
 
     def update(batch: DataFrame, number: int) -> None:
         arrivals.put(batch.groupBy(*columns).count(), number)
         known = on_days(arrivals.read(), arrivals.read([number]))
         known = known.withColumn("hour_start", floor_hour("event_time"))
-        bought = known.where(is_purchase).groupBy(*columns, "hour_start")
-        earned = known.where(~is_purchase).groupBy(*hour)
-        pairs = bought.agg(F.min("increment").alias("bought_in")).join(
-            earned.agg(F.min("increment").alias("earned_in")), hour
-        )
-        matches.put(pairs.where(F.greatest("bought_in", "earned_in") == number), number)
+        first = F.min("increment")
+        bought = known.where(is_purchase).groupBy(*columns, "hour_start").agg(first.alias("bought"))
+        earned = known.where(~is_purchase).groupBy(*hour).agg(first.alias("earned"))
+        completed_now = F.greatest("bought", "earned") == number
+        matches.put(bought.join(earned, hour).where(completed_now), number)
 
     def status() -> DataFrame:
         both = stack([arrivals.read().where(is_purchase), matches.read()])
         matched = F.bool_or(F.col("count").isNull())
         return both.groupBy(*columns).agg(F.sum("count").alias("copies"), matched.alias("matched"))
 
-    return Stream([each_batch(rows, update, lake, "live", "matches")], status)
+    on_the_hour = loyalty.where(F.col("event_time") == floor_hour("event_time"))
+    both_sides = stack([purchases, on_the_hour.select("event_time", "user_id")])
+    return Stream([each_batch(both_sides, update, lake, "live/matches")], status)
 
 
 def live_sessions(loyalty: DataFrame, lake: Lake) -> Stream:
@@ -101,32 +94,33 @@ def live_sessions(loyalty: DataFrame, lake: Lake) -> Stream:
 
     A batch is merged with just those stored sessions that its users' new rows could reach.
     """
-    start, end = F.col("session_start"), F.col("session_end")
-    ledger = IncrementalTable(
-        lake.spark, lake.path("live", "sessions"), timelines.hourly_spans(loyalty).schema
-    )
+    ledger = lake.increments("live/sessions", timelines.hourly_spans(loyalty).schema)
 
     def update(batch: DataFrame, number: int) -> None:
-        spans = timelines.hourly_spans(batch)
-        reach = spans.groupBy(F.col("user_id").alias("user")).agg(
-            F.min(start).alias("since"), F.max(end).alias("until")
-        )
-        in_reach = (F.col("user_id") == F.col("user")) & (end >= F.col("since")) & (
-            start <= F.col("until")
-        )
         history = ledger.read(n for n in ledger.numbers() if n < number)
         if earliest := batch.agg(F.min("event_time")).first()[0]:
-            # Implied by the join, but as a constant it lets Parquet skip the old files.
-            history = history.where(end >= time_literal(earliest))
-        stored = _balance(history.join(reach, in_reach, "left_semi"))
+            # As a constant, this bound lets Parquet skip the files of older sessions.
+            history = history.where(F.col("session_end") >= time_literal(earliest))
+        stored = _balance(_within_reach(history, batch))
+        merged = timelines.merge_spans(stack([stored, timelines.hourly_spans(batch)]))
         withdrawn = stored.withColumns({name: -F.col(name) for name in ("loyalty_rows", "points")})
-        ledger.put(
-            _balance(stack([withdrawn, timelines.merge_spans(stack([stored, spans]))])), number
-        )
+        ledger.put(_balance(stack([withdrawn, merged])), number)
+
+    writer = each_batch(loyalty, update, lake, "live/sessions")
+    return Stream([writer], lambda: _balance(ledger.read()))
 
-    return Stream(
-        [each_batch(loyalty, update, lake, "live", "sessions")], lambda: _balance(ledger.read())
+
+def _within_reach(sessions: DataFrame, loyalty: DataFrame) -> DataFrame:
+    """The sessions that touch the time from their user's first to last row in `loyalty`."""
+    reach = loyalty.groupBy(F.col("user_id").alias("user")).agg(
+        F.min("event_time").alias("since"), F.max("event_time").alias("until")
     )
+    touches = [
+        F.col("user_id") == F.col("user"),
+        F.col("session_end") >= F.col("since"),
+        F.col("session_start") <= F.col("until") + F.lit(ONE_HOUR),
+    ]
+    return sessions.join(reach, touches, "left_semi")
 
 
 def _balance(bookings: DataFrame) -> DataFrame:
@@ -138,8 +132,6 @@ def _balance(bookings: DataFrame) -> DataFrame:
 
 
 def _replay_both(lake: Lake, data_dir: str) -> list[DataFrame]:
-    return run_together(
-        lake.spark,
-        lambda: replay(lake, data_dir, "staged_loyalty"),
-        lambda: replay(lake, data_dir, "staged_purchases"),
-    )
+    with concurrently(lake.spark) as start:
+        replays = [start(replay, lake, data_dir, f"staged_{dataset.name}") for dataset in DATASETS]
+    return [stream.result() for stream in replays]

@@ -1,33 +1,33 @@
 """Landing and cleaning as streams. They use the same rules as the batch jobs."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointledger import filesystem
-from pointledger.datasets import LOYALTY, PURCHASES, Dataset
+from pointledger.datasets import DATASETS, LOYALTY, PURCHASES, Dataset
 from pointledger.operators import cleaning, headers
 from pointledger.operators.frames import for_each_dataset, stack
-from pointledger.session import cached, run_together
-from pointledger.sinks.increments import IncrementalTable
+from pointledger.session import cached, concurrently
 from pointledger.sinks.lake import Lake
 from pointledger.sources import folders, workbooks
 from pointledger.sources.tables import table_path
 from pointledger.streaming.runner import Stream, append, each_batch, replay, sightings
 
+_LANDED_ROW = """dataset string, file_id bigint, sheet_name string, row_no int, event_time string,
+    user_id string, country string, total_lp_earned string, revenue string, transaction_id string,
+    extras array<struct<name string, value string>>"""
+_UNUSED_INPUT = "file_id bigint, path string, sheet_name string, problem string, detail string"
+
 
 def stream_workbook_landing(
     spark: SparkSession, input_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Land and check the workbooks that arrived since the last call, and count rows per file."""
     lake = Lake(spark, output_root)
-    is_table = filesystem.exists(spark, table_path(input_dir, "workbooks"))
-    files = (
-        replay(lake, input_dir, "workbooks")
-        if is_table
-        else folders.watch_folder(spark, str(input_dir))
-    )
+    if filesystem.exists(spark, table_path(input_dir, "workbooks")):
+        files = replay(lake, input_dir, "workbooks")
+    else:
+        files = folders.watch_folder(spark, str(input_dir))
     return workbook_landing(files, lake).catch_up()
 
 
@@ -49,31 +49,22 @@ def stream_dedup_purchases(
 
 def workbook_landing(files: DataFrame, lake: Lake) -> Stream:
     """Decode each arriving workbook once, into landed rows, rejects and a list of unused inputs."""
-
-    def outputs(rows: DataFrame) -> list[DataFrame]:
-        judged = for_each_dataset(lambda d: cleaning.judge(headers.routed_rows(rows, d), d))
-        landed = judged.drop("parsed_time", "amount", "reject_reason")
-        return [landed, cleaning.rejected(judged), headers.unused_inputs(rows)]
-
-    sheets = workbooks.sheet_rows(files).drop("kinds")
-    paths = ["landing/workbook_rows", "error/rejects/workbook_rows", "error/unused_inputs"]
-    tables = [
-        IncrementalTable(lake.spark, lake.path(path), rows.schema) for path, rows in zip(
-            paths, outputs(sheets)
-        )
-    ]
+    landing = lake.increments("landing/workbook_rows", _LANDED_ROW)
+    rejects = lake.increments("error/rejects/workbook_rows", f"{_LANDED_ROW}, reject_reason string")
+    unused = lake.increments("error/unused_inputs", _UNUSED_INPUT)
 
     def store(batch: DataFrame, number: int) -> None:
-        with cached(batch) as decoded:
-            writes = (
-                partial(table.put, rows, number) for table, rows in zip(tables, outputs(decoded))
-            )
-            run_together(lake.spark, *writes)
+        with cached(batch) as sheets, concurrently(lake.spark) as start:
+            start(unused.put, headers.unused_inputs(sheets), number)
+            routed = {dataset: headers.routed_rows(sheets, dataset) for dataset in DATASETS}
+            start(landing.put, for_each_dataset(routed.get), number)
+            judged = for_each_dataset(lambda dataset: cleaning.judge(routed[dataset], dataset))
+            start(rejects.put, cleaning.rejected(judged), number)
 
     def counts() -> DataFrame:
         landed, rejected = F.count_if(F.col("reject_reason").isNull()), F.count("reject_reason")
         return (
-            stack(table.read() for table in tables[:2])
+            stack([landing.read(), rejects.read()])
             .groupBy("file_id", "dataset")
             .agg(
                 landed.alias("landed_rows"),
@@ -82,13 +73,14 @@ def workbook_landing(files: DataFrame, lake: Lake) -> Stream:
             )
         )
 
-    return Stream([each_batch(sheets, store, lake, "workbook_landing")], counts)
+    decoded = workbooks.sheet_rows(files).drop("kinds")
+    return Stream([each_batch(decoded, store, lake, "landing/workbook_rows")], counts)
 
 
 def loyalty_cleaning(raw: DataFrame, lake: Lake) -> Stream:
     """Split arriving loyalty rows between the processed zone and the error zone, statelessly."""
     judged = cleaning.judge(raw, LOYALTY)
-    clean = append(cleaning.passed(judged, LOYALTY), lake, "processed", LOYALTY.name)
+    clean = append(cleaning.passed(judged, LOYALTY), lake, "processed/loyalty")
     rejects = _quarantine(judged, LOYALTY, lake)
 
     def with_rejects(rows: DataFrame) -> DataFrame:
@@ -105,16 +97,15 @@ def purchase_cleaning(raw: DataFrame, lake: Lake) -> Stream:
     """
     judged = cleaning.judge(raw, PURCHASES)
     seen = sightings(cleaning.passed(judged, PURCHASES), PURCHASES.columns)
-    path = lake.path("processed", PURCHASES.name)
-    table = IncrementalTable(lake.spark, path, cleaning.clean_schema(PURCHASES))
+    table = lake.increments("processed/purchases", cleaning.clean_schema(PURCHASES))
 
     def store(batch: DataFrame, number: int) -> None:
         table.put(batch.where("is_new"), number)
 
-    writer = each_batch(seen, store, lake, "processed", PURCHASES.name)
+    writer = each_batch(seen, store, lake, "processed/purchases")
     first_occurrences = Stream([writer], lambda: table.read().select(*PURCHASES.columns))
     return first_occurrences.along_with(_quarantine(judged, PURCHASES, lake))
 
 
 def _quarantine(judged: DataFrame, dataset: Dataset, lake: Lake) -> Stream:
-    return append(cleaning.rejected(judged), lake, "error", "rejects", dataset.name)
+    return append(cleaning.rejected(judged), lake, f"error/rejects/{dataset.name}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pointledger import filesystem
-from pointledger.sinks.increments import IncrementalTable, KeyedTable
+from pointledger.sinks.increments import KeyedTable
 from pointledger.sinks.lake import Lake
 from pointledger.sources.tables import read_table, table_path
 
@@ -44,28 +44,24 @@ class Stream:
         return Stream(self.writers, lambda: view(self.result()))
 
 
-def append(rows: DataFrame, lake: Lake, *folder: str) -> Stream:
+def append(rows: DataFrame, lake: Lake, folder: str) -> Stream:
     """Append a stream to a Parquet folder, exactly once."""
-    path = lake.path(*folder)
+    path = lake.path(folder)
     writer = _checkpointed(rows, lake, folder).format("parquet").option("path", path)
     return Stream([writer], lambda: lake.spark.read.schema(rows.schema).parquet(path))
 
 
-def upsert(totals: DataFrame, key: Sequence[str], lake: Lake, *folder: str) -> Stream:
+def upsert(totals: DataFrame, key: Sequence[str], lake: Lake, folder: str) -> Stream:
     """Keep a stored table equal to a streaming aggregate, writing only the rows that change."""
-    table = KeyedTable(IncrementalTable(lake.spark, lake.path(*folder), totals.schema), tuple(key))
-    return Stream([each_batch(totals, table.upsert, lake, *folder)], table.current)
+    table = KeyedTable(lake.increments(folder, totals.schema), key)
+    return Stream([each_batch(totals, table.upsert, lake, folder)], table.current)
 
 
 def each_batch(
-    rows: DataFrame, store: Callable[[DataFrame, int], None], lake: Lake, *name: str
+    rows: DataFrame, store: Callable[[DataFrame, int], None], lake: Lake, name: str
 ) -> DataStreamWriter:
     """Hand new and changed rows to `store`, which may be given the same batch number again."""
-
-    def call(batch: DataFrame, number: int) -> None:
-        store(batch, number)
-
-    return _checkpointed(rows, lake, name).outputMode("update").foreachBatch(call)
+    return _checkpointed(rows, lake, name).outputMode("update").foreachBatch(store)
 
 
 def sightings(rows: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:
@@ -96,5 +92,5 @@ def replay(lake: Lake, data_dir: str, table: str, batches: int = 3) -> DataFrame
     return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
 
 
-def _checkpointed(rows: DataFrame, lake: Lake, name: Sequence[str]) -> DataStreamWriter:
-    return rows.writeStream.option("checkpointLocation", lake.path("checkpoints", *name))
+def _checkpointed(rows: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
+    return rows.writeStream.option("checkpointLocation", lake.path("checkpoints", name))

@@ -4,13 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pointledger.datasets import LOYALTY
 from pointledger.functions.money import as_money, mean_price, or_zero, total
 from pointledger.functions.times import ONE_HOUR, floor_hour
 from pointledger.operators import cleaning, staging, timelines
-from pointledger.sinks.increments import IncrementalTable, KeyedTable
+from pointledger.sinks.increments import KeyedTable
 from pointledger.sinks.lake import Lake
 from pointledger.streaming.runner import Stream, append, each_batch, replay, sightings, upsert
 
@@ -55,8 +54,7 @@ def hourly_revenue(purchases: DataFrame, lake: Lake) -> Stream:
     )
     sums = F.count("*").alias("purchases"), F.sum("revenue").alias("revenue")
     groups = sightings(sales, ["hour_start", "payer"], *sums)
-    path, schema = lake.path("live", "hourly_revenue"), T.DataType.fromDDL(_HOURLY_SALES)
-    hours = KeyedTable(IncrementalTable(lake.spark, path, schema), ("hour_start",))
+    hours = KeyedTable(lake.increments("live/hourly_revenue", _HOURLY_SALES), ["hour_start"])
 
     def update(batch: DataFrame, number: int) -> None:
         is_total = F.col("payer").isNull()
@@ -72,7 +70,7 @@ def hourly_revenue(purchases: DataFrame, lake: Lake) -> Stream:
         }
         hours.upsert(changed.join(stored, "hour_start", "left").withColumns(derived), number)
 
-    return Stream([each_batch(groups, update, lake, "live", "hourly_revenue")], hours.current)
+    return Stream([each_batch(groups, update, lake, "live/hourly_revenue")], hours.current)
 
 
 def points_with_cutoff(
@@ -95,11 +93,10 @@ def points_with_cutoff(
         total(F.when(late, points)).alias("late_points"),
     )
     diverted = append(
-        rows.where(late).drop("hour_start", "late"), lake, "error", "late", LOYALTY.name
+        rows.where(late).drop("hour_start", "late"), lake, "error/late/loyalty"
     )
-    return upsert(
-        totals, ["hour_start", "country"], lake, "live", "hourly_points"
-    ).along_with(diverted)
+    hours = upsert(totals, ["hour_start", "country"], lake, "live/hourly_points")
+    return hours.along_with(diverted)
 
 
 def user_points(loyalty: DataFrame, lake: Lake) -> Stream:
@@ -111,4 +108,4 @@ def user_points(loyalty: DataFrame, lake: Lake) -> Stream:
         latest["loyalty_time"].alias("last_time"),
         latest["country"].alias("country"),
     )
-    return upsert(balances, ["user_id"], lake, "live", "user_points")
+    return upsert(balances, ["user_id"], lake, "live/user_points")

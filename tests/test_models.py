@@ -248,9 +248,8 @@ def test_planted_bots_rank_first(spark, tmp_path):
     ]
     rows += account("sleepless", 24, 100) + account("farmer", 3, 5000)
     rows += account("script", 3, 100, noise=0) + account("shared", 3, 100, devices=9)
-    ranked = anomalies.flag_unusual_accounts(
-        spark, write_tables(tmp_path, staged_loyalty=rows)
-    ).collect()
+    folder = write_tables(tmp_path, staged_loyalty=rows)
+    ranked = anomalies.flag_unusual_accounts(spark, folder).collect()
     assert {row.user_id: row.main_reason for row in ranked if row.flagged} == {
         "sleepless": "active_for_too_many_hours",
         "farmer": "earns_too_much_without_spending",

@@ -211,9 +211,8 @@ def test_a_stopped_load_leaves_no_trace_and_a_further_one_adds_nothing(spark, od
     history = rows_of(loading.load_files_once(spark, odd_dir, root))
     assert_same_rows(loading.load_files_once(spark, odd_dir, root), history)
     for dataset in DATASETS:
-        assert loader.staged(dataset).count() == sum(
-            r[4] for r in history if r[1] == dataset.name
-        ) > 0
+        loaded = sum(row[4] for row in history if row[1] == dataset.name)
+        assert loader.staged(dataset).count() == loaded > 0
 
 
 @pytest.fixture

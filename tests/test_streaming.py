@@ -91,9 +91,8 @@ def test_a_watched_folder_lands_each_workbook_once(spark, tmp_path):
         (inbox / f"{name}.xlsx").write_bytes(content)
         counts = ingest.stream_workbook_landing(spark, inbox, root)
         assert rows_of(counts.drop("file_id")) == [("loyalty", 2, 1, 1)] * files
-    assert [
-        row.path for row in spark.read.parquet(str(root / "error/unused_inputs")).collect()
-    ] == ["broken.xlsx"]
+    unused = spark.read.parquet(str(root / "error/unused_inputs"))
+    assert rows_of(unused.select("path")) == [("broken.xlsx",)]
 
 
 def test_replaying_a_table_again_adds_nothing(spark, small_dir, tmp_path):

@@ -5,7 +5,7 @@ from collections import Counter
 from pointledger.plans import sheets, workbook_run
 from pointledger.streaming import ingest
 from tests import brute_force as slow
-from tests.helpers import assert_same_rows, table_rows
+from tests.helpers import assert_same_rows, rows_of, table_rows
 from tests.odd_tables import HEADERS, SHEET_NAMES
 
 
@@ -119,9 +119,7 @@ def test_report(spark, any_dir):
         (*r[:3], even(r[3]), even(r[4]), r[5], even(r[6]), r[0].date(), even(r[7]))
         for r in slow.exact_summary(clean("loyalty"), clean("purchases"))
     ]
-    assert sorted(
-        map(tuple, sheets.named_sheets_to_report(spark, any_dir).collect())
-    ) == sorted(expected)
+    assert sorted(rows_of(sheets.named_sheets_to_report(spark, any_dir))) == sorted(expected)
 
 
 def test_streamed_landing(spark, any_dir):
