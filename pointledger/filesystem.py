@@ -1,5 +1,7 @@
 """Questions about folders, asked of whichever Hadoop file system a path names."""
 
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,10 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _file_name_encoding(spark: SparkSession) -> str:
+    return spark._jvm.System.getProperty("sun.jnu.encoding")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its scheme."""
     system, location = _resolve(spark, path)
@@ -32,6 +38,18 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def require_visible_names(spark: SparkSession, folder: str) -> None:
+    """Refuse a local folder with files that Java would silently leave out of its listing.
+
+    That happens to names with accents when Spark was started without a UTF-8 locale.
+    """
+    scheme, _, local_path = qualified(spark, folder).partition(":")
+    if scheme == "file" and _file_name_encoding(spark) != "UTF-8":
+        for path in Path(local_path).rglob("*"):
+            if not path.name.isascii():
+                raise OSError(f"Spark cannot see {path}. Start it with LC_ALL=C.UTF-8.")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Leave an empty marker file."""
     system, location = _resolve(spark, path)

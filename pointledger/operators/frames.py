@@ -36,14 +36,16 @@ def only(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return rows.where(F.col("dataset") == dataset.name).drop("dataset")
 
 
-def share_out(pieces: DataFrame, *key: str) -> DataFrame:
-    """Spread files, or blocks of files, evenly over all cores.
+def share_out(pieces: DataFrame, piece_no: str) -> DataFrame:
+    """Spread files evenly over the tasks, and deal out the pieces of one file in turn.
 
     Spark sizes tasks by bytes, but decoding a byte costs some twenty times more than shuffling it.
     """
     spark = pieces.sparkSession
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return pieces.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *key)
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    task = F.pmod(F.hash("file_id").cast("bigint") + F.coalesce(piece_no, F.lit(0)), tasks)
+    return pieces.repartitionById(tasks, task.cast("int"))
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pointledger.functions.money import or_zero, total
 from pointledger.functions.parsing import is_missing, parse_number, parse_time
 from pointledger.functions.times import floor_second, seconds_between
-from pointledger.operators.frames import look_up, share_out, small_frame, stack, with_computed
+from pointledger.operators.frames import look_up, small_frame, stack, with_computed
 from pointledger.operators.ranking import running_totals
 from pointledger.session import materialize
 from pointledger.sources import workbooks
@@ -30,7 +30,7 @@ def manifest(files: DataFrame) -> DataFrame:
     )
     originals = listing.where(is_workbook).groupBy("digest").agg(F.min("file_id").alias("file_id"))
     decoded = (
-        workbooks.sheet_rows(share_out(files.join(originals, "file_id", "left_semi")))
+        workbooks.sheet_rows(files.join(originals, "file_id", "left_semi"))
         .where((F.col("row_no") == 1) | F.col("damage").isNotNull())
         .groupBy("file_id")
         .agg(F.count("row_no").alias("sheets"), F.count("damage").alias("faults"))

@@ -38,7 +38,7 @@ def csv_records(files: DataFrame) -> DataFrame:
         *kept, first, F.posexplode_outer(_split_blocks(content)).alias("block_no", "block")
     )
     header = F.when(first == "", F.array()).otherwise(_split_fields(first))
-    records = with_computed(share_out(blocks, "file_id", "block_no"), header=header).select(
+    records = with_computed(share_out(blocks, "block_no"), header=header).select(
         "*", F.posexplode_outer(_split_records(F.col("block"))).alias("index", "record")
     )
     record_no = F.col("block_no") * RECORDS_PER_BLOCK + F.col("index")

@@ -14,7 +14,8 @@ _RUN_STAMP = r"\d{4}(?:-\d\d){5}"
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """`file_id, path, content` for every file under `folder`; `path` is relative to it.
 
-    The id is a hash of the path, so a file keeps its id from run to run.
+    The id is a hash of the path, so a file keeps its id from run to run. As everywhere in Spark,
+    names that begin with `_` or `.` are hidden.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return _identify(files.select("path", "content").unionByName(_empty_files(files)), folder)
@@ -68,6 +69,7 @@ def _empty_files(files: DataFrame) -> DataFrame:
 
 
 def _identify(files: DataFrame, folder: str) -> DataFrame:
+    filesystem.require_visible_names(files.sparkSession, folder)
     prefix = filesystem.qualified(files.sparkSession, folder).rstrip("/") + "/"
     path = F.substr("path", F.lit(len(prefix) + 1))
     return files.select(F.xxhash64(path).alias("file_id"), path.alias("path"), "content")

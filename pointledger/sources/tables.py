@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from pointledger import filesystem
 from pointledger.datasets import DATASETS, LOYALTY, PURCHASES, Dataset
-from pointledger.operators.frames import share_out
 from pointledger.sources import folders
 
 _CSV_FILES = "file_id bigint, dataset string, run_id string, path string, content string"
@@ -44,15 +43,10 @@ def read_raw(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
 
 
 def read_workbook_files(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One row per file, from the folder's `workbooks` table or else from the folder itself.
-
-    Workbooks that are packed into few Parquet files are shared out, so that all cores decode them.
-    """
+    """One row per file, from the folder's `workbooks` table or else from the folder itself."""
     if not filesystem.exists(spark, table_path(input_dir, "workbooks")):
         return folders.read_folder(spark, str(input_dir))
-    files = read_table(spark, input_dir, "workbooks")
-    is_packed = len(files.inputFiles()) < spark.sparkContext.defaultParallelism
-    return share_out(files, "file_id") if is_packed else files
+    return read_table(spark, input_dir, "workbooks")
 
 
 def read_csv_files(spark: SparkSession, input_dir: str, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Turning workbook files into sheet rows on the executors, one file per call of the decoder."""
+"""Turning workbook files into sheet rows on the executors."""
 
 import sys
 from collections.abc import Collection, Iterator
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from pointledger.operators.frames import share_out
 from pointledger.sources import xlsx
 
 _TEXTS = pa.list_(pa.string())
@@ -27,6 +28,10 @@ _SHEET_ROW = pa.struct(
 )
 _BATCH_ROWS = 10_000
 
+# Every share of a workbook unpacks all of it, so shares are kept few and not too small.
+LEAST_SHARE_BYTES = 1 << 18
+MOST_SHARES = 8
+
 
 def is_workbook_path(path: Column) -> Column:
     """Workbooks lie directly in the input folder and end in `.xlsx`, in exactly this case."""
@@ -40,10 +45,18 @@ def sheet_rows(files: DataFrame, sheet_names: Collection[str] | None = None) ->
     empty, and `header` the texts of row 1. Every sheet has a row 1, so that empty sheets stay
     visible; later rows appear only if they hold a value. A file that is damaged anywhere gives
     just one row, which has no sheet and tells the cause in `damage`.
+
+    A workbook that would take up much of one core's part of the work is shared among tasks.
     """
     workbooks = files.where(is_workbook_path(F.col("path"))).select("file_id", "path", "content")
-    decode = partial(_decode_files, sheet_names=sheet_names)
-    return workbooks.mapInArrow(decode, from_arrow_schema(pa.schema(_SHEET_ROW)))
+    size, cores = F.length("content"), files.sparkSession.sparkContext.defaultParallelism
+    fair_size = workbooks.select(F.sum(size) / (4 * cores)).scalar()
+    shares = F.floor(size / F.greatest(fair_size, F.lit(LEAST_SHARE_BYTES))) + 1
+    pieces = workbooks.withColumn("shares", F.least(shares, F.lit(MOST_SHARES)))
+    pieces = pieces.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    return share_out(pieces, "share").mapInArrow(
+        partial(_decode_files, sheet_names=sheet_names), from_arrow_schema(pa.schema(_SHEET_ROW))
+    )
 
 
 def cells(rows: DataFrame) -> DataFrame:
@@ -75,15 +88,17 @@ def _decode_files(batches: Iterator[pa.RecordBatch], sheet_names) -> Iterator[pa
         yield pa.RecordBatch.from_struct_array(pa.concat_arrays(pending))
 
 
-def _decode_file(file_id: int, path: str, content: bytes, sheet_names) -> list[pa.StructArray]:
-    """A file's rows, held back in Arrow form until the whole file has proved readable."""
+def _decode_file(
+    file_id: int, path: str, content: bytes, shares: int, share: int, sheet_names
+) -> list[pa.StructArray]:
+    """One share of a file's rows, held back in Arrow form until the file has proved readable."""
     chunks, rows = [], []
     try:
         workbook = xlsx.Workbook(content)
         for name in workbook.sheet_names:
             header, header_kinds = [], []
             wanted = sheet_names is None or name in sheet_names
-            for row_no, texts, kinds in workbook.rows(name):
+            for row_no, texts, kinds in workbook.rows(name, share, shares):
                 if row_no == 1:
                     header, header_kinds = texts, kinds
                 elif wanted:
@@ -91,11 +106,12 @@ def _decode_file(file_id: int, path: str, content: bytes, sheet_names) -> list[p
                 if len(rows) >= _BATCH_ROWS:
                     chunks.append(pa.array(rows, _SHEET_ROW))
                     rows = []
-            if wanted:
+            if wanted and share == 0:
                 rows.append((file_id, path, name, 1, header, header, header_kinds, None))
         return [*chunks, pa.array(rows, _SHEET_ROW)]
     except xlsx.DAMAGE as error:
-        return [pa.array([{"file_id": file_id, "path": path, "damage": repr(error)}], _SHEET_ROW)]
+        report = {"file_id": file_id, "path": path, "damage": repr(error)}
+        return [pa.array([report], _SHEET_ROW)] if share == 0 else []
 
 
 # The decoder travels with its tasks, so executors do not need this package installed.

@@ -8,13 +8,16 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from typing import IO
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 # What damaged archives, damaged XML and absent parts raise.
 DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
     ElementTree.ParseError,
+    expat.ExpatError,
     ArithmeticError,
     EOFError,
     LookupError,
@@ -27,8 +30,10 @@ DAMAGE = (
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
+_UP_TO_LAST_ROW = re.compile(rb".*</(?:\w+:)?row>", re.DOTALL)
+_NUMBERED_ROW = re.compile(rb'<row r="\d{1,9}"')
 _MAX_COLUMNS = 16_384
-_CHUNK_BYTES = 1 << 18
+_CHUNK_BYTES = 1 << 16
 
 Row = tuple[int, list[str | None], list[str | None]]
 
@@ -59,37 +64,46 @@ class Workbook:
     def sheet_names(self) -> list[str]:
         return list(self._sheet_parts)
 
-    def rows(self, sheet_name: str) -> Iterator[Row]:
-        """The number, texts and kinds of each row that has a value, with None for empty cells."""
+    def rows(self, sheet_name: str, share: int = 0, shares: int = 1) -> Iterator[Row]:
+        """The number, texts and kinds of each row that has a value, with None for empty cells.
+
+        Several tasks can each take one of `shares` of a sheet's chunks. All of them get row 1, and
+        all check the whole XML, so they agree on whether the file is damaged.
+        """
+        builder, checker = ElementTree.TreeBuilder(), expat.ParserCreate(namespace_separator="}")
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         row_no = 0
-        for row in self._row_elements(self._sheet_parts[sheet_name]):
-            row_no = int(row.get("r", row_no + 1))
-            texts, kinds, column = [], [], 0
-            for cell in row:
+        with self._archive.open(self._sheet_parts[sheet_name]) as stream:
+            for index, chunk in enumerate(_chunks(stream)):
+                is_own = index % shares == share
+                if shares > 1:
+                    checker.Parse(chunk)
+                parser.feed(chunk if is_own else _without_cells(chunk))
+                parser.flush()
+                rows = next(document.iter(self._tags["sheetData"]), [])
+                for row in rows:
+                    row_no = int(row.get("r", row_no + 1))
+                    if (is_own or row_no == 1) and (cells := self._cells(row)):
+                        yield row_no, *cells
+                del rows[:]
+        parser.close()
+
+    def _cells(self, row: ElementTree.Element) -> tuple[list, list] | None:
+        """A row's texts and kinds. A cell that makes no sense is empty, as an error cell is."""
+        texts, kinds, column = [], [], 0
+        for cell in row:
+            try:
                 address = cell.get("r")
                 column = _column_number(address) if address else column + 1
                 kind, text = self._value(cell)
-                if text:
-                    gap = [None] * (column - len(texts))
-                    texts += gap
-                    kinds += gap
-                    texts[column - 1], kinds[column - 1] = text, kind
-            if texts:
-                yield row_no, texts, kinds
-
-    def _row_elements(self, part: str) -> Iterator[ElementTree.Element]:
-        """Parse a sheet chunk by chunk, letting go of its rows as they are completed."""
-        builder = ElementTree.TreeBuilder()
-        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
-        rows = []
-        with self._archive.open(part) as stream:
-            while chunk := stream.read(_CHUNK_BYTES):
-                parser.feed(chunk)
-                rows = next(document.iter(self._tags["sheetData"]), [])
-                yield from rows[:-1]
-                del rows[:-1]
-        parser.close()
-        yield from next(document.iter(self._tags["sheetData"]), [])
+            except (LookupError, OverflowError, ValueError):
+                continue
+            if text:
+                gap = [None] * (column - len(texts))
+                texts += gap
+                kinds += gap
+                texts[column - 1], kinds[column - 1] = text, kind
+        return (texts, kinds) if texts else None
 
     def _value(self, cell: ElementTree.Element) -> tuple[str | None, str | None]:
         cell_type, stored = cell.get("t"), cell.findtext(self._tags["v"])
@@ -143,6 +157,25 @@ class Workbook:
         return links
 
 
+def _chunks(stream: IO[bytes]) -> Iterator[bytes]:
+    """Cut a sheet's XML at the ends of rows. Comments and CDATA may hide tags, so stay uncut."""
+    pending = b""
+    while data := stream.read(max(_CHUNK_BYTES, len(pending))):
+        pending += data
+        if b"<!" not in pending and (rows := _UP_TO_LAST_ROW.match(pending)):
+            yield rows[0]
+            pending = pending[rows.end() :]
+    yield pending
+
+
+def _without_cells(chunk: bytes) -> bytes:
+    """Reduce a chunk of numbered rows to an empty last row, from which counting can go on."""
+    rows = _NUMBERED_ROW.findall(chunk)
+    only_rows = chunk.lstrip().startswith(b"<row ") and chunk.endswith(b"</row>")
+    is_plain = only_rows and len(rows) == chunk.count(b"<row") and b'<row r="1"' not in rows
+    return rows[-1] + b"/>" if is_plain else chunk
+
+
 def _date_styles(styles: ElementTree.Element) -> set[str]:
     """The indexes of the cell styles whose number format shows a date or a time."""
     is_date = dict.fromkeys(_DATE_FORMAT_IDS, True)

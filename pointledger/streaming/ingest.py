@@ -54,7 +54,8 @@ def workbook_landing(files: DataFrame, lake: Lake) -> Stream:
     unused = lake.increments("error/unused_inputs", _UNUSED_INPUT)
 
     def store(batch: DataFrame, number: int) -> None:
-        with cached(batch) as sheets, concurrently(lake.spark) as start:
+        decoded = workbooks.sheet_rows(batch).drop("kinds")
+        with cached(decoded) as sheets, concurrently(lake.spark) as start:
             start(unused.put, headers.unused_inputs(sheets), number)
             routed = {dataset: headers.routed_rows(sheets, dataset) for dataset in DATASETS}
             start(landing.put, for_each_dataset(routed.get), number)
@@ -73,8 +74,7 @@ def workbook_landing(files: DataFrame, lake: Lake) -> Stream:
             )
         )
 
-    decoded = workbooks.sheet_rows(files).drop("kinds")
-    return Stream([each_batch(decoded, store, lake, "landing/workbook_rows")], counts)
+    return Stream([each_batch(files, store, lake, "landing/workbook_rows")], counts)
 
 
 def loyalty_cleaning(raw: DataFrame, lake: Lake) -> Stream:

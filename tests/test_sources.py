@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 
+from pointledger import filesystem
 from pointledger.plans import landed_files, sheets
 from pointledger.sources import csv_text, folders, workbooks, xlsx
 from tests.helpers import assert_same_rows, rows_of
@@ -49,6 +50,7 @@ def test_cell_text_does_not_depend_on_how_it_is_stored(shared, from_1904):
         ("><f>2*3</f><v>6</v>", ("number", "6")),
         ("><f>2*3</f>", (None, None)),
         ('t="str"><f>A2</f><v>a_x000D_b_x005F_x0041_</v>', ("text", "a\rb_x0041_")),
+        ('t="s"><v>99</v>', (None, None)),
         ('t="e"><v>#DIV/0!</v>', (None, None)),
         ('t="inlineStr"><is><t/></is>', (None, None)),
         (
@@ -68,11 +70,42 @@ def test_cells_keep_their_position_with_or_without_an_address():
     assert [row[:2] for row in book.rows("s")] == [(2, [None] * 27 + ["1", "2"])]
 
 
-def test_a_large_sheet_is_read_to_its_end(spark):
-    content = workbook({"s": [[n, "x" * 20] for n in range(1, 25_001)]}, shared=False)
+def test_a_large_sheet_is_shared_among_tasks_and_read_to_its_end(spark):
+    content = workbook({"s": [[n, f"text {n**3}"] for n in range(1, 50_001)]})
     files = spark.createDataFrame([(1, "a.xlsx", content)], ["file_id", "path", "content"])
-    found = workbooks.sheet_rows(files).selectExpr("row_no", "fields[0]")
-    assert_same_rows(found, [(n, str(n)) for n in range(1, 25_001)])
+    rows = workbooks.sheet_rows(files)
+    found = rows_of(rows.selectExpr("row_no", "header[0]", "fields[1]", "spark_partition_id()"))
+    assert_same_rows([r[:3] for r in found], [(n, "1", f"text {n**3}") for n in range(1, 50_001)])
+    assert len({row[3] for row in found}) > 1
+
+
+@pytest.mark.parametrize(
+    "row",
+    [
+        '<row r="{n}"><c><v>{n}</v></c></row><row><c><v>0</v></c></row>',
+        '\n <row r="{n}"><c><v>{n}</v></c></row><row r="{n}1"/>',
+        '<x:row r="{n}"><x:c><x:v>{n}</x:v></x:c></x:row>',
+        '<row r="{n}"><c t="str"><v><![CDATA[</row><row r="5"></row>]]></v></c></row>',
+    ],
+)
+def test_the_shares_of_a_sheet_add_up_to_it(monkeypatch, row):
+    body = "".join(row.format(n=n) for n in range(2, 200, 2))
+    sheet = f'<worksheet xmlns="{MAIN}" xmlns:x="{MAIN}"><sheetData>{body}</sheetData></worksheet>'
+    book = xlsx.Workbook(with_part(workbook({"s": []}), "xl/tabs/0.xml", sheet))
+    whole = list(book.rows("s"))
+    monkeypatch.setattr(xlsx, "_CHUNK_BYTES", 40)
+    assert len(whole) >= 99
+    assert sorted(found for share in range(3) for found in book.rows("s", share, 3)) == whole
+
+
+@pytest.mark.parametrize("least_share_bytes", [100, 10**6])
+def test_damage_in_one_share_voids_the_whole_file(spark, monkeypatch, least_share_bytes):
+    monkeypatch.setattr(workbooks, "LEAST_SHARE_BYTES", least_share_bytes)
+    body = "".join(f'<row r="{n}"><c><v>{n}</v></c></row>' for n in range(1, 20_000))
+    sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>'
+    content = with_part(workbook({"s": []}), "xl/tabs/0.xml", sheet.replace(">9000<", ">&<"))
+    files = spark.createDataFrame([(1, "a.xlsx", content)], ["file_id", "path", "content"])
+    assert rows_of(workbooks.sheet_rows(files).selectExpr("damage IS NOT NULL")) == [(True,)]
 
 
 def test_no_damage_stops_the_job(spark):
@@ -134,6 +167,15 @@ def test_a_folder_of_workbooks(spark, tmp_path):
     assert_same_rows(listed, [(name, status) for name, (_, status) in expected.items()])
 
 
+def test_files_that_java_cannot_name_are_not_skipped_silently(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(filesystem, "_file_name_encoding", lambda _: "ANSI_X3.4-1968")
+    (tmp_path / "plain.xlsx").write_bytes(b"x")
+    assert folders.read_folder(spark, str(tmp_path)).count() == 1
+    (tmp_path / "résumé.xlsx").write_bytes(b"x")
+    with pytest.raises(OSError, match="LC_ALL"):
+        folders.read_folder(spark, str(tmp_path))
+
+
 def test_a_folder_of_csv_files(spark, tmp_path):
     contents = {
         "loyalty/run_id=a%2Fb/part-0.csv": "﻿userId,date\nab12cde,today\n",
