@@ -19,6 +19,7 @@ from pointledger.plans import (
     users,
     users_sql,
 )
+from pointledger.session import concurrently
 from pointledger.streaming import combining, ingest, results_sql, totals
 from tests.helpers import assert_matches_sql
 
@@ -47,5 +48,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("job, sql", CASES)
-def test_job_matches_its_sql(spark, any_dir, job, sql):
-    assert_matches_sql(job(spark, any_dir), any_dir, sql)
+def test_job_matches_its_sql(spark, small_dir, odd_dir, empty_dir, job, sql):
+    def check(folder: str) -> None:
+        assert_matches_sql(job(spark, folder), folder, sql)
+
+    # Side by side, which also shows that trial runs in one session do not disturb each other.
+    with concurrently(spark) as start:
+        for folder in (small_dir, odd_dir, empty_dir):
+            start(check, folder)
