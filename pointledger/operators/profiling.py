@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointledger.functions.money import or_zero, total
-from pointledger.functions.parsing import is_missing, parse_number, parse_time
+from pointledger.functions.parsing import is_missing, null_if_missing, parse_number, parse_time
 from pointledger.functions.times import floor_second, seconds_between
 from pointledger.operators.frames import look_up, small_frame, stack, with_computed
 from pointledger.operators.ranking import running_totals
 from pointledger.session import materialize
 from pointledger.sources import workbooks
 
+# The kinds of value, as bits, so that a column's kinds can be gathered in one number.
+_INTEGER, _DECIMAL, _TIME, _TEXT = 1, 2, 4, 8
+
 
 def manifest(files: DataFrame) -> DataFrame:
     """Each file as `read`, `ignored` or `unreadable`, with the first file that has its bytes.
@@ -50,35 +53,30 @@ def manifest(files: DataFrame) -> DataFrame:
 def infer_types(records: DataFrame) -> DataFrame:
     """The narrowest type that holds every value, for each column of each CSV file."""
     text = F.when(F.col("record_no") > 0, F.get("fields", "index"))
-    cells = records.select(
-        "file_id", "record_no", "fields", F.posexplode("header").alias("index", "column_name")
-    )
-    integer, decimal, time, other = 1, 2, 4, 8
-    kind = (
-        F.when(is_missing(text), None)
-        .when(
-            parse_number(text).isNotNull(), F.when(text.rlike("[.eE]"), decimal).otherwise(integer)
-        )
-        .when(parse_time(text).isNotNull(), time)
-        .otherwise(other)
-    )
-    seen = F.bit_or("kind")
+    cells = records.select("*", F.posexplode("header").alias("index", "column_name"))
     return (
-        with_computed(cells, kind=kind)
+        with_computed(cells, kind=_kind(text))
         .groupBy("file_id", (F.col("index") + 1).alias("column_no"), "column_name")
         .agg(
-            F.when(seen.isNull(), "empty")
-            .when(seen == integer, "integer")
-            .when(seen <= integer + decimal, "decimal")
-            .when(seen == time, "time")
-            .otherwise("text")
-            .alias("inferred_type"),
+            _narrowest_type(F.col("kind")).alias("inferred_type"),
             F.count("kind").alias("present_values"),
             (F.max("record_no") - F.count("kind")).alias("missing_values"),
         )
     )
 
 
+def with_inferred_types(rows: DataFrame) -> DataFrame:
+    """Convert text columns to times or numbers where all their values allow; missing is null."""
+    converters = {
+        "integer": lambda text: parse_number(text).cast("decimal(20,0)"),
+        "decimal": parse_number,
+        "time": parse_time,
+    }
+    types = rows.agg(*(_narrowest_type(_kind(F.col(name))) for name in rows.columns)).first()
+    chosen = {name: converters.get(t, null_if_missing) for name, t in zip(rows.columns, types)}
+    return rows.withColumns({name: convert(F.col(name)) for name, convert in chosen.items()})
+
+
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Missing and distinct values, lengths and the commonest value of text columns, in one scan."""
     value, count = F.col("value"), F.col("count")
@@ -114,7 +112,7 @@ def arrival_delays(rows: DataFrame, unit: Sequence[str], late_after_hours: int =
     histogram = timed.groupBy(*unit, seconds.alias("delay")).agg(F.sum("count").alias("count"))
     delay, count = F.col("delay"), F.col("count")
 
-    def percentile(percent: int):
+    def percentile(percent: int) -> Column:
         reached = (F.col("count_before") + count) * 100 >= F.col("count_overall") * percent
         return F.min(F.when(reached, delay))
 
@@ -130,3 +128,24 @@ def arrival_delays(rows: DataFrame, unit: Sequence[str], late_after_hours: int =
             F.max(delay).alias("max_delay"),
         )
     )
+
+
+def _kind(text: Column) -> Column:
+    number = F.when(text.rlike("[.eE]"), _DECIMAL).otherwise(_INTEGER)
+    return (
+        F.when(is_missing(text), None)
+        .when(parse_number(text).isNotNull(), number)
+        .when(parse_time(text).isNotNull(), _TIME)
+        .otherwise(_TEXT)
+    )
+
+
+def _narrowest_type(kind: Column) -> Column:
+    seen = F.bit_or(kind)
+    return (
+        F.when(seen.isNull(), "empty")
+        .when(seen == _INTEGER, "integer")
+        .when(seen <= _INTEGER + _DECIMAL, "decimal")
+        .when(seen == _TIME, "time")
+        .otherwise("text")
+    )

@@ -146,6 +146,35 @@ def run_row_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_quality_alerts(
+    spark: SparkSession, data_dir: str, history_runs: int = 14, factor: float = 1.5
+) -> DataFrame:
+    """Compare each run's size and reject rate with those before it, to catch a broken feed early.
+
+    What is usual is the median of the last `history_runs` runs. An alert needs a departure by
+    `factor`, and also by more than three standard deviations, so that small runs stay quiet.
+    """
+    earlier = Window.partitionBy("dataset").orderBy("run_id").rowsBetween(-history_runs, -1)
+    runs = run_row_balance(spark, data_dir).withColumns(
+        {
+            "usual_rows": F.percentile("input_rows", 0.5).over(earlier),
+            "usual_reject_rate": F.percentile("reject_rate", 0.5).over(earlier),
+        }
+    )
+
+    def exceeds(count: Column, other: Column) -> Column:
+        return (count > other * factor) & (count - other > 3 * F.sqrt(count))
+
+    rows, usual_rows = F.col("input_rows"), F.col("usual_rows")
+    alerts = F.array(
+        F.when(exceeds(usual_rows, rows), "too_few_rows"),
+        F.when(exceeds(rows, usual_rows), "too_many_rows"),
+        F.when(exceeds(F.col("rejected_rows"), rows * F.col("usual_reject_rate")), "many_rejects"),
+    )
+    figures = ["input_rows", "usual_rows", "reject_rate", "usual_reject_rate"]
+    return runs.select("dataset", "run_id", *figures, F.array_compact(alerts).alias("alerts"))
+
+
 def rule_failure_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows by the full set of rules they break, which a first-failure reason hides."""
     return for_each_dataset(

@@ -123,6 +123,22 @@ SELECT dataset, run_id, count(*) AS input_rows,
     count(reject_reason) / count(*) AS reject_rate
 FROM {_JUDGED} GROUP BY ALL"""
 
+RUN_QUALITY_ALERTS = f"""
+SELECT dataset, run_id, input_rows, median(input_rows) OVER earlier AS usual_rows, reject_rate,
+    median(reject_rate) OVER earlier AS usual_reject_rate,
+    list_filter([
+        if(input_rows < least(usual_rows / 1.5, usual_rows - 3 * sqrt(usual_rows)),
+            'too_few_rows', NULL),
+        if(usual_rows < least(input_rows / 1.5, input_rows - 3 * sqrt(input_rows)),
+            'too_many_rows', NULL),
+        if(input_rows * usual_reject_rate
+            < least(rejected_rows / 1.5, rejected_rows - 3 * sqrt(rejected_rows)),
+            'many_rejects', NULL)
+    ], lambda alert: alert IS NOT NULL) AS alerts
+FROM ({RUN_ROW_BALANCE})
+WINDOW earlier AS (PARTITION BY dataset ORDER BY run_id ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
+"""
+
 RULE_FAILURE_OVERLAP = f"""
 SELECT dataset, if(len(failures) = 0, 'none', array_to_string(failures, ',')) AS failed_rules,
     count(*) AS row_count, min(row_id) AS first_row_id

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pointledger import filesystem
 from pointledger.datasets import HEADER_OF_COLUMN
 from pointledger.functions.parsing import EXACT_NUMBER
+from pointledger.session import cached
 
 # How a run is named after the moment it starts.
 RUN_ID_FORMAT = "%Y-%m-%d-%H-%M-%S"
@@ -96,12 +97,9 @@ class ZoneTable:
 
     def report_run(self, rows: DataFrame, run_id: str) -> None:
         """Like `replace_run`, but write nothing unless there are rows or an outdated report."""
-        rows = rows.hint("rebalance").persist()
-        try:
-            if not rows.isEmpty() or self.has_run(run_id):
-                self.replace_run(rows, run_id)
-        finally:
-            rows.unpersist()
+        with cached(rows) as findings:
+            if not findings.isEmpty() or self.has_run(run_id):
+                self.replace_run(findings.hint("rebalance"), run_id)
 
     def replace_runs(self, rows: DataFrame, source: DataFrame) -> None:
         """Like `report_runs`, but a table without rows gets a header, so any tool can read it."""

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,13 +28,13 @@ class Stream:
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        queries = self.start(availableNow=True)
-        try:
+        with ExitStack() as running:
+            queries = []
+            for writer in self.writers:
+                queries.append(writer.trigger(availableNow=True).start())
+                running.callback(queries[-1].stop)
             for query in queries:
                 query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
         return self.result()
 
     def along_with(self, side_output: "Stream") -> "Stream":
@@ -80,16 +81,17 @@ def replay(lake: Lake, data_dir: str, table: str, batches: int = 3) -> DataFrame
     A table of many files is read where it lies. One of few is first cut into files, roughly in
     order of arrival, which a restart finds again.
     """
-    spark, path = lake.spark, table_path(data_dir, table)
+    spark = lake.spark
     rows = read_table(spark, data_dir, table)
-    files = len(rows.inputFiles())
-    copy = lake.path("replay", table)
-    if files < batches or filesystem.exists(spark, copy):
-        path, files = copy, batches * spark.sparkContext.defaultParallelism
+    path, copy = table_path(data_dir, table), lake.path("replay", table)
+    if len(rows.inputFiles()) < batches or filesystem.exists(spark, copy):
         if not filesystem.is_complete(spark, copy):
-            rows.repartitionByRange(files, rows.columns[0]).write.mode("overwrite").parquet(copy)
-    reader = spark.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+            pieces = batches * spark.sparkContext.defaultParallelism
+            rows.repartitionByRange(pieces, rows.columns[0]).write.parquet(copy, mode="overwrite")
+        path, rows = copy, spark.read.schema(rows.schema).parquet(copy)
+    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def _checkpointed(rows: DataFrame, lake: Lake, name: str) -> DataStreamWriter:

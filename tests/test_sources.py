@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from pointledger import filesystem
+from pointledger.operators import profiling
 from pointledger.plans import landed_files, sheets
 from pointledger.sources import csv_text, folders, workbooks, xlsx
 from tests.helpers import assert_same_rows, rows_of
@@ -151,6 +152,12 @@ def test_uniform_csv(spark, tmp_path):
     assert rows_of(csv_text.read_uniform_csv(spark, str(tmp_path))) == [(None, 'say "hi"\nbye')]
 
 
+def test_uniform_csv_with_inferred_types(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b,c,d\n1,1,03/10/2024 02:30,1\nNA,2.5,,x\n")
+    rows = profiling.with_inferred_types(csv_text.read_uniform_csv(spark, str(tmp_path)))
+    assert rows_of(rows) == [(1, 1, datetime(2024, 3, 10, 2, 30), "1"), (None, 2.5, None, "x")]
+
+
 def test_a_folder_of_workbooks(spark, tmp_path):
     folder, book = tmp_path / "in box", workbook({"s": [["a"]]})
     (folder / "old").mkdir(parents=True)
