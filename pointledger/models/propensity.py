@@ -96,7 +96,8 @@ def user_snapshots(user_days: DataFrame, dates: list[date]) -> DataFrame:
         return total(F.when(span, F.col(measure)))
 
     return (
-        user_days.withColumn("as_of", F.explode(F.lit(dates)))
+        user_days.repartition("user_id")
+        .withColumn("as_of", F.explode(F.lit(dates)))
         .withColumn("age", F.datediff("as_of", "event_day"))
         .groupBy("user_id", "as_of")
         .agg(

@@ -1,6 +1,6 @@
 """The hourly summary of the staged tables, its variants, its roll-up and its export."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointledger.datasets import DATASETS
@@ -49,37 +49,49 @@ def complete_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the summary up to days, months and all time, per country and across countries."""
-    user_days = (
+    """Roll the summary up to days, months and all time, per country and across countries.
+
+    Each user is counted at their first row in a group, so distinct users become a plain sum.
+    """
+    day, month, country = F.col("day"), F.col("month"), F.col("country")
+
+    def is_first(period: Column, *place: Column) -> Column:
+        in_order = Window.partitionBy("user_id", *place).orderBy(day)
+        return ~F.lag(period).over(in_order).eqNullSafe(period)
+
+    periods = {"day": day, "month": month, "all": F.lit("all")}
+    places = {"country": [country], "all": []}
+    firsts = {f"first_{p}_{c}": is_first(periods[p], *places[c]) for p in periods for c in places}
+    measures = ["points", "revenue", "purchases"]
+    days = (
         hourly_daily_summary(spark, data_dir)
-        .groupBy("user_id", day_of("app_date").alias("day"), "country")
+        .groupBy("user_id", day_of("app_date").alias("day"), country)
         .agg(
             F.sum("user_total_lp_earned").alias("points"),
             F.sum("user_total_revenue").alias("revenue"),
             F.sum("user_total_purchases").alias("purchases"),
         )
-        .withColumn("month", F.trunc("day", "month"))
+        .withColumn("month", F.trunc(day, "month"))
+        .withColumns(firsts)
+        .groupBy(day, month, country)
+        .agg(*(F.count_if(n).alias(n) for n in firsts), *(F.sum(n).alias(n) for n in measures))
     )
-    levels = [
-        [*period, *place] for period in (["day"], ["month"], []) for place in (["country"], [])
-    ]
-    month = F.substring(F.col("month").cast("string"), 1, 7)
-    return (
-        user_days.groupingSets(levels, "day", "month", "country")
-        .agg(
-            F.count_distinct("user_id").alias("users"),
-            *(total(name).alias(name) for name in ("points", "revenue", "purchases")),
-        )
-        .select(
-            F.coalesce(F.col("day").cast("string"), month, F.lit("all")).alias("period"),
-            F.col("country").isNull().alias("all_countries"),
-            F.coalesce("country", F.lit("all")).alias("country"),
-            "users",
-            "points",
-            as_money("revenue").alias("revenue"),
-            "purchases",
-            mean_price(F.col("revenue"), F.col("purchases")).alias("avg_revenue"),
+    labels = periods | {"day": day.cast("string"), "month": month.cast("string").substr(1, 7)}
+    groups = (
+        F.struct(
+            labels[period].alias("period"),
+            F.lit(place == "all").alias("all_countries"),
+            (F.lit("all") if place == "all" else country).alias("country"),
+            F.col(f"first_{period}_{place}").alias("users"),
         )
+        for period in periods
+        for place in places
+    )
+    return (
+        days.select(F.inline(F.array(*groups)), *measures)
+        .groupBy("period", "all_countries", "country")
+        .agg(*(total(name).alias(name) for name in ["users", *measures]))
+        .withColumn("avg_revenue", mean_price(F.col("revenue"), F.col("purchases")))
     )
 
 

@@ -51,11 +51,11 @@ class Workbook:
         parts = dict(links.values())
         self._sheet_parts = {
             sheet.attrib["name"]: links[value][1]
-            for sheet in book.iterfind("{*}sheets/{*}sheet")
+            for sheet in _children(book, "sheets")
             for key, value in sheet.items()
             if key.endswith("}id")
         }
-        from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
+        from_1904 = any(section.get("date1904") in ("1", "true") for section in book)
         self._epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
         self._strings = [self._text(s) for s in self._xml(parts.get("sharedStrings"))]
         self._date_styles = _date_styles(self._xml(parts.get("styles")))
@@ -176,13 +176,17 @@ def _without_cells(chunk: bytes) -> bytes:
     return rows[-1] + b"/>" if is_plain else chunk
 
 
+def _children(root: ElementTree.Element, section_name: str) -> list[ElementTree.Element]:
+    return [child for part in root if part.tag.rpartition("}")[2] == section_name for child in part]
+
+
 def _date_styles(styles: ElementTree.Element) -> set[str]:
     """The indexes of the cell styles whose number format shows a date or a time."""
     is_date = dict.fromkeys(_DATE_FORMAT_IDS, True)
-    for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
+    for custom in _children(styles, "numFmts"):
         symbols = _FORMAT_LITERALS.sub("", custom.get("formatCode", "")).lower()
         is_date[int(custom.attrib["numFmtId"])] = any(letter in symbols for letter in "ymdhs")
-    formats = (int(xf.get("numFmtId", 0)) for xf in styles.iterfind("{*}cellXfs/{*}xf"))
+    formats = (int(xf.get("numFmtId", 0)) for xf in _children(styles, "cellXfs"))
     return {str(index) for index, format_id in enumerate(formats) if is_date.get(format_id)}
 
 
