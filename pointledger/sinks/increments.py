@@ -1,6 +1,5 @@
 """Parquet tables that grow by numbered increments, for incremental loads and for streams."""
 
-import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointledger import filesystem
-from pointledger.operators.frames import small_frame, stack
-from pointledger.sinks.days import DAY, by_day
+from pointledger.operators.frames import stack
+from pointledger.sinks.days import DAY, by_day, read_folders
 
 
 @dataclass(frozen=True)
@@ -49,9 +48,7 @@ class IncrementalTable:
         schema = T.StructType(list(self.schema)).add("increment", T.LongType())
         if self.time_column:
             schema = schema.add(DAY, T.DateType())
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return read_folders(self.spark, self.path, folders, schema)
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/increment={number}"
@@ -61,8 +58,8 @@ class IncrementalTable:
 class KeyedTable:
     """The latest row per key, kept as a log of the rows that each increment changed.
 
-    An upsert writes only its own rows. Every `snapshot_every`-th increment holds all current
-    rows instead, so a reader never merges more than that many increments.
+    Upserts are numbered from 0 without gaps, and write only their own rows. Every
+    `snapshot_every`-th holds all current rows instead, so a reader never merges more than that.
     """
 
     log: IncrementalTable
@@ -75,14 +72,13 @@ class KeyedTable:
             rows = self._latest(stack([self._versions(before=number), changes]))
         self.log.put(rows, number)
 
-    def current(self, before: float = math.inf) -> DataFrame:
+    def current(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were `before` an increment."""
-        return self._latest(self._versions(before))
+        return self._latest(self._versions(self.log.next_number() if before is None else before))
 
-    def _versions(self, before: float) -> DataFrame:
-        numbers = [n for n in self.log.numbers() if n < before]
-        snapshot = max((n for n in numbers if n % self.snapshot_every == 0), default=0)
-        return self.log.read(n for n in numbers if n >= snapshot)
+    def _versions(self, before: int) -> DataFrame:
+        last_snapshot = max(before - 1, 0) // self.snapshot_every * self.snapshot_every
+        return self.log.read(range(last_snapshot, before))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         names = self.log.schema.names

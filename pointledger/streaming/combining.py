@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointledger.datasets import DATASETS, PURCHASES
-from pointledger.functions.times import ONE_HOUR, floor_hour, time_literal
+from pointledger.functions.times import ONE_HOUR, day_of, floor_hour
 from pointledger.operators import summary, timelines
 from pointledger.operators.frames import stack
 from pointledger.session import concurrently
-from pointledger.sinks.days import DAY, on_days
+from pointledger.sinks.days import DAY, DayLog
 from pointledger.sinks.increments import KeyedTable
 from pointledger.sinks.lake import Lake
 from pointledger.sinks.warehouse import SUMMARY_TABLE
@@ -45,13 +45,13 @@ def live_summary(loyalty: DataFrame, purchases: DataFrame, lake: Lake) -> Stream
     """
     entries = summary.entries(loyalty, purchases)
     tally_schema = summary.tally(entries).schema
-    tallies = lake.increments("live/tallies", tally_schema, time_column="app_date")
+    tallies = DayLog(lake.spark, lake.path("live/tallies"), tally_schema, time_column="app_date")
     published = KeyedTable(lake.increments(f"live/{SUMMARY_TABLE}", summary.SCHEMA), summary.KEY)
 
     def update(batch: DataFrame, number: int) -> None:
-        tallies.put(summary.tally(batch), number)
-        touched = tallies.read([number])
-        affected = on_days(tallies.read(), touched).join(touched, ["user_id", DAY], "left_semi")
+        known = _add_and_recall(tallies, summary.tally(batch), number)
+        touched = known.where(F.col("batch") == number)
+        affected = known.join(touched, ["user_id", DAY], "left_semi")
         published.upsert(summary.summarize_entries(affected), number)
 
     return Stream([each_batch(entries, update, lake, f"live/{SUMMARY_TABLE}")], published.current)
@@ -65,15 +65,14 @@ def purchase_matching(loyalty: DataFrame, purchases: DataFrame, lake: Lake) -> S
     """
     columns, hour = PURCHASES.columns, ["user_id", "hour_start"]
     counted = PURCHASES.staging_schema.add("count", "long")
-    arrivals = lake.increments("live/arrivals", counted, time_column="event_time")
+    arrivals = DayLog(lake.spark, lake.path("live/arrivals"), counted, time_column="event_time")
     matches = lake.increments("live/matches", PURCHASES.staging_schema)
     is_purchase = F.col("transaction_id").isNotNull()
 
     def update(batch: DataFrame, number: int) -> None:
-        arrivals.put(batch.groupBy(*columns).count(), number)
-        known = on_days(arrivals.read(), arrivals.read([number]))
+        known = _add_and_recall(arrivals, batch.groupBy(*columns).count(), number)
         known = known.withColumn("hour_start", floor_hour("event_time"))
-        first = F.min("increment")
+        first = F.min("batch")
         bought = known.where(is_purchase).groupBy(*columns, "hour_start").agg(first.alias("bought"))
         earned = known.where(~is_purchase).groupBy(*hour).agg(first.alias("earned"))
         completed_now = F.greatest("bought", "earned") == number
@@ -94,13 +93,16 @@ def live_sessions(loyalty: DataFrame, lake: Lake) -> Stream:
 
     A batch is merged with just those stored sessions that its users' new rows could reach.
     """
-    ledger = lake.increments("live/sessions", timelines.hourly_spans(loyalty).schema)
+    schema = timelines.hourly_spans(loyalty).schema
+    ledger = DayLog(lake.spark, lake.path("live/sessions"), schema, time_column="session_end")
 
     def update(batch: DataFrame, number: int) -> None:
-        history = ledger.read(n for n in ledger.numbers() if n < number)
-        if earliest := batch.agg(F.min("event_time")).first()[0]:
-            # As a constant, this bound lets Parquet skip the files of older sessions.
-            history = history.where(F.col("session_end") >= time_literal(earliest))
+        first_day = batch.agg(day_of(F.min("event_time")).cast("string")).first()[0]
+        if first_day is None:
+            return
+        # A session can end in the year 10000, whose days are written with a plus sign.
+        days = (day for day in ledger.days() if day >= first_day or day.startswith("+"))
+        history = ledger.read(days).where(F.col("batch") < number)
         stored = _balance(_within_reach(history, batch))
         merged = timelines.merge_spans(stack([stored, timelines.hourly_spans(batch)]))
         withdrawn = stored.withColumns({name: -F.col(name) for name in ("loyalty_rows", "points")})
@@ -110,6 +112,14 @@ def live_sessions(loyalty: DataFrame, lake: Lake) -> Stream:
     return Stream([writer], lambda: _balance(ledger.read()))
 
 
+def _add_and_recall(log: DayLog, rows: DataFrame, number: int) -> DataFrame:
+    """Store a batch, and return all that is known about the days it touches."""
+    with concurrently(log.spark) as start:
+        start(log.put, rows, number)
+        days = log.days_of(rows)
+    return log.read(days)
+
+
 def _within_reach(sessions: DataFrame, loyalty: DataFrame) -> DataFrame:
     """The sessions that touch the time from their user's first to last row in `loyalty`."""
     reach = loyalty.groupBy(F.col("user_id").alias("user")).agg(

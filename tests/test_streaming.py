@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from pointledger.sinks.days import DayLog
 from pointledger.sinks.increments import IncrementalTable
 from pointledger.sinks.lake import Lake
 from pointledger.sources.tables import SCHEMAS
@@ -14,15 +15,31 @@ from tests.odd_tables import HEADERS
 from tests.xlsx_builder import workbook
 
 STAGED = ["staged_loyalty", "staged_purchases"]
+# Each stream with its inputs, its statement, and the kind of table it writes batch by batch.
 STREAMS = [
-    (ingest.loyalty_cleaning, ["raw_loyalty"], results_sql.STREAM_CLEAN_LOYALTY),
-    (ingest.purchase_cleaning, ["raw_purchases"], results_sql.STREAM_DEDUP_PURCHASES),
-    (totals.hourly_revenue, ["staged_purchases"], results_sql.STREAM_HOURLY_REVENUE),
-    (totals.points_with_cutoff, ["raw_loyalty"], results_sql.STREAM_POINTS_WITH_CUTOFF),
-    (totals.user_points, ["staged_loyalty"], results_sql.STREAM_USER_POINTS),
-    (combining.live_summary, STAGED, results_sql.STREAM_SUMMARY),
-    (combining.purchase_matching, STAGED, results_sql.STREAM_MATCH_PURCHASES),
-    (combining.live_sessions, ["staged_loyalty"], results_sql.STREAM_EARNING_SESSIONS),
+    (ingest.loyalty_cleaning, ["raw_loyalty"], results_sql.STREAM_CLEAN_LOYALTY, None),
+    (
+        ingest.purchase_cleaning,
+        ["raw_purchases"],
+        results_sql.STREAM_DEDUP_PURCHASES,
+        IncrementalTable,
+    ),
+    (
+        totals.hourly_revenue,
+        ["staged_purchases"],
+        results_sql.STREAM_HOURLY_REVENUE,
+        IncrementalTable,
+    ),
+    (
+        totals.points_with_cutoff,
+        ["raw_loyalty"],
+        results_sql.STREAM_POINTS_WITH_CUTOFF,
+        IncrementalTable,
+    ),
+    (totals.user_points, ["staged_loyalty"], results_sql.STREAM_USER_POINTS, IncrementalTable),
+    (combining.live_summary, STAGED, results_sql.STREAM_SUMMARY, IncrementalTable),
+    (combining.purchase_matching, STAGED, results_sql.STREAM_MATCH_PURCHASES, IncrementalTable),
+    (combining.live_sessions, ["staged_loyalty"], results_sql.STREAM_EARNING_SESSIONS, DayLog),
 ]
 
 
@@ -38,8 +55,10 @@ class Feed:
         write_table(self.folder / f"{len(list(self.folder.iterdir()))}.parquet", self.table, rows)
 
 
-@pytest.mark.parametrize("build, tables, sql", STREAMS, ids=[case[0].__name__ for case in STREAMS])
-def test_shuffled_arrivals_and_a_repeated_batch(spark, odd_dir, tmp_path, build, tables, sql):
+@pytest.mark.parametrize(
+    "build, tables, sql, sink", STREAMS, ids=[case[0].__name__ for case in STREAMS]
+)
+def test_shuffled_arrivals_and_a_repeated_batch(spark, odd_dir, tmp_path, build, tables, sql, sink):
     feeds = [Feed(spark, tmp_path, table) for table in tables]
 
     def run():
@@ -49,9 +68,8 @@ def test_shuffled_arrivals_and_a_repeated_batch(spark, odd_dir, tmp_path, build,
         for feed in feeds:
             rows = table_rows(odd_dir, feed.table)
             feed.deliver(random.Random(4).sample(rows, len(rows))[third::3])
-        # Spark commits the loyalty outputs itself; the other streams store their own increments.
-        if third == 1 and build != ingest.loyalty_cleaning:
-            with stopping(IncrementalTable, "put", after=True):
+        if third == 1 and sink:
+            with stopping(sink, "put", after=True):
                 run()
         else:
             result = run()
@@ -69,6 +87,14 @@ def test_a_late_hour_bridges_two_sessions(spark, tmp_path):
     ]
 
 
+def test_a_session_can_outlast_the_calendar(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "staged_loyalty")
+    sessions = combining.live_sessions(feed.stream, Lake(spark, tmp_path / "out"))
+    for rows, hour in enumerate((23, 22), 1):
+        feed.deliver([(datetime(9999, 12, 31, hour), "a", "US", 1)])
+        assert rows_of(sessions.catch_up().select("loyalty_rows")) == [(rows,)]
+
+
 def test_a_match_is_recorded_once(spark, tmp_path):
     loyalty, purchases = (Feed(spark, tmp_path, table) for table in STAGED)
     matching = combining.purchase_matching(
