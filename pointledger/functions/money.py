@@ -61,4 +61,6 @@ def join_cents(cents: Column, rest: Column, divisor: Column | int = 1) -> Column
     whole = ((cents - odd_cents) / divisor + (parts - left_over) / unit).cast(T.DecimalType(32, 0))
     # 0.25, 0.5 or 0.75: all that rounding needs to know about what is left over.
     fraction = (F.signum(left_over * 2 - unit) / 4 + 0.5).cast(T.DecimalType(2, 2))
-    return (F.bround(whole + fraction) / 100).cast("double")
+    rounded = (F.bround(whole + fraction) / 100).cast("double")
+    is_plain = (divisor == 1) & (rest == 0) & (cents < 2**53)
+    return F.when(is_plain, cents.cast("double") / 100).otherwise(rounded)

@@ -6,8 +6,9 @@ Each merge returns the rows of just the days it touches, with the outdated ones
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pointledger.functions.money import or_zero
 from pointledger.functions.times import day_of
-from pointledger.operators.frames import look_up, stack
+from pointledger.operators.frames import look_up, small_frame, stack
 from pointledger.session import materialize
 from pointledger.sinks.days import DAY, on_days
 
@@ -47,14 +48,15 @@ def merge_loyalty(target: DataFrame, changes: DataFrame) -> DataFrame:
     Stored rows take part in the comparison, so replaying an old run cannot undo a newer one.
     """
     stored = on_days(target, changes.withColumn(DAY, day_of("event_time"))).drop(DAY)
-    rows = stack(
-        [stored.withColumn("is_new", F.lit(False)), changes.withColumn("is_new", F.lit(True))]
-    )
-    delivery = F.struct("run_id", "is_new")
+    rows = stack([stored.withColumn("is_new", F.lit(0)), changes.withColumn("is_new", F.lit(1))])
+    # Spark aggregates numbers by hashing but text by sorting, so the few runs are numbered.
+    runs = sorted(run for (run,) in rows.select("run_id").dropna().distinct().collect())
+    numbers = small_frame(rows.sparkSession, enumerate(runs, 1), "run_no int, run_id string")
+    rows = rows.join(numbers, "run_id", "left")
+    delivery = or_zero("run_no") * 2 + F.col("is_new")
     contested = (
         rows.groupBy(*LOYALTY_KEY)
         .agg(F.max(delivery).alias("winner"), F.min(delivery).alias("oldest"))
-        .where(F.col("winner") != F.col("oldest"))
+        .where(F.col("winner") > F.col("oldest"))
     )
-    removed = F.coalesce(delivery != F.col("winner"), F.lit(False))
-    return look_up(rows, contested, LOYALTY_KEY).withColumn("removed", removed)
+    return look_up(rows, contested, LOYALTY_KEY).withColumn("removed", delivery < or_zero("winner"))

@@ -65,7 +65,8 @@ def quarantine(raw: DataFrame, dataset: Dataset) -> DataFrame:
         return failed.select(*original)
     texts = [field.column for field in dataset.fields if field.max_length]
     copies = failed.groupBy("rejected_id", "parsed_time", "amount", *texts)
-    return copies.agg(F.min(F.struct(*original)).alias("first")).select("first.*")
+    firsts = copies.agg(F.min(F.struct(*original)).alias("first"))
+    return firsts.select("first.*").hint("rebalance", "run_id")
 
 
 def by_position(records: DataFrame, dataset: Dataset) -> DataFrame:

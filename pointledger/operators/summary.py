@@ -10,7 +10,7 @@ tallies of one user and day.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,9 +91,8 @@ def restatements(old_entries: DataFrame, new_entries: DataFrame) -> DataFrame:
     Both versions are tallied side by side, so neither summary is built or joined.
     """
     old_measures = {f"old_{name}": F.col(name) for name in MEASURES}
-    both = tally(
-        stack([old_entries.withColumns(old_measures), new_entries]), [*MEASURES, *old_measures]
-    )
+    rows = stack([old_entries.withColumns(old_measures), new_entries])
+    both = tally(rows, [*MEASURES, *old_measures])
     hours = _pair(both, ["purchases", "revenue", "old_purchases", "old_revenue"])
     existed = F.col("old_loyalty_rows").isNotNull()
     old, new = _figures("old_"), _figures()
@@ -112,9 +111,8 @@ def exact_report(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
     parts = {}
     for name in ("points", "revenue"):
         parts[f"{name}_cents"], parts[f"{name}_rest"] = split_cents(F.col(name))
-    tallies = tally(
-        entries(loyalty, purchases).withColumns(parts), ["loyalty_rows", "purchases", *parts]
-    )
+    split = entries(loyalty, purchases).withColumns(parts)
+    tallies = tally(split, ["loyalty_rows", "purchases", *parts])
     hours = _pair(tallies, ["purchases", "revenue_cents", "revenue_rest"])
     rows, bought = F.col("loyalty_rows"), F.col("purchases")
     paid = [F.col("revenue_cents"), F.col("revenue_rest")]
@@ -132,7 +130,7 @@ def exact_report(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def _user_day():
+def _user_day() -> WindowSpec:
     return Window.partitionBy("user_id", "event_day")
 
 

@@ -1,7 +1,6 @@
 """Jobs that bring stored tables up to date with newly landed rows, day by day."""
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +26,13 @@ def upsert_purchases(
     Returns the whole table with what this merge did to each row: `kept`, `replaced` or `inserted`.
     """
     merge_id = uuid.uuid4().hex
-
-    def merge(target: DataFrame, landed: DataFrame) -> DataFrame:
-        changes = merging.latest_purchases(landed).withColumn("merge_id", F.lit(merge_id))
-        return merging.merge_purchases(target, changes)
-
-    lake = Lake(spark, output_root)
-    merged = _upsert(lake, data_dir, PURCHASES, ["merge_action", "merge_id"], merge)
+    landed = _staged_rows(read_raw(spark, data_dir, PURCHASES), PURCHASES)
+    changes = merging.latest_purchases(landed).withColumn("merge_id", F.lit(merge_id))
+    labels = ["merge_action", "merge_id"]
+    target, changes = _prepare_merge(Lake(spark, output_root), data_dir, PURCHASES, changes, labels)
+    target.rewrite(merging.merge_purchases(target.read(), changes))
     action = F.when(F.col("merge_id") == merge_id, F.col("merge_action")).otherwise("kept")
-    return merged.select(*PURCHASES.columns, action.alias("merge_action"))
+    return target.read().select(*PURCHASES.columns, action.alias("merge_action"))
 
 
 def upsert_loyalty_hours(
@@ -45,7 +42,11 @@ def upsert_loyalty_hours(
 
     Returns the whole table with the run that brought each row, null for rows of earlier loads.
     """
-    return _upsert(Lake(spark, output_root), data_dir, LOYALTY, ["run_id"], merging.merge_loyalty)
+    landed = _staged_rows(read_raw(spark, data_dir, LOYALTY), LOYALTY).drop("row_id")
+    lake = Lake(spark, output_root)
+    target, changes = _prepare_merge(lake, data_dir, LOYALTY, landed, labels=["run_id"])
+    target.rewrite(merging.merge_loyalty(target.read(), changes))
+    return target.read().drop(DAY)
 
 
 def refresh_summary_incrementally(
@@ -132,25 +133,20 @@ def _staged_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return staging.stage(cleaning.clean_rows(raw.drop("landed_at"), dataset), dataset)
 
 
-def _upsert(
-    lake: Lake,
-    data_dir: str,
-    dataset: Dataset,
-    labels: list[str],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """Quarantine the landed rows that cannot be staged, and `merge` the rest into the target.
+def _prepare_merge(
+    lake: Lake, data_dir: str, dataset: Dataset, changes: DataFrame, labels: list[str]
+) -> tuple[DayTable, DataFrame]:
+    """Open the target, store the changes, and quarantine the landed rows that cannot be staged.
 
     The target starts as a copy of the staged table, with null in the columns named by `labels`.
     """
     spark = lake.spark
     initial = _with_nulls(read_table(spark, data_dir, f"staged_{dataset.name}"), labels)
     target = DayTable(spark, lake.path("merged", dataset.table), initial.schema, "event_time")
-    raw = read_raw(spark, data_dir, dataset)
     with concurrently(spark) as start:
         start(target.create, initial)
-        landed = start(materialize, _staged_rows(raw, dataset))
-        start(lake.rejects(dataset).replace_runs, staging.quarantine(raw, dataset), raw)
+        stored_changes = start(materialize, changes)
+        raw = read_raw(spark, data_dir, dataset)
+        lake.rejects(dataset).replace_runs(staging.quarantine(raw, dataset), raw)
     target.recover()
-    target.rewrite(merge(target.read(), landed.result()))
-    return target.read().drop(DAY)
+    return target, stored_changes.result()

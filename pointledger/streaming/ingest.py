@@ -8,14 +8,12 @@ from pointledger.datasets import DATASETS, LOYALTY, PURCHASES, Dataset
 from pointledger.operators import cleaning, headers
 from pointledger.operators.frames import for_each_dataset, stack
 from pointledger.session import cached, concurrently
+from pointledger.sinks.increments import IncrementalTable
 from pointledger.sinks.lake import Lake
 from pointledger.sources import folders, workbooks
 from pointledger.sources.tables import table_path
 from pointledger.streaming.runner import Stream, append, each_batch, replay, sightings
 
-_LANDED_ROW = """dataset string, file_id bigint, sheet_name string, row_no int, event_time string,
-    user_id string, country string, total_lp_earned string, revenue string, transaction_id string,
-    extras array<struct<name string, value string>>"""
 _UNUSED_INPUT = "file_id bigint, path string, sheet_name string, problem string, detail string"
 
 
@@ -49,23 +47,32 @@ def stream_dedup_purchases(
 
 def workbook_landing(files: DataFrame, lake: Lake) -> Stream:
     """Decode each arriving workbook once, into landed rows, rejects and a list of unused inputs."""
-    landing = lake.increments("landing/workbook_rows", _LANDED_ROW)
-    rejects = lake.increments("error/rejects/workbook_rows", f"{_LANDED_ROW}, reject_reason string")
     unused = lake.increments("error/unused_inputs", _UNUSED_INPUT)
 
+    def landing(dataset: Dataset) -> IncrementalTable:
+        return lake.increments(f"landing/{dataset.name}", headers.routed_schema(dataset))
+
+    def rejects(dataset: Dataset) -> IncrementalTable:
+        schema = headers.routed_schema(dataset).add("reject_reason", "string")
+        return lake.increments(f"error/rejects/{dataset.name}", schema)
+
+    def land(sheets: DataFrame, dataset: Dataset, number: int) -> None:
+        rows = headers.routed_rows(sheets, dataset)
+        with concurrently(lake.spark) as start:
+            start(landing(dataset).put, rows, number)
+            rejects(dataset).put(cleaning.rejected(cleaning.judge(rows, dataset)), number)
+
     def store(batch: DataFrame, number: int) -> None:
         decoded = workbooks.sheet_rows(batch).drop("kinds")
         with cached(decoded) as sheets, concurrently(lake.spark) as start:
-            start(unused.put, headers.unused_inputs(sheets), number)
-            routed = {dataset: headers.routed_rows(sheets, dataset) for dataset in DATASETS}
-            start(landing.put, for_each_dataset(routed.get), number)
-            judged = for_each_dataset(lambda dataset: cleaning.judge(routed[dataset], dataset))
-            start(rejects.put, cleaning.rejected(judged), number)
+            for dataset in DATASETS:
+                start(land, sheets, dataset, number)
+            unused.put(headers.unused_inputs(sheets), number)
 
     def counts() -> DataFrame:
         landed, rejected = F.count_if(F.col("reject_reason").isNull()), F.count("reject_reason")
         return (
-            stack([landing.read(), rejects.read()])
+            for_each_dataset(lambda d: stack([landing(d).read(), rejects(d).read()]))
             .groupBy("file_id", "dataset")
             .agg(
                 landed.alias("landed_rows"),
