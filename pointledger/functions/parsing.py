@@ -39,8 +39,18 @@ PRICE_TAG = "PriceInUSD="
 EXACT_NUMBER = T.DecimalType(38, 18)
 
 _CLOCK = r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?)?"
-_ISO_TIME = r"^ *(?!0000)\d{4}-\d\d-\d\d" + _CLOCK + r" *\z"
-_US_TIME = r"^ *\d\d/\d\d/(?!0000)\d{4}" + _CLOCK + r" *\z"
+# The calendar: days 1 to 28 of any month, 29 and 30 outside February, and 31 of the long months.
+_MONTH_DAY = (
+    r"(?:(?:0[1-9]|1[012]){0}(?:0[1-9]|1\d|2[0-8])"
+    r"|(?:0[13-9]|1[012]){0}(?:29|30)"
+    r"|(?:0[13578]|1[02]){0}31)"
+)
+_YEAR = r"(?!0000)\d{4}"
+_MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
+_ISO_DATE = f"{_YEAR}-{_MONTH_DAY.format('-')}|{_LEAP_YEAR}-02-29"
+_US_DATE = f"{_MONTH_DAY.format('/')}/{_YEAR}|02/29/{_LEAP_YEAR}"
+_TIME = rf"^ *(?:{_ISO_DATE}|{_US_DATE}){_CLOCK} *\z"
 
 _DIGITS = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)"
 _PLAIN_NUMBER = _DIGITS + r" *\z"
@@ -63,9 +73,22 @@ def parse_time(text: Column, more_formats: Sequence[str] = ()) -> Column:
 
     `more_formats` are Spark datetime patterns that are tried in turn on any other text.
     """
+    standard = F.when(is_time(text), cast_time(text))
+    return F.coalesce(standard, *(_parse_as(text, pattern) for pattern in more_formats))
+
+
+def cast_time(text: Column) -> Column:
+    """`parse_time` for text that is already known to be a time in one of the standard forms."""
     as_iso = F.regexp_replace(text, r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2")
-    iso = F.when(text.rlike(_ISO_TIME), text).when(text.rlike(_US_TIME), as_iso)
-    return F.coalesce(iso.try_cast("timestamp_ntz"), *(_parse_as(text, f) for f in more_formats))
+    return F.when(text.contains("/"), as_iso).otherwise(text).try_cast("timestamp_ntz")
+
+
+def is_time(text: Column, more_formats: Sequence[str] = ()) -> Column:
+    """Whether `parse_time` finds a time, at half its cost. Null text gives null."""
+    found = text.rlike(_TIME)
+    for pattern in more_formats:
+        found |= _parse_as(text, pattern).isNotNull()
+    return found
 
 
 def parse_number(text: Column) -> Column:

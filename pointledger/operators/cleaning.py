@@ -17,7 +17,9 @@ from pointledger.datasets import LOYALTY, Dataset
 from pointledger.functions.parsing import (
     EXACT_NUMBER,
     MISSING_TEXTS,
+    cast_time,
     is_missing,
+    is_time,
     parse_number,
     parse_price,
     parse_time,
@@ -30,6 +32,8 @@ USER_ID_PATTERN = r"^[A-Za-z]{2}\p{Nd}{2}[A-Za-z]{3}\n?\z"
 # The countries in which points can be earned.
 COUNTRIES = ("US", "CA")
 
+_VERDICT = ("parsed_time", "amount", "reject_reason")
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -55,10 +59,19 @@ def judge(
     more_time_formats: Sequence[str] = (),
     missing_texts: tuple[str, ...] = MISSING_TEXTS,
 ) -> DataFrame:
-    """Add `parsed_time`, `amount` and `reject_reason`. `more_rules` follow the standard ones."""
-    rules = [*_standard_rules(rows, dataset, missing_texts), *more_rules]
-    parsed = _parse(rows, dataset, more_time_formats)
-    return with_computed(parsed, reject_reason=first_failure(rules))
+    """Add `amount`, `reject_reason` and, for rows that pass, `parsed_time`.
+
+    `more_rules` follow the standard ones and may use `amount`. Spark leaves out the conversions
+    that a reader of the result does not use, so finding only the rejects is cheaper.
+    """
+    rules = [*_standard_rules(rows, dataset, missing_texts, more_time_formats), *more_rules]
+    judged = with_computed(_with_amount(rows, dataset), reject_reason=first_failure(rules))
+    text = F.col("event_time")
+    time = parse_time(text, more_time_formats) if more_time_formats else cast_time(text)
+    judged = judged.withColumn("parsed_time", F.when(F.col("reject_reason").isNull(), time))
+    if dataset == LOYALTY:
+        return judged
+    return judged.withColumn("parsed_time", floor_second("parsed_time"))
 
 
 def rejected(judged: DataFrame) -> DataFrame:
@@ -69,11 +82,9 @@ def rejected(judged: DataFrame) -> DataFrame:
 def passed(judged: DataFrame, dataset: Dataset) -> DataFrame:
     """The rows that passed, with a typed time and an exact, unrounded amount. Copies remain."""
     typed = {"event_time": F.col("parsed_time"), dataset.amount.column: F.col("amount")}
-    return (
-        judged.where(F.col("reject_reason").isNull())
-        .withColumns(typed)
-        .drop("parsed_time", "amount", "reject_reason")
-    )
+    passing = judged.where(F.col("reject_reason").isNull()).drop(*typed)
+    columns = [name for name in judged.columns if name not in _VERDICT]
+    return with_computed(passing, **typed).select(*columns)
 
 
 def drop_copies(
@@ -140,7 +151,7 @@ def failure_combinations(raw: DataFrame, dataset: Dataset) -> DataFrame:
         for r in _standard_rules(raw, dataset)
     ]
     return (
-        _parse(raw, dataset)
+        _with_amount(raw, dataset)
         .groupBy(F.concat_ws(",", *broken).alias("failed_rules"))
         .agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"))
         .replace("", "none", "failed_rules")
@@ -158,16 +169,16 @@ def repair_loyalty(rows: DataFrame) -> DataFrame:
     )
 
 
-def _parse(rows: DataFrame, dataset: Dataset, more_time_formats: Sequence[str] = ()) -> DataFrame:
-    time, amount = parse_time(F.col("event_time"), more_time_formats), F.col(dataset.amount.column)
-    if dataset == LOYALTY:
-        return with_computed(rows, parsed_time=time, amount=parse_number(amount))
-    parsed = with_computed(rows, parsed_time=time, amount=parse_price(amount))
-    return parsed.withColumn("parsed_time", floor_second("parsed_time"))
+def _with_amount(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    parse = parse_number if dataset == LOYALTY else parse_price
+    return rows.withColumn("amount", parse(F.col(dataset.amount.column)))
 
 
 def _standard_rules(
-    rows: DataFrame, dataset: Dataset, missing_texts: tuple[str, ...] = MISSING_TEXTS
+    rows: DataFrame,
+    dataset: Dataset,
+    missing_texts: tuple[str, ...] = MISSING_TEXTS,
+    more_time_formats: Sequence[str] = (),
 ) -> list[Rule]:
     """The dataset's rules in order. Points that are no number fail none; they are kept as null."""
     missing = reduce(operator.or_, (is_missing(F.col(c), missing_texts) for c in dataset.columns))
@@ -175,13 +186,14 @@ def _standard_rules(
         # The overlap is null, rather than false, where a value is null.
         overlap = F.arrays_overlap("extras.value", F.lit(list(missing_texts)))
         missing |= F.coalesce(overlap, F.lit(True))
-    amount = F.col("amount")
+    text, amount = F.col(dataset.amount.column), F.col("amount")
     missing_value = Rule("missing_value", missing)
     user_id = Rule("invalid_user_id", ~F.col("user_id").rlike(USER_ID_PATTERN), "user_id")
-    date = Rule("invalid_date", F.col("parsed_time").isNull(), "event_time")
+    date = Rule("invalid_date", ~is_time(F.col("event_time"), more_time_formats), "event_time")
     if dataset == LOYALTY:
         country = Rule("invalid_country", ~F.col("country").isin(*COUNTRIES), "country")
-        points = Rule("negative_points", amount < 0, "total_lp_earned")
+        is_negative = text.contains("-") & (parse_number(text) < 0)
+        points = Rule("negative_points", is_negative, "total_lp_earned")
         return [missing_value, user_id, country, points, date]
     revenue = Rule("invalid_revenue", amount.isNull() | (amount <= 0), "revenue")
     return [missing_value, date, user_id, revenue]

@@ -59,4 +59,5 @@ def merge_loyalty(target: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.max(delivery).alias("winner"), F.min(delivery).alias("oldest"))
         .where(F.col("winner") > F.col("oldest"))
     )
-    return look_up(rows, contested, LOYALTY_KEY).withColumn("removed", delivery < or_zero("winner"))
+    ranked = rows.join(materialize(contested), LOYALTY_KEY, "left")
+    return ranked.withColumn("removed", delivery < or_zero("winner"))

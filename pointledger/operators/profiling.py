@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointledger.functions.money import or_zero, total
-from pointledger.functions.parsing import is_missing, null_if_missing, parse_number, parse_time
+from pointledger.functions.parsing import (
+    is_missing,
+    is_time,
+    null_if_missing,
+    parse_number,
+    parse_time,
+)
 from pointledger.functions.times import floor_second, seconds_between
 from pointledger.operators.frames import look_up, small_frame, stack, with_computed
 from pointledger.operators.ranking import running_totals
@@ -135,7 +141,7 @@ def _kind(text: Column) -> Column:
     return (
         F.when(is_missing(text), None)
         .when(parse_number(text).isNotNull(), number)
-        .when(parse_time(text).isNotNull(), _TIME)
+        .when(is_time(text), _TIME)
         .otherwise(_TEXT)
     )
 

@@ -1,7 +1,10 @@
 """Fitting rows to the staging tables: rounding amounts, and finding what is too big."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pointledger.datasets import EVENT_TIME, POINTS, Dataset, Field
 from pointledger.functions.parsing import parse_number, parse_time
@@ -21,7 +24,7 @@ def rounded(number: Column, field: Field) -> Column:
 def unfit_reason(dataset: Dataset, amount: Column | None = None) -> Column:
     """Why a clean row cannot be staged, as `unfit_<column>`; null if it can."""
     amount = F.col(dataset.amount.column) if amount is None else amount
-    too_large = amount.isNotNull() & rounded(amount, dataset.amount).isNull()
+    too_large = amount >= _least_unfit(dataset.amount)
     too_long = [
         Rule(UNFIT + field.column, F.length(field.column) > field.max_length)
         for field in dataset.fields
@@ -85,6 +88,14 @@ def by_position(records: DataFrame, dataset: Dataset) -> DataFrame:
     return typed.withColumn("fault", first_failure(rules)).withColumn("field_text", culprit)
 
 
+def _least_unfit(field: Field) -> Decimal:
+    """The least amount that rounds to more than the field's stored type can hold."""
+    stored = field.stored_type
+    if isinstance(stored, T.DecimalType):
+        return (10**stored.precision - Decimal("0.5")).scaleb(-stored.scale)
+    return 2**63 - Decimal("0.5")
+
+
 def _convert(text: Column, field: Field) -> Column:
     if field.max_length:
         return F.when(F.length(text).between(1, field.max_length), text)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointledger.datasets import ALL_FIELDS, DATASETS, Dataset, Field
-from pointledger.functions.parsing import is_missing, parse_number, parse_time
+from pointledger.functions.parsing import is_missing, is_time, parse_number
 from pointledger.operators import headers
 from pointledger.operators.frames import with_computed
 
@@ -129,8 +129,9 @@ def _with_values(rows: DataFrame, is_data: Column) -> DataFrame:
 
 def _text_is_wrong(field: Field) -> Column:
     """Dates and numbers must all parse; a text column is wrong only if it is all numbers."""
-    text, parse = F.col(field.column), parse_time if field.kind == "date" else parse_number
-    all_parse = F.bool_and(F.when(~is_missing(text), parse(text).isNotNull()))
+    text = F.col(field.column)
+    parses = is_time(text) if field.kind == "date" else parse_number(text).isNotNull()
+    all_parse = F.bool_and(F.when(~is_missing(text), parses))
     return all_parse if field.kind == "text" else ~all_parse
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pointledger.datasets import ALL_FIELDS, DATASETS, LOYALTY, PURCHASES, Dataset
 from pointledger.functions.money import or_zero, ratio
-from pointledger.functions.parsing import parse_number, parse_time
+from pointledger.functions.parsing import is_time, parse_number
 from pointledger.operators import cleaning, profiling, staging
 from pointledger.operators.frames import for_each_dataset
 from pointledger.operators.validation import Check, validate_values
@@ -18,7 +18,7 @@ from pointledger.sources.tables import read_raw, read_table
 
 
 def _is_whole_hour(text: Column) -> Column:
-    return ~text.rlike(":.*[1-9]") & parse_time(text).isNotNull()
+    return ~text.rlike(":.*[1-9]") & is_time(text)
 
 
 def _is_whole_number(text: Column) -> Column:

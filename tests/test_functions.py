@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from pointledger.functions import money, parsing, times
+from tests import brute_force
 
 
 def apply(spark, function, cases: dict, data_type: str = "string") -> dict:
@@ -33,6 +34,8 @@ def test_times(spark):
         "2024-03-10": datetime(2024, 3, 10),
         " 2024-03-10 02:30 ": datetime(2024, 3, 10, 2, 30),
         "03/10/2024T02:30:01.25": datetime(2024, 3, 10, 2, 30, 1, 250_000),
+        "2023-02-28 23:59:59": datetime(2023, 2, 28, 23, 59, 59),
+        "2023-02-29 00:00:00": None,
         "0001-01-01": datetime.min,
         "9999-12-31 23:59:59.999999": datetime.max,
     }
@@ -49,6 +52,16 @@ def test_times(spark):
     ]
     cases |= dict.fromkeys(refused)
     assert apply(spark, parsing.parse_time, cases) == cases
+    assert apply(spark, parsing.is_time, cases) == {text: bool(t) for text, t in cases.items()}
+
+
+def test_the_time_pattern_knows_the_whole_calendar(spark):
+    days = [(year, 2, 29) for year in range(10_000)]
+    days += [(y, m, d) for y in (0, 1, 1900, 2023, 2024) for m in range(20) for d in range(40)]
+    texts = [t for y, m, d in days for t in (f"{y:04}-{m:02}-{d:02}", f"{m:02}/{d:02}/{y:04}")]
+    cases = {text: (bool(brute_force.time(text)), brute_force.time(text)) for text in texts}
+    found = apply(spark, lambda t: F.struct(parsing.is_time(t), parsing.parse_time(t)), cases)
+    assert found == cases
 
 
 def test_further_time_formats(spark):

@@ -84,6 +84,24 @@ def test_rules_can_be_adapted(raw):
     assert (reasons[0], reasons[8], reasons[10]) == ("too_many_points", None, "invalid_country")
 
 
+@pytest.mark.parametrize(
+    "dataset, amount, staged",
+    [
+        (LOYALTY, "2.5", [3]),
+        (LOYALTY, "9223372036854775807.499999999999999999", [2**63 - 1]),
+        (LOYALTY, "9223372036854775807.5", []),
+        (PURCHASES, "0.004", [0]),
+        (PURCHASES, "1.005", [Decimal("1.01")]),
+        (PURCHASES, "99999999.994999999999999999", [Decimal("99999999.99")]),
+        (PURCHASES, "99999999.995", []),
+    ],
+)
+def test_staging_rounds_or_sets_aside(raw, dataset, amount, staged):
+    row = raw[dataset].where("row_id = 0").withColumn(dataset.amount.column, F.lit(amount))
+    found = staging.stage_raw(row, dataset).collect()
+    assert [kept[dataset.amount.column] for kept in found] == staged
+
+
 def test_summary(raw):
     staged = [staging.stage_raw(raw[dataset], dataset) for dataset in DATASETS]
     assert lines(summary.summarize(*staged)) == SUMMARY
