@@ -20,6 +20,8 @@ PEER_BANDS = 6
 LEAST_PEERS = 30
 # Habits in which nearly all peers agree still allow for a difference of this much, in logarithms.
 LEAST_SPREAD = 0.15
+# One observation may be this far off by chance, and the mean of n of them by 1 / sqrt(n) of it.
+CHANCE_SPREAD = 0.7
 # Fewer hours than this look even by chance too often.
 HOURS_FOR_VARIATION = 16
 
@@ -133,15 +135,16 @@ def rank_accounts(habits: DataFrame, norms: DataFrame, threshold: float) -> Data
     known = sorted(norms.collect(), key=lambda norm: norm.band is None)
 
     def deviation(habit: Habit) -> Column:
+        chance = CHANCE_SPREAD / F.sqrt(F.greatest(habit.evidence, F.lit(1)))
         candidates = (
             F.when(
                 F.lit(norm.band is None) | (habit.band == norm.band),
-                (habit.log_value - norm.median) / norm.spread * habit.direction,
+                (habit.log_value - norm.median) / F.greatest(F.lit(norm.spread), chance),
             )
             for norm in known
             if norm.habit == habit.name
         )
-        return F.greatest(F.coalesce(*candidates, F.lit(0.0)), F.lit(0.0))
+        return F.greatest(F.coalesce(*candidates, F.lit(0.0)) * habit.direction, F.lit(0.0))
 
     deviations, score = {habit.reason: deviation(habit) for habit in HABITS}, F.col("score")
     distance = F.sqrt(sum(F.col(reason) ** 2 for reason in deviations))
