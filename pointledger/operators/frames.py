@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pointledger.datasets import DATASETS, Dataset
+from pointledger.session import task_count
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -41,9 +42,7 @@ def share_out(pieces: DataFrame, piece_no: str) -> DataFrame:
 
     Spark sizes tasks by bytes, but decoding a byte costs some twenty times more than shuffling it.
     """
-    spark = pieces.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    tasks = task_count(pieces.sparkSession)
     task = F.pmod(F.hash("file_id").cast("bigint") + F.coalesce(piece_no, F.lit(0)), tasks)
     return pieces.repartitionById(tasks, task.cast("int"))
 

@@ -29,16 +29,26 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session with the library's settings; `settings` adds to them or overrides them."""
     builder = SparkSession.builder.appName("pointledger").config(map=SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if _is_local(spark) and not spark.conf.get("spark.sql.shuffle.partitions", None):
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    if not spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        spark.conf.set(_SHUFFLE_PARTITIONS, task_count(spark))
     return spark
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to spread work over. One machine has no use for Spark's default of 200."""
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark) and not spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        return cores
+    return max(cores, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
