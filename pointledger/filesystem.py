@@ -5,7 +5,8 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's `FileSystem` and `Path` objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -16,12 +17,12 @@ def _file_name_encoding(spark: SparkSession) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its scheme."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
@@ -32,7 +33,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly in `folder`; none if it does not exist."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -52,5 +53,5 @@ def require_visible_names(spark: SparkSession, folder: str) -> None:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Leave an empty marker file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.createNewFile(location)
