@@ -42,9 +42,10 @@ def store_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> Data
         return spark.table(name)
 
 
-def read_bucketed(spark: SparkSession, folder: str, key: str, buckets: int) -> DataFrame:
-    """Open what `store_bucketed` wrote with the same key and number of buckets."""
-    columns = spark.read.parquet(folder).schema.toDDL()
+def read_bucketed(
+    spark: SparkSession, folder: str, columns: str, key: str, buckets: int
+) -> DataFrame:
+    """Open what `store_bucketed` wrote with the same columns, key and number of buckets."""
     location = folder.replace("\\", "\\\\").replace("'", "\\'")
     with _borrowed_name(spark) as name:
         spark.sql(
