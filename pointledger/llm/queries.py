@@ -6,8 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointledger.llm import (
+    embedding_dedup,
+    jaccard_join,
+    katz,
     language_id,
     mixing,
+    nearest,
+    packing,
+    repeats,
     word_pieces,
 )
 from pointledger.sources.tables import table_path
@@ -15,6 +21,23 @@ from pointledger.sources.tables import table_path
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_VOLUME = 1.5
 MAX_COPIES = 2
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+
+
+def katz_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+    """Train a Katz backoff model on nine tenths of the documents, and score every document."""
+    documents = _read(spark, data_dir, "documents")
+    held_out = _in_fold(0, of=10)
+    model = katz.train_katz(documents.where(~held_out), order)
+    return katz.score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
 
 
 def word_piece_counts(
@@ -26,6 +49,48 @@ def word_piece_counts(
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, query_every: int = 50, k: int = 5
+) -> DataFrame:
+    """Find the nearest vectors by cosine for each vector whose id is a multiple of a number."""
+    embeddings = _read(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    return nearest.nearest_neighbours(queries, embeddings, k)
+
+
+def removed_repeats(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
+    """Cut from each document what an earlier one holds too, and give the spans and what is left."""
+    documents = _read(spark, data_dir, "documents").select("doc_id", "text")
+    found = repeats.find_repeats(documents, window)
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link documents whose five-word shingles have a Jaccard similarity of 0.8, and group them."""
+    return jaccard_join.jaccard_join(_read(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link vectors of one label whose cosine is at least 0.98, and group them."""
+    return embedding_dedup.near_duplicate_embeddings(_read(spark, data_dir, "embeddings"))
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, length: int = 1024
+) -> DataFrame:
+    """Pack all documents along a Hilbert curve, and list where each piece of them lies."""
+    tokenizer_file = tokenizer_file or tokenizer_path(PACKING_TOKENIZER)
+    documents = _read(spark, data_dir, "documents")
+    return piece_digests(packing.pack_documents(documents, tokenizer_file, length))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from two thirds of the documents, and predict that of every document."""
     documents = _read(spark, data_dir, "documents")
@@ -47,6 +112,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_digests(pieces: DataFrame, *more: str) -> DataFrame:
+    """Packed pieces with a checksum of their ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    place = ("doc_tokens", "sequence_id", "offset", "curve_key")
+    return pieces.select("doc_id", "start", "length", checksum, *place, *more)
+
+
 def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that the environment variable `TOKENIZER_DIR` names."""
     if "TOKENIZER_DIR" not in os.environ:
