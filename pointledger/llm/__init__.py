@@ -1 +1,8 @@
 """Operators that prepare text corpora and their embeddings for training language models."""
+
+from pyspark import cloudpickle
+
+import pointledger
+
+# The operators travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(pointledger)

@@ -5,7 +5,6 @@ distinct stretches are encoded. The ids are those that `tokenizers` gives for ea
 """
 
 import json
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -21,10 +20,11 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _SEPARATOR = "! !"
 # The bytes that a vocabulary writes as themselves. The others are numbered from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_RENUMBERED = dict(enumerate(sorted(set(range(0x100)) - set(_PRINTABLE)), 0x100))
 
 
 class ByteBpe:
-    """A tokenizer that can be broadcast, so that executors need no copy of its file."""
+    """A tokenizer that travels with its tasks, so that executors need no copy of its file."""
 
     def __init__(self, path: str):
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
@@ -74,11 +74,5 @@ def _require_plain_byte_bpe(spec: dict) -> None:
     raise ValueError("Expected a byte-level BPE without normaliser, with ids in merge order.")
 
 
-@cache
-def _byte_values() -> dict[int, int]:
-    others = sorted(set(range(256)) - set(_PRINTABLE))
-    return dict(enumerate(others, 0x100))
-
-
 def _token_bytes(token: str) -> bytes:
-    return token.translate(_byte_values()).encode("latin-1")
+    return token.translate(_RENUMBERED).encode("latin-1")

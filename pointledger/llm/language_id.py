@@ -6,7 +6,7 @@ Only documents are labelled, so training splices their phrases into code-switche
 which the language of every word is known.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -96,30 +96,30 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     first. Every row is judged on its own, without a shuffle, so repeated rows stay and an empty
     table stays empty. Other columns pass through, unless they have the name of a result.
     """
-    verdict = _labelling(documents, model, _judge_texts, "lang_pred string, score double")
+    verdict = _verdict(model)
     return documents.withColumns({name: verdict[name] for name in ("lang_pred", "score")})
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, share: float = 0.5) -> DataFrame:
     """The documents in which one language holds at least `share` of the words, unchanged."""
-    verdict = _labelling(documents, model, _judge_texts, "lang_pred string, score double")
+    verdict = _verdict(model)
     return documents.where((verdict["score"] > 0) & (verdict["score"] >= share))
 
 
 def label_words(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `words`: `word, lang, probability` for each word of `text` that has a letter."""
     kind = "array<struct<word: string, lang: string, probability: float>>"
-    return documents.withColumn("words", _labelling(documents, model, _label_texts, kind))
+    return documents.withColumn("words", _labelling(model, _label_texts, kind))
 
 
-def _labelling(documents: DataFrame, model: LanguageModel, function, result_type: str) -> Column:
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    return per_text(
-        lambda texts: function(texts, shared.value),
-        result_type,
-        F.make_valid_utf8("text"),
-        _CHUNK_BUDGET // max(len(model.languages), 4),
-    )
+def _labelling(model: LanguageModel, function: Callable, result_type: str) -> Column:
+    chunk_bytes = _CHUNK_BUDGET // max(len(model.languages), 4)
+    text = F.make_valid_utf8("text")
+    return per_text(lambda texts: function(texts, model), result_type, text, chunk_bytes)
+
+
+def _verdict(model: LanguageModel) -> Column:
+    return _labelling(model, _judge_texts, "lang_pred string, score double")
 
 
 def _judge_texts(texts: pa.Array, model: LanguageModel) -> pa.Array:

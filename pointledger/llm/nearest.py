@@ -112,7 +112,8 @@ class _Search:
         spread = entries.join(sizes, "bucket").withColumn("other", F.explode(others))
         tile = F.when(asks, F.xxhash64("bucket", own, "other"))
         tile = tile.otherwise(F.xxhash64("bucket", "other", own))
-        return clustered(spread.select(tile.alias("tile"), asks, "id", "vector"), "tile", asks, "id")
+        tiled = spread.select(tile.alias("tile"), asks, "id", "vector")
+        return clustered(tiled, "tile", asks, "id")
 
 
 def _hashed(vectors: DataFrame, index: HashTables, is_query: bool) -> DataFrame:

@@ -170,7 +170,8 @@ def _compare(
             useful = (nodes[here] != nodes[there]) & (fresh[here] | fresh[there])
             cosines[~useful] = -np.inf
             best = np.partition(cosines, -_PROPOSALS, axis=2)[:, :, [-_PROPOSALS]]
-            group, a, b = np.nonzero((cosines > bars[here]) & (cosines >= np.minimum(best, threshold)))
+            proposed = (cosines > bars[here]) & (cosines >= np.minimum(best, threshold))
+            group, a, b = np.nonzero(proposed)
             edges.append((nodes[rows[group, a]], nodes[rows[group, b]], cosines[group, a, b]))
     if edges:
         columns = map(np.concatenate, zip(*edges))

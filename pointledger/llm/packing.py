@@ -55,11 +55,10 @@ def pack_documents(
     columns are ignored.
     """
     tokenizer = ByteBpe(tokenizer_file)
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def tokenize(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", _CHUNK_BYTES):
-            ids, counts = shared.value.encode(chunk["text"])
+            ids, counts = tokenizer.encode(chunk["text"])
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             columns = {
                 "curve_key": curve_keys(ids, counts, dimensions),

@@ -87,14 +87,14 @@ def count_word_pieces(documents: DataFrame, vocabulary: Iterable[str]) -> DataFr
 
     Words are separated by white space, and each punctuation mark or symbol is one. Case matters.
     A word of any length is cut into the longest pieces from the left; if that gets stuck, it is
-    one unknown token. The automaton is broadcast, and is as large as the vocabulary makes it.
+    one unknown token. Every task gets the automaton, whose size is that of the vocabulary.
 
     A null or empty text has three zeros. Every row is counted on its own, so repeated rows stay
     and an empty table stays empty. Other columns pass through, unless named like a result.
     """
-    automaton = documents.sparkSession.sparkContext.broadcast(LongestMatchAutomaton(vocabulary))
+    automaton = LongestMatchAutomaton(vocabulary)
     counts = per_text(
-        lambda texts: _count_texts(texts, automaton.value),
+        lambda texts: _count_texts(texts, automaton),
         ", ".join(f"{name} bigint" for name in _COUNTS),
         F.make_valid_utf8("text"),
         _CHUNK_BYTES,

@@ -1,4 +1,4 @@
-"""Small corpora and plain reference computations. All texts and vectors are made up for the tests."""
+"""Small corpora, and plain ways to compute results. All texts and vectors are made up for tests."""
 
 import random
 import re
@@ -72,5 +72,21 @@ def smallest_reachable(ids: list[int], links: np.ndarray) -> list[int]:
     return labels.tolist()
 
 
+def plain_repeats(rows, window):
+    """`doc_id, spans, kept` from a dictionary of all windows."""
+    texts = [(float("inf") if n is None else n, (text or "").encode()) for n, text in rows]
+    first = {}
+    for rank, data in sorted(texts):
+        for at in range(len(data) - window + 1):
+            first.setdefault(data[at : at + window], rank)
+    for (doc_id, _), (rank, data) in zip(rows, texts):
+        marks = bytearray(len(data))
+        for at in range(len(data) - window + 1):
+            if first[data[at : at + window]] < rank:
+                marks[at : at + window] = b"x" * window
+        spans = tuple(run.span() for run in re.finditer(b"x+", marks))
+        yield doc_id, spans, bytes(byte for byte, mark in zip(data, marks) if not mark)
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

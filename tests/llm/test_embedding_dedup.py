@@ -25,7 +25,7 @@ def plain_dedup(rows):
     links = (units(vectors) @ units(vectors).T >= 0.98) & np.equal.outer(labels, labels)
     np.fill_diagonal(links, False)
     firsts = smallest_reachable(ids, links)
-    return sorted((n, count, first, n == first) for n, count, first in zip(ids, links.sum(1), firsts))
+    return sorted(zip(ids, links.sum(axis=1), firsts, np.equal(ids, firsts)))
 
 
 def test_links_equal_brute_force(spark, rows):
@@ -43,7 +43,8 @@ def test_descent_and_audit_make_up_for_poor_seeds(spark, rows):
 
 def test_odd_rows(spark):
     vector = [1.0, 2.0]
-    rows = [(1, vector, 0), (1, vector, 0), (2, [2.0, 4.0, 0.0], 0), (3, vector, None), (4, vector, None)]
+    rows = [(1, vector, 0), (1, vector, 0), (2, [2.0, 4.0, 0.0], 0)]
+    rows += [(3, vector, None), (4, vector, None)]
     rows += [(n, odd, 0) for n, odd in enumerate(UNUSABLE_VECTORS * 2, 5)] + [(None, vector, 0)]
     table = with_clashes(embeddings(spark, rows), "node", "vector", "n_links", "kept")
     expected = [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False)]

@@ -24,7 +24,7 @@ def plain_join(rows):
     links = np.array([[5 * len(a & b) >= 4 * len(a | b) for b in sets] for a in sets])
     np.fill_diagonal(links, False)
     classes = smallest_reachable(ids, links)
-    return sorted((n, first, count, n == first) for n, first, count in zip(ids, classes, links.sum(1)))
+    return sorted(zip(ids, classes, links.sum(axis=1), np.equal(ids, classes)))
 
 
 @pytest.mark.parametrize("pack_size", [256, 7])
@@ -45,7 +45,8 @@ def test_join_equals_all_pairs(spark, pack_size):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, None), (3, " "), (4, "a b"), (4, "a b"), (4, "A b"), (None, "a  b"), (None, "c")]
+    rows = [(1, None), (2, None), (3, " "), (4, "a b"), (4, "a b"), (4, "A b")]
+    rows += [(None, "a  b"), (None, "c")]
     table = with_clashes(documents(spark, rows), "node", "digest", "class_id", "leads")
     expected = [(1, 1, 0, True), (2, 2, 0, True), (3, 3, 0, True), *[(4, 4, 3, True)] * 3]
     expected += [(None, 4, 3, False), (None, None, 0, True)]

@@ -24,7 +24,8 @@ def test_probes_start_at_the_own_bucket_and_reach_all():
 def test_recall_holds_beyond_the_sample(spark, clustering):
     chance = np.random.default_rng(1)
     centres = clustering * chance.standard_normal((100, 24))
-    vectors = (centres[chance.integers(100, size=3000)] + chance.standard_normal((3000, 24))).tolist()
+    noise = chance.standard_normal((3000, 24))
+    vectors = (centres[chance.integers(100, size=3000)] + noise).tolist()
     table = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors)])
     found = nearest_neighbours(table.where("vec_id < 400"), table, sample_queries=60).collect()
 

@@ -16,7 +16,7 @@ from pointledger.llm.hilbert import hilbert_keys
 from pointledger.llm.packing import ID_TYPE, assemble_sequences, pack_documents
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose, with_clashes
 
-TRICKY = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "!", "! !", "'s", "'", "é", "a", "1", "<|endoftext|>"]
+TRICKY = [*" \n\t\u00a0\u2003\x1c!'éa1", "  ", "! !", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +62,8 @@ def test_pieces_give_back_every_document(spark, tokenizer_file, plain_ids):
     rows = [*enumerate(texts), (None, texts[0])]
     table = with_clashes(documents(spark, rows), "ids", "lap", "position")
     packed = pack_documents(table, tokenizer_file, length=64)
-    sequences = {r.sequence_id: np.frombuffer(r.ids, ID_TYPE) for r in assemble_sequences(packed, 64).collect()}
+    assembled = assemble_sequences(packed, 64).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assembled}
 
     restored, position = defaultdict(list), 0
     for piece in packed.orderBy("sequence_id", "offset").collect():
