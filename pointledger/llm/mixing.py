@@ -100,13 +100,18 @@ def _targets(
     while True:
         is_full = weight * level >= most
         full, given, open_weight = sources.agg(
-            F.count_if(is_full), F.sum(F.when(is_full, most)), F.sum(F.when(~is_full, weight))
+            F.count_if(is_full), _sum(F.when(is_full, most)), _sum(F.when(~is_full, weight))
         ).first()
         if full <= full_before or not open_weight:
             return sources.withColumn("target", F.least(weight * level, most)).drop("weight")
         level, full_before = (wanted - (given or 0)) / open_weight, full
 
 
+def _sum(values: Column) -> Column:
+    """A sum in decimals, which unlike one in floats does not depend on the order of the rows."""
+    return F.sum(values.cast("decimal(38,12)")).cast("double")
+
+
 def _rate(max_copies: int) -> Column:
     """A target of nothing or of everything leaves no choice, and has no finite multiplier."""
     tilted = F.least(F.exp(F.col("multiplier") * F.col("size")), F.lit(float(max_copies)))
@@ -138,7 +143,7 @@ def _solve_dual(
     columns = state.columns
     rate = _rate(max_copies)
     words = F.col("count") * F.col("size") * rate
-    is_met = F.abs(expected - target) <= tolerance * target
+    is_met = F.abs(expected - target) <= tolerance * F.greatest(target, F.lit(1.0))
     low = F.when(expected < target, multiplier).otherwise(F.col("low"))
     high = F.when(expected > target, multiplier).otherwise(F.col("high"))
     newton = multiplier + F.log(F.try_divide(target, expected)) * F.try_divide(expected, "hessian")
@@ -147,8 +152,8 @@ def _solve_dual(
     for _ in range(_NEWTON_STEPS):
         measured = histogram.join(state, "source").groupBy(*columns)
         measured = measured.agg(
-            F.sum(words).alias("expected"),
-            F.sum(F.when(rate < max_copies, words * F.col("size"))).alias("hessian"),
+            _sum(words).alias("expected"),
+            _sum(F.when(rate < max_copies, words * F.col("size"))).alias("hessian"),
         )
         state = scratch.store(measured.withColumns(update).select(*columns, is_met.alias("met")))
         if not total(state, (~F.col("met")).cast("int")):
