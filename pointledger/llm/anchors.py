@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pointledger.llm.arrays import GOLDEN_RATIO, mix, over_runs, ranges, run_numbers, run_offsets
-from pointledger.llm.batches import SHARDED, Batches, bytes_of, chunks, records, records_in, scatter
+from pointledger.llm.batches import (
+    Batches,
+    bytes_of,
+    chunks,
+    packed_columns,
+    records,
+    scatter,
+    unpack,
+)
 from pointledger.llm.frames import shard_count, total
 
 # Windows that start at `start` and the following bytes of a document, with their anchor or cell.
@@ -40,20 +48,20 @@ def candidate_passages(texts: DataFrame, window: int) -> DataFrame:
     def by_anchor(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text", _CHUNK_BYTES):
             parts = [_anchored(part, window) for part in chunks([chunk], "text", _CACHE_BYTES)]
-            yield scatter(*map(np.concatenate, zip(*parts)), shards)
+            yield from scatter(*map(np.concatenate, zip(*parts)), shards).to_batches()
 
     def by_document(shard: pa.Table) -> pa.Table:
-        routed = _route_shared(records_in(shard["records"], _ANCHORED))
-        return pa.table(scatter(routed, mix(routed["row_no"]), shards))
+        routed = _route_shared(unpack(shard, _ANCHORED))
+        return scatter(routed, mix(routed["row_no"]), shards)
 
     def as_passages(shard: pa.Table) -> pa.Table:
-        return _join_neighbours(records_in(shard["records"], _ROUTED), window)
+        return _join_neighbours(unpack(shard, _ROUTED), window)
 
     return (
         texts.select("row_no", "text")
-        .mapInArrow(by_anchor, SHARDED)
+        .mapInArrow(by_anchor, packed_columns(_ANCHORED))
         .groupBy("shard")
-        .applyInArrow(by_document, SHARDED)
+        .applyInArrow(by_document, packed_columns(_ROUTED))
         .groupBy("shard")
         .applyInArrow(as_passages, "row_no bigint, start int, length int, cell bigint")
     )

@@ -1,5 +1,6 @@
 """Arrow batches inside a task: bounding their size, and moving their bytes to and from NumPy."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -12,7 +13,6 @@ from pointledger.llm.arrays import offsets_of, run_offsets
 
 Batches = Iterable[pa.RecordBatch]
 
-SHARDED = "shard bigint, records binary"
 # What a row counts for beside its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 64
 
@@ -76,8 +76,8 @@ def bytes_of(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
 
 def binaries(values: np.ndarray, offsets: np.ndarray | list[int]) -> pa.Array:
     """One binary for each run of `values`, holding the run's elements as they lie in memory."""
-    ends = pa.array(np.asarray(offsets) * values.itemsize, pa.int32())
-    data = pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))
+    ends = pa.array(np.asarray(offsets) * values.itemsize * math.prod(values.shape[1:]), pa.int32())
+    data = pa.py_buffer(values.ravel().view(np.uint8))
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, ends.buffers()[1], data])
 
 
@@ -94,8 +94,13 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
-def scatter(records: np.ndarray, hashes: np.ndarray, shards: int) -> pa.RecordBatch:
-    """`SHARDED` rows, each with all `records` whose hash falls into one shard, in their order.
+def packed_columns(layout: np.dtype) -> str:
+    """The schema of rows that hold records of one shard each, a binary per field."""
+    return ", ".join(["shard bigint", *(f"{name} binary" for name in layout.names)])
+
+
+def scatter(records: np.ndarray, hashes: np.ndarray, shards: int) -> pa.Table:
+    """Rows of `packed_columns`, each with the `records` whose hash falls into one shard, in order.
 
     There are about as many records as words. Packing them spares Spark the cost of a row for each.
     """
@@ -104,7 +109,17 @@ def scatter(records: np.ndarray, hashes: np.ndarray, shards: int) -> pa.RecordBa
         order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
         shard, records = shard[order], records.take(order)
     offsets = run_offsets(shard)
-    return pa.record_batch({"shard": shard[offsets[:-1]], "records": binaries(records, offsets)})
+    return pa.table({"shard": shard[offsets[:-1]]} | pack(records, offsets))
+
+
+def pack(records: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """Runs of records field by field, in which form they compress well."""
+    return {name: binaries(records[name], offsets) for name in records.dtype.names}
+
+
+def unpack(rows: pa.Table, layout: np.dtype) -> np.ndarray:
+    """All records that were packed into `rows`."""
+    return records(layout, **{name: values_in(rows[name], layout[name]) for name in layout.names})
 
 
 def records(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -115,9 +130,9 @@ def records(layout: np.dtype, **fields: np.ndarray) -> np.ndarray:
     return result
 
 
-def records_in(cells: pa.Array | pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
-    """All elements that `scatter` or `binaries` packed into `cells`."""
-    return bytes_of(cells)[0].view(layout)
+def values_in(cells: pa.Array | pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    """All elements that `binaries` put into `cells`."""
+    return bytes_of(cells)[0].view(kind.base).reshape(-1, *kind.shape)
 
 
 def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pointledger.llm import ngram_tables as ngrams
 from pointledger.llm.arrays import run_sums
-from pointledger.llm.batches import Batches, records, records_in
+from pointledger.llm.batches import Batches, packed_columns, records, unpack
 from pointledger.llm.frames import shard_count, total
 from pointledger.llm.storage import Scratch, bucket_count, read_bucketed, store, store_bucketed
 from pointledger.operators.frames import small_frame
@@ -66,11 +66,13 @@ class KatzModel:
         figures = json.loads(spark.read.parquet(f"{folder}/figures").first()[0])
         return replace(cls(**figures), folder=folder)
 
-    def table(self, spark: SparkSession, size: int) -> tuple[DataFrame, np.dtype]:
-        folder = f"{self.folder}/{size}-grams"
-        rows = read_bucketed(spark, folder, ngrams.TABLE, "shard", self.buckets)
-        fields = [_COUNT] if size == self.order else ngrams.ENTRY.descr
-        return rows, ngrams.layout(size, *fields)
+    def table(self, spark: SparkSession, size: int) -> DataFrame:
+        columns = packed_columns(self.layout(size))
+        return read_bucketed(spark, f"{self.folder}/{size}-grams", columns, "shard", self.buckets)
+
+    def layout(self, size: int) -> np.dtype:
+        """The records of a table. The longest n-grams are no contexts, and have only a count."""
+        return ngrams.layout(size, *([_COUNT] if size == self.order else ngrams.ENTRY.descr))
 
     def discounted(self, counts: np.ndarray, size: int) -> np.ndarray:
         return counts * np.take(self.discounts[size - 1], counts, mode="clip")
@@ -79,7 +81,7 @@ class KatzModel:
         """The log10 probability of the last word of each n-gram after the words before it."""
         size = grams.shape[1]
         counts = entries(grams, "count")
-        seen = counts > 0
+        seen = (counts > 0) & (grams[:, 0] != ngrams.NOTHING)
         if size == 1:
             totals, backed_off = self.unigram_total, math.log10(self.unknown_probability)
         else:
@@ -107,11 +109,16 @@ def train_katz(
     shards = shard_count(spark, total(texts, F.octet_length("text")), _TRAINING_BYTES_PER_SHARD)
     with Scratch(spark) as scratch:
         counts = {}
-        for size in range(1, order + 1):
-            target = f"{folder}/{size}-grams" if size == order else scratch.new_folder()
-            counts[size] = store_bucketed(_count(texts, size, shards), target, "shard", buckets)
-
-        spectra = [_spectrum(counts[size], size, reliable_above + 1) for size in counts]
+        for size in range(order, 0, -1):
+            if size == order:
+                partial, target = _count_in_blocks(texts, size, shards), f"{folder}/{size}-grams"
+            else:
+                partial = _sum_by_suffix(counts[size + 1], size + 1, size, shards)
+                target = scratch.new_folder()
+            summed = _sum_by_suffix(partial, size, size, shards)
+            counts[size] = store_bucketed(summed, target, "shard", buckets)
+
+        spectra = [_spectrum(counts[size], size, reliable_above + 1) for size in sorted(counts)]
         discounts = [good_turing_discounts(low) for _, _, low in spectra]
         tokens, vocabulary, low = spectra[0]
         freed = sum(low[count] * count * (1 - kept) for count, kept in enumerate(discounts[0]))
@@ -140,8 +147,8 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     def grams(block: pa.Table) -> np.ndarray:
         return ngrams.block_grams(block, model.order)
 
-    def score(block: pa.Table, entries: ngrams.Entries) -> pa.Table:
-        rows, lengths = grams(block), block["lengths"][0].values.to_numpy()
+    def score(block: pa.Table, rows: np.ndarray, entries: ngrams.Entries) -> pa.Table:
+        lengths = block["lengths"][0].values.to_numpy()
         counts = entries(rows[:, -1:], "count")
         smoothed_total = model.tokens + BASELINE_PRIOR * (model.vocabulary + 1)
         columns = {
@@ -183,28 +190,39 @@ def good_turing_discounts(spectrum: list[int]) -> list[float]:
     return discounts
 
 
-def _count(texts: DataFrame, size: int, shards: int) -> DataFrame:
-    def within_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _count_in_blocks(texts: DataFrame, size: int, shards: int) -> DataFrame:
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for _, tokens, lengths in ngrams.token_chunks(batches):
             grams = ngrams.grams_of(tokens, lengths, size)
             counted = ngrams.summed(grams, count=np.ones(len(grams), np.int64))
-            whole = counted[counted["words"][:, 0] != ngrams.NOTHING]
-            yield from ngrams.table_rows(whole, shards).to_batches()
+            yield from ngrams.table_rows(counted, shards).to_batches()
+
+    return texts.mapInArrow(count, packed_columns(ngrams.layout(size, _COUNT)))
+
 
-    def across_blocks(shard: pa.Table) -> pa.Table:
-        parts = records_in(shard["records"], ngrams.layout(size, _COUNT))
-        return ngrams.table_rows(ngrams.summed(parts["words"], count=parts["count"]), shards)
+def _sum_by_suffix(counts: DataFrame, size: int, suffix: int, shards: int) -> DataFrame:
+    """Within each shard, add up the n-grams that agree in their last `suffix` words."""
 
-    partial_counts = texts.mapInArrow(within_blocks, ngrams.TABLE)
-    return partial_counts.groupBy("shard").applyInArrow(across_blocks, ngrams.TABLE)
+    def add_up(shard: pa.Table) -> pa.Table:
+        parts = unpack(shard, ngrams.layout(size, _COUNT))
+        sums = ngrams.summed(parts["words"][:, -suffix:], count=parts["count"])
+        return ngrams.table_rows(sums, shards)
+
+    schema = packed_columns(ngrams.layout(suffix, _COUNT))
+    return counts.groupBy("shard").applyInArrow(add_up, schema)
+
+
+def _whole_grams(shard: pa.Table, size: int) -> np.ndarray:
+    """A shard's counts, without the n-grams that reach back beyond the start of their text."""
+    counted = unpack(shard, ngrams.layout(size, _COUNT))
+    return counted.compress(counted["words"][:, 0] != ngrams.NOTHING)
 
 
 def _spectrum(counts: DataFrame, size: int, highest: int) -> tuple[int, int, list[int]]:
     """The sum of the counts, their number, and how many are 0, 1, ..., `highest`."""
 
     def of_shard(shard: pa.Table) -> pa.Table:
-        values = records_in(shard["records"], ngrams.layout(size, _COUNT))["count"]
-        return pa.table(np.unique_counts(values)._asdict())
+        return pa.table(np.unique_counts(_whole_grams(shard, size)["count"])._asdict())
 
     spectrum = counts.groupBy("shard").applyInArrow(of_shard, "values bigint, counts bigint")
     value, number = F.col("values"), F.col("counts")
@@ -215,25 +233,22 @@ def _spectrum(counts: DataFrame, size: int, highest: int) -> tuple[int, int, lis
 
 def _with_backoff(model: KatzModel, size: int, contexts: DataFrame, longer: DataFrame) -> DataFrame:
     """Complete the n-grams of one size as contexts, from the n-grams that continue them."""
-
-    def continuations(shard: pa.Table) -> np.ndarray:
-        return records_in(shard["records"], ngrams.layout(size + 1, _COUNT))
+    mass_layout = ngrams.layout(size, *_MASSES)
 
     def suffixes(shard: pa.Table) -> np.ndarray:
-        return continuations(shard)["words"][:, 1:]
+        return _whole_grams(shard, size + 1)["words"][:, 1:]
 
-    def masses(shard: pa.Table, entries: ngrams.Entries) -> pa.Table:
-        seen = continuations(shard)
+    def masses(shard: pa.Table, shorter: np.ndarray, entries: ngrams.Entries) -> pa.Table:
+        seen = _whole_grams(shard, size + 1)
         sums = ngrams.summed(
             seen["words"][:, :-1],
             freed=seen["count"] - model.discounted(seen["count"], size + 1),
-            lower=10 ** model.log_probabilities(suffixes(shard), entries),
+            lower=10 ** model.log_probabilities(shorter, entries),
         )
         return ngrams.table_rows(sums, model.shards)
 
     def normalise(partial: pa.Table, shard: pa.Table) -> pa.Table:
-        parts = records_in(partial["records"], ngrams.layout(size, *_MASSES))
-        known = records_in(shard["records"], ngrams.layout(size, _COUNT))
+        parts, known = unpack(partial, mass_layout), _whole_grams(shard, size)
         sums = ngrams.summed(
             np.concatenate([known["words"], parts["words"]]),
             count=np.pad(known["count"], (0, len(parts))),
@@ -244,7 +259,7 @@ def _with_backoff(model: KatzModel, size: int, contexts: DataFrame, longer: Data
         unseen_lower = np.maximum(1 - sums["lower"], np.finfo(float).eps)
         weights = np.where(sums["lower"] > 0, (sums["freed"] + extra) / totals / unseen_lower, 1)
         entries = records(
-            ngrams.layout(size, *ngrams.ENTRY.descr),
+            model.layout(size),
             words=sums["words"],
             count=sums["count"],
             total=totals,
@@ -252,9 +267,8 @@ def _with_backoff(model: KatzModel, size: int, contexts: DataFrame, longer: Data
         )
         return ngrams.table_rows(entries, model.shards)
 
-    spark = contexts.sparkSession
-    tables = [model.table(spark, shorter) for shorter in range(1, size)]
-    tables.append((contexts, ngrams.layout(size, _COUNT)))
-    partial = ngrams.with_entries(longer, tables, model.shards, suffixes, masses, ngrams.TABLE)
+    tables = [*(model.table(contexts.sparkSession, n) for n in range(1, size)), contexts]
+    schema = packed_columns(mass_layout)
+    partial = ngrams.with_entries(longer, tables, model.shards, suffixes, masses, schema)
     paired = partial.groupBy("shard").cogroup(contexts.toDF(*contexts.columns).groupBy("shard"))
-    return paired.applyInArrow(normalise, ngrams.TABLE)
+    return paired.applyInArrow(normalise, packed_columns(model.layout(size)))

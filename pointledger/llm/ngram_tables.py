@@ -1,12 +1,11 @@
 """Sharded tables of n-grams: cutting texts into blocks, summing by n-gram, and looking up.
 
 A word is a 64-bit hash and an n-gram a row of them. A table has one Spark row per shard, holding
-that shard's records in the order of their hashes. Blocks add up or ask for each distinct n-gram
-once, and shards go by the whole n-gram, so no word is hot however frequent it is.
+all of that shard's records. Blocks add up or ask for each distinct n-gram once, and shards go by
+the whole n-gram, so no word is hot however frequent it is.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -15,20 +14,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointledger.llm.arrays import hash_rows, offsets_of, ranges, run_offsets
+from pointledger.llm.arrays import hash_rows, offsets_of, ranges
 from pointledger.llm.batches import (
-    SHARDED,
     Batches,
     binaries,
     bytes_of,
     chunks,
     lists,
-    records_in,
+    pack,
+    packed_columns,
+    records,
     scatter,
+    unpack,
+    values_in,
 )
 from pointledger.llm.words import word_hashes
+from pointledger.operators.frames import stack
 
-TABLE = f"{SHARDED}, gram_size bigint"
 # The boundary ends each text and is also the context of its first word. Before it there is nothing.
 BOUNDARY, NOTHING = np.uint64(1), np.uint64(0)
 
@@ -39,6 +41,8 @@ _BLOCK = "doc_ids array<bigint>, lengths array<bigint>, vocabulary binary, token
 _BLOCK_BYTES = 6 << 20
 _CACHE_BYTES = 1 << 18
 _KEY, _TOKEN = np.dtype("<u8"), np.dtype("<i4")
+_QUESTION = np.dtype([("key", _KEY)])
+_ASKER = "asker bigint"
 
 Entries = Callable[[np.ndarray, str], np.ndarray]
 
@@ -67,7 +71,7 @@ def text_blocks(documents: DataFrame) -> DataFrame:
 
 
 def block_grams(block: pa.Table, size: int) -> np.ndarray:
-    tokens = records_in(block["vocabulary"], _KEY).take(records_in(block["tokens"], _TOKEN))
+    tokens = values_in(block["vocabulary"], _KEY).take(values_in(block["tokens"], _TOKEN))
     return grams_of(tokens, block["lengths"][0].values.to_numpy(), size)
 
 
@@ -95,75 +99,72 @@ def grams_of(tokens: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
 
 
 def summed(words: np.ndarray, **values: np.ndarray) -> np.ndarray:
-    """One record for each distinct row of `words`, with the sums of `values`, in hash order."""
+    """One record for each distinct row of `words`, with the sums of `values`.
+
+    Records with the same first word come together, which makes them cheaper to store and to send.
+    """
     codes, keys = pd.factorize(hash_rows(words))
+    examples = np.empty(len(keys), np.int64)
+    examples[codes] = np.arange(len(codes))
+    order = np.argsort(words[examples, 0].astype(np.uint16), kind="stable")
+    sums = {name: np.bincount(codes, column)[order] for name, column in values.items()}
     fields = [(name, column.dtype.str) for name, column in values.items()]
-    result = np.zeros(len(keys), layout(words.shape[1], *fields))
-    result["words"][codes] = words
-    for name, column in values.items():
-        result[name] = np.bincount(codes, column)
-    return result.take(np.argsort(keys))
+    return records(layout(words.shape[1], *fields), words=words[examples[order]], **sums)
 
 
-def table_rows(records: np.ndarray, shards: int) -> pa.Table:
-    """Records in hash order as rows of a `TABLE`."""
-    return _sized(scatter(records, hash_rows(records["words"]), shards), records["words"].shape[1])
+def table_rows(entries: np.ndarray, shards: int) -> pa.Table:
+    return scatter(entries, hash_rows(entries["words"]), shards)
 
 
 def with_entries(
     blocks: DataFrame,
-    tables: Sequence[tuple[DataFrame, np.dtype]],
+    tables: Sequence[DataFrame],
     shards: int,
     grams: Callable[[pa.Table], np.ndarray],
-    use: Callable[[pa.Table, Entries], pa.Table],
+    use: Callable[[pa.Table, np.ndarray, Entries], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Call `use(block, entries)` for each row of `blocks`, which `shard` identifies.
+    """Call `use(block, grams(block), entries)` for each row of `blocks`, which `shard` identifies.
 
-    `tables` hold the unigrams, the bigrams and so on, with their layouts. `entries(rows, field)`
-    gives a field of `ENTRY`, or 0, for any suffixes of `grams(block)` and of their contexts. Only
-    questions and answers are shuffled if the blocks and tables are stored bucketed by `shard`.
+    `tables` hold the unigrams, the bigrams and so on. `entries(rows, field)` gives a field of
+    `ENTRY`, or 0, for any suffixes of the block's n-grams and of their contexts. Only questions
+    and answers are shuffled if the blocks and tables are stored bucketed by `shard`.
     """
+    layouts = [np.dtype([f for f in ENTRY.descr if f[0] in table.columns]) for table in tables]
+
+    def answers(size: int) -> DataFrame:
+        fields = layouts[size - 1]
 
-    def questions(size: int) -> DataFrame:
         def ask(block: pa.Table) -> pa.Table:
             keys = _asked_keys(grams(block), size)
-            rows = pa.table(scatter(keys, keys, shards))
+            rows = scatter(keys.view(_QUESTION), keys, shards)
             return rows.append_column("asker", pa.repeat(block["shard"][0], len(rows)))
 
-        return blocks.groupBy("shard").applyInArrow(ask, f"{SHARDED}, asker bigint")
-
-    def answers(size: int, table: DataFrame, stored: np.dtype) -> DataFrame:
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            known, keys = records_in(shard["records"], stored), records_in(asked["records"], _KEY)
-            values = np.zeros(len(known) + 1, _answer_layout(stored))
-            for name in values.dtype.names:
-                values[name][:-1] = known[name]
-            found = values.take(pd.Index(hash_rows(known["words"])).get_indexer(keys))
-            cells = binaries(found, bytes_of(asked["records"])[1] // _KEY.itemsize)
-            rows = pa.table({"asker": asked["asker"], "shard": asked["shard"], "records": cells})
-            return _sized(rows, size)
-
-        paired = questions(size).groupBy("shard").cogroup(table.groupBy("shard"))
-        return paired.applyInArrow(answer, f"asker bigint, {TABLE}")
+            known = pd.Index(hash_rows(unpack(shard, layout(size))["words"]))
+            values = np.append(unpack(shard, fields), np.zeros(1, fields))
+            found = values.take(known.get_indexer(values_in(asked["key"], _KEY)))
+            cells = pack(found, bytes_of(asked["key"])[1] // _KEY.itemsize)
+            return pa.table({"shard": asked["shard"], **cells, "asker": asked["asker"]})
 
-    layouts = [stored for _, stored in tables]
+        asked = blocks.groupBy("shard").applyInArrow(ask, f"{packed_columns(_QUESTION)}, {_ASKER}")
+        paired = asked.groupBy("shard").cogroup(tables[size - 1].groupBy("shard"))
+        answered = paired.applyInArrow(answer, f"{packed_columns(fields)}, {_ASKER}")
+        return answered.withColumn("gram_size", F.lit(size))
 
     def receive(answered: pa.Table, block: pa.Table) -> pa.Table:
-        answered = answered.sort_by("shard")
-        lookups = {}
-        for size, stored in enumerate(layouts, 1):
-            cells = answered.filter(pc.field("gram_size") == size)["records"]
-            keys = pd.Index(_asked_keys(grams(block), size))
-            lookups[size] = keys, records_in(cells, _answer_layout(stored))
+        own, lookups = grams(block), {}
+        for size, fields in enumerate(layouts, 1):
+            rows = answered.filter(pc.equal(answered["gram_size"], size)).sort_by("shard")
+            lookups[size] = pd.Index(_asked_keys(own, size)), unpack(rows, fields)
 
         def entries(rows: np.ndarray, field: str) -> np.ndarray:
             keys, values = lookups[rows.shape[1]]
             return values[field][keys.get_indexer(hash_rows(rows))]
 
-        return use(block, entries)
+        return use(block, own, entries)
 
-    everything = reduce(DataFrame.union, (answers(n, *t) for n, t in enumerate(tables, 1)))
+    everything = stack(map(answers, range(1, len(tables) + 1)))
     # Fresh column references keep Spark from confusing this use of the blocks with the first.
     again = blocks.toDF(*blocks.columns)
     return everything.groupBy("asker").cogroup(again.groupBy("shard")).applyInArrow(receive, schema)
@@ -174,11 +175,3 @@ def _asked_keys(grams: np.ndarray, size: int) -> np.ndarray:
     if size < grams.shape[1]:
         keys = pd.unique(np.concatenate([keys, hash_rows(grams[:, -size - 1 : -1])]))
     return np.sort(keys)
-
-
-def _answer_layout(stored: np.dtype) -> np.dtype:
-    return np.dtype([(name, ENTRY[name]) for name in ENTRY.names if name in stored.names])
-
-
-def _sized(rows: pa.Table | pa.RecordBatch, size: int) -> pa.Table:
-    return pa.table(rows).append_column("gram_size", pa.repeat(size, len(rows)))

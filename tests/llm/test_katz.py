@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from pointledger.llm import katz
-from pointledger.llm.batches import records_in
+from pointledger.llm.batches import unpack
 from pointledger.llm.ngram_tables import ENTRY
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words
 
@@ -85,8 +85,8 @@ def test_scores_equal_the_plain_recursion(spark, training, model):
 def test_every_stored_context_sums_to_one(spark, model):
     stored = {}
     for size in range(1, model.order + 1):
-        rows, layout = katz.KatzModel.load(spark, model.folder).table(spark, size)
-        stored |= {tuple(r["words"]): r for r in records_in(rows.toArrow()["records"], layout)}
+        rows = katz.KatzModel.load(spark, model.folder).table(spark, size).toArrow()
+        stored |= {tuple(entry["words"]): entry for entry in unpack(rows, model.layout(size))}
 
     def entries(grams, field):
         found = [stored[gram][field] if gram in stored else 0 for gram in map(tuple, grams)]
