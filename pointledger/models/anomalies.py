@@ -11,32 +11,32 @@ from pointledger.operators import activity
 from pointledger.operators.frames import with_computed
 from pointledger.operators.ranking import running_totals
 from pointledger.session import materialize
-from pointledger.sinks.lake import Lake
+from pointledger.sinks.lake import Lake, OutputRoot
 from pointledger.sources.tables import read_staged
 
 # Accounts are peers in a habit if it was observed 1, 2-3, 4-7, 8-15, 16-31, or 32 and more times.
 PEER_BANDS = 6
-# A band with fewer accounts than this is measured against all accounts instead.
-LEAST_PEERS = 30
+# A band's norm starts from that of all accounts, which weighs as much as this many peers.
+PRIOR_PEERS = 30
 # Habits in which nearly all peers agree still allow for a difference of this much, in logarithms.
 LEAST_SPREAD = 0.15
 # One observation may be this far off by chance, and the mean of n of them by 1 / sqrt(n) of it.
 CHANCE_SPREAD = 0.7
-# Fewer hours than this look even by chance too often.
-HOURS_FOR_VARIATION = 16
 
 
 @dataclass(frozen=True)
 class Habit:
     """A measure of behaviour, the column that counts its observations, and what an extreme means.
 
-    `direction` is 1 where a high value is suspicious, and -1 where a low one is.
+    `direction` is 1 where a high value is suspicious, and -1 where a low one is. A deviation is
+    shrunk as if `prior` ordinary observations had been made besides the account's own.
     """
 
     name: str
     evidence: str
     reason: str
     direction: int = 1
+    prior: int = 0
 
     @property
     def log_value(self) -> Column:
@@ -51,14 +51,15 @@ HABITS = (
     Habit("hours_per_day", "active_days", "active_for_too_many_hours"),
     Habit("rows_per_hour", "earning_hours", "shared_by_many_devices"),
     Habit("points_per_row", "unpaid_hours", "earns_too_much_without_spending"),
-    Habit("points_variation", "unpaid_hours", "earns_too_evenly", direction=-1),
+    # A few hours often look even by chance.
+    Habit("points_variation", "unpaid_hours", "earns_too_evenly", direction=-1, prior=16),
     Habit("purchases_per_hour", "earning_hours", "buys_too_often"),
     Habit("mean_price", "purchases", "pays_unusual_prices"),
 )
 
 
 def flag_unusual_accounts(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, threshold: float = 4.0
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None, threshold: float = 4.0
 ) -> DataFrame:
     """Rank all accounts by how unusual they are, with the main reason, and flag the clear cases.
 
@@ -91,7 +92,7 @@ def user_habits(user_hours: DataFrame) -> DataFrame:
     hours, unpaid = F.col("earning_hours"), F.col("unpaid_hours")
     log_mean = ratio(F.col("log_sum"), unpaid)
     variance = ratio(F.col("log_squares") - F.col("log_sum") * log_mean, unpaid - 1)
-    variation = F.when(unpaid >= HOURS_FOR_VARIATION, F.sqrt(F.abs(variance)) / 1000)
+    variation = F.sqrt(F.abs(variance)) / 1000
     return users.select(
         "user_id",
         *sorted({habit.evidence for habit in HABITS}),
@@ -126,25 +127,28 @@ def fit_norms(habits: DataFrame) -> DataFrame:
         .dropna()
         .groupingSets([["habit", "band"], ["habit"]], "habit", "band")
         .agg(F.count("*").alias("accounts"), median.alias("median"), spread.alias("spread"))
-        .where(F.col("band").isNull() | (F.col("accounts") >= LEAST_PEERS))
     )
 
 
 def rank_accounts(habits: DataFrame, norms: DataFrame, threshold: float) -> DataFrame:
     """Score and rank every account. Equal scores share a rank."""
-    known = sorted(norms.collect(), key=lambda norm: norm.band is None)
+    known = {(norm.habit, norm.band): norm for norm in norms.collect()}
+
+    def usual(habit: Habit, figure: str) -> Column:
+        """The figure of an account's band, drawn towards that of all bands where peers are few."""
+        overall = known.get((habit.name, None), {figure: 0.0})[figure]
+        by_band = [overall] * PEER_BANDS
+        for band in range(PEER_BANDS):
+            if peers := known.get((habit.name, band)):
+                weight = peers.accounts / (peers.accounts + PRIOR_PEERS)
+                by_band[band] += weight * (peers[figure] - overall)
+        return F.get(F.lit(by_band), habit.band.cast("int"))
 
     def deviation(habit: Habit) -> Column:
-        chance = CHANCE_SPREAD / F.sqrt(F.greatest(habit.evidence, F.lit(1)))
-        candidates = (
-            F.when(
-                F.lit(norm.band is None) | (habit.band == norm.band),
-                (habit.log_value - norm.median) / F.greatest(F.lit(norm.spread), chance),
-            )
-            for norm in known
-            if norm.habit == habit.name
-        )
-        return F.greatest(F.coalesce(*candidates, F.lit(0.0)) * habit.direction, F.lit(0.0))
+        evidence = F.greatest(habit.evidence, F.lit(1))
+        spread = F.greatest(usual(habit, "spread"), CHANCE_SPREAD / F.sqrt(evidence))
+        distance = (habit.log_value - usual(habit, "median")) / spread * habit.direction
+        return F.greatest(distance * evidence / (evidence + habit.prior), F.lit(0.0))
 
     deviations, score = {habit.reason: deviation(habit) for habit in HABITS}, F.col("score")
     distance = F.sqrt(sum(F.col(reason) ** 2 for reason in deviations))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointledger.datasets import LOYALTY
-from pointledger.functions.money import or_zero
+from pointledger.functions.money import or_zero, ratio
 from pointledger.functions.times import day_of, floor_hour, time_literal, week_of
 from pointledger.operators.frames import look_up, stack
 from pointledger.session import materialize
@@ -16,8 +16,6 @@ from pointledger.sources.tables import read_staged
 HELD_OUT_FROM = date(2024, 3, 4)
 # A user's level starts from that of all users, which weighs as much as this many own rows.
 PRIOR_ROWS = 0.5
-# An account with more rows than this in one hour is taken to be shared.
-MOST_OWN_ROWS = 3
 
 _USER_HOUR = ["user_id", "event_time"]
 # Logarithms are summed as whole millionths, so that the order of rows cannot change an estimate.
@@ -83,13 +81,10 @@ def impute_missing_points(
 
 
 def _earning_hours(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Per user and loyalty time: the `known` positive points, and the hour's `spend`.
-
-    Of the many rows that a shared account has in an hour, the typical one earned no bonus.
-    """
+    """Per user and loyalty time: the `known` positive points, and the `spend` per row."""
     points = F.col("total_lp_earned")
     known = F.when(~F.col("wanted") & (points > 0), points)
-    own_spend = F.when(F.count("wanted") <= MOST_OWN_ROWS, F.sum("revenue").cast("double"))
+    own_spend = ratio(F.sum("revenue"), F.count("wanted"))
     return (
         stack([loyalty, _hourly(purchases)])
         .groupBy(*_USER_HOUR)

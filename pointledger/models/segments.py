@@ -12,7 +12,7 @@ from pointledger.functions.money import ratio
 from pointledger.operators import activity
 from pointledger.operators.frames import small_frame, with_computed
 from pointledger.session import concurrently, materialize
-from pointledger.sinks.lake import Lake
+from pointledger.sinks.lake import Lake, OutputRoot
 from pointledger.sources.tables import read_staged
 
 TRAITS = ["active_days", "points", "purchases", "revenue"]
@@ -35,7 +35,7 @@ class Segment(NamedTuple):
 
 
 def segment_users(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, segments: int = 5
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None, segments: int = 5
 ) -> DataFrame:
     """Cluster users by k-means on standardised logarithms; segments rise with mean revenue."""
     totals = activity.user_totals(*read_staged(spark, data_dir))
@@ -55,7 +55,7 @@ def fit_segments(users: DataFrame, segments: int) -> list[Segment]:
     if not count:
         return []
     # K-means samples its starting points by row position, so the layout must be reproducible.
-    tasks = count // _USERS_PER_TASK + 1
+    tasks = max(count // _USERS_PER_TASK + 1, users.sparkSession.sparkContext.defaultParallelism)
     laid_out = users.repartition(tasks, "user_id").sortWithinPartitions("user_id")
     points = laid_out.select(array_to_vector(_position(*scaling)).alias("features"))
     found = [Segment(i, *scaling, centre) for i, centre in enumerate(_centres(points, segments))]
