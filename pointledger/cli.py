@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,7 @@ from pointledger.plans import (
     workbook_run,
 )
 from pointledger.session import build_session
+from pointledger.sinks.lake import OutputRoot, Roots
 from pointledger.streaming import combining, ingest, totals
 
 JOB_MODULES = (
@@ -30,14 +32,22 @@ JOB_MODULES = (
     *(ingest, totals, combining),
     *(propensity, segments, forecasts, points, outliers, anomalies),
 )
-_OPTION_PARSERS = {int: int, float: float, str: str, str | None: str, date: date.fromisoformat}
+_OPTION_PARSERS = {
+    int: int,
+    float: float,
+    str: str,
+    str | None: str,
+    OutputRoot: str,
+    date: date.fromisoformat,
+}
+_ZONES = ("landing", "processed", "error")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of `JOB_MODULES` that take a session and a folder."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of `modules` that take a session and a folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -46,11 +56,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One command per job, whose options are the job's own keyword arguments."""
     parser = argparse.ArgumentParser(prog="pointledger")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -58,15 +68,26 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("folder", metavar="INPUT_DIR")
         command.add_argument("--save", metavar="NEW_DIR", help="write the result as Parquet")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            if parse := _OPTION_PARSERS.get(option.annotation):
-                flag = "--" + option.name.replace("_", "-")
+            flag = "--" + option.name.replace("_", "-")
+            if option.annotation is bool:
+                command.add_argument(flag, action="store_true")
+            elif parse := _OPTION_PARSERS.get(option.annotation):
                 command.add_argument(flag, type=parse, default=option.default)
+            for zone in _ZONES if option.annotation == OutputRoot else ():
+                command.add_argument(f"--{zone}-root", help=f"keep the {zone} zone elsewhere")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> None:
+    parser = build_parser(modules)
+    options = vars(parser.parse_args(arguments))
     job, folder, target = (options.pop(name) for name in ("job", "folder", "save"))
+    if zones := {zone: root for zone in _ZONES if (root := options.pop(f"{zone}_root", None))}:
+        if not options["output_root"]:
+            parser.error("the root of a zone needs --output-root too")
+        options["output_root"] = Roots(options["output_root"], **zones)
     result = job(build_session(), folder, **options)
     if target:
         result.write.parquet(target)

@@ -2,7 +2,7 @@
 
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str):
@@ -26,6 +26,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to `folder` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -39,6 +50,37 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def input_files(rows: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark listed for `rows`. The list stays inside the JVM."""
+    spark = rows.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
+def hidden_entries(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """The relative path and size of all that Spark hides under `folder`. Folders end in a slash."""
+    system, _ = resolve(spark, folder)
+    prefix = qualified(spark, folder).rstrip("/") + "/"
+
+    def matches(pattern: str):
+        return system.globStatus(resolve(spark, pattern)[1]) or []
+
+    entries, level = [], prefix
+    while len(matches(f"{level}*")):
+        for status in matches(f"{level}[_.]*"):
+            path = status.getPath().toString().removeprefix(prefix)
+            *parents, name = path.split("/")
+            if _is_hidden(name) and not any(map(_is_hidden, parents)):
+                entries.append((path, status.getLen()) if status.isFile() else (f"{path}/", 0))
+        level += "*/"
+    return entries
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
 def require_visible_names(spark: SparkSession, folder: str) -> None:
     """Refuse a local folder with files that Java would silently leave out of its listing.
 
@@ -51,6 +93,11 @@ def require_visible_names(spark: SparkSession, folder: str) -> None:
                 raise OSError(f"Spark cannot see {path}. Start it with LC_ALL=C.UTF-8.")
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    places = *resolve(spark, source), *resolve(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, spark._jsc.hadoopConfiguration())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Leave an empty marker file."""
     system, location = resolve(spark, path)

@@ -1,6 +1,6 @@
 """Predicting what each user will do in the two weeks after a cutoff: buy, leave or spend.
 
-A model learns from earlier dates whose two weeks had ended by the cutoff, so nothing from the
+A model learns from every earlier week whose outcome was known by the cutoff, so nothing from the
 cutoff on reaches a prediction. Each job returns what really happened next to its prediction.
 """
 
@@ -10,22 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointledger.functions.money import as_money, total
+from pointledger.functions.times import day_of
 from pointledger.models import linear
 from pointledger.operators import activity
 from pointledger.session import concurrently, materialize
-from pointledger.sinks.lake import Lake
+from pointledger.sinks.lake import Lake, OutputRoot
 from pointledger.sources.tables import read_staged
 
 CUTOFF = date(2024, 2, 26)
 HORIZON_DAYS = 14
-# How many days before the cutoff the training snapshots are taken.
-TRAINING_LAGS = (HORIZON_DAYS, HORIZON_DAYS + 7, HORIZON_DAYS + 14)
 # Far above the logarithm of any real amount; it only keeps a wild extrapolation finite.
 _GREATEST_LOG = 80.0
 
 
 def predict_purchasers(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Learn who will buy in the two weeks from the cutoff, and score every user seen before it."""
     training, current = _snapshots(spark, data_dir, cutoff)
@@ -41,7 +40,7 @@ def predict_purchasers(
 
 
 def predict_churn(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Learn which recently active users will earn nothing in the next two weeks, and score them."""
     is_active = F.col("idle_days") <= HORIZON_DAYS
@@ -58,7 +57,7 @@ def predict_churn(
 
 
 def predict_user_revenue(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Learn how much each user will spend in the two weeks from the cutoff.
 
@@ -119,9 +118,20 @@ def user_snapshots(user_days: DataFrame, dates: list[date]) -> DataFrame:
     )
 
 
+def training_dates(events: DataFrame, cutoff: date) -> list[date]:
+    """The end of every week with activity whose outcome is known by the cutoff.
+
+    Weeks are counted back from the cutoff, and the calendar bounds their number.
+    """
+    weeks_back = F.floor((F.datediff(F.lit(cutoff), day_of("event_time")) - 1) / 7)
+    weeks = events.select(weeks_back).where(weeks_back * 7 >= HORIZON_DAYS).distinct()
+    return sorted(cutoff - timedelta(weeks=back) for (back,) in weeks.collect())
+
+
 def _snapshots(spark: SparkSession, data_dir: str, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    dates = [cutoff - timedelta(days=lag) for lag in (0, *TRAINING_LAGS)]
-    users = materialize(user_snapshots(activity.user_days(*read_staged(spark, data_dir)), dates))
+    staged = read_staged(spark, data_dir)
+    dates = [*training_dates(activity.events(*staged), cutoff), cutoff]
+    users = materialize(user_snapshots(activity.user_days(*staged), dates))
     return users.where(F.col("as_of") < cutoff), users.where(F.col("as_of") == cutoff)
 
 

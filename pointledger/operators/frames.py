@@ -37,14 +37,17 @@ def only(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return rows.where(F.col("dataset") == dataset.name).drop("dataset")
 
 
-def share_out(pieces: DataFrame, piece_no: str) -> DataFrame:
-    """Spread files evenly over the tasks, and deal out the pieces of one file in turn.
+def share_out(files: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The pieces of all files, numbered by `piece_no`, as `cut` makes them.
 
-    Spark sizes tasks by bytes, but decoding a byte costs some twenty times more than shuffling it.
+    Files stay in the task that read them, and their bytes are not shuffled. Only the pieces of
+    those marked `spread`, or of all if there is no such column, are dealt out over the tasks.
     """
-    tasks = task_count(pieces.sparkSession)
-    task = F.pmod(F.hash("file_id").cast("bigint") + F.coalesce(piece_no, F.lit(0)), tasks)
-    return pieces.repartitionById(tasks, task.cast("int"))
+    files = files if "spread" in files.columns else files.withColumn("spread", F.lit(True))
+    tasks = task_count(files.sparkSession)
+    task = F.pmod(F.hash("file_id").cast("bigint") + F.col("piece_no"), tasks)
+    dealt = cut(files.where("spread")).repartitionById(tasks, task.cast("int"))
+    return cut(files.where("NOT spread")).unionByName(dealt)
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

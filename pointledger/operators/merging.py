@@ -18,7 +18,7 @@ LOYALTY_KEY = ["event_time", "user_id", "country"]
 
 def latest_purchases(changes: DataFrame) -> DataFrame:
     """The last landed version of each user's transaction."""
-    version = F.max_by(F.struct("event_time", "revenue"), "row_id").alias("version")
+    version = F.max_by(F.struct("event_time", "revenue", "row_id"), "row_id").alias("version")
     return changes.groupBy(*PURCHASE_KEY).agg(version).select(*PURCHASE_KEY, "version.*")
 
 
@@ -26,9 +26,14 @@ def merge_purchases(target: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace all rows of a key by its one change, labelled `replaced` or `inserted`.
 
     A correction may move a purchase in time, so it touches its old day as well as its new one.
+    A change that landed before the stored version is passed over, so a retry cannot undo it.
     """
-    outdated = target.join(changes, PURCHASE_KEY, "left_semi")
-    outdated = materialize(outdated.select(*PURCHASE_KEY, DAY).distinct())
+    stored = target.join(changes, PURCHASE_KEY, "left_semi")
+    stored = stored.select(*PURCHASE_KEY, DAY, F.col("row_id").alias("stored_id")).distinct()
+    stored = materialize(stored.join(changes.select(*PURCHASE_KEY, "row_id"), PURCHASE_KEY))
+    is_newer = F.coalesce(F.col("stored_id") > F.col("row_id"), F.lit(False))
+    changes = changes.join(stored.where(is_newer), PURCHASE_KEY, "left_anti")
+    outdated = stored.where(~is_newer).select(*PURCHASE_KEY, DAY)
     days = stack([outdated, changes.withColumn(DAY, day_of("event_time"))])
     known = outdated.select(*PURCHASE_KEY, F.lit(True).alias("known")).distinct()
     is_known = F.col("known").isNotNull()

@@ -56,10 +56,21 @@ def quarantine(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
     Of the copies of an unfit row only the first appears, as the others are dropped in cleaning.
     """
+    return quarantine_judged(cleaning.judge(raw, dataset), dataset)
+
+
+def without_spent_text(judged: DataFrame, dataset: Dataset) -> DataFrame:
+    """Blank the texts of time and amount in rows that can be staged, to store them compactly."""
+    fails = F.coalesce("reject_reason", unfit_reason(dataset, F.col("amount"))).isNotNull()
+    texts = ("event_time", dataset.amount.column)
+    return judged.withColumns({name: F.when(fails, F.col(name)) for name in texts})
+
+
+def quarantine_judged(judged: DataFrame, dataset: Dataset) -> DataFrame:
+    """`quarantine` for rows that have been judged already."""
     reason = F.col("reject_reason")
     failed = (
-        cleaning.judge(raw, dataset)
-        .withColumn("rejected_id", F.when(reason.isNotNull(), F.col("row_id")))
+        judged.withColumn("rejected_id", F.when(reason.isNotNull(), F.col("row_id")))
         .withColumn("reject_reason", F.coalesce(reason, unfit_reason(dataset, F.col("amount"))))
         .where(reason.isNotNull())
     )

@@ -27,7 +27,8 @@ from pointledger.functions.times import day_of, floor_hour
 from pointledger.operators.frames import stack
 
 KEY = ["app_date", "user_id", "country"]
-MEASURES = ["loyalty_rows", "points", "purchases", "revenue"]
+PURCHASE_MEASURES = ["purchases", "revenue", "without_id"]
+MEASURES = ["loyalty_rows", "points", *PURCHASE_MEASURES]
 SCHEMA = (
     T.StructType()
     .add("app_date", T.TimestampNTZType())
@@ -45,7 +46,8 @@ def summarize(loyalty: DataFrame, purchases: DataFrame, points_once: bool = Fals
     """The summary of staged rows. With `points_once`, purchases do not multiply the points.
 
     Only purchase times are floored, so a loyalty row off the hour pairs with nothing, and a
-    purchase without a loyalty row at the start of its hour is left out.
+    purchase without a loyalty row at the start of its hour is left out. A purchase whose
+    `transaction_id` is null brings its revenue but is not counted.
     """
     return summarize_entries(entries(loyalty, purchases), points_once)
 
@@ -60,8 +62,13 @@ def entries(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
         one.alias("loyalty_rows"),
         F.col("total_lp_earned").alias("points"),
     )
+    has_ids = "transaction_id" in purchases.columns
     bought = purchases.select(
-        floor_hour("event_time").alias("app_date"), "user_id", one.alias("purchases"), "revenue"
+        floor_hour("event_time").alias("app_date"),
+        "user_id",
+        one.alias("purchases"),
+        "revenue",
+        F.when(F.isnull("transaction_id") if has_ids else F.lit(False), one).alias("without_id"),
     )
     return stack([earned, bought])
 
@@ -73,14 +80,14 @@ def tally(rows: DataFrame, measures: Sequence[str] = tuple(MEASURES)) -> DataFra
 
 def summarize_entries(rows: DataFrame, points_once: bool = False) -> DataFrame:
     """The summary of entries or tallies, which must be complete for each user and day in them."""
-    hours = _pair(tally(rows), ["purchases", "revenue"])
+    hours = _pair(tally(rows), PURCHASE_MEASURES)
     figures = _figures()
     return hours.select(
         *KEY,
         (F.col("points") if points_once else figures["points"]).alias("user_total_lp_earned"),
         figures["revenue"].alias("user_total_revenue"),
         figures["purchases"].alias("user_total_purchases"),
-        mean_price(F.col("revenue"), F.col("purchases")).alias("user_avg_revenue_per_purchase"),
+        mean_price(F.col("revenue"), _counted()).alias("user_avg_revenue_per_purchase"),
         figures["daily_revenue"].alias("total_daily_revenue"),
     )
 
@@ -93,7 +100,7 @@ def restatements(old_entries: DataFrame, new_entries: DataFrame) -> DataFrame:
     old_measures = {f"old_{name}": F.col(name) for name in MEASURES}
     rows = stack([old_entries.withColumns(old_measures), new_entries])
     both = tally(rows, [*MEASURES, *old_measures])
-    hours = _pair(both, ["purchases", "revenue", "old_purchases", "old_revenue"])
+    hours = _pair(both, [prefix + name for prefix in ("", "old_") for name in PURCHASE_MEASURES])
     existed = F.col("old_loyalty_rows").isNotNull()
     old, new = _figures("old_"), _figures()
     columns = [F.when(existed, "updated").otherwise("inserted").alias("change_kind")]
@@ -112,8 +119,8 @@ def exact_report(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
     for name in ("points", "revenue"):
         parts[f"{name}_cents"], parts[f"{name}_rest"] = split_cents(F.col(name))
     split = entries(loyalty, purchases).withColumns(parts)
-    tallies = tally(split, ["loyalty_rows", "purchases", *parts])
-    hours = _pair(tallies, ["purchases", "revenue_cents", "revenue_rest"])
+    tallies = tally(split, ["loyalty_rows", "purchases", "without_id", *parts])
+    hours = _pair(tallies, ["purchases", "without_id", "revenue_cents", "revenue_rest"])
     rows, bought = F.col("loyalty_rows"), F.col("purchases")
     paid = [F.col("revenue_cents"), F.col("revenue_rest")]
     points = [F.col(f"points_{part}") * F.coalesce(bought, F.lit(1)) for part in ("cents", "rest")]
@@ -123,8 +130,8 @@ def exact_report(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
         *KEY,
         or_zero(join_cents(*points)).alias("user_total_lp_earned"),
         or_zero(join_cents(*revenue)).alias("user_total_revenue"),
-        or_zero(rows * bought).alias("user_total_purchases"),
-        or_zero(join_cents(*paid, bought)).alias("user_avg_revenue_per_purchase"),
+        or_zero(rows * _counted()).alias("user_total_purchases"),
+        or_zero(join_cents(*paid, _counted())).alias("user_avg_revenue_per_purchase"),
         F.col("event_day").alias("date_daily"),
         or_zero(join_cents(*map(F.col, daily))).alias("total_daily_revenue"),
     )
@@ -144,12 +151,16 @@ def _pair(tallies: DataFrame, purchase_measures: Sequence[str]) -> DataFrame:
     )
 
 
+def _counted(prefix: str = "") -> Column:
+    return F.col(f"{prefix}purchases") - or_zero(f"{prefix}without_id")
+
+
 def _figures(prefix: str = "") -> dict[str, Column]:
     """What summing over all pairs would give, from paired tallies."""
-    rows, points, purchases, revenue = (F.col(prefix + name) for name in MEASURES)
+    rows, points, purchases, revenue, _ = (F.col(prefix + name) for name in MEASURES)
     return {
         "points": points * F.coalesce(purchases, F.lit(1)),
         "revenue": as_money(revenue * rows),
-        "purchases": or_zero(purchases * rows),
+        "purchases": or_zero(_counted(prefix) * rows),
         "daily_revenue": as_money(F.sum(revenue * rows).over(_user_day())),
     }

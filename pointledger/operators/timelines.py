@@ -31,14 +31,14 @@ def hourly_spans(loyalty: DataFrame) -> DataFrame:
     )
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
+def merge_spans(spans: DataFrame, *within: str) -> DataFrame:
     """Merge a user's spans that overlap or touch. Sessions are spans too, and can be extended."""
-    in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    in_order = Window.partitionBy("user_id", *within).orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("breaks", F.col("session_start") > reached)
         .withColumn("session_no", F.count_if("breaks").over(in_order))
-        .groupBy("user_id", "session_no")
+        .groupBy("user_id", *within, "session_no")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),

@@ -1,4 +1,4 @@
-"""Schema validation: findings about a delivery as a whole, which never stop a run.
+"""Schema validation: findings about a delivery as a whole, which stop a run only on request.
 
 Every validator reports the same things in the same order: a wrong number of columns as check 0,
 then at most one finding per expected column. The order of the columns is never a finding.
@@ -33,6 +33,16 @@ _SPARK_TYPES = {
 }
 
 
+class SchemaMismatch(ValueError):
+    """A delivery departs from its schema, and the caller asked to be strict."""
+
+
+def require_none(findings: DataFrame) -> None:
+    """Raise `SchemaMismatch` if there is any finding."""
+    if example := findings.first():
+        raise SchemaMismatch(f"{findings.count()} schema findings, such as {example.asDict()}")
+
+
 @dataclass(frozen=True)
 class Check:
     """A named test of single values; the name goes into the report. Null counts as failing."""

@@ -9,7 +9,7 @@ from pointledger.functions.times import day_of, week_of
 from pointledger.operators import membership
 from pointledger.operators.frames import stack
 from pointledger.session import concurrently
-from pointledger.sinks.lake import Lake
+from pointledger.sinks.lake import Lake, OutputRoot
 from pointledger.sources.tables import read_table
 
 # A sketch keeps 2^14 hashes (128 KB): exact up to that many users, then within 0.8% (one sigma).
@@ -20,7 +20,7 @@ PERCENTILE_ACCURACY = 2_000
 
 
 def approx_active_users(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Estimate distinct earning users per day, week and month from stored daily theta sketches.
 
@@ -83,7 +83,7 @@ def approx_heavy_users(spark: SparkSession, data_dir: str, one_in: int = 200) ->
 
 
 def approx_seen_transactions(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Screen landed purchases against a stored Bloom filter of all staged transaction ids."""
     staged = read_table(spark, data_dir, "staged_purchases")

@@ -9,17 +9,17 @@ from pointledger import filesystem
 from pointledger.datasets import DATASETS, LOYALTY, PURCHASES, Dataset
 from pointledger.functions.times import day_of
 from pointledger.operators import cleaning, merging, staging, summary
-from pointledger.operators.frames import look_up, stack
+from pointledger.operators.frames import stack
 from pointledger.session import concurrently, materialize
 from pointledger.sinks.days import DAY, DayTable, is_day_of, on_days
 from pointledger.sinks.increments import IncrementalTable
-from pointledger.sinks.lake import Lake
+from pointledger.sinks.lake import Lake, OutputRoot
 from pointledger.sinks.warehouse import SUMMARY_TABLE
 from pointledger.sources.tables import read_raw, read_staged, read_table
 
 
 def upsert_purchases(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Merge landed purchases into the stored table, so that corrections replace earlier versions.
 
@@ -28,7 +28,7 @@ def upsert_purchases(
     merge_id = uuid.uuid4().hex
     landed = _staged_rows(read_raw(spark, data_dir, PURCHASES), PURCHASES)
     changes = merging.latest_purchases(landed).withColumn("merge_id", F.lit(merge_id))
-    labels = ["merge_action", "merge_id"]
+    labels = {"merge_action": "string", "merge_id": "string", "row_id": "bigint"}
     target, changes = _prepare_merge(Lake(spark, output_root), data_dir, PURCHASES, changes, labels)
     target.rewrite(merging.merge_purchases(target.read(), changes))
     action = F.when(F.col("merge_id") == merge_id, F.col("merge_action")).otherwise("kept")
@@ -36,7 +36,7 @@ def upsert_purchases(
 
 
 def upsert_loyalty_hours(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Merge landed loyalty rows into the stored table; a user-hour's latest delivery counts.
 
@@ -44,13 +44,13 @@ def upsert_loyalty_hours(
     """
     landed = _staged_rows(read_raw(spark, data_dir, LOYALTY), LOYALTY).drop("row_id")
     lake = Lake(spark, output_root)
-    target, changes = _prepare_merge(lake, data_dir, LOYALTY, landed, labels=["run_id"])
+    target, changes = _prepare_merge(lake, data_dir, LOYALTY, landed, labels={"run_id": "string"})
     target.rewrite(merging.merge_loyalty(target.read(), changes))
     return target.read().drop(DAY)
 
 
 def refresh_summary_incrementally(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Add landed rows to a published summary, rebuilding only the days that receive rows."""
     published = RefreshableSummary(Lake(spark, output_root))
@@ -93,14 +93,20 @@ class RefreshableSummary:
             for dataset, rows in zip(DATASETS, (loyalty, purchases)):
                 table = self._staging(dataset)
                 if not table.numbers():
-                    start(table.put, _with_nulls(rows, ["run_id"]), 0)
+                    start(table.put, _with_nulls(rows, {"identity": "string"}), 0)
 
     def add(self, raw: DataFrame, dataset: Dataset) -> None:
-        """Clean and stage the landed rows of those runs that have not been added yet."""
+        """Clean and stage the landed rows that have not been added yet, whatever their run.
+
+        A loyalty row is known by its `row_id`. A purchase is known by its unrounded values, since
+        its copies count once however they are spread over the calls.
+        """
         table = self._staging(dataset)
-        known_runs = table.read(table.numbers()[1:]).select("run_id").distinct()
-        new_rows = look_up(_staged_rows(raw, dataset), known_runs, ["run_id"], "left_anti")
-        table.put(new_rows, table.next_number())
+        identity = F.col(dataset.amount.column if dataset.drops_copies else "row_id")
+        clean = cleaning.clean_rows(raw.drop("landed_at"), dataset)
+        rows = staging.stage(clean.withColumn("identity", identity.cast("string")), dataset)
+        key = ["identity", *(field.column for field in dataset.fields if field != dataset.amount)]
+        table.put(rows.join(table.read(table.numbers()[1:]), key, "left_anti"), table.next_number())
 
     def refresh(self) -> None:
         """Rebuild the days of the increments that the summary does not include yet."""
@@ -121,12 +127,12 @@ class RefreshableSummary:
         return self._summary.read().drop(DAY)
 
     def _staging(self, dataset: Dataset) -> IncrementalTable:
-        schema = dataset.staging_schema.add("run_id", "string")
+        schema = dataset.staging_schema.add("identity", "string")
         return self.lake.increments(f"refreshed/{dataset.table}", schema, time_column="event_time")
 
 
-def _with_nulls(rows: DataFrame, text_columns: list[str]) -> DataFrame:
-    return rows.withColumns({name: F.lit(None).cast("string") for name in text_columns})
+def _with_nulls(rows: DataFrame, types: dict[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
 
 
 def _staged_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -134,7 +140,7 @@ def _staged_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def _prepare_merge(
-    lake: Lake, data_dir: str, dataset: Dataset, changes: DataFrame, labels: list[str]
+    lake: Lake, data_dir: str, dataset: Dataset, changes: DataFrame, labels: dict[str, str]
 ) -> tuple[DayTable, DataFrame]:
     """Open the target, store the changes, and quarantine the landed rows that cannot be staged.
 

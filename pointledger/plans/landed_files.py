@@ -8,14 +8,17 @@ from pointledger.functions.money import total
 from pointledger.functions.parsing import null_if_missing
 from pointledger.operators import cleaning, headers, profiling, staging, validation
 from pointledger.operators.frames import for_each_dataset, only
+from pointledger.plans.loading import report_ignored
 from pointledger.plans.summaries import publish_summary
 from pointledger.session import concurrently, materialize
-from pointledger.sinks.lake import Lake
+from pointledger.sinks.lake import Lake, OutputRoot
 from pointledger.sources.csv_text import csv_records, data_records
-from pointledger.sources.tables import read_csv_files
+from pointledger.sources.tables import list_files, of_run, read_csv_files
 
 RECORD = ["file_id", "record_no"]
 
+_TABLE = "landing_files"
+
 
 def read_landed_csv(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read all files into one table by column name; other columns become `name=value` extras."""
@@ -43,23 +46,36 @@ def header_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def validate_landed_files(
-    spark: SparkSession, input_dir: str, output_root: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_root: OutputRoot = None,
+    run_id: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Check every file against its dataset's schema, and report findings per dataset and run."""
-    findings = _validate(_landed(spark, input_dir), Lake(spark, output_root))
+    """Check every file against its dataset's schema, and report findings per dataset and run.
+
+    With `run_id` only that run's files are read. With `strict` a finding fails the job, once the
+    report is written.
+    """
+    lake = Lake(spark, output_root)
+    with concurrently(spark) as start:
+        start(_name_ignored, input_dir, lake, run_id)
+        findings = _validate(_landed(spark, input_dir, run_id), lake, strict)
     return findings.select("file_id", "check_no", "dataset", "error")
 
 
 def transform_landed_files(
-    spark: SparkSession, input_dir: str, output_root: str | None = None
+    spark: SparkSession, input_dir: str, output_root: OutputRoot = None, run_id: str | None = None
 ) -> DataFrame:
     """Clean all files into the processed and error zones, and give the outcome of every record.
 
     The outcome is `clean`, a reject reason, or `duplicate` for a purchase that its run had
     already delivered. The processed files have the four columns that the bulk load expects.
+    With `run_id` only that run's files are read.
     """
-    lake, files = Lake(spark, output_root), _landed(spark, input_dir)
+    lake, files = Lake(spark, output_root), _landed(spark, input_dir, run_id)
     with concurrently(spark) as start:
+        start(_name_ignored, input_dir, lake, run_id)
         judged = {dataset: start(_transform, files, dataset, lake) for dataset in DATASETS}
 
     def outcomes(dataset: Dataset) -> DataFrame:
@@ -77,15 +93,21 @@ def transform_landed_files(
 
 
 def landed_files_to_summary(
-    spark: SparkSession, input_dir: str, output_root: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_root: OutputRoot = None,
+    run_id: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the whole job for deliveries that arrive as CSV: validate, clean, stage and publish.
 
-    The summary covers all runs in the processed zone, including those of earlier calls.
+    The summary covers all runs in the processed zone, including those of earlier calls. With
+    `run_id` only that run's files are read. With `strict` a schema finding stops the publication.
     """
-    lake, files = Lake(spark, output_root), _landed(spark, input_dir)
+    lake, files = Lake(spark, output_root), _landed(spark, input_dir, run_id)
     with concurrently(spark) as start:
-        start(_validate, files, lake)
+        start(_name_ignored, input_dir, lake, run_id)
+        start(_validate, files, lake, strict)
         for dataset in DATASETS:
             start(_transform, files, dataset, lake)
     with concurrently(spark) as start:
@@ -99,7 +121,7 @@ def landed_files_to_summary(
 
 
 def compact_landing_zone(
-    spark: SparkSession, input_dir: str, output_root: str | None = None
+    spark: SparkSession, input_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Pack the small files into a Parquet archive per dataset and run, and report what it holds.
 
@@ -126,20 +148,26 @@ def compact_landing_zone(
     )
 
 
-def _landed(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_csv_files(spark, input_dir, "landing_files")
+def _landed(spark: SparkSession, input_dir: str, run_id: str | None = None) -> DataFrame:
+    return read_csv_files(spark, input_dir, _TABLE, run_id)
+
+
+def _name_ignored(input_dir: str, lake: Lake, run_id: str | None) -> None:
+    report_ignored(of_run(list_files(lake.spark, input_dir, _TABLE), run_id), lake, _TABLE)
 
 
 def _few_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "run_id")
 
 
-def _validate(files: DataFrame, lake: Lake) -> DataFrame:
+def _validate(files: DataFrame, lake: Lake, strict: bool) -> DataFrame:
     findings = materialize(validation.validate_csv_files(csv_records(files)))
     with concurrently(lake.spark) as start:
         for dataset in DATASETS:
             report = lake.errors("file_findings", dataset.name)
             start(report.report_runs, _few_files(only(findings, dataset)), only(files, dataset))
+    if strict:
+        validation.require_none(findings)
     return findings
 
 

@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointledger.datasets import DATASETS, Dataset
-from pointledger.functions.money import total
-from pointledger.operators import staging
+from pointledger.functions.money import or_zero, total
+from pointledger.operators import cleaning, staging
 from pointledger.operators.frames import for_each_dataset, only, small_frame, stack
 from pointledger.plans.summaries import publish_summary
 from pointledger.session import concurrently, materialize
 from pointledger.sinks.increments import IncrementalTable
-from pointledger.sinks.lake import Lake
+from pointledger.sinks.lake import Lake, OutputRoot
 from pointledger.sinks.zones import new_run_id
-from pointledger.sources.csv_text import csv_records, data_records
-from pointledger.sources.tables import read_csv_files, read_raw, read_table
+from pointledger.sources import processed
+from pointledger.sources.csv_text import data_records
+from pointledger.sources.tables import list_files, of_run, read_csv_files, read_raw, read_table
 
 log = logging.getLogger(__name__)
 
 _HISTORY = """file_id bigint, dataset string, run_id string, digest string, status string,
     rows_loaded bigint"""
+_CONTENT = ["dataset", "digest"]
 
 
 def load_faults(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -30,20 +32,20 @@ def load_faults(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def bulk_load_staging(
-    spark: SparkSession, input_dir: str, output_root: str | None = None
+    spark: SparkSession, input_dir: str, output_root: OutputRoot = None, run_id: str | None = None
 ) -> DataFrame:
     """Replace both staging tables with the processed files, and return the rows as stored."""
     lake = Lake(spark, output_root)
-    bulk_load(_processed(spark, input_dir), lake)
-    return for_each_dataset(lambda dataset: lake.staging.read(dataset.table))
+    bulk_load(input_dir, lake, run_id)
+    return for_each_dataset(lake.staged)
 
 
 def load_and_publish(
-    spark: SparkSession, input_dir: str, output_root: str | None = None
+    spark: SparkSession, input_dir: str, output_root: OutputRoot = None, run_id: str | None = None
 ) -> DataFrame:
     """Replace both staging tables with the processed files, then publish their summary."""
     lake = Lake(spark, output_root)
-    bulk_load(_processed(spark, input_dir), lake)
+    bulk_load(input_dir, lake, run_id)
     return publish_summary(lake)
 
 
@@ -53,21 +55,22 @@ def preview_staged_purchases(spark: SparkSession, data_dir: str, rows: int = 10)
 
 
 def load_files_once(
-    spark: SparkSession, input_dir: str, output_root: str | None = None
+    spark: SparkSession, input_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Load the backlog of earlier runs, then all files, and return the load history.
 
     The second load is offered every file again and adds only what the history does not know.
     """
     files, loader = _processed(spark, input_dir), IncrementalLoader(Lake(spark, output_root))
+    report_ignored(list_files(spark, input_dir, processed.TABLE), loader.lake, processed.TABLE)
     latest_run = files.agg(F.max("run_id")).first()[0]
     loader.load(files.where(F.col("run_id") < F.lit(latest_run)))
     loader.load(files)
-    return loader.history.read().select("file_id", "dataset", "run_id", "status", "rows_loaded")
+    return loader.latest().select("file_id", "dataset", "run_id", "status", "rows_loaded")
 
 
 def raw_rows_to_summary(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Rebuild quarantine, staging and the published summary from the landed rows of all runs.
 
@@ -81,28 +84,47 @@ def raw_rows_to_summary(
         return publish_summary(lake)
 
 
-def bulk_load(files: DataFrame, lake: Lake) -> None:
-    """Load CSV files by position, each wholly or not at all, and name the files that failed."""
-    first_fault = F.min(F.struct("record_no", "fault")).alias("first")
-    failed = (
-        _faults(files)
-        .groupBy("file_id", "run_id", "dataset", "path")
-        .agg(F.count("*").alias("faults"), first_fault)
-        .select("file_id", "run_id", "dataset", "path", "faults", "first.*")
-    )
-    zone = lake.errors("failed_files")
-    zone.report_runs(failed, files)
-    sound = files.join(zone.read(failed.schema), ["file_id", "run_id"], "left_anti")
-    with concurrently(lake.spark) as start:
+def bulk_load(input_dir: str, lake: Lake, run_id: str | None = None) -> None:
+    """Load the files of one or all runs by position, each wholly or not at all.
+
+    Files that failed or were ignored are named in the error zone. If there are files, but none of
+    them is one to load, this raises and leaves staging as it is.
+    """
+    spark = lake.spark
+    files = list_files(spark, input_dir, processed.TABLE, processed.SUFFIXES)
+    chosen = of_run(files, run_id)
+
+    def parse(dataset: Dataset) -> DataFrame:
+        records = processed.processed_records(spark, input_dir, dataset, run_id)
+        return materialize(staging.by_position(records, dataset).drop("fields", "field_text"))
+
+    with concurrently(spark) as start:
+        parsed = {dataset: start(parse, dataset) for dataset in DATASETS}
+        start(report_ignored, chosen, lake, processed.TABLE)
+        if chosen.where("NOT ignored").isEmpty() and not files.isEmpty():
+            raise FileNotFoundError(f"None of the files in {input_dir} is one to load.")
+
+    failed = for_each_dataset(lambda dataset: _failed_files(parsed[dataset].result()))
+    with concurrently(spark) as start:
+        start(lake.errors("failed_files").report_runs, failed, chosen)
         for dataset in DATASETS:
-            start(lake.staging.replace, dataset.table, _typed(sound, dataset))
+            records = parsed[dataset].result()
+            faulty = records.where(F.col("fault").isNotNull()).select("file_id").distinct()
+            sound = records.join(faulty, "file_id", "left_anti").select(*dataset.columns)
+            start(lake.staging.replace, dataset.table, sound)
+
+
+def report_ignored(files: DataFrame, lake: Lake, kind: str) -> None:
+    """Name the entries of `list_files` that no job reads, so that none vanishes unseen."""
+    lake.errors("ignored", kind).report_runs(files.where("ignored").drop("ignored"), files)
 
 
 class IncrementalLoader:
     """Appends files to staging once each, guided by a lasting history of all files seen.
 
     A load writes its rows first and its history last, and rows count only once their history is
-    there. A stopped load therefore leaves no trace, and the next one takes its place.
+    there. A stopped load therefore leaves no trace, and the next one takes its place. A file that
+    comes again with other content is judged again, and takes the place of its earlier version.
     """
 
     def __init__(self, lake: Lake):
@@ -111,29 +133,51 @@ class IncrementalLoader:
 
     def load(self, files: DataFrame) -> None:
         """Record each new file as `failed`, `repeated` (its content is known) or `loaded`."""
-        number, history = self.history.next_number(), self.history.read()
-        new_files = files.join(history, "file_id", "left_anti")
-        entries = materialize(_history_entries(new_files, history))
-        chosen = files.join(entries.where(F.col("status") == "loaded"), "file_id", "left_semi")
-        with concurrently(self.lake.spark) as start:
+        spark, number, known = self.lake.spark, self.history.next_number(), self.latest()
+        digest = F.sha2("content", 256).alias("digest")
+        versions = materialize(files.select("file_id", "dataset", "run_id", digest))
+        changed = versions.join(known, ["file_id", "digest"], "left_anti")
+        unchanged = known.join(changed, "file_id", "left_anti")
+        loaded = unchanged.where(F.col("status") == "loaded").select(*_CONTENT)
+        # A repeat whose original has changed is now the only file with that content.
+        orphans = unchanged.where(F.col("status") == "repeated").join(loaded, _CONTENT, "left_anti")
+        pending = materialize(stack([changed, versions.join(orphans, "file_id", "left_semi")]))
+
+        def parse(dataset: Dataset) -> DataFrame:
+            records = data_records(only(files.join(pending, "file_id", "left_semi"), dataset))
+            typed = staging.by_position(records, dataset)
+            return materialize(typed.select("file_id", "fault", *dataset.columns))
+
+        with concurrently(spark) as start:
+            parsed = {dataset: start(parse, dataset) for dataset in DATASETS}
+        records = for_each_dataset(lambda dataset: parsed[dataset].result())
+        entries = materialize(_history_entries(pending, records, loaded))
+        chosen = entries.where(F.col("status") == "loaded")
+        with concurrently(spark) as start:
             for dataset in DATASETS:
-                start(self._staging(dataset).put, _typed(chosen, dataset), number)
+                rows = parsed[dataset].result().join(chosen, "file_id", "left_semi")
+                start(self._staging(dataset).put, rows, number)
         self.history.put(entries, number)
 
+    def latest(self) -> DataFrame:
+        """The last entry of each file in the history, with its `increment`."""
+        history = self.history.read()
+        last = history.groupBy("file_id").agg(F.max("increment").alias("increment"))
+        return history.join(last, ["file_id", "increment"], "left_semi")
+
     def staged(self, dataset: Dataset) -> DataFrame:
-        """The rows of all finished loads."""
-        return self._staging(dataset).read(self.history.numbers()).select(*dataset.columns)
+        """The rows of all finished loads, from the last version of each file."""
+        rows = self._staging(dataset).read(self.history.numbers())
+        current = rows.join(self.latest(), ["file_id", "increment"], "left_semi")
+        return current.select(*dataset.columns)
 
     def _staging(self, dataset: Dataset) -> IncrementalTable:
-        return self.lake.increments(f"incremental_staging/{dataset.table}", dataset.staging_schema)
+        schema = dataset.staging_schema.add("file_id", "long")
+        return self.lake.increments(f"incremental_staging/{dataset.table}", schema)
 
 
 def _processed(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_csv_files(spark, input_dir, "processed_files")
-
-
-def _typed(files: DataFrame, dataset: Dataset) -> DataFrame:
-    return staging.by_position(data_records(only(files, dataset)), dataset).select(*dataset.columns)
+    return read_csv_files(spark, input_dir, processed.TABLE)
 
 
 def _faults(files: DataFrame) -> DataFrame:
@@ -141,42 +185,50 @@ def _faults(files: DataFrame) -> DataFrame:
     return checked.where(F.col("fault").isNotNull())
 
 
-def _history_entries(files: DataFrame, history: DataFrame) -> DataFrame:
-    content, is_data = ["dataset", "digest"], F.col("record_no") > 0
-    files = files.withColumn("digest", F.sha2("content", 256))
-    checked = (
-        for_each_dataset(lambda d: staging.by_position(csv_records(only(files, d)), d))
-        .groupBy("file_id", "run_id", *content)
-        .agg(
-            F.count_if(is_data).alias("records"),
-            F.bool_or(is_data & F.col("fault").isNotNull()).alias("failed"),
-        )
+def _failed_files(records: DataFrame) -> DataFrame:
+    """Each file with a fault: how many it has, and the first with its record's number."""
+    starts = records.groupBy("file_id").agg(F.min("position").alias("start"))
+    record_no = F.col("first.position") - F.col("start") + 1
+    return (
+        records.where(F.col("fault").isNotNull())
+        .groupBy("file_id", "run_id", "path")
+        .agg(F.count("*").alias("faults"), F.min(F.struct("position", "fault")).alias("first"))
+        .join(starts, "file_id")
+        .select("file_id", "run_id", "path", "faults", record_no.alias("record_no"), "first.fault")
+    )
+
+
+def _history_entries(files: DataFrame, records: DataFrame, loaded: DataFrame) -> DataFrame:
+    checked = records.groupBy("file_id").agg(
+        F.count("*").alias("records"), F.count("fault").alias("faults")
     )
     originals = (
-        files.groupBy(*content)
+        files.groupBy(*_CONTENT)
         .agg(F.min(F.struct("run_id", "file_id")).alias("first"))
-        .join(history.where(F.col("status") == "loaded"), content, "left_anti")
+        .join(loaded, _CONTENT, "left_anti")
         .select("first.file_id", F.lit(True).alias("is_original"))
     )
-    status = F.when(F.col("failed"), "failed").when(F.col("is_original"), "loaded")
-    return checked.join(originals, "file_id", "left").select(
-        "file_id",
-        "run_id",
-        *content,
-        status.otherwise("repeated").alias("status"),
-        F.when(status == "loaded", F.col("records")).otherwise(0).alias("rows_loaded"),
+    status = F.when(F.col("faults") > 0, "failed").when(F.col("is_original"), "loaded")
+    return (
+        files.join(checked, "file_id", "left")
+        .join(originals, "file_id", "left")
+        .withColumn("status", status.otherwise("repeated"))
+        .withColumn("rows_loaded", or_zero(F.when(F.col("status") == "loaded", F.col("records"))))
     )
 
 
 def _restage(raw: DataFrame, dataset: Dataset, lake: Lake) -> DataFrame:
     """Replace a dataset's staging table and quarantine, and return a count of what they hold.
 
-    The counts come from storage, because task metrics would also count the tasks that were retried.
+    The rows are judged once. The counts come from storage, because task metrics would also count
+    the tasks that were retried.
     """
+    judged = materialize(staging.without_spent_text(cleaning.judge(raw, dataset), dataset))
     with concurrently(lake.spark) as start:
-        start(lake.staging.replace, dataset.table, staging.stage_raw(raw, dataset))
-        failed = staging.quarantine(raw, dataset)
-        start(lake.rejects(dataset).replace_runs, failed, raw)
+        clean = cleaning.clean_values(judged, dataset)
+        start(lake.staging.replace, dataset.table, staging.stage(clean, dataset))
+        failed = staging.quarantine_judged(judged, dataset)
+        start(lake.rejects(dataset).replace_runs, failed, judged)
     is_unfit = F.col("reject_reason").startswith(staging.UNFIT)
     quarantined = (
         lake.rejects(dataset)
@@ -184,10 +236,10 @@ def _restage(raw: DataFrame, dataset: Dataset, lake: Lake) -> DataFrame:
         .groupBy("run_id")
         .agg(F.count_if(~is_unfit).alias("rejected"), F.count_if(is_unfit).alias("unfit"))
     )
-    runs = raw.groupBy("run_id").count().join(quarantined, "run_id", "left")
+    runs = judged.groupBy("run_id").count().join(quarantined, "run_id", "left")
     counts = runs.agg(*(total(name).alias(name) for name in ("count", "rejected", "unfit")))
     landed, rejected, unfit = (F.col(name) for name in counts.columns)
-    staged = lake.staging.read(dataset.table).select(F.count("*")).scalar()
+    staged = lake.staged(dataset).select(F.count("*")).scalar()
     return counts.select(
         F.lit(dataset.name).alias("dataset"),
         landed.alias("input_rows"),

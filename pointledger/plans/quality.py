@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointledger.datasets import ALL_FIELDS, DATASETS, LOYALTY, PURCHASES, Dataset
-from pointledger.functions.money import or_zero, ratio
+from pointledger.functions.money import or_zero, ratio, total
 from pointledger.functions.parsing import is_time, parse_number
 from pointledger.operators import cleaning, profiling, staging
 from pointledger.operators.frames import for_each_dataset
 from pointledger.operators.validation import Check, validate_values
 from pointledger.session import concurrently, materialize
-from pointledger.sinks.lake import Lake
+from pointledger.sinks.lake import Lake, OutputRoot
 from pointledger.sinks.zones import ZoneTable
 from pointledger.sources.tables import read_raw, read_table
 
@@ -33,13 +33,13 @@ LOYALTY_CHECKS = {
 }
 
 
-def clean_loyalty(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def clean_loyalty(spark: SparkSession, data_dir: str, output_root: OutputRoot = None) -> DataFrame:
     """Quarantine the loyalty rows that fail a rule, and store and return the rest, typed."""
     return _clean(read_raw(spark, data_dir, LOYALTY), LOYALTY, Lake(spark, output_root))
 
 
 def clean_purchases(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Quarantine the purchases that fail a rule, and store and return the rest once each, typed."""
     return _clean(read_raw(spark, data_dir, PURCHASES), PURCHASES, Lake(spark, output_root))
@@ -66,7 +66,7 @@ def set_aside_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_dataset(unfit).select("dataset", "row_id", "run_id", *values, "reject_reason")
 
 
-def reject_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def reject_history(spark: SparkSession, data_dir: str, output_root: OutputRoot = None) -> DataFrame:
     """Fill the error zone run by run, and count its rejects by run and reason, with totals to date.
 
     The earlier runs are stored first. The latest is then stored twice, as a retry would do, so
@@ -95,7 +95,7 @@ def reject_history(spark: SparkSession, data_dir: str, output_root: str | None =
 
 
 def replay_repaired_rejects(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Repair padding and case in the loyalty rejects, and return the rows that now pass.
 
@@ -153,9 +153,20 @@ def run_quality_alerts(
 
     What is usual is the median of the last `history_runs` runs. An alert needs a departure by
     `factor`, and also by more than three standard deviations, so that small runs stay quiet.
+    Every run has a row for both datasets. A feed that has delivered before and now brings nothing
+    always has `too_few_rows`, for as long as it stays dead.
     """
-    earlier = Window.partitionBy("dataset").orderBy("run_id").rowsBetween(-history_runs, -1)
-    runs = run_row_balance(spark, data_dir).withColumns(
+    in_order = Window.partitionBy("dataset").orderBy("run_id")
+    earlier = in_order.rowsBetween(-history_runs, -1)
+    delivered = run_row_balance(spark, data_dir).withColumnRenamed("dataset", "feed")
+    is_own, counts = F.col("feed") == F.col("dataset"), ("input_rows", "rejected_rows")
+    runs = (
+        delivered.withColumn("dataset", F.explode(F.lit([dataset.name for dataset in DATASETS])))
+        .groupBy("dataset", "run_id")
+        .agg(*(total(F.when(is_own, F.col(name))).alias(name) for name in counts))
+        .withColumn("reject_rate", ratio(F.col("rejected_rows"), F.col("input_rows")))
+    )
+    runs = runs.withColumns(
         {
             "usual_rows": F.percentile("input_rows", 0.5).over(earlier),
             "usual_reject_rate": F.percentile("reject_rate", 0.5).over(earlier),
@@ -166,8 +177,9 @@ def run_quality_alerts(
         return (count > other * factor) & (count - other > 3 * F.sqrt(count))
 
     rows, usual_rows = F.col("input_rows"), F.col("usual_rows")
+    is_dead = (rows == 0) & (F.max(rows).over(in_order) > 0)
     alerts = F.array(
-        F.when(exceeds(usual_rows, rows), "too_few_rows"),
+        F.when(is_dead | exceeds(usual_rows, rows), "too_few_rows"),
         F.when(exceeds(rows, usual_rows), "too_many_rows"),
         F.when(exceeds(F.col("rejected_rows"), rows * F.col("usual_reject_rate")), "many_rejects"),
     )

@@ -127,7 +127,8 @@ RUN_QUALITY_ALERTS = f"""
 SELECT dataset, run_id, input_rows, median(input_rows) OVER earlier AS usual_rows, reject_rate,
     median(reject_rate) OVER earlier AS usual_reject_rate,
     list_filter([
-        if(input_rows < least(usual_rows / 1.5, usual_rows - 3 * sqrt(usual_rows)),
+        if(input_rows < least(usual_rows / 1.5, usual_rows - 3 * sqrt(usual_rows))
+            OR input_rows = 0 AND sum(input_rows) OVER (PARTITION BY dataset ORDER BY run_id) > 0,
             'too_few_rows', NULL),
         if(usual_rows < least(input_rows / 1.5, input_rows - 3 * sqrt(input_rows)),
             'too_many_rows', NULL),
@@ -135,7 +136,11 @@ SELECT dataset, run_id, input_rows, median(input_rows) OVER earlier AS usual_row
             < least(rejected_rows / 1.5, rejected_rows - 3 * sqrt(rejected_rows)),
             'many_rejects', NULL)
     ], lambda alert: alert IS NOT NULL) AS alerts
-FROM ({RUN_ROW_BALANCE})
+FROM (
+    WITH balance AS ({RUN_ROW_BALANCE})
+    SELECT dataset, run_id, coalesce(input_rows, 0) AS input_rows, rejected_rows, reject_rate
+    FROM (SELECT DISTINCT run_id, unnest(['loyalty', 'purchases']) AS dataset FROM balance)
+    LEFT JOIN balance USING (dataset, run_id))
 WINDOW earlier AS (PARTITION BY dataset ORDER BY run_id ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
 """
 

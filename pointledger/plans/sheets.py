@@ -7,7 +7,7 @@ from pointledger.operators import cleaning, headers, profiling, summary, validat
 from pointledger.plans.workbook_run import clean_sheet_rows
 from pointledger.session import cached, concurrently, materialize
 from pointledger.sinks.export import export_csv
-from pointledger.sinks.lake import Lake
+from pointledger.sinks.lake import Lake, OutputRoot
 from pointledger.sinks.zones import new_run_id, read_text
 from pointledger.sources import workbooks
 from pointledger.sources.tables import read_workbook_files
@@ -32,7 +32,7 @@ def route_sheets(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def validate_named_sheets(
-    spark: SparkSession, input_dir: str, output_root: str | None = None, run_id: str | None = None
+    spark: SparkSession, input_dir: str, output_root: OutputRoot = None, run_id: str | None = None
 ) -> DataFrame:
     """Check the two named sheets of each workbook by their cells' kinds, and report findings."""
     findings = materialize(validation.validate_named_sheets(_named_sheets(spark, input_dir)))
@@ -41,7 +41,7 @@ def validate_named_sheets(
 
 
 def named_sheets_to_report(
-    spark: SparkSession, input_dir: str, output_root: str | None = None, run_id: str | None = None
+    spark: SparkSession, input_dir: str, output_root: OutputRoot = None, run_id: str | None = None
 ) -> DataFrame:
     """Validate, clean and summarise the two named sheets, and export a sorted CSV report.
 

@@ -8,19 +8,19 @@ from pointledger.functions.money import as_money, mean_price, or_zero, total
 from pointledger.functions.times import day_of, floor_hour
 from pointledger.operators import activity, summary
 from pointledger.sinks.export import export_csv, read_export
-from pointledger.sinks.lake import Lake
+from pointledger.sinks.lake import Lake, OutputRoot
 from pointledger.sinks.warehouse import SUMMARY_TABLE
 from pointledger.sources.tables import read_staged
 
 
 def hourly_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum points, revenue and purchases per user, hour and country, with daily revenue."""
-    return summary.summarize(*read_staged(spark, data_dir))
+    return _summarize_staged(*read_staged(spark, data_dir))
 
 
 def summary_points_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the summary without multiplying an hour's points by its number of purchases."""
-    return summary.summarize(*read_staged(spark, data_dir), points_once=True)
+    return _summarize_staged(*read_staged(spark, data_dir), points_once=True)
 
 
 def complete_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_summary_csv(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Export the summary as CSV in one global order, and return it as read back, with positions."""
     rows = hourly_daily_summary(spark, data_dir)
@@ -107,5 +107,12 @@ def export_summary_csv(
 
 def publish_summary(lake: Lake) -> DataFrame:
     """Replace the production summary with that of the stored staging tables, and return it."""
-    staged = (lake.staging.read(dataset.table) for dataset in DATASETS)
-    return lake.production.replace(SUMMARY_TABLE, summary.summarize(*staged))
+    staged = (lake.staged(dataset) for dataset in DATASETS)
+    return lake.production.replace(SUMMARY_TABLE, _summarize_staged(*staged))
+
+
+def _summarize_staged(
+    loyalty: DataFrame, purchases: DataFrame, points_once: bool = False
+) -> DataFrame:
+    """Staging admits no purchase without an id, so the widest column need not be read."""
+    return summary.summarize(loyalty, purchases.drop("transaction_id"), points_once)

@@ -9,7 +9,7 @@ from pointledger.functions.times import day_of, floor_hour, hour_number
 from pointledger.operators import activity, timelines
 from pointledger.operators.ranking import quantile_scores
 from pointledger.session import materialize
-from pointledger.sinks.lake import Lake
+from pointledger.sinks.lake import Lake, OutputRoot
 from pointledger.sources.tables import read_staged, read_table
 
 
@@ -33,7 +33,7 @@ def user_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_country_history(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Replace the stored history of each user's country, one row per period of validity."""
     periods = timelines.country_periods(read_table(spark, data_dir, "staged_loyalty"))

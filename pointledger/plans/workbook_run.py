@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pointledger import filesystem
 from pointledger.datasets import ALL_FIELDS, DATASETS, Dataset
 from pointledger.functions.parsing import null_if_missing
-from pointledger.operators import cleaning, headers, staging, validation
+from pointledger.operators import cleaning, headers, staging, summary, validation
 from pointledger.operators.frames import for_each_dataset, stack
 from pointledger.plans.summaries import publish_summary
 from pointledger.session import cached, concurrently
-from pointledger.sinks.lake import Lake
+from pointledger.sinks.lake import Lake, OutputRoot
 from pointledger.sinks.warehouse import SUMMARY_TABLE
 from pointledger.sinks.zones import new_run_id
 from pointledger.sources import workbooks
@@ -25,20 +25,25 @@ STAGES = ("extract", "validate", "clean_loyalty", "clean_purchases", "load")
 
 
 def workbooks_to_summary(
-    spark: SparkSession, input_dir: str, output_root: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_root: OutputRoot = None,
+    run_id: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the whole job on a folder of workbooks and return the published summary.
 
-    Schema findings and unreadable files are reported in the error zone and never stop the run.
-    Given the id of an earlier run, only the stages that it did not finish are carried out.
+    Schema findings and unreadable files are reported in the error zone. With `strict`, a finding
+    also stops the run before it loads. Given the id of an earlier run, only the stages that it did
+    not finish are carried out.
     """
     run = WorkbookRun(read_workbook_files(spark, input_dir), Lake(spark, output_root), run_id)
-    run.advance()
-    return run.lake.production.read(SUMMARY_TABLE)
+    run.advance(strict=strict)
+    return run.published()
 
 
 def extract_workbooks(
-    spark: SparkSession, input_dir: str, output_root: str | None = None, run_id: str | None = None
+    spark: SparkSession, input_dir: str, output_root: OutputRoot = None, run_id: str | None = None
 ) -> DataFrame:
     """Route every sheet to a dataset by its columns, land its rows, and return them as landed."""
     run = WorkbookRun(read_workbook_files(spark, input_dir), Lake(spark, output_root), run_id)
@@ -50,7 +55,7 @@ def extract_workbooks(
 def resume_stopped_run(
     spark: SparkSession,
     input_dir: str,
-    output_root: str | None = None,
+    output_root: OutputRoot = None,
     stop_before: str = "clean_purchases",
 ) -> DataFrame:
     """Rehearse a recovery: stop the whole job, restart it, and count the rows in every zone."""
@@ -74,7 +79,7 @@ class WorkbookRun:
         self.spark = lake.spark
         self.run_id = run_id or new_run_id()
 
-    def advance(self, stop_before: str | None = None) -> None:
+    def advance(self, stop_before: str | None = None, strict: bool = False) -> None:
         """Carry out the unfinished stages, up to but excluding `stop_before`."""
         progress = self.lake.progress(self.run_id)
         wanted = STAGES[: STAGES.index(stop_before)] if stop_before else STAGES
@@ -88,7 +93,7 @@ class WorkbookRun:
 
         complete("extract", self.extract)
         with concurrently(self.spark) as start:
-            start(complete, "validate", self.validate)
+            start(complete, "validate", self.validate, strict)
             for dataset in DATASETS:
                 start(complete, f"clean_{dataset.name}", self.clean, dataset)
         complete("load", self.load)
@@ -103,10 +108,12 @@ class WorkbookRun:
             unused = headers.unused_inputs(rows)
             start(self.lake.errors("unused_inputs").replace_run, unused, self.run_id)
 
-    def validate(self) -> None:
+    def validate(self, strict: bool = False) -> None:
         """Report the landed sheets whose columns depart from their dataset's schema."""
         findings = for_each_dataset(lambda d: validation.validate_landed_sheets(self.landed(d), d))
         self.lake.errors("sheet_findings").report_run(findings, self.run_id)
+        if strict:
+            validation.require_none(findings)
 
     def clean(self, dataset: Dataset) -> None:
         """Split the landed rows between the processed zone and the error zone."""
@@ -136,15 +143,18 @@ class WorkbookRun:
         schema = headers.routed_schema(dataset).add("reject_reason", "string")
         return self.lake.rejects(dataset).read_run(schema, self.run_id)
 
+    def published(self) -> DataFrame:
+        return self.lake.production.read(SUMMARY_TABLE, summary.SCHEMA)
+
     def stored_row_counts(self) -> DataFrame:
         """The rows that a finished run has in each zone and table, counted from storage."""
-        counts = [_count("published", "summary", self.lake.production.read(SUMMARY_TABLE))]
+        counts = [_count("published", "summary", self.published())]
         for dataset in DATASETS:
             counts += [
                 _count("landing", dataset.name, self.landed(dataset)),
                 _count("processed", dataset.name, self.processed(dataset)),
                 _count("error", dataset.name, self.rejected(dataset)),
-                _count("staging", dataset.name, self.lake.staging.read(dataset.table)),
+                _count("staging", dataset.name, self.lake.staged(dataset)),
             ]
         return stack(counts)
 

@@ -1,6 +1,5 @@
 """Parquet tables with one folder per calendar day, of which a change rewrites only some."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -43,39 +42,6 @@ def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
     return rows.where(is_day_of(days))
 
 
-@dataclass(frozen=True)
-class DayLog:
-    """What the batches of a stream added, under `<path>/event_day=<day>/batch=<n>/`.
-
-    Looking at some days lists and reads only their folders, however long the stream has run.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: T.StructType
-    time_column: str
-
-    def put(self, rows: DataFrame, number: int) -> None:
-        """Store a batch. Run again, it has the same rows and so replaces its own folders."""
-        numbered = rows.select(*self.schema.names, F.lit(number).alias("batch"))
-        writer = by_day(numbered, self.time_column, "batch")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def days_of(self, rows: DataFrame) -> list[str]:
-        days = rows.select(day_of(self.time_column).cast("string")).distinct()
-        return [day for (day,) in days.collect()]
-
-    def days(self) -> list[str]:
-        names = filesystem.names_in(self.spark, self.path)
-        return [name.removeprefix(f"{DAY}=") for name in names if name.startswith(DAY)]
-
-    def read(self, days: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the given or of all days, with their `event_day` and `batch`."""
-        folders = [f"{self.path}/{DAY}={day}" for day in (self.days() if days is None else days)]
-        schema = T.StructType(list(self.schema)).add(DAY, "date").add("batch", "long")
-        return read_folders(self.spark, self.path, folders, schema)
-
-
 @dataclass(frozen=True)
 class DayTable:
     """Rows under `<path>/event_day=<day of time_column>/`. One job at a time may change it."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pointledger.session import materialize
 from pointledger.sinks.zones import CSV_WRITE_OPTIONS, ROWS_PER_FILE, as_text, read_text
 
 _FILES_PER_BROADCAST = 100_000
@@ -14,8 +15,11 @@ _FILES_PER_BROADCAST = 100_000
 def export_csv(
     rows: DataFrame, path: str, order: Sequence[str], headings: Mapping[str, str]
 ) -> None:
-    """Replace the export at `path`. Its files each have a header and continue in name order."""
-    text = as_text(rows.orderBy(*order), headings)
+    """Replace the export at `path`. Its files each have a header and continue in name order.
+
+    The rows are stored first, since a sort reads its input once more to choose its ranges.
+    """
+    text = as_text(materialize(rows).orderBy(*order), headings)
     writer = text.write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
     writer.mode("overwrite").csv(path)
 

@@ -1,6 +1,7 @@
 """The folder tree that a job writes to."""
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -13,6 +14,19 @@ from pointledger.sinks.warehouse import Namespace
 from pointledger.sinks.zones import ZoneTable, run_folder
 
 
+@dataclass(frozen=True)
+class Roots:
+    """An output root whose landing, processed or error zone lies in a store of its own."""
+
+    root: str
+    landing: str | None = None
+    processed: str | None = None
+    error: str | None = None
+
+
+OutputRoot = str | Roots | None
+
+
 class Lake:
     """The zones and the two catalog namespaces under one output root.
 
@@ -20,15 +34,22 @@ class Lake:
     own, so it cannot replace the real `staging` and `prod` tables.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: OutputRoot = None):
         self.spark = spark
-        self.root = filesystem.qualified(spark, str(root or scratch_folder(spark)))
+        places = vars(root if isinstance(root, Roots) else Roots(root or scratch_folder(spark)))
+        self._zones = {n: filesystem.qualified(spark, str(at)) for n, at in places.items() if at}
+        self.root = self._zones.pop("root")
         suffix = "" if root else f"_{uuid.uuid4().hex[:12]}"
         self.staging = Namespace(spark, f"staging{suffix}", self.path("staging"))
         self.production = Namespace(spark, f"prod{suffix}", self.path("prod"))
 
     def path(self, *names: str) -> str:
-        return "/".join([self.root, *names])
+        zone, slash, rest = "/".join(names).partition("/")
+        return self._zones.get(zone, f"{self.root}/{zone}") + slash + rest
+
+    def staged(self, dataset: Dataset) -> DataFrame:
+        """The rows of a dataset's staging table."""
+        return self.staging.read(dataset.table, dataset.staging_schema)
 
     def landing(self, dataset: Dataset) -> ZoneTable:
         """Delivered rows, before any rule."""

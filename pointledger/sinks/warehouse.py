@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 SUMMARY_TABLE = "hourly_daily_summary"
 
@@ -20,15 +21,21 @@ class Namespace:
         self._create()
         writer = rows.write.format("parquet").option("path", f"{self.path}/{table}")
         writer.mode("overwrite").saveAsTable(f"{self.name}.{table}")
-        return self.spark.table(f"{self.name}.{table}")
+        return self._stored(table, rows.schema)
 
-    def read(self, table: str) -> DataFrame:
-        """A stored table. A catalog that did not outlive the last session learns of it again."""
+    def read(self, table: str, schema: T.StructType) -> DataFrame:
+        """The table under this path, whichever root the catalog's name for it points to now.
+
+        A catalog that did not outlive the last session learns of the table again.
+        """
         name = f"{self.name}.{table}"
         if not self.spark.catalog.tableExists(name):
             self._create()
             self.spark.catalog.createTable(name, path=f"{self.path}/{table}", source="parquet")
-        return self.spark.table(name)
+        return self._stored(table, schema)
+
+    def _stored(self, table: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
 
     def _create(self) -> None:
         self.spark.sql(

@@ -44,18 +44,24 @@ def run_folder(run_id: str) -> str:
     return f"run_id={name or '__HIVE_DEFAULT_PARTITION__'}"
 
 
-def as_text(rows: DataFrame, headings: Mapping[str, str] = HEADER_OF_COLUMN) -> DataFrame:
-    """Rows ready for CSV, under `headings`: no trailing zeros in fractions, and lists as JSON."""
+def text_of(field: T.StructField) -> Column:
+    """A column as text: numbers in plain digits without needless zeros, and lists as JSON."""
+    value, text = F.col(field.name), F.col(field.name).cast("string")
+    if isinstance(field.dataType, T.ArrayType):
+        return F.when(F.size(value) > 0, F.to_json(value))
+    if field.dataType == T.DoubleType():
+        widths = (value.try_cast(kind).cast("string") for kind in (EXACT_NUMBER, "decimal(38,0)"))
+        return F.coalesce(F.when(text.contains("E"), _trimmed(F.coalesce(*widths))), text)
+    return _trimmed(text) if field.dataType == EXACT_NUMBER else text
 
-    def render(field: T.StructField) -> Column:
-        value = F.col(field.name)
-        if isinstance(field.dataType, T.ArrayType):
-            return F.when(F.size(value) > 0, F.to_json(value))
-        if field.dataType == EXACT_NUMBER:
-            return F.regexp_replace(value.cast("string"), r"(?:\.|(\.\d*[1-9]))0*\z", "$1")
-        return value.cast("string")
 
-    return rows.select(*(render(f).alias(headings.get(f.name, f.name)) for f in rows.schema))
+def _trimmed(number: Column) -> Column:
+    return F.regexp_replace(number, r"(?:\.|(\.\d*[1-9]))0*\z", "$1")
+
+
+def as_text(rows: DataFrame, headings: Mapping[str, str] = HEADER_OF_COLUMN) -> DataFrame:
+    """Rows ready for CSV, under `headings`."""
+    return rows.select(*(text_of(f).alias(headings.get(f.name, f.name)) for f in rows.schema))
 
 
 def read_text(

@@ -33,15 +33,18 @@ def csv_records(files: DataFrame) -> DataFrame:
     so that many tasks share the work on it.
     """
     content, first = F.col("content"), F.col("first")
-    kept = [name for name in files.columns if name != "content"]
-    blocks = with_computed(files, first=F.regexp_extract(content, f"^{_RECORD}", 1)).select(
-        *kept, first, F.posexplode_outer(_split_blocks(content)).alias("block_no", "block")
-    )
+    kept = [name for name in files.columns if name not in ("content", "size", "spread")]
+
+    def cut(rows: DataFrame) -> DataFrame:
+        blocks = F.posexplode(_split_blocks(content, first)).alias("piece_no", "block")
+        headed = with_computed(rows, first=F.regexp_extract(content, f"^{_RECORD}", 1))
+        return headed.select(*kept, first, blocks)
+
     header = F.when(first == "", F.array()).otherwise(_split_fields(first))
-    records = with_computed(share_out(blocks, "block_no"), header=header).select(
+    records = with_computed(share_out(files, cut), header=header).select(
         "*", F.posexplode_outer(_split_records(F.col("block"))).alias("index", "record")
     )
-    record_no = F.col("block_no") * RECORDS_PER_BLOCK + F.col("index")
+    record_no = F.col("piece_no") * RECORDS_PER_BLOCK + F.col("index")
     return with_computed(records, fields=_split_fields(F.col("record"))).select(
         *kept,
         "header",
@@ -66,9 +69,11 @@ def read_uniform_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return values.toDF(*rows.columns)
 
 
-def _split_blocks(content: Column) -> Column:
+def _split_blocks(content: Column, first_record: Column) -> Column:
+    """At least one block, even for a file without records."""
     blocks = F.regexp_extract_all(content, F.lit(rf"\G(?:{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+"), 0)
-    return F.when(F.octet_length(content) > LARGE_FILE_BYTES, blocks).otherwise(F.array(content))
+    is_large = (F.octet_length(content) > LARGE_FILE_BYTES) & (first_record != "")
+    return F.when(is_large, blocks).otherwise(F.array(content))
 
 
 def _split_records(block: Column) -> Column:

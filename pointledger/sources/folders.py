@@ -5,54 +5,78 @@ from pyspark.sql import functions as F
 
 from pointledger import filesystem
 from pointledger.datasets import DATASETS
-from pointledger.operators.frames import small_frame
+from pointledger.operators.frames import small_frame, stack
+from pointledger.session import scratch_folder
 
+# A file above this size is shared among tasks. The others are decoded by the task that reads them.
+OUTSIZED_BYTES = 1 << 20
+BATCH_BYTES = 32 << 30
+# By default a stream skips a new file whose date lies a week before the newest that it has seen.
+ANY_AGE = "36500d"
+
+_FILES = "path string, size bigint, content binary"
 _RUN_FOLDER = r"(?:^|/)run_id=([^/]*)/"
 _RUN_STAMP = r"\d{4}(?:-\d\d){5}"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_id, path, content` for every file under `folder`; `path` is relative to it.
+    """`file_id, path, size, content, spread` for every file under `folder`.
 
-    The id is a hash of the path, so a file keeps its id from run to run. As everywhere in Spark,
-    names that begin with `_` or `.` are hidden.
+    `path` is relative to the folder, and the id is its hash, so a file keeps its id from run to
+    run. A filter on anything but the content is applied before a file is opened. A hidden folder,
+    such as that of an unfinished write, is listed as one entry whose path ends in a slash.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return _identify(files.select("path", "content").unionByName(_empty_files(files)), folder)
+    return _identify(stack([_scanned(_listing(spark, folder), folder), _unscanned(spark, folder)]))
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """`read_folder` as a stream that picks up each file once, when it appears."""
+def watch_folder(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream that picks up each file once, when it appears, apart from `unscanned_files`."""
     files = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE)
         .load(folder)
     )
-    return _identify(files, folder)
+    return _identify(_scanned(files, folder))
+
+
+def unscanned_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of `read_folder` that Spark's own readers pass over: empty and hidden files."""
+    return _identify(_unscanned(spark, folder))
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_id, dataset, run_id, path, content` for the CSV files under `folder`.
+    """`read_folder` for the CSV files of a known dataset, as text, with `dataset` and `run_id`."""
+    without_byte_order_mark = F.regexp_replace(F.col("content").cast("string"), r"^﻿", "")
+    files = with_origin(read_folder(spark, folder)).where(is_data_file(".csv"))
+    return files.withColumn("content", without_byte_order_mark)
+
+
+def with_origin(files: DataFrame) -> DataFrame:
+    """Add the `file_id`, `dataset` and `run_id` that a relative `path` stands for.
 
     A file belongs to the dataset with whose name its path begins, in any case, as in
-    `loyalty/a.csv` or `Purchases_May.csv`; other files are ignored. Its run is that of a
-    `run_id=` folder, or else the run stamp in its path, or else empty.
+    `loyalty/a.csv` or `Purchases_May.csv`, or else to none. Its run is that of a `run_id=` folder,
+    or else the run stamp in its path, or else empty.
     """
     path = F.col("path")
     dataset = F.coalesce(*(F.when(F.lower(path).startswith(d.name), d.name) for d in DATASETS))
-    in_run_folder = F.when(
-        path.rlike(_RUN_FOLDER), _decoded(F.regexp_extract(path, _RUN_FOLDER, 1))
-    )
-    without_byte_order_mark = F.regexp_replace(F.col("content").cast("string"), r"^\uFEFF", "")
-    files = read_folder(spark, folder).where(path.endswith(".csv") & dataset.isNotNull())
-    return files.select(
-        "file_id",
-        dataset.alias("dataset"),
-        in_run_folder.otherwise(F.regexp_extract(path, _RUN_STAMP, 0)).alias("run_id"),
-        "path",
-        without_byte_order_mark.alias("content"),
-    )
+    run = F.when(path.rlike(_RUN_FOLDER), _decoded(F.regexp_extract(path, _RUN_FOLDER, 1)))
+    run = run.otherwise(F.regexp_extract(path, _RUN_STAMP, 0))
+    return files.withColumns({"file_id": F.xxhash64(path), "dataset": dataset, "run_id": run})
+
+
+def is_data_file(*suffixes: str) -> Column:
+    """Whether a row of `with_origin` is a file of a known dataset with one of the suffixes."""
+    suffix = F.regexp_extract("path", r"\.[^./]*\z", 0)
+    return suffix.isin(*suffixes) & F.col("dataset").isNotNull()
+
+
+def relative_path(spark: SparkSession, folder: str, uri: Column | None = None) -> Column:
+    """The path below `folder` of the file that a scanned row comes from, or of `uri`."""
+    prefix = filesystem.qualified(spark, folder).rstrip("/") + "/"
+    uri = F.regexp_replace(F.col("_metadata.file_path") if uri is None else uri, ":///", ":/")
+    return F.substr(_decoded(uri), F.lit(len(prefix) + 1))
 
 
 def _decoded(text: Column) -> Column:
@@ -60,16 +84,39 @@ def _decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists files of zero bytes but does not scan them, and they too must be reported."""
-    listed = small_frame(files.sparkSession, zip(files.inputFiles()), "uri string")
-    path = _decoded(F.regexp_replace("uri", ":///", ":/"))
-    unscanned = listed.select(path.alias("path")).join(files.select("path"), "path", "left_anti")
-    return unscanned.withColumn("content", F.lit(b""))
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
 
 
-def _identify(files: DataFrame, folder: str) -> DataFrame:
+def _scanned(files: DataFrame, folder: str) -> DataFrame:
     filesystem.require_visible_names(files.sparkSession, folder)
-    prefix = filesystem.qualified(files.sparkSession, folder).rstrip("/") + "/"
-    path = F.substr("path", F.lit(len(prefix) + 1))
-    return files.select(F.xxhash64(path).alias("file_id"), path.alias("path"), "content")
+    path = relative_path(files.sparkSession, folder)
+    return files.select(path.alias("path"), F.col("_metadata.file_size").alias("size"), "content")
+
+
+def _unscanned(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark lists files of zero bytes but does not scan them, and it does not list hidden ones."""
+    files = _listing(spark, folder)
+    listed = filesystem.input_files(files)
+    listed = listed.select(relative_path(spark, folder, F.col("uri")).alias("path"))
+    empty = listed.join(_scanned(files, folder), "path", "left_anti")
+    empty = empty.withColumns({"size": F.lit(0), "content": F.lit(b"")})
+    return stack([empty, _hidden_files(spark, folder)])
+
+
+def _hidden_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark opens no file whose name begins with `_` or `.`, so those are read from copies."""
+    entries = filesystem.hidden_entries(spark, folder)
+    rows = small_frame(spark, [(path, 0, b"") for path, size in entries if not size], _FILES)
+    if not (paths := [path for path, size in entries if size]):
+        return rows
+    copies = scratch_folder(spark)
+    for number, path in enumerate(paths):
+        filesystem.copy(spark, f"{folder}/{path}", f"{copies}/{number}")
+    original = F.lit(paths)[F.col("path").cast("int")]
+    return stack([rows, _scanned(_listing(spark, copies), copies).withColumn("path", original)])
+
+
+def _identify(files: DataFrame) -> DataFrame:
+    spread = F.col("size") > OUTSIZED_BYTES
+    return files.select(F.xxhash64("path").alias("file_id"), "*", spread.alias("spread"))

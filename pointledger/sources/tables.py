@@ -1,6 +1,8 @@
 """The Parquet tables that jobs start from, each stored as `<data_dir>/<name>.parquet`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointledger import filesystem
@@ -25,6 +27,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return filesystem.exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
@@ -36,22 +42,53 @@ def read_staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def read_raw(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    """Landed rows as text. A table too small to give every core a split is shared out by run."""
-    rows = read_table(spark, data_dir, f"raw_{dataset.name}")
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, "run_id") if 2 * rows.rdd.getNumPartitions() < cores else rows
+    """Landed rows as text."""
+    return read_table(spark, data_dir, f"raw_{dataset.name}")
 
 
 def read_workbook_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per file, from the folder's `workbooks` table or else from the folder itself."""
-    if not filesystem.exists(spark, table_path(input_dir, "workbooks")):
+    if not has_table(spark, input_dir, "workbooks"):
         return folders.read_folder(spark, str(input_dir))
-    return read_table(spark, input_dir, "workbooks")
+    return _packed_files(spark, input_dir, "workbooks")
 
 
-def read_csv_files(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+def read_csv_files(
+    spark: SparkSession, input_dir: str, name: str, run_id: str | None = None
+) -> DataFrame:
     """One row per CSV file of a known dataset, from the table `name` or else from the folder."""
-    if not filesystem.exists(spark, table_path(input_dir, name)):
-        return folders.read_csv_folder(spark, str(input_dir))
+    if not has_table(spark, input_dir, name):
+        return of_run(folders.read_csv_folder(spark, str(input_dir)), run_id)
+    return of_run(_packed_files(spark, input_dir, name).where(_has_known_dataset()), run_id)
+
+
+def list_files(
+    spark: SparkSession, input_dir: str, name: str, suffixes: Sequence[str] = (".csv",)
+) -> DataFrame:
+    """`run_id, path, ignored` for every file of the table `name`, or else of the folder.
+
+    The markers that Spark leaves in a folder it has written are no delivered files.
+    """
+    if has_table(spark, input_dir, name):
+        files, is_used = read_table(spark, input_dir, name), _has_known_dataset()
+    else:
+        files = folders.with_origin(folders.read_folder(spark, str(input_dir)))
+        files = files.where(~F.col("path").rlike(r"(^|/)_SUCCESS\z"))
+        is_used = folders.is_data_file(*suffixes)
+    return files.select("run_id", "path", (~is_used.eqNullSafe(True)).alias("ignored"))
+
+
+def of_run(rows: DataFrame, run_id: str | None) -> DataFrame:
+    """The rows of one run, or of all."""
+    return rows if run_id is None else rows.where(F.col("run_id") == run_id)
+
+
+def _has_known_dataset() -> Column:
+    return F.col("dataset").isin([dataset.name for dataset in DATASETS])
+
+
+def _packed_files(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Files are decoded where they are read, unless that would leave most cores idle."""
     files = read_table(spark, input_dir, name)
-    return files.where(F.col("dataset").isin([dataset.name for dataset in DATASETS]))
+    idle_cores = 2 * files.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    return files.withColumn("spread", F.lit(idle_cores))

@@ -46,15 +46,16 @@ def sheet_rows(files: DataFrame, sheet_names: Collection[str] | None = None) ->
     visible; later rows appear only if they hold a value. A file that is damaged anywhere gives
     just one row, which has no sheet and tells the cause in `damage`.
 
-    A workbook that would take up much of one core's part of the work is shared among tasks.
+    A large workbook that is marked `spread` is shared among several tasks.
     """
-    workbooks = files.where(is_workbook_path(F.col("path"))).select("file_id", "path", "content")
-    size, cores = F.length("content"), files.sparkSession.sparkContext.defaultParallelism
-    fair_size = workbooks.select(F.sum(size) / (4 * cores)).scalar()
-    shares = F.floor(size / F.greatest(fair_size, F.lit(LEAST_SHARE_BYTES))) + 1
-    pieces = workbooks.withColumn("shares", F.least(shares, F.lit(MOST_SHARES)))
-    pieces = pieces.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    return share_out(pieces, "share").mapInArrow(
+
+    def cut(rows: DataFrame) -> DataFrame:
+        by_size = F.least(F.floor(F.length("content") / LEAST_SHARE_BYTES) + 1, F.lit(MOST_SHARES))
+        shares = F.when(F.col("spread"), by_size).otherwise(1)
+        share = F.explode(F.sequence(F.lit(0), shares - 1)).alias("piece_no")
+        return rows.select("file_id", "path", "content", shares.alias("shares"), share)
+
+    return share_out(files.where(is_workbook_path(F.col("path"))), cut).mapInArrow(
         partial(_decode_files, sheet_names=sheet_names), from_arrow_schema(pa.schema(_SHEET_ROW))
     )
 
@@ -96,17 +97,19 @@ def _decode_file(
     try:
         workbook = xlsx.Workbook(content)
         for name in workbook.sheet_names:
+            if sheet_names is not None and name not in sheet_names:
+                workbook.check(name)
+                continue
             header, header_kinds = [], []
-            wanted = sheet_names is None or name in sheet_names
             for row_no, texts, kinds in workbook.rows(name, share, shares):
                 if row_no == 1:
                     header, header_kinds = texts, kinds
-                elif wanted:
+                else:
                     rows.append((file_id, path, name, row_no, header, texts, kinds, None))
                 if len(rows) >= _BATCH_ROWS:
                     chunks.append(pa.array(rows, _SHEET_ROW))
                     rows = []
-            if wanted and share == 0:
+            if share == 0:
                 rows.append((file_id, path, name, 1, header, header, header_kinds, None))
         return [*chunks, pa.array(rows, _SHEET_ROW)]
     except xlsx.DAMAGE as error:

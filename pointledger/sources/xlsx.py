@@ -64,6 +64,11 @@ class Workbook:
     def sheet_names(self) -> list[str]:
         return list(self._sheet_parts)
 
+    def check(self, sheet_name: str) -> None:
+        """Read a sheet only to see whether its XML is damaged."""
+        with self._archive.open(self._sheet_parts[sheet_name]) as stream:
+            expat.ParserCreate(namespace_separator="}").ParseFile(stream)
+
     def rows(self, sheet_name: str, share: int = 0, shares: int = 1) -> Iterator[Row]:
         """The number, texts and kinds of each row that has a value, with None for empty cells.
 

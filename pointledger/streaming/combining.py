@@ -4,25 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointledger.datasets import DATASETS, PURCHASES
-from pointledger.functions.times import ONE_HOUR, day_of, floor_hour
+from pointledger.functions.times import day_of, floor_hour
 from pointledger.operators import summary, timelines
 from pointledger.operators.frames import stack
-from pointledger.session import concurrently
-from pointledger.sinks.days import DAY, DayLog
+from pointledger.session import cached, concurrently
+from pointledger.sinks.day_log import DayLog
+from pointledger.sinks.days import DAY
 from pointledger.sinks.increments import KeyedTable
-from pointledger.sinks.lake import Lake
+from pointledger.sinks.lake import Lake, OutputRoot
 from pointledger.sinks.warehouse import SUMMARY_TABLE
-from pointledger.streaming.runner import Stream, each_batch, replay
+from pointledger.streaming.replay import replay
+from pointledger.streaming.runner import Stream, each_batch
 
 
-def stream_summary(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def stream_summary(spark: SparkSession, data_dir: str, output_root: OutputRoot = None) -> DataFrame:
     """Stream both staged tables into the hourly summary, correcting its figures as rows arrive."""
     lake = Lake(spark, output_root)
     return live_summary(*_replay_both(lake, data_dir), lake).catch_up()
 
 
 def stream_match_purchases(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Stream both staged tables, and tell for each purchase whether its loyalty row has arrived."""
     lake = Lake(spark, output_root)
@@ -30,7 +32,7 @@ def stream_match_purchases(
 
 
 def stream_earning_sessions(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Stream the staged loyalty rows into sessions, merging those that a late row bridges."""
     lake = Lake(spark, output_root)
@@ -91,25 +93,24 @@ def purchase_matching(loyalty: DataFrame, purchases: DataFrame, lake: Lake) -> S
 def live_sessions(loyalty: DataFrame, lake: Lake) -> Stream:
     """Keep sessions current as a ledger, in which a session is withdrawn by booking its negative.
 
-    A batch is merged with just those stored sessions that its users' new rows could reach.
+    The ledger keeps each day's part of a session, so a batch reads only the days of its own rows,
+    however old some of them are. Parts that meet at midnight are joined for the reader.
     """
     schema = timelines.hourly_spans(loyalty).schema
-    ledger = DayLog(lake.spark, lake.path("live/sessions"), schema, time_column="session_end")
+    ledger = DayLog(lake.spark, lake.path("live/sessions"), schema, time_column="session_start")
 
     def update(batch: DataFrame, number: int) -> None:
-        first_day = batch.agg(day_of(F.min("event_time")).cast("string")).first()[0]
-        if first_day is None:
-            return
-        # A session can end in the year 10000, whose days are written with a plus sign.
-        days = (day for day in ledger.days() if day >= first_day or day.startswith("+"))
-        history = ledger.read(days).where(F.col("batch") < number)
-        stored = _balance(_within_reach(history, batch))
-        merged = timelines.merge_spans(stack([stored, timelines.hourly_spans(batch)]))
-        withdrawn = stored.withColumns({name: -F.col(name) for name in ("loyalty_rows", "points")})
-        ledger.put(_balance(stack([withdrawn, merged])), number)
+        with cached(timelines.hourly_spans(batch).withColumn(DAY, day_of("session_start"))) as new:
+            days = ledger.days_of(new)
+            ledger.compact(days, before=number)
+            history = ledger.read(days).where(F.col("batch") < number)
+            stored = _balance(history.join(new, ["user_id", DAY], "left_semi"))
+            merged = timelines.merge_spans(stack([stored, new]), DAY)
+            withdrawn = stored.withColumns({n: -F.col(n) for n in ("loyalty_rows", "points")})
+            ledger.put(_balance(stack([withdrawn, merged])), number)
 
     writer = each_batch(loyalty, update, lake, "live/sessions")
-    return Stream([writer], lambda: _balance(ledger.read()))
+    return Stream([writer], lambda: timelines.merge_spans(_balance(ledger.read())))
 
 
 def _add_and_recall(log: DayLog, rows: DataFrame, number: int) -> DataFrame:
@@ -117,27 +118,16 @@ def _add_and_recall(log: DayLog, rows: DataFrame, number: int) -> DataFrame:
     with concurrently(log.spark) as start:
         start(log.put, rows, number)
         days = log.days_of(rows)
+    log.compact(days, before=number)
     return log.read(days)
 
 
-def _within_reach(sessions: DataFrame, loyalty: DataFrame) -> DataFrame:
-    """The sessions that touch the time from their user's first to last row in `loyalty`."""
-    reach = loyalty.groupBy(F.col("user_id").alias("user")).agg(
-        F.min("event_time").alias("since"), F.max("event_time").alias("until")
-    )
-    touches = [
-        F.col("user_id") == F.col("user"),
-        F.col("session_end") >= F.col("since"),
-        F.col("session_start") <= F.col("until") + F.lit(ONE_HOUR),
-    ]
-    return sessions.join(reach, touches, "left_semi")
-
-
 def _balance(bookings: DataFrame) -> DataFrame:
     return (
         bookings.groupBy("user_id", "session_start", "session_end")
         .agg(F.sum("loyalty_rows").alias("loyalty_rows"), F.sum("points").alias("points"))
         .where(F.col("loyalty_rows") != 0)
+        .withColumn(DAY, day_of("session_start"))
     )
 
 

@@ -3,34 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointledger import filesystem
 from pointledger.datasets import DATASETS, LOYALTY, PURCHASES, Dataset
 from pointledger.operators import cleaning, headers
 from pointledger.operators.frames import for_each_dataset, stack
 from pointledger.session import cached, concurrently
 from pointledger.sinks.increments import IncrementalTable
-from pointledger.sinks.lake import Lake
-from pointledger.sources import folders, workbooks
-from pointledger.sources.tables import table_path
-from pointledger.streaming.runner import Stream, append, each_batch, replay, sightings
+from pointledger.sinks.lake import Lake, OutputRoot
+from pointledger.sources import workbooks
+from pointledger.sources.tables import has_table
+from pointledger.streaming.replay import replay, watch
+from pointledger.streaming.runner import Stream, append, by_key, each_batch, sightings
 
 _UNUSED_INPUT = "file_id bigint, path string, sheet_name string, problem string, detail string"
 
 
 def stream_workbook_landing(
-    spark: SparkSession, input_dir: str, output_root: str | None = None
+    spark: SparkSession, input_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Land and check the workbooks that arrived since the last call, and count rows per file."""
     lake = Lake(spark, output_root)
-    if filesystem.exists(spark, table_path(input_dir, "workbooks")):
+    if has_table(spark, input_dir, "workbooks"):
         files = replay(lake, input_dir, "workbooks")
     else:
-        files = folders.watch_folder(spark, str(input_dir))
+        files = watch(lake, str(input_dir))
     return workbook_landing(files, lake).catch_up()
 
 
 def stream_clean_loyalty(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Clean the landed loyalty rows as a stream, and return clean rows and rejects together."""
     lake = Lake(spark, output_root)
@@ -38,7 +38,7 @@ def stream_clean_loyalty(
 
 
 def stream_dedup_purchases(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Clean the landed purchases as a stream, passing each on once however late it is resent."""
     lake = Lake(spark, output_root)
@@ -107,7 +107,7 @@ def purchase_cleaning(raw: DataFrame, lake: Lake) -> Stream:
     table = lake.increments("processed/purchases", cleaning.clean_schema(PURCHASES))
 
     def store(batch: DataFrame, number: int) -> None:
-        table.put(batch.where("is_new"), number)
+        table.put(by_key(batch, PURCHASES.columns).where("is_new"), number)
 
     writer = each_batch(seen, store, lake, "processed/purchases")
     first_occurrences = Stream([writer], lambda: table.read().select(*PURCHASES.columns))

@@ -1,6 +1,5 @@
-"""Starting streams, giving them restartable outputs, and replaying stored tables into them."""
+"""Starting streams, and giving them restartable outputs."""
 
-import math
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -9,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pointledger import filesystem
+from pointledger.operators.frames import stack
 from pointledger.sinks.increments import KeyedTable
 from pointledger.sinks.lake import Lake
-from pointledger.sources.tables import read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -66,32 +64,19 @@ def each_batch(
 
 
 def sightings(rows: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:
-    """A streaming aggregate whose `is_new` is true only in the batch in which a key first occurs.
+    """Each key's running `totals`, and beside them the key of every arriving row.
 
-    In a stream the current time is that of the batch, and stays the same when the batch is run
-    again. Unlike `dropDuplicates`, an aggregation merges copies before the shuffle.
+    Unlike `dropDuplicates`, this merges copies before any shuffle. `by_key` reads a batch of it.
     """
-    groups = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*key)
-    return groups.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *totals)
+    running = rows.groupBy(*key).agg(F.count("*").alias("seen"), *totals)
+    return stack([running, rows.select(*key)])
 
 
-def replay(lake: Lake, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about `batches` batches, to backfill a streaming job.
-
-    A table of many files is read where it lies. One of few is first cut into files, roughly in
-    order of arrival, which a restart finds again.
-    """
-    spark = lake.spark
-    rows = read_table(spark, data_dir, table)
-    path, copy = table_path(data_dir, table), lake.path("replay", table)
-    if len(rows.inputFiles()) < batches or filesystem.exists(spark, copy):
-        if not filesystem.is_complete(spark, copy):
-            pieces = batches * spark.sparkContext.defaultParallelism
-            rows.repartitionByRange(pieces, rows.columns[0]).write.parquet(copy, mode="overwrite")
-        path, rows = copy, spark.read.schema(rows.schema).parquet(copy)
-    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+def by_key(batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key of a batch of `sightings`. It `is_new` if all its rows came in this batch."""
+    totals = (F.max(name).alias(name) for name in batch.columns if name not in key)
+    is_new = F.max("seen") == F.count_if(F.col("seen").isNull())
+    return batch.groupBy(*key).agg(is_new.alias("is_new"), *totals)
 
 
 def _checkpointed(rows: DataFrame, lake: Lake, name: str) -> DataStreamWriter:

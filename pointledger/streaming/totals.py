@@ -10,15 +10,16 @@ from pointledger.functions.money import as_money, mean_price, or_zero, total
 from pointledger.functions.times import ONE_HOUR, floor_hour
 from pointledger.operators import cleaning, staging, timelines
 from pointledger.sinks.increments import KeyedTable
-from pointledger.sinks.lake import Lake
-from pointledger.streaming.runner import Stream, append, each_batch, replay, sightings, upsert
+from pointledger.sinks.lake import Lake, OutputRoot
+from pointledger.streaming.replay import replay
+from pointledger.streaming.runner import Stream, append, by_key, each_batch, sightings, upsert
 
 _HOURLY_SALES = """hour_start timestamp_ntz, purchases bigint, payers bigint,
     revenue decimal(38,2), avg_revenue decimal(10,2)"""
 
 
 def stream_hourly_revenue(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Stream the staged purchases into purchases, payers and revenue per hour."""
     lake = Lake(spark, output_root)
@@ -26,7 +27,7 @@ def stream_hourly_revenue(
 
 
 def stream_points_with_cutoff(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Stream landed loyalty rows into points per hour and country; hours close after three days."""
     lake = Lake(spark, output_root)
@@ -34,7 +35,7 @@ def stream_points_with_cutoff(
 
 
 def stream_user_points(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
     """Stream the staged loyalty rows into each user's point balance and current country."""
     lake = Lake(spark, output_root)
@@ -53,12 +54,13 @@ def hourly_revenue(purchases: DataFrame, lake: Lake) -> Stream:
         "revenue",
     )
     sums = F.count("*").alias("purchases"), F.sum("revenue").alias("revenue")
-    groups = sightings(sales, ["hour_start", "payer"], *sums)
+    key = ["hour_start", "payer"]
+    groups = sightings(sales, key, *sums)
     hours = KeyedTable(lake.increments("live/hourly_revenue", _HOURLY_SALES), ["hour_start"])
 
     def update(batch: DataFrame, number: int) -> None:
         is_total = F.col("payer").isNull()
-        changed = batch.groupBy("hour_start").agg(
+        changed = by_key(batch, key).groupBy("hour_start").agg(
             F.max(F.when(is_total, F.col("purchases"))).alias("purchases"),
             as_money(F.max(F.when(is_total, F.col("revenue")))).alias("revenue"),
             F.count_if(~is_total & F.col("is_new")).alias("new_payers"),
@@ -79,6 +81,7 @@ def points_with_cutoff(
     """Keep hourly points current, counting apart and diverting the rows that land after `open_for`.
 
     Lateness goes by a row's own `landed_at`. A watermark would make it depend on reading order.
+    Rows that are rejected or too large to stage go to the error zone with their reason.
     """
     hour, late, points = F.col("hour_start"), F.col("late"), F.col("total_lp_earned")
     rows = (
@@ -92,11 +95,10 @@ def points_with_cutoff(
         F.count_if(late).alias("late_rows"),
         total(F.when(late, points)).alias("late_points"),
     )
-    diverted = append(
-        rows.where(late).drop("hour_start", "late"), lake, "error/late/loyalty"
-    )
+    diverted = append(rows.where(late).drop("hour_start", "late"), lake, "error/late/loyalty")
+    quarantined = append(staging.quarantine(raw, LOYALTY), lake, "error/unstaged/loyalty")
     hours = upsert(totals, ["hour_start", "country"], lake, "live/hourly_points")
-    return hours.along_with(diverted)
+    return hours.along_with(diverted).along_with(quarantined)
 
 
 def user_points(loyalty: DataFrame, lake: Lake) -> Stream:

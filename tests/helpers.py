@@ -50,8 +50,9 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                database.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = database.sql(sql)
         return result.columns, result.fetchall()
 

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from pointledger.sinks.days import DayLog
+from pointledger.sinks.day_log import DayLog
 from pointledger.sinks.increments import IncrementalTable
 from pointledger.sinks.lake import Lake
 from pointledger.sources.tables import SCHEMAS
