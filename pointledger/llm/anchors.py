@@ -5,13 +5,18 @@ minimizer; Roberts et al., 2004). Equal windows have equal anchors. A window who
 no other document is therefore unique, and all others are sent to the cell of their anchor's first
 occurrence. No repeat is lost, and since neighbouring anchors tend to have neighbouring first
 occurrences, copied text travels in long passages rather than window by window.
+
+Any rule that gives one anchor one cell would do. The anchors that a sample shows to be hot get
+their cell beforehand, so their occurrences never have to meet in one task.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pointledger.llm.arrays import GOLDEN_RATIO, mix, over_runs, ranges, run_numbers, run_offsets
 from pointledger.llm.batches import (
@@ -24,11 +29,12 @@ from pointledger.llm.batches import (
     unpack,
 )
 from pointledger.llm.frames import shard_count, total
+from pointledger.llm.storage import store
 
 # Windows that start at `start` and the following bytes of a document, with their anchor or cell.
 # An anchor is known by its shard and 32 more bits; a collision only adds a candidate.
 _WINDOWS = [("row_no", "<i8"), ("start", "<i4"), ("windows", "<i4")]
-_ANCHORED = np.dtype([("anchor", "<u4"), *_WINDOWS])
+_ANCHORED = np.dtype([("anchor", "<i4"), *_WINDOWS])
 _ROUTED = np.dtype([("cell", "<i8"), *_WINDOWS])
 
 _CHUNK_BYTES = 8 << 20
@@ -37,21 +43,33 @@ _TEXT_BYTES_PER_SHARD = 8 << 20
 _CELL_SPAN = 1024
 _PASSAGE_WINDOWS = 2048
 
+_LEAST_SAMPLING_STEP = 20
+_MOST_SAMPLED_BYTES = 4 << 30
+_HOT_FROM = 8
+_MOST_HOT_ANCHORS = 100_000
+
 
 def candidate_passages(texts: DataFrame, window: int) -> DataFrame:
     """`row_no, start, length, cell` for `texts`, which have `row_no, text, n_bytes`.
 
     Any two equal windows of different rows lie in passages of one cell.
     """
-    shards = shard_count(texts.sparkSession, total(texts, "n_bytes"), _TEXT_BYTES_PER_SHARD)
+    n_bytes = total(texts, "n_bytes")
+    shards = shard_count(texts.sparkSession, n_bytes, _TEXT_BYTES_PER_SHARD)
+    hot_anchors, hot_cells = _hot_anchors(texts, n_bytes, window)
 
     def by_anchor(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", _CHUNK_BYTES):
-            parts = [_anchored(part, window) for part in chunks([chunk], "text", _CACHE_BYTES)]
-            yield from scatter(*map(np.concatenate, zip(*parts)), shards).to_batches()
+        hot = pd.Index(hot_anchors)
+        for found, hashes in _anchored_chunks(batches, window):
+            is_hot = hot.get_indexer(found["anchor"]) >= 0
+            hashes[is_hot] = mix(found["row_no"][is_hot])
+            yield from scatter(found, hashes, shards).to_batches()
 
     def by_document(shard: pa.Table) -> pa.Table:
-        routed = _route_shared(unpack(shard, _ANCHORED))
+        found = unpack(shard, _ANCHORED)
+        hot = pd.Index(hot_anchors).get_indexer(found["anchor"])
+        known = _routed(found[hot >= 0], hot_cells[hot[hot >= 0]])
+        routed = np.concatenate([known, _routed(*_shared(found[hot < 0]))])
         return scatter(routed, mix(routed["row_no"]), shards)
 
     def as_passages(shard: pa.Table) -> pa.Table:
@@ -67,6 +85,33 @@ def candidate_passages(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _hot_anchors(texts: DataFrame, n_bytes: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest anchors of a sample, at most `_MOST_HOT_ANCHORS`, and a cell for each."""
+
+    def as_rows(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for found, _ in _anchored_chunks(batches, window):
+            yield pa.record_batch({name: found[name] for name in ("anchor", "row_no", "start")})
+
+    one_in = max(_LEAST_SAMPLING_STEP, n_bytes // _MOST_SAMPLED_BYTES)
+    hot = (
+        texts.where(F.pmod(F.xxhash64("row_no"), one_in) == 0)
+        .mapInArrow(as_rows, "anchor int, row_no bigint, start int")
+        .groupBy("anchor")
+        .agg(F.count("*").alias("n"), F.min("row_no"), F.min_by("start", "row_no"))
+        .where(F.col("n") >= _HOT_FROM)
+        .orderBy(F.desc("n"))
+        .limit(_MOST_HOT_ANCHORS)
+    )
+    anchors, _, rows, starts = (column.to_numpy() for column in store(hot).toArrow().columns)
+    return anchors, _cell(rows, starts)
+
+
+def _anchored_chunks(batches: Batches, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        parts = [_anchored(part, window) for part in chunks([chunk], "text", _CACHE_BYTES)]
+        yield tuple(map(np.concatenate, zip(*parts)))
+
+
 def _anchored(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
     """A record for each run of windows with one anchor, and the anchor's hash."""
     data, offsets = bytes_of(batch["text"])
@@ -115,18 +160,25 @@ def _sliding(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _route_shared(anchored: np.ndarray) -> np.ndarray:
-    """Keep the anchors of several documents, and name each one's cell after its first place."""
+def _shared(anchored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The records whose anchor is in several documents, and the cell of its first place."""
     keys = np.sort(anchored["anchor"].astype(np.int64) << 31 | np.arange(len(anchored)))
     sizes = np.diff(run_offsets(keys >> 31))
     repeated = anchored.take(keys[np.repeat(sizes > 1, sizes)] & (1 << 31) - 1)
     runs, rows = run_offsets(repeated["anchor"]), repeated["row_no"]
     first_row = over_runs(np.minimum, rows, runs)
     starts = np.where(rows == first_row, repeated["start"], np.iinfo(np.int32).max)
-    spans = over_runs(np.minimum, starts, runs) // _CELL_SPAN
-    cells = mix(first_row).view(np.int64) + spans
-    routed = records(_ROUTED, cell=cells, **{name: repeated[name] for name, _ in _WINDOWS})
-    return routed[over_runs(np.maximum, rows, runs) != first_row]
+    cells = _cell(first_row, over_runs(np.minimum, starts, runs))
+    is_shared = over_runs(np.maximum, rows, runs) != first_row
+    return repeated[is_shared], cells[is_shared]
+
+
+def _cell(row_no: np.ndarray, start: np.ndarray) -> np.ndarray:
+    return mix(row_no).view(np.int64) + start // _CELL_SPAN
+
+
+def _routed(anchored: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    return records(_ROUTED, cell=cells, **{name: anchored[name] for name, _ in _WINDOWS})
 
 
 def _join_neighbours(routed: np.ndarray, window: int) -> pa.Table:

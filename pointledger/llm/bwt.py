@@ -9,10 +9,14 @@ all that finding repeats of that length takes.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 
-from pointledger.llm.arrays import offsets_of
+from pointledger.llm.arrays import offsets_of, run_offsets
+
+# No index is ever out of range, and wrapping is cheaper than checking that.
+_take = partial(np.take, mode="wrap")
 
 
 def transform(shard: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,18 +54,20 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     preceding = np.concatenate(transforms)
     bases = offsets_of([len(shard) for shard in transforms])
     step_back = np.concatenate([_last_to_first(t) + base for t, base in zip(transforms, bases)])
+    buckets = run_offsets(np.sort(preceding, kind="stable"))[:-1]
 
     rows = np.arange(len(preceding))
     blocks = np.zeros(len(rows), np.int32)
     common = np.zeros(len(rows), np.min_scalar_type(depth))
     opens_block = np.ones(len(rows), bool)
     for _ in range(depth):
-        symbols = preceding.take(rows)
-        moves = symbols.argsort(kind="stable")
-        rows, symbols, blocks = step_back.take(rows).take(moves), symbols[moves], blocks[moves]
-        opens_block[1:] = (symbols[1:] != symbols[:-1]) | (blocks[1:] != blocks[:-1])
+        moves = _take(preceding, rows).argsort(kind="stable")
+        rows, blocks = _take(_take(step_back, rows), moves), _take(blocks, moves)
+        opens_block[1:] = blocks[1:] != blocks[:-1]
+        opens_block[buckets] = True
         common += ~opens_block
-        blocks = np.cumsum(opens_block, dtype=np.int32)
+        blocks[:] = opens_block
+        blocks.cumsum(out=blocks)
         if blocks[-1] == len(rows):
             break
     return rows, common

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pointledger.llm import bwt
 from pointledger.llm.anchors import candidate_passages
-from pointledger.llm.arrays import over_runs, ranges, run_offsets
+from pointledger.llm.arrays import offsets_of, over_runs, ranges, run_offsets
 from pointledger.llm.batches import Batches, bytes_of, chunks, lists, structs, whole_groups
 from pointledger.llm.frames import clustered, unwrap, wrap
 from pointledger.llm.storage import Scratch, store
@@ -28,6 +28,7 @@ _LAST = np.iinfo(np.int64).max
 _SHARD_BYTES = 28 << 10
 _MERGE_BYTES = 56 << 10
 _SPANS = "array<struct<start: bigint, stop: bigint>>"
+_SPAN_LISTS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 _PASSAGES = "row_no bigint, rank bigint, start int, length int, cell bigint, passage binary"
 _VERDICTS = f"cell bigint, digest binary, first_rank bigint, spans {_SPANS}"
 
@@ -115,13 +116,17 @@ def _judge(passages: DataFrame, window: int, cell_bytes: int, scratch: Scratch)
 
 
 def _judge_cells(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
+    """Merge several cells at a time. A passage that is alone in its cell has no one to lose to."""
     for batch in whole_groups(batches, "cell"):
-        cells = run_offsets(batch["cell"].to_numpy())
-        cell_starts = over_runs(np.minimum, bytes_of(batch["passage"])[1][:-1], cells)
+        sizes = np.diff(run_offsets(batch["cell"].to_numpy()))
+        alone, shared = (batch.filter(np.repeat(kind, sizes)) for kind in (sizes == 1, sizes > 1))
+        starts = bytes_of(shared["passage"])[1][:-1]
+        cell_starts = over_runs(np.minimum, starts, offsets_of(sizes[sizes > 1]))
         merges = pairwise(run_offsets(cell_starts // _MERGE_BYTES))
-        spans = [_lost_spans(batch.slice(start, stop - start), window) for start, stop in merges]
-        keys = batch.select(["cell", "digest", "first_rank"])
-        yield keys.append_column("spans", pa.concat_arrays(spans))
+        spans = [_lost_spans(shared[start:stop], window) for start, stop in merges]
+        spans = pa.concat_arrays([*spans, pa.nulls(len(alone), _SPAN_LISTS)])
+        keys = pa.concat_batches([shared, alone]).select(["cell", "digest", "first_rank"])
+        yield keys.append_column("spans", spans)
 
 
 def _lost_spans(passages: pa.RecordBatch, window: int) -> pa.Array:

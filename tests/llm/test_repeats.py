@@ -1,6 +1,5 @@
 import os
 import random
-import re
 from collections import Counter
 
 import numpy as np
@@ -8,25 +7,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pointledger.llm import bwt
+from pointledger.llm import anchors, bwt
 from pointledger.llm.repeats import find_repeats, remove_repeats
-from tests.llm.corpora import ODD_TEXTS, assert_clashes_kept, documents, edited, prose, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashes_kept,
+    documents,
+    edited,
+    plain_repeats,
+    prose,
+    with_clashes,
+)
 
-
-def plain_repeats(rows, window):
-    """`doc_id, spans, kept` from a dictionary of all windows."""
-    texts = [(float("inf") if n is None else n, (text or "").encode()) for n, text in rows]
-    first = {}
-    for rank, data in sorted(texts):
-        for at in range(len(data) - window + 1):
-            first.setdefault(data[at : at + window], rank)
-    for (doc_id, _), (rank, data) in zip(rows, texts):
-        marks = bytearray(len(data))
-        for at in range(len(data) - window + 1):
-            if first[data[at : at + window]] < rank:
-                marks[at : at + window] = b"x" * window
-        spans = tuple(run.span() for run in re.finditer(b"x+", marks))
-        yield doc_id, spans, bytes(byte for byte, mark in zip(data, marks) if not mark)
+SHARDS = st.lists(st.text("ab\0", min_size=1, max_size=60), min_size=1, max_size=4)
 
 
 def assert_plain(spark, rows, window, **options):
@@ -38,7 +31,7 @@ def assert_plain(spark, rows, window, **options):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.text("ab\0", min_size=1, max_size=60), min_size=1, max_size=4), st.integers(1, 25))
+@given(SHARDS, st.integers(1, 25))
 def test_merge_equals_sorting_all_rotations(shards, depth):
     built = [bwt.transform(np.frombuffer(shard.encode(), np.uint8), depth) for shard in shards]
     prefixes = [(s * 26)[at : at + depth] for s, (_, starts) in zip(shards, built) for at in starts]
@@ -52,15 +45,25 @@ def test_merge_equals_sorting_all_rotations(shards, depth):
 def test_copies_passages_and_odd_rows(spark, cell_bytes):
     chance = random.Random(3)
     passage, long = prose(chance, 60, "de"), prose(chance, 30_000)
-    texts = [f"{prose(chance, chance.randint(0, 40))} {passage} {prose(chance, 9)}" for _ in range(30)]
+    texts = [f"{prose(chance, lead_in)} {passage} {prose(chance, 9)}" for lead_in in range(30)]
     texts += [long, edited(chance, long, 200), long[70_001:140_000], *ODD_TEXTS, *ODD_TEXTS]
-    texts += [(own := prose(chance, 30, "es")) + own, "x" * 49, "x" * 50, passage[:30], passage[30:60]]
+    texts += [prose(chance, 30, "es") * 2, "x" * 49, "x" * 50, passage[:30], passage[30:60]]
     chance.shuffle(texts)
     alone = prose(chance, 40, "es")
     rows = [*enumerate(texts, -5), (900, alone), (900, alone), (900, passage), (None, alone)]
     assert_plain(spark, rows, 50, cell_bytes=cell_bytes)
 
 
+def test_hot_anchors_are_routed_without_meeting(spark, monkeypatch):
+    found, sample = [], anchors._hot_anchors
+    monkeypatch.setattr(anchors, "_hot_anchors", lambda *a: found.append(sample(*a)) or found[0])
+    chance = random.Random(4)
+    common = prose(chance, 50)
+    rows = [(n, edited(chance, common, n % 3) + prose(chance, n % 5)) for n in range(900)]
+    assert_plain(spark, rows, 50)
+    assert len(found[0][0]) > 10
+
+
 @pytest.mark.parametrize("window", [1, 11])
 def test_random_texts_full_of_overlaps(spark, window):
     chance = random.Random(window)
