@@ -5,17 +5,21 @@ distinct stretches are encoded. The ids are those that `tokenizers` gives for ea
 """
 
 import json
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 
 from pointledger.llm.arrays import offsets_of, ranges, run_sums
 from pointledger.llm.batches import binaries, bytes_of
 
-# How the byte-level pre-tokenizer splits a text.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level pre-tokenizer splits a text. A run of white space also leaves its last
+# character to what follows; as part of the one pattern, that would overflow on very long runs.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+_LAST_SPACE = r"(?<=\p{WSpace})(?=\p{WSpace}(?!%s)\P{WSpace})"
 # Stands between stretches while they are encoded. It holds a cut, so no stretch can contain it.
 _SEPARATOR = "! !"
 # The bytes that a vocabulary writes as themselves. The others are numbered from U+0100 on.
@@ -34,12 +38,11 @@ class ByteBpe:
         ranks = {_token_bytes(token): n for token, n in vocabulary.items() if token not in added}
         self.size = max([*ranks.values(), *added.values()]) + 1
         self.id_type = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
+        special = added | {_SEPARATOR: self.size}
         self._encoding = tiktoken.Encoding(
-            Path(path).name,
-            pat_str=_SPLIT,
-            mergeable_ranks=ranks,
-            special_tokens=added | {_SEPARATOR: self.size},
+            Path(path).name, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special
         )
+        self._last_space = regex.compile(_LAST_SPACE % "|".join(map(regex.escape, special)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and how many each has. Null is empty."""
@@ -53,7 +56,8 @@ class ByteBpe:
         stretches = binaries(data, cuts).dictionary_encode()
 
         joined = _SEPARATOR.encode().join([*stretches.dictionary.to_numpy(False), b""]).decode()
-        ids = self._encoding.encode_to_numpy(joined, allowed_special="all")
+        encode = partial(self._encoding.encode_to_numpy, allowed_special="all")
+        ids = np.concatenate([*map(encode, self._last_space.split(joined))])
         counts = np.diff(np.flatnonzero(ids == self.size), prepend=-1) - 1
         which = stretches.indices.to_numpy()
         starts, counts = offsets_of(counts + 1)[which], counts[which]

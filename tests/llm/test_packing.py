@@ -5,7 +5,7 @@ from itertools import pairwise, product
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,12 +37,18 @@ def byte_bpe(tokenizer_file):
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3)).map("".join), min_size=1))
+@example(["\n\n<|endoftext|>", "a \n\n!", " !", "a  ", "é\u00a0 \u00a0é"])
 def test_ids_are_those_of_the_tokenizer(byte_bpe, plain_ids, texts):
     ids, counts = byte_bpe.encode(pa.array(texts))
     found = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
     assert found == [plain_ids(text) for text in texts]
 
 
+def test_a_very_long_run_of_white_space(byte_bpe, plain_ids):
+    text = "a" + "\n" * 1_200_001 + "b"
+    assert byte_bpe.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteBpe(queries.tokenizer_path("word_bpe_49k.json"))
