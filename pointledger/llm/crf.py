@@ -3,6 +3,8 @@
 Sequences lie back to back in one array of scores, with a row per word and a column per label.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from pointledger.llm.arrays import offsets_of, ranges
@@ -44,18 +46,18 @@ def _messages(
     edges = offsets_of(reaching)
     ranks = np.argsort(np.argsort(-lengths, kind="stable"))
     slots = edges[ranges(0, lengths)] + np.repeat(ranks, lengths)
-    edges = edges.tolist()
-    steps = [
-        (slice(previous, previous + stop - start), slice(start, stop))
-        for previous, start, stop in zip(edges, edges[1:], edges[2:])
-    ]
+
+    def steps(positions: range) -> Iterator[tuple[slice, slice]]:
+        for position in positions:
+            previous, start, stop = edges[position - 1 : position + 2].tolist()
+            yield slice(previous, previous + stop - start), slice(start, stop)
 
     forward = np.empty_like(potentials)
     forward[slots] = potentials
     backward = np.ones_like(potentials)
-    for before, now in reversed(steps):
+    for before, now in steps(range(len(reaching) - 1, 0, -1)):
         backward[before] = _normalised((backward[now] * forward[now]) @ moves.T)
-    for before, now in steps:
+    for before, now in steps(range(1, len(reaching))):
         forward[now] = _normalised((forward[before] @ moves) * forward[now])
     forward = forward.take(slots, axis=0)
     return forward, backward.take(slots, axis=0)

@@ -1,6 +1,6 @@
 """Cross-polytope hashing (Andoni et al., "Practical and Optimal LSH for Angular Distance", 2015).
 
-A unit vector is rotated at random and named after the signed axis nearest to it. Three rounds of
+A unit vector is rotated at random and named after the signed axis nearest to it. Three passes of
 random signs and a fast Hadamard transform stand in for the rotation, in d log d steps.
 """
 
