@@ -89,9 +89,12 @@ def structs(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.record_batch(fields).to_struct_array()
 
 
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Cut the range of 64-bit hashes into equal parts, so that sorted hashes stay in order."""
-    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+def deal(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that groups 64-bit hashes by shard, and their shards in that order."""
+    shard = (hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    shard = shard.astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    return order, shard[order].astype(np.int64)
 
 
 def packed_columns(layout: np.dtype) -> str:
@@ -104,12 +107,9 @@ def scatter(records: np.ndarray, hashes: np.ndarray, shards: int) -> pa.Table:
 
     There are about as many records as words. Packing them spares Spark the cost of a row for each.
     """
-    shard = shard_of(hashes, shards)
-    if np.any(shard[1:] < shard[:-1]):
-        order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-        shard, records = shard[order], records.take(order)
+    order, shard = deal(hashes, shards)
     offsets = run_offsets(shard)
-    return pa.table({"shard": shard[offsets[:-1]]} | pack(records, offsets))
+    return pa.table({"shard": shard[offsets[:-1]]} | pack(records.take(order), offsets))
 
 
 def pack(records: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:

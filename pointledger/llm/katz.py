@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ from pointledger.session import scratch_folder
 # The baseline that `score_documents` reports is a unigram model with this added to every count.
 BASELINE_PRIOR = 0.1
 
-_TRAINING_BYTES_PER_SHARD = 8 << 20
-_SCORED_TOKENS_PER_SHARD = 500_000
+_TRAINING_BYTES_PER_SHARD = 4 << 20
+_SCORED_TOKENS_PER_SHARD = 250_000
 _COUNT = ("count", "<i8")
 _MASSES = (("freed", "<f8"), ("lower", "<f8"))
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -77,36 +78,47 @@ class KatzModel:
     def discounted(self, counts: np.ndarray, size: int) -> np.ndarray:
         return counts * np.take(self.discounts[size - 1], counts, mode="clip")
 
-    def log_probabilities(self, grams: np.ndarray, entries: ngrams.Entries) -> np.ndarray:
+    def log_probabilities(self, entries: ngrams.Entries) -> np.ndarray:
         """The log10 probability of the last word of each n-gram after the words before it."""
-        size = grams.shape[1]
-        counts = entries(grams, "count")
-        seen = (counts > 0) & (grams[:, 0] != ngrams.NOTHING)
+        rows, size = entries.grams.shape
+        return self._back_off(entries, size, np.arange(rows))
+
+    def _back_off(self, entries: ngrams.Entries, size: int, rows: np.ndarray) -> np.ndarray:
+        counts = entries.counts(size, rows)
+        seen = counts > 0
         if size == 1:
             totals, backed_off = self.unigram_total, math.log10(self.unknown_probability)
         else:
-            totals, unseen = entries(grams[:, :-1], "total")[seen], grams[~seen]
-            shorter = self.log_probabilities(unseen[:, 1:], entries)
-            backed_off = entries(unseen[:, :-1], "log_backoff") + shorter
-        result = np.empty(len(grams))
+            totals = entries.of_context(size, "total", rows[seen])
+            weights = entries.of_context(size, "log_backoff", rows[~seen])
+            backed_off = weights + self._back_off(entries, size - 1, rows[~seen])
+        result = np.empty(len(rows))
         result[seen] = np.log10(self.discounted(counts[seen], size) / totals)
         result[~seen] = backed_off
         return result
 
 
 def train_katz(
-    documents: DataFrame, order: int = 2, reliable_above: int = 5, folder: str | None = None
+    documents: DataFrame,
+    order: int = 2,
+    reliable_above: int = 5,
+    folder: str | None = None,
+    scored_bytes: int = 0,
 ) -> KatzModel:
     """Count all n-grams of `text` up to `order`, and store the model in the new `folder`.
 
-    Counts above `reliable_above` are not discounted. A null text is empty and so only an end.
-    Repeated rows count as often as they occur. Without any row, every token is unknown and has
-    the probability 1. Columns other than `text` are ignored.
+    Counts above `reliable_above` are not discounted. If the model is to score far more text than
+    it learns from, `scored_bytes` gives it enough shards to do that in few passes.
+
+    A null text is empty and so only an end, and long texts count whole. Repeated rows count as
+    often as they occur. Without any row, every token is unknown and has the probability 1. Columns
+    other than `text` are ignored.
     """
     spark = documents.sparkSession
     folder, buckets = folder or scratch_folder(spark), bucket_count(spark)
     texts = ngrams.id_and_text(documents.select(F.lit(0).alias("doc_id"), "text"))
-    shards = shard_count(spark, total(texts, F.octet_length("text")), _TRAINING_BYTES_PER_SHARD)
+    n_bytes = max(total(texts, F.octet_length("text")), scored_bytes)
+    shards = shard_count(spark, n_bytes, _TRAINING_BYTES_PER_SHARD)
     with Scratch(spark) as scratch:
         counts = {}
         for size in range(order, 0, -1):
@@ -147,16 +159,16 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     def grams(block: pa.Table) -> np.ndarray:
         return ngrams.block_grams(block, model.order)
 
-    def score(block: pa.Table, rows: np.ndarray, entries: ngrams.Entries) -> pa.Table:
+    def score(block: pa.Table, entries: ngrams.Entries) -> pa.Table:
         lengths = block["lengths"][0].values.to_numpy()
-        counts = entries(rows[:, -1:], "count")
+        counts = entries.counts(size=1)
         smoothed_total = model.tokens + BASELINE_PRIOR * (model.vocabulary + 1)
         columns = {
             "doc_id": block["doc_ids"][0].values,
             "n_tokens": lengths,
             "n_known": run_sums(counts > 0, lengths),
             "base_score": run_sums(np.log10((counts + BASELINE_PRIOR) / smoothed_total), lengths),
-            "score": run_sums(model.log_probabilities(rows, entries), lengths),
+            "score": run_sums(model.log_probabilities(entries), lengths),
         }
         return pa.table(columns)
 
@@ -165,12 +177,9 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     with Scratch(spark) as scratch:
         blocks = ngrams.text_blocks(documents)
         blocks = store_bucketed(blocks, scratch.new_folder(), "shard", bucket_count(spark))
-        tokens = total(blocks.select(F.explode("lengths").alias("length")), "length")
-        passes = tokens // (model.shards * _SCORED_TOKENS_PER_SHARD) + 1
-        parts = (blocks.where(F.pmod(F.xxhash64("shard"), passes) == n) for n in range(passes))
         scores = (
             store(ngrams.with_entries(part, tables, model.shards, grams, score, _SCORES))
-            for part in parts
+            for part in _passes(blocks, model.shards * _SCORED_TOKENS_PER_SHARD)
         )
         return reduce(DataFrame.union, scores)
 
@@ -190,6 +199,15 @@ def good_turing_discounts(spectrum: list[int]) -> list[float]:
     return discounts
 
 
+def _passes(blocks: DataFrame, tokens_per_pass: int) -> list[DataFrame]:
+    """Ranges of block numbers, so that each pass skips the stored blocks of the others."""
+    tokens = total(blocks.select(F.explode("lengths").alias("length")), "length")
+    shares = np.linspace(0, 1, tokens // tokens_per_pass + 2)[1:].tolist()
+    lasts = blocks.agg(F.percentile_approx("shard", shares)).first()[0] or [0]
+    ranges = pairwise([-1, *sorted(set(lasts[:-1])), np.iinfo(np.int64).max])
+    return [blocks.where(F.col("shard").between(before + 1, last)) for before, last in ranges]
+
+
 def _count_in_blocks(texts: DataFrame, size: int, shards: int) -> DataFrame:
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         for _, tokens, lengths in ngrams.token_chunks(batches):
@@ -238,12 +256,12 @@ def _with_backoff(model: KatzModel, size: int, contexts: DataFrame, longer: Data
     def suffixes(shard: pa.Table) -> np.ndarray:
         return _whole_grams(shard, size + 1)["words"][:, 1:]
 
-    def masses(shard: pa.Table, shorter: np.ndarray, entries: ngrams.Entries) -> pa.Table:
+    def masses(shard: pa.Table, entries: ngrams.Entries) -> pa.Table:
         seen = _whole_grams(shard, size + 1)
         sums = ngrams.summed(
             seen["words"][:, :-1],
             freed=seen["count"] - model.discounted(seen["count"], size + 1),
-            lower=10 ** model.log_probabilities(shorter, entries),
+            lower=10 ** model.log_probabilities(entries),
         )
         return ngrams.table_rows(sums, model.shards)
 

@@ -20,6 +20,7 @@ from pointledger.llm.batches import (
     binaries,
     bytes_of,
     chunks,
+    deal,
     lists,
     pack,
     packed_columns,
@@ -44,7 +45,27 @@ _KEY, _TOKEN = np.dtype("<u8"), np.dtype("<i4")
 _QUESTION = np.dtype([("key", _KEY)])
 _ASKER = "asker bigint"
 
-Entries = Callable[[np.ndarray, str], np.ndarray]
+
+class Entries:
+    """What the tables know of the suffixes of some n-grams, and of the contexts of those.
+
+    `fetch(size, keys)` gives the record of each hashed n-gram of a size, or zeros if it is unseen.
+    """
+
+    def __init__(self, grams: np.ndarray, fetch: Callable[[int, np.ndarray], np.ndarray]):
+        self.grams, self._places, self._records = grams, {}, {}
+        for size in range(1, grams.shape[1] + 1):
+            self._places[size], keys = _distinct_keys(grams, size)
+            self._records[size] = fetch(size, keys)
+
+    def counts(self, size: int, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """How often the last `size` words of the chosen n-grams were seen."""
+        counts = self._records[size]["count"][self._places[size][0, rows]]
+        return np.where(self.grams[rows, -size] == NOTHING, 0, counts)
+
+    def of_context(self, size: int, field: str, rows: np.ndarray) -> np.ndarray:
+        """A field of `ENTRY` for the last `size` words of the n-grams, less the very last."""
+        return self._records[size - 1][field][self._places[size - 1][1, rows]]
 
 
 def layout(size: int, *fields: tuple[str, str]) -> np.dtype:
@@ -121,14 +142,13 @@ def with_entries(
     tables: Sequence[DataFrame],
     shards: int,
     grams: Callable[[pa.Table], np.ndarray],
-    use: Callable[[pa.Table, np.ndarray, Entries], pa.Table],
+    use: Callable[[pa.Table, Entries], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Call `use(block, grams(block), entries)` for each row of `blocks`, which `shard` identifies.
+    """Call `use` for each row of `blocks`, with the `Entries` of `grams(block)`.
 
-    `tables` hold the unigrams, the bigrams and so on. `entries(rows, field)` gives a field of
-    `ENTRY`, or 0, for any suffixes of the block's n-grams and of their contexts. Only questions
-    and answers are shuffled if the blocks and tables are stored bucketed by `shard`.
+    `tables` hold the unigrams, the bigrams and so on. Only questions and answers are shuffled if
+    the tables and the blocks are stored bucketed by `shard`, which also identifies a block.
     """
     layouts = [np.dtype([f for f in ENTRY.descr if f[0] in table.columns]) for table in tables]
 
@@ -136,7 +156,7 @@ def with_entries(
         fields = layouts[size - 1]
 
         def ask(block: pa.Table) -> pa.Table:
-            keys = _asked_keys(grams(block), size)
+            _, keys = _distinct_keys(grams(block), size)
             rows = scatter(keys.view(_QUESTION), keys, shards)
             return rows.append_column("asker", pa.repeat(block["shard"][0], len(rows)))
 
@@ -153,16 +173,13 @@ def with_entries(
         return answered.withColumn("gram_size", F.lit(size))
 
     def receive(answered: pa.Table, block: pa.Table) -> pa.Table:
-        own, lookups = grams(block), {}
-        for size, fields in enumerate(layouts, 1):
+        def fetch(size: int, keys: np.ndarray) -> np.ndarray:
             rows = answered.filter(pc.equal(answered["gram_size"], size)).sort_by("shard")
-            lookups[size] = pd.Index(_asked_keys(own, size)), unpack(rows, fields)
-
-        def entries(rows: np.ndarray, field: str) -> np.ndarray:
-            keys, values = lookups[rows.shape[1]]
-            return values[field][keys.get_indexer(hash_rows(rows))]
+            found = np.empty(len(keys), layouts[size - 1])
+            found.put(deal(keys, shards)[0], unpack(rows, found.dtype))
+            return found
 
-        return use(block, own, entries)
+        return use(block, Entries(grams(block), fetch))
 
     everything = stack(map(answers, range(1, len(tables) + 1)))
     # Fresh column references keep Spark from confusing this use of the blocks with the first.
@@ -170,8 +187,8 @@ def with_entries(
     return everything.groupBy("asker").cogroup(again.groupBy("shard")).applyInArrow(receive, schema)
 
 
-def _asked_keys(grams: np.ndarray, size: int) -> np.ndarray:
-    keys = pd.unique(hash_rows(grams[:, -size:]))
-    if size < grams.shape[1]:
-        keys = pd.unique(np.concatenate([keys, hash_rows(grams[:, -size - 1 : -1])]))
-    return np.sort(keys)
+def _distinct_keys(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the suffixes and of the contexts of one size among their hashes, and those."""
+    parts = [grams[:, -size:], grams[:, -size - 1 : -1]] if size < grams.shape[1] else [grams]
+    places, keys = pd.factorize(np.concatenate([*map(hash_rows, parts)]), size_hint=len(grams) // 2)
+    return places.astype(np.int32).reshape(len(parts), len(grams)), keys

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 
 from pointledger.llm import katz
+from pointledger.llm.arrays import hash_rows
 from pointledger.llm.batches import unpack
-from pointledger.llm.ngram_tables import ENTRY
+from pointledger.llm.ngram_tables import Entries
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words
 
 END, UNKNOWN = " end", " unknown"
@@ -64,7 +65,8 @@ def model(request, spark, training):
     return katz.train_katz(rows, request.param)
 
 
-def test_scores_equal_the_plain_recursion(spark, training, model):
+def test_scores_equal_the_plain_recursion(spark, training, model, monkeypatch):
+    monkeypatch.setattr(katz, "_SCORED_TOKENS_PER_SHARD", 1000 // model.shards)
     chance = random.Random(2)
     texts = [*training, "always apart", "never seen", *(prose(chance, 30) for _ in range(10))]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[-1])]
@@ -88,15 +90,18 @@ def test_every_stored_context_sums_to_one(spark, model):
         rows = katz.KatzModel.load(spark, model.folder).table(spark, size).toArrow()
         stored |= {tuple(entry["words"]): entry for entry in unpack(rows, model.layout(size))}
 
-    def entries(grams, field):
-        found = [stored[gram][field] if gram in stored else 0 for gram in map(tuple, grams)]
-        return np.array(found, ENTRY[field])
+    by_key = {hash_rows(entry["words"][None])[0]: entry for entry in stored.values()}
+
+    def fetch(size, keys):
+        unseen = np.zeros(1, model.layout(size))[0]
+        return np.array([by_key.get(key, unseen) for key in keys], unseen.dtype)
 
     vocabulary = [gram[0] for gram in stored if len(gram) == 1] + [12345]
     contexts = [gram for gram in stored if len(gram) == model.order - 1] or [()]
     for context in contexts[:: len(contexts) // 100 + 1]:
         grams = np.array([[*context, word] for word in vocabulary], np.uint64)
-        assert (10 ** model.log_probabilities(grams, entries)).sum() == pytest.approx(1, abs=1e-12)
+        probabilities = 10 ** model.log_probabilities(Entries(grams, fetch))
+        assert probabilities.sum() == pytest.approx(1, abs=1e-12)
 
 
 def test_good_turing_discounts_by_hand():
