@@ -19,7 +19,7 @@ from pointledger.llm import crf
 from pointledger.llm.arrays import GOLDEN_RATIO, ranges, run_numbers, run_offsets, run_sums
 from pointledger.llm.batches import bytes_of, chunks, lists, per_text, structs
 from pointledger.llm.words import WORD_PATTERN, distinct_words, word_hashes
-from pointledger.operators.frames import with_computed
+from pointledger.operators.frames import small_frame, with_computed
 
 UNDETERMINED = "und"
 
@@ -191,15 +191,19 @@ def _lexicon(words: pa.Array, labels: np.ndarray) -> np.ndarray:
 def _sample_phrases(labelled: DataFrame, documents: int, phrases: int) -> pa.Table:
     """`lang, phrase`, sorted by language and then by hash."""
     lang, text = F.col("lang").cast("string"), F.col("text").cast("string")
-    usable = labelled.where(lang.isNotNull())
-    languages = max(usable.select(lang).distinct().count(), 1)
-    usable = usable.select(lang.alias("lang"), text.alias("text"), F.xxhash64(text).alias("draw"))
+    usable = labelled.select(lang.alias("lang"), text.alias("text"), F.xxhash64(text).alias("draw"))
+    usable = usable.where(lang.isNotNull() & text.rlike(r"\p{L}"))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw")).collect()
+    languages = max(len(sizes), 1)
 
     def lowest_draws(rows: DataFrame, limit: int) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
         return rows.withColumn("place", place).where(F.col("place") <= max(limit // languages, 1))
 
-    draws = usable.where(text.rlike(r"\p{L}")).select("lang", "draw").distinct()
+    # Draws are uniform, so twice a language's share of them holds its lowest, in a bounded group.
+    sizes = F.broadcast(small_frame(labelled.sparkSession, sizes, "lang string, size bigint"))
+    is_low = (F.col("draw") / 2.0**64 + 0.5) * F.col("size") < 2 * documents / languages + 30
+    draws = usable.join(sizes, "lang").where(is_low).select("lang", "draw").distinct()
     drawn = usable.join(F.broadcast(lowest_draws(draws, documents)), ["lang", "draw"], "semi")
     # Scripts without spaces make very long words, which are learnt from in bounded pieces.
     piece = F.lit(WORD_PATTERN.removesuffix("+") + "{1,40}")
