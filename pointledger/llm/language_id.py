@@ -100,8 +100,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumns({name: verdict[name] for name in ("lang_pred", "score")})
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, share: float = 0.5) -> DataFrame:
-    """The documents in which one language holds at least `share` of the words, unchanged."""
+def keep_identified(documents: DataFrame, model: LanguageModel, share: float = 0.45) -> DataFrame:
+    """The documents in which one language holds at least `share` of the words, unchanged.
+
+    The default lies just below a half, so that a text evenly in two known languages stays.
+    """
     verdict = _verdict(model)
     return documents.where((verdict["score"] > 0) & (verdict["score"] >= share))
 

@@ -60,6 +60,7 @@ def test_odd_rows(spark, model):
     long = f"{prose(chance, 10_000, 'en')} {prose(chance, 30_000, 'es')}"
     thirds = " ".join(prose(chance, 30, lang) for lang in SYLLABLES)
     rows = [(1, None), (2, ""), (3, "12 ?! 😀"), *[(4, "KEITÜ, 7")] * 2, (None, long), (5, thirds)]
+    rows += [(6, f"{prose(chance, 30, 'de')} {prose(chance, 30, 'es')}")]
     table = with_clashes(documents(spark, rows), "score", "lang_pred")
     found = language_id.identify_languages(table, model).collect()
     verdicts = {row.doc_id: (row.lang_pred, row.score) for row in found}
@@ -68,7 +69,7 @@ def test_odd_rows(spark, model):
     assert verdicts[4][0] == "de" and verdicts[None] == ("es", pytest.approx(0.75, abs=0.02))
 
     kept = language_id.keep_identified(table, model).collect()
-    assert sorted((row.doc_id for row in kept), key=repr) == [4, 4, None]
+    assert sorted((row.doc_id for row in kept), key=repr) == [4, 4, 6, None]
     assert_clashes_kept(kept[0], "score", "lang_pred")
 
 
