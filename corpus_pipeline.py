@@ -14,7 +14,7 @@ from pointledger.sources.tables import table_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from `lang`, and drop documents that are not at least half in one.
+    """Learn the languages from `lang`, and drop documents in which none holds 45% of the words.
 
     Null texts and texts without a letter go. A null `lang` only keeps a row out of training.
     """
