@@ -1,5 +1,7 @@
 """NumPy idioms for hashes and for runs of varying length that lie back to back in one array."""
 
+from functools import reduce
+
 import numpy as np
 
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -19,10 +21,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_rows(matrix: np.ndarray) -> np.ndarray:
     """One 64-bit hash for each sequence of unsigned integers along the last axis."""
-    hashes = np.zeros(matrix.shape[:-1], np.uint64)
-    for column in np.moveaxis(matrix, -1, 0):
-        hashes = mix(hashes ^ column)
-    return hashes
+    first, *others = np.moveaxis(matrix, -1, 0)
+    return reduce(lambda hashes, column: mix(hashes ^ column), others, mix(first))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

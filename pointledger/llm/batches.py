@@ -102,14 +102,17 @@ def packed_columns(layout: np.dtype) -> str:
     return ", ".join(["shard bigint", *(f"{name} binary" for name in layout.names)])
 
 
-def scatter(records: np.ndarray, hashes: np.ndarray, shards: int) -> pa.Table:
-    """Rows of `packed_columns`, each with the `records` whose hash falls into one shard, in order.
+def scatter(
+    records: np.ndarray, hashes: np.ndarray, shards: int, order: np.ndarray | None = None
+) -> pa.Table:
+    """Rows of `packed_columns`, each with the `records` whose hash falls into one shard.
 
-    There are about as many records as words. Packing them spares Spark the cost of a row for each.
+    Within a row, records keep their own order or take the given one. There are about as many
+    records as words, and packing them spares Spark the cost of a row for each.
     """
-    order, shard = deal(hashes, shards)
-    offsets = run_offsets(shard)
-    return pa.table({"shard": shard[offsets[:-1]]} | pack(records.take(order), offsets))
+    moves, shard = deal(hashes if order is None else hashes[order], shards)
+    dealt, offsets = records.take(moves if order is None else order[moves]), run_offsets(shard)
+    return pa.table({"shard": shard[offsets[:-1]]} | pack(dealt, offsets))
 
 
 def pack(records: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:

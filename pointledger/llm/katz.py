@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pointledger.llm import ngram_tables as ngrams
 from pointledger.llm.arrays import run_sums
-from pointledger.llm.batches import Batches, packed_columns, records, unpack
+from pointledger.llm.batches import Batches, packed_columns, records, unpack, values_in
 from pointledger.llm.frames import shard_count, total
 from pointledger.llm.storage import Scratch, bucket_count, read_bucketed, store, store_bucketed
 from pointledger.operators.frames import small_frame
@@ -35,7 +35,7 @@ from pointledger.session import scratch_folder
 BASELINE_PRIOR = 0.1
 
 _TRAINING_BYTES_PER_SHARD = 4 << 20
-_SCORED_TOKENS_PER_SHARD = 250_000
+_SCORED_TOKENS_PER_SHARD = 400_000
 _COUNT = ("count", "<i8")
 _MASSES = (("freed", "<f8"), ("lower", "<f8"))
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
@@ -222,25 +222,29 @@ def _sum_by_suffix(counts: DataFrame, size: int, suffix: int, shards: int) -> Da
     """Within each shard, add up the n-grams that agree in their last `suffix` words."""
 
     def add_up(shard: pa.Table) -> pa.Table:
-        parts = unpack(shard, ngrams.layout(size, _COUNT))
-        sums = ngrams.summed(parts["words"][:, -suffix:], count=parts["count"])
+        sums = ngrams.summed(ngrams.words_in(shard, size)[:, -suffix:], count=_counts_in(shard))
         return ngrams.table_rows(sums, shards)
 
     schema = packed_columns(ngrams.layout(suffix, _COUNT))
     return counts.groupBy("shard").applyInArrow(add_up, schema)
 
 
-def _whole_grams(shard: pa.Table, size: int) -> np.ndarray:
-    """A shard's counts, without the n-grams that reach back beyond the start of their text."""
-    counted = unpack(shard, ngrams.layout(size, _COUNT))
-    return counted.compress(counted["words"][:, 0] != ngrams.NOTHING)
+def _counts_in(shard: pa.Table) -> np.ndarray:
+    return values_in(shard["count"], ngrams.ENTRY["count"])
+
+
+def _whole_grams(shard: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A shard's n-grams and counts, without those that reach back beyond the start of a text."""
+    words, counts = ngrams.words_in(shard, size), _counts_in(shard)
+    whole = words[:, 0] != ngrams.NOTHING
+    return (words, counts) if whole.all() else (words[whole], counts[whole])
 
 
 def _spectrum(counts: DataFrame, size: int, highest: int) -> tuple[int, int, list[int]]:
     """The sum of the counts, their number, and how many are 0, 1, ..., `highest`."""
 
     def of_shard(shard: pa.Table) -> pa.Table:
-        return pa.table(np.unique_counts(_whole_grams(shard, size)["count"])._asdict())
+        return pa.table(np.unique_counts(_whole_grams(shard, size)[1])._asdict())
 
     spectrum = counts.groupBy("shard").applyInArrow(of_shard, "values bigint, counts bigint")
     value, number = F.col("values"), F.col("counts")
@@ -254,23 +258,23 @@ def _with_backoff(model: KatzModel, size: int, contexts: DataFrame, longer: Data
     mass_layout = ngrams.layout(size, *_MASSES)
 
     def suffixes(shard: pa.Table) -> np.ndarray:
-        return _whole_grams(shard, size + 1)["words"][:, 1:]
+        return _whole_grams(shard, size + 1)[0][:, 1:]
 
     def masses(shard: pa.Table, entries: ngrams.Entries) -> pa.Table:
-        seen = _whole_grams(shard, size + 1)
+        words, counts = _whole_grams(shard, size + 1)
         sums = ngrams.summed(
-            seen["words"][:, :-1],
-            freed=seen["count"] - model.discounted(seen["count"], size + 1),
+            words[:, :-1],
+            freed=counts - model.discounted(counts, size + 1),
             lower=10 ** model.log_probabilities(entries),
         )
         return ngrams.table_rows(sums, model.shards)
 
     def normalise(partial: pa.Table, shard: pa.Table) -> pa.Table:
-        parts, known = unpack(partial, mass_layout), _whole_grams(shard, size)
+        parts, (words, counts) = unpack(partial, mass_layout), _whole_grams(shard, size)
         sums = ngrams.summed(
-            np.concatenate([known["words"], parts["words"]]),
-            count=np.pad(known["count"], (0, len(parts))),
-            **{name: np.pad(parts[name], (len(known), 0)) for name, _ in _MASSES},
+            np.concatenate([words, parts["words"]]),
+            count=np.pad(counts, (0, len(parts))),
+            **{name: np.pad(parts[name], (len(words), 0)) for name, _ in _MASSES},
         )
         extra = sums["freed"] == 0
         totals = sums["count"] + extra

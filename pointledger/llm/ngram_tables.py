@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointledger.llm.arrays import hash_rows, offsets_of, ranges
+from pointledger.llm.arrays import hash_rows, offsets_of, ranges, run_offsets
 from pointledger.llm.batches import (
     Batches,
     binaries,
@@ -60,12 +60,12 @@ class Entries:
 
     def counts(self, size: int, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         """How often the last `size` words of the chosen n-grams were seen."""
-        counts = self._records[size]["count"][self._places[size][0, rows]]
+        counts = self._records[size]["count"][self._places[size][0][rows]]
         return np.where(self.grams[rows, -size] == NOTHING, 0, counts)
 
     def of_context(self, size: int, field: str, rows: np.ndarray) -> np.ndarray:
         """A field of `ENTRY` for the last `size` words of the n-grams, less the very last."""
-        return self._records[size - 1][field][self._places[size - 1][1, rows]]
+        return self._records[size - 1][field][self._places[size - 1][1][rows]]
 
 
 def layout(size: int, *fields: tuple[str, str]) -> np.dtype:
@@ -111,30 +111,31 @@ def token_chunks(batches: Batches) -> Iterator[tuple[pa.Array, np.ndarray, np.nd
 
 def grams_of(tokens: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
     """The n-gram that ends at each token."""
-    grams = np.empty((size, len(tokens)), np.uint64)
+    grams = np.empty((len(tokens), size), np.uint64)
     starts = offsets_of(lengths)[:-1]
     for back in range(size):
-        grams[-1 - back] = np.roll(tokens, back)
-        grams[-1 - back, ranges(starts, np.clip(back - 1, 0, lengths))] = NOTHING
-    return grams.T
+        grams[:, -1 - back] = np.roll(tokens, back)
+        grams[ranges(starts, np.clip(back - 1, 0, lengths)), -1 - back] = NOTHING
+    return grams
 
 
 def summed(words: np.ndarray, **values: np.ndarray) -> np.ndarray:
-    """One record for each distinct row of `words`, with the sums of `values`.
-
-    Records with the same first word come together, which makes them cheaper to store and to send.
-    """
-    codes, keys = pd.factorize(hash_rows(words))
-    examples = np.empty(len(keys), np.int64)
-    examples[codes] = np.arange(len(codes))
-    order = np.argsort(words[examples, 0].astype(np.uint16), kind="stable")
-    sums = {name: np.bincount(codes, column)[order] for name, column in values.items()}
+    """One record for each distinct row of `words`, with the sums of `values`."""
+    codes, _ = pd.factorize(hash_rows(words))
+    firsts = run_offsets(np.maximum.accumulate(codes))[:-1]
+    sums = {name: np.bincount(codes, column) for name, column in values.items()}
     fields = [(name, column.dtype.str) for name, column in values.items()]
-    return records(layout(words.shape[1], *fields), words=words[examples[order]], **sums)
+    return records(layout(words.shape[1], *fields), words=words.take(firsts, axis=0), **sums)
 
 
 def table_rows(entries: np.ndarray, shards: int) -> pa.Table:
-    return scatter(entries, hash_rows(entries["words"]), shards)
+    """Records with the same first word come together, which makes them cheaper to send."""
+    by_first_word = np.argsort(entries["words"][:, 0].astype(np.uint16), kind="stable")
+    return scatter(entries, hash_rows(entries["words"]), shards, by_first_word)
+
+
+def words_in(rows: pa.Table, size: int) -> np.ndarray:
+    return values_in(rows["words"], layout(size)["words"])
 
 
 def with_entries(
@@ -161,7 +162,7 @@ def with_entries(
             return rows.append_column("asker", pa.repeat(block["shard"][0], len(rows)))
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            known = pd.Index(hash_rows(unpack(shard, layout(size))["words"]))
+            known = pd.Index(hash_rows(words_in(shard, size)))
             values = np.append(unpack(shard, fields), np.zeros(1, fields))
             found = values.take(known.get_indexer(values_in(asked["key"], _KEY)))
             cells = pack(found, bytes_of(asked["key"])[1] // _KEY.itemsize)
@@ -187,8 +188,18 @@ def with_entries(
     return everything.groupBy("asker").cogroup(again.groupBy("shard")).applyInArrow(receive, schema)
 
 
-def _distinct_keys(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the suffixes and of the contexts of one size among their hashes, and those."""
-    parts = [grams[:, -size:], grams[:, -size - 1 : -1]] if size < grams.shape[1] else [grams]
-    places, keys = pd.factorize(np.concatenate([*map(hash_rows, parts)]), size_hint=len(grams) // 2)
-    return places.astype(np.int32).reshape(len(parts), len(grams)), keys
+def _distinct_keys(grams: np.ndarray, size: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The places of the suffixes and of the contexts of one size among their hashes, and those.
+
+    In running text, nearly every context is the suffix of the n-gram before it.
+    """
+    suffixes = hash_rows(grams[:, -size:])
+    if size == grams.shape[1]:
+        places, keys = pd.factorize(suffixes)
+        return [places], keys
+    contexts = hash_rows(grams[:, -size - 1 : -1])
+    others = np.flatnonzero(contexts != np.roll(suffixes, 1))
+    places, keys = pd.factorize(np.append(suffixes, contexts[others]), size_hint=len(grams) // 4)
+    context_places = np.roll(places[: len(grams)], 1)
+    context_places[others] = places[len(grams) :]
+    return [places[: len(grams)], context_places], keys

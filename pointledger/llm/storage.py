@@ -38,7 +38,7 @@ def store_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> Data
     spark = rows.sparkSession
     with _borrowed_name(spark) as name, _freeing_shuffles(spark):
         writer = rows.write.format("parquet").options(path=folder, **_PARQUET_OPTIONS)
-        writer.bucketBy(buckets, key).saveAsTable(name)
+        writer.option("parquet.enable.dictionary", False).bucketBy(buckets, key).saveAsTable(name)
         return spark.table(name)
 
 
