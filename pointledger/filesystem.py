@@ -31,10 +31,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes of a file, or of all files under a folder."""
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many files lie at or under `path`, and their total size."""
     system, location = resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -16,7 +16,14 @@ from pointledger.sinks.lake import Lake, OutputRoot
 from pointledger.sinks.zones import new_run_id
 from pointledger.sources import processed
 from pointledger.sources.csv_text import data_records
-from pointledger.sources.tables import list_files, of_run, read_csv_files, read_raw, read_table
+from pointledger.sources.tables import (
+    has_table,
+    list_files,
+    of_run,
+    read_csv_files,
+    read_raw,
+    read_table,
+)
 
 log = logging.getLogger(__name__)
 
@@ -87,12 +94,12 @@ def raw_rows_to_summary(
 def bulk_load(input_dir: str, lake: Lake, run_id: str | None = None) -> None:
     """Load the files of one or all runs by position, each wholly or not at all.
 
-    Files that failed or were ignored are named in the error zone. If there are files, but none of
-    them is one to load, this raises and leaves staging as it is.
+    Files that failed or were ignored are named in the error zone. A folder or run without a file
+    to load is taken for a mistake: this then raises, and leaves staging as it is.
     """
     spark = lake.spark
-    files = list_files(spark, input_dir, processed.TABLE, processed.SUFFIXES)
-    chosen = of_run(files, run_id)
+    chosen = of_run(list_files(spark, input_dir, processed.TABLE, processed.SUFFIXES), run_id)
+    is_whole_table = run_id is None and has_table(spark, input_dir, processed.TABLE)
 
     def parse(dataset: Dataset) -> DataFrame:
         records = processed.processed_records(spark, input_dir, dataset, run_id)
@@ -101,8 +108,8 @@ def bulk_load(input_dir: str, lake: Lake, run_id: str | None = None) -> None:
     with concurrently(spark) as start:
         parsed = {dataset: start(parse, dataset) for dataset in DATASETS}
         start(report_ignored, chosen, lake, processed.TABLE)
-        if chosen.where("NOT ignored").isEmpty() and not files.isEmpty():
-            raise FileNotFoundError(f"None of the files in {input_dir} is one to load.")
+        if not is_whole_table and chosen.where("NOT ignored").isEmpty():
+            raise FileNotFoundError(f"{input_dir} holds no file to load.")
 
     failed = for_each_dataset(lambda dataset: _failed_files(parsed[dataset].result()))
     with concurrently(spark) as start:

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Text rows are dense and costly to parse, so even a few megabytes are worth several splits.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.session.timeZone": "UTC",
     # The streams keep their state without a time limit, so it belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pointledger import filesystem
 from pointledger.session import materialize
 from pointledger.sinks.zones import CSV_WRITE_OPTIONS, ROWS_PER_FILE, as_text, read_text
 
@@ -38,6 +39,6 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     files = rows.groupBy("file").agg(F.count("*").alias("size"), F.max("read_id").alias("last_id"))
     shift = F.sum("size").over(Window.orderBy("file")) - F.col("last_id")
     shifts = files.select("file", shift.alias("shift"))
-    is_small = len(rows.inputFiles()) <= _FILES_PER_BROADCAST
+    is_small = filesystem.input_files(rows).count() <= _FILES_PER_BROADCAST
     numbered = rows.join(F.broadcast(shifts) if is_small else shifts, "file")
     return numbered.select(*schema.names, (F.col("read_id") + F.col("shift")).alias("record_no"))

@@ -9,6 +9,9 @@ from pointledger import filesystem
 from pointledger.datasets import DATASETS, LOYALTY, PURCHASES, Dataset
 from pointledger.sources import folders
 
+# The usual size of a Parquet row group, which is the least that a task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
 _CSV_FILES = "file_id bigint, dataset string, run_id string, path string, content string"
 _RAW = "row_id bigint, run_id string, landed_at timestamp_ntz, event_time string, user_id string"
 
@@ -89,6 +92,6 @@ def _has_known_dataset() -> Column:
 
 def _packed_files(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Files are decoded where they are read, unless that would leave most cores idle."""
-    files = read_table(spark, input_dir, name)
-    idle_cores = 2 * files.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    return files.withColumn("spread", F.lit(idle_cores))
+    parts, size = filesystem.files_and_bytes(spark, table_path(input_dir, name))
+    idle_cores = 2 * max(parts, size // _ROW_GROUP_BYTES) < spark.sparkContext.defaultParallelism
+    return read_table(spark, input_dir, name).withColumn("spread", F.lit(idle_cores))

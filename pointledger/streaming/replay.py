@@ -14,6 +14,8 @@ from pointledger.sources import folders
 from pointledger.sources.folders import BATCH_BYTES
 from pointledger.sources.tables import SCHEMAS, read_table, table_path
 
+_CUT_FILES = "file string, length bigint"
+
 
 def replay(
     lake: Lake, data_dir: str, table: str, batches: int = 3, batch_bytes: int = BATCH_BYTES
@@ -24,7 +26,7 @@ def replay(
     a file whole, so those of the backlog that exceed a batch are read from pieces instead.
     """
     spark, path = lake.spark, table_path(data_dir, table)
-    limit = min(batch_bytes, filesystem.size_of(spark, path) // batches + 1)
+    limit = min(batch_bytes, filesystem.files_and_bytes(spark, path)[1] // batches + 1)
     folder, cores = lake.path("replay", table), spark.sparkContext.defaultParallelism
     cut = _cut_backlog(read_table(spark, data_dir, table), path, folder, limit, cores)
 
@@ -57,13 +59,19 @@ def watch(lake: Lake, folder: str) -> DataFrame:
 def _cut_backlog(rows: DataFrame, path: str, folder: str, limit: int, cores: int) -> list[str]:
     """The files that are read from pieces. The first call cuts them, and records which they are."""
     spark, record = rows.sparkSession, f"{folder}/cut_files"
+    files = spark.read.format("binaryFile").load(path)
+    files = files.select(F.col("_metadata.file_path").alias("file"), "length")
     if filesystem.is_complete(spark, record):
-        return [file for (file,) in spark.read.schema("file string").parquet(record).collect()]
-    files = spark.read.format("binaryFile").load(path).where(F.col("length") > limit)
-    sizes = dict(files.select("_metadata.file_path", "length").collect())
+        sizes = dict(spark.read.schema(_CUT_FILES).parquet(record).collect())
+        for file, size in files.where(F.col("file").isin(list(sizes))).collect():
+            if size != sizes[file]:
+                raise ValueError(f"{file} has changed since it was read. Add rows as new files.")
+        return list(sizes)
+
+    sizes = dict(files.where(F.col("length") > limit).collect())
     outsized = rows.where(F.col("_metadata.file_path").isin(list(sizes)))
     count = cores * math.ceil(sum(sizes.values()) / limit) or 1
     in_arrival_order = outsized.repartitionByRange(count, rows.columns[0])
     in_arrival_order.write.parquet(f"{folder}/pieces", "overwrite")
-    small_frame(spark, zip(sizes), "file string").write.parquet(record, "overwrite")
+    small_frame(spark, sizes.items(), _CUT_FILES).write.parquet(record, "overwrite")
     return list(sizes)

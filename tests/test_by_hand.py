@@ -7,8 +7,10 @@ import pytest
 
 from pointledger.datasets import PURCHASES
 from pointledger.models import forecasts, points
+from pointledger.operators import summary
 from pointledger.operators.validation import Check
 from pointledger.plans import audits, incremental, kpis, quality, summaries, users
+from pointledger.sources.tables import read_staged
 from tests.helpers import assert_same_rows, write_tables
 
 USER = "ab12cde"
@@ -47,7 +49,7 @@ def check(spark, tmp_path):
 
 
 def test_unmatched_purchases(check):
-    matched, off_hour, other, unknown = purchases = [
+    _, off_hour, other, unknown = purchases = [
         buy(at(1, 9, 59, 59)),
         buy(at(1, 10)),
         buy(at(1, 11)),
@@ -191,6 +193,14 @@ def test_rfm_scores_are_equal_for_equal_values(check):
     check(users.rfm_scores, expected, [], purchases)
 
 
+def test_a_purchase_without_an_id_brings_revenue_but_is_not_counted(check):
+    def summarize(spark, data):
+        return summary.summarize(*read_staged(spark, data))
+
+    purchases = [buy(at(1), revenue=3), buy(at(1), revenue=5, transaction=None)]
+    check(summarize, [(at(1), "a", "US", 2, 8, 1, 8, 8)], [earn(at(1))], purchases)
+
+
 def test_complete_hourly_summary(check):
     loyalty = [earn(at(1), amount=2), earn(at(1, 0, 30), amount=None, country="CA")]
     purchases = [buy(at(1)), buy(at(1)), buy(at(1, 5), revenue=4)]

@@ -64,9 +64,10 @@ def test_ignored_files_are_named(spark, inbox, root, job):
 def test_a_load_that_finds_nothing_to_load_leaves_staging_alone(spark, inbox, root):
     folder = inbox({"loyalty/a.csv": points_csv(1)})
     loading.bulk_load_staging(spark, folder, root)
-    for wrong_folder, run_id in [(folder / "loyalty", None), (folder, "no such run")]:
+    (folder / "empty").mkdir()
+    for below, run_id in [("loyalty", None), ("empty", None), ("", "no such run")]:
         with pytest.raises(FileNotFoundError):
-            loading.bulk_load_staging(spark, wrong_folder, root, run_id)
+            loading.bulk_load_staging(spark, folder / below, root, run_id)
     assert Lake(spark, root).staged(LOYALTY).count() == 1
 
 

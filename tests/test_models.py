@@ -152,6 +152,23 @@ def test_held_out_points_change_no_estimate(spark, small_dir, tmp_path):
     assert before == after
 
 
+def test_training_covers_every_week_whose_outcome_is_known(spark):
+    days_before = [-3, 14, 15, 21, 22, 700]
+    times = [(CUTOFF - timedelta(days),) for days in days_before]
+    events = spark.createDataFrame(times, "event_time timestamp_ntz")
+    dates = propensity.training_dates(events, CUTOFF.date())
+    assert [(CUTOFF.date() - day).days for day in dates] == [693, 21, 14]
+
+
+def test_a_shared_hour_shares_its_spending_bonus(spark, tmp_path):
+    paid, later = CUTOFF + timedelta(hours=1), HELD_OUT_WEEK
+    loyalty = [(CUTOFF, "a", "US", 10), (paid, "a", "US", 110), *[(later, "a", "US", None)] * 5]
+    purchases = [(time, "a", Decimal(10), "t") for time in (paid, later)]
+    folder = write_tables(tmp_path, staged_loyalty=loyalty, staged_purchases=purchases)
+    estimates = [row[-1] for row in rows_of(points.impute_missing_points(spark, folder))]
+    assert estimates == pytest.approx([30] * 5, rel=0.01)
+
+
 def test_models_are_stored_as_readable_weights(spark, small_dir, tmp_path):
     propensity.predict_churn(spark, small_dir, tmp_path)
     weights = dict(spark.read.parquet(str(tmp_path / "artifacts/churn_model")).collect())
