@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointledger.llm import bwt
@@ -46,7 +46,12 @@ def find_repeats(documents: DataFrame, window: int = 50, cell_bytes: int = 1 <<
     id comes after all others. An empty table stays empty. Other columns pass through, unless they
     have the name of a result.
     """
-    return unwrap(_cut_repeats(documents, window, cell_bytes), "spans", "kept")
+    found = _with_spans(documents, window, cell_bytes)
+    results = {
+        "spans": F.coalesce("spans", F.array().cast(_SPANS)),
+        "kept": F.coalesce(_outside_spans(), _text_bytes()),
+    }
+    return unwrap(found.withColumns(results), *results)
 
 
 def remove_repeats(documents: DataFrame, window: int = 50, cell_bytes: int = 1 << 20) -> DataFrame:
@@ -58,9 +63,10 @@ def remove_repeats(documents: DataFrame, window: int = 50, cell_bytes: int = 1 <
 
     @F.arrow_udf("string")
     def whole_characters(kept: pa.Array) -> pa.Array:
-        return pa.array([text.decode(errors="ignore") for text in kept.to_pylist()], pa.string())
+        texts = (text and text.decode(errors="ignore") for text in kept.to_pylist())
+        return pa.array(texts, pa.string())
 
-    found = _cut_repeats(documents, window, cell_bytes)
+    found = _with_spans(documents, window, cell_bytes)
     first = F.get("spans", 0)
     found = found.where(~(first["stop"] - first["start"]).eqNullSafe(F.col("n_bytes")))
     row = F.col("row").withField("text", F.col("left"))
@@ -68,11 +74,17 @@ def remove_repeats(documents: DataFrame, window: int = 50, cell_bytes: int = 1 <
         length = F.char_length("left").cast(documents.schema["n_chars"].dataType)
         row = row.withField("n_chars", length)
     row = F.when(first.isNotNull(), row).otherwise(F.col("row"))
-    return unwrap(found.withColumn("left", whole_characters("kept")).select(row.alias("row")))
+    found = found.withColumn("left", whole_characters(_outside_spans()))
+    return unwrap(found.select(row.alias("row")))
 
 
-def _cut_repeats(documents: DataFrame, window: int, cell_bytes: int) -> DataFrame:
-    text = F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
+def _text_bytes() -> Column:
+    return F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary")
+
+
+def _with_spans(documents: DataFrame, window: int, cell_bytes: int) -> DataFrame:
+    """`row, n_bytes, spans`, where `spans` is null for a document that loses nothing."""
+    text = _text_bytes()
     rank = F.coalesce(F.col("row.doc_id").cast("bigint"), F.lit(_LAST))
     numbered = wrap(documents, row_no=F.monotonically_increasing_id())
     numbered = store(numbered.withColumn("n_bytes", F.octet_length(text)))
@@ -83,14 +95,7 @@ def _cut_repeats(documents: DataFrame, window: int, cell_bytes: int) -> DataFram
         passages = texts.join(scratch.store(places), "row_no").mapInArrow(_cut_passages, _PASSAGES)
         passages = scratch.store(passages.withColumn("digest", F.unhex(F.sha2("passage", 256))))
         spans = store(_spans_by_row(passages, _judge(passages, window, cell_bytes, scratch)))
-
-    affected = F.when(F.col("spans").isNotNull(), text)
-    return numbered.join(spans, "row_no", "left").select(
-        "row",
-        "n_bytes",
-        F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"),
-        F.coalesce(F.arrow_udf(_outside, "binary")(affected, "spans"), text).alias("kept"),
-    )
+    return numbered.join(spans, "row_no", "left")
 
 
 def _cut_passages(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -183,10 +188,16 @@ def _spans_by_row(passages: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _outside(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _outside_spans() -> Column:
+    """The bytes that a document with `spans` keeps. Other texts give null, and skip Python."""
+
     def cut(text: bytes, removed: list[dict]) -> bytes:
         edges = [0, *(edge for span in removed for edge in span.values()), len(text)]
         return b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
 
-    pairs = ((text.as_py(), removed.as_py()) for text, removed in zip(texts, spans))
-    return pa.array([text and cut(text, removed) for text, removed in pairs], pa.binary())
+    @F.arrow_udf("binary")
+    def outside(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        pairs = ((text.as_py(), removed.as_py()) for text, removed in zip(texts, spans))
+        return pa.array([text and cut(text, removed) for text, removed in pairs], pa.binary())
+
+    return outside(F.when(F.col("spans").isNotNull(), _text_bytes()), "spans")

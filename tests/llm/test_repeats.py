@@ -15,6 +15,7 @@ from tests.llm.corpora import (
     documents,
     edited,
     plain_repeats,
+    plan_of,
     prose,
     with_clashes,
 )
@@ -76,7 +77,7 @@ def test_removal_leaves_whole_characters_and_true_lengths(spark):
     rows = [(1, "0123456789é."), (2, "<0123456789è>"), (3, "0123456789"), (4, None), (5, "")]
     table = with_clashes(documents(spark, rows), "kept", "left")
     left = remove_repeats(table, window=10)
-    assert left.dtypes == table.dtypes
+    assert left.dtypes == table.dtypes and plan_of(left).count("ArrowEvalPython") == 1
     expected = [(1, "0123456789é.", 12), (2, "<>", 2), (4, None, 0), (5, "", 0)]
     assert sorted(left.select("doc_id", "text", "n_chars").collect()) == expected
     assert_clashes_kept(left.first(), "kept", "left")
