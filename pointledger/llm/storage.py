@@ -36,6 +36,7 @@ def bucket_count(spark: SparkSession) -> int:
 def store_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> DataFrame:
     """Store `rows` partitioned by the hash of `key`, so that grouping by it needs no shuffle."""
     spark = rows.sparkSession
+    folder = filesystem.qualified(spark, folder)
     with _borrowed_name(spark) as name, _freeing_shuffles(spark):
         writer = rows.write.format("parquet").options(path=folder, **_PARQUET_OPTIONS)
         writer.option("parquet.enable.dictionary", False).bucketBy(buckets, key).saveAsTable(name)
@@ -46,7 +47,7 @@ def read_bucketed(
     spark: SparkSession, folder: str, columns: str, key: str, buckets: int
 ) -> DataFrame:
     """Open what `store_bucketed` wrote with the same columns, key and number of buckets."""
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    location = filesystem.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
     with _borrowed_name(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet "

@@ -1,4 +1,5 @@
 import math
+import os
 import random
 from collections import Counter, defaultdict
 from functools import cache
@@ -104,6 +105,12 @@ def test_every_stored_context_sums_to_one(spark, model):
         assert probabilities.sum() == pytest.approx(1, abs=1e-12)
 
 
+def test_a_model_is_loaded_from_the_folder_it_was_saved_in(spark, tmp_path):
+    rows, folder = documents(spark, [(1, "a b a")]), os.path.relpath(tmp_path / "it's a model")
+    katz.train_katz(rows, folder=folder)
+    assert katz.score_documents(rows, katz.KatzModel.load(spark, folder)).first().n_known == 4
+
+
 def test_good_turing_discounts_by_hand():
     # With k = 2, the reliable share is 3 * 10 / 100.
     expected = [1, (2 * 30 / 100 - 0.3) / 0.7, (3 * 10 / (2 * 30) - 0.3) / 0.7, 1]
