@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame
 from pointledger.models import anomalies, forecasts, outliers, points, propensity, segments
 from pointledger.plans import (
     audits,
+    erasure,
     estimates,
     incremental,
     kpis,
     landed_files,
+    lineage,
     loading,
     quality,
+    rollback,
+    runs,
     sheets,
     summaries,
     users,
@@ -28,6 +32,7 @@ from pointledger.streaming import combining, ingest, totals
 
 JOB_MODULES = (
     *(workbook_run, sheets, landed_files, quality, loading, summaries),
+    *(runs, rollback, erasure, lineage),
     *(audits, incremental, users, kpis, estimates),
     *(ingest, totals, combining),
     *(propensity, segments, forecasts, points, outliers, anomalies),
@@ -37,7 +42,9 @@ _OPTION_PARSERS = {
     float: float,
     str: str,
     str | None: str,
+    list[str] | None: lambda text: text.split(","),
     OutputRoot: str,
+    erasure.Users: str,
     date: date.fromisoformat,
 }
 _ZONES = ("landing", "processed", "error")

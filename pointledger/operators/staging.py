@@ -1,5 +1,6 @@
 """Fitting rows to the staging tables: rounding amounts, and finding what is too big."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -33,11 +34,15 @@ def unfit_reason(dataset: Dataset, amount: Column | None = None) -> Column:
     return first_failure([Rule(UNFIT + dataset.amount.column, too_large), *too_long])
 
 
+def fitting(clean: DataFrame, dataset: Dataset) -> DataFrame:
+    """The clean rows that staging can hold, still unrounded."""
+    return clean.where(unfit_reason(dataset).isNull())
+
+
 def stage(clean: DataFrame, dataset: Dataset) -> DataFrame:
     """The clean rows that fit, with their amount rounded to its stored type."""
     amount = dataset.amount
-    fitting = clean.where(unfit_reason(dataset).isNull())
-    return fitting.withColumn(amount.column, rounded(F.col(amount.column), amount))
+    return fitting(clean, dataset).withColumn(amount.column, rounded(F.col(amount.column), amount))
 
 
 def set_aside(clean: DataFrame, dataset: Dataset) -> DataFrame:
@@ -46,6 +51,18 @@ def set_aside(clean: DataFrame, dataset: Dataset) -> DataFrame:
     return unfit.where(F.col("reject_reason").isNotNull())
 
 
+def with_outcome(
+    judged: DataFrame, dataset: Dataset, order: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """`cleaning.with_outcome`, with the clean rows told apart as `staged` or `set_aside`."""
+    outcome = (
+        F.when(F.col("outcome") != "clean", F.col("outcome"))
+        .when(unfit_reason(dataset, F.col("amount")).isNull(), "staged")
+        .otherwise("set_aside")
+    )
+    return cleaning.with_outcome(judged, dataset, order, within).withColumn("outcome", outcome)
+
+
 def stage_raw(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """The staging table's four columns for landed rows: cleaned, without copies, rounded."""
     return stage(cleaning.clean_values(cleaning.judge(raw, dataset), dataset), dataset)

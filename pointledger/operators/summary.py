@@ -52,6 +52,13 @@ def summarize(loyalty: DataFrame, purchases: DataFrame, points_once: bool = Fals
     return summarize_entries(entries(loyalty, purchases), points_once)
 
 
+def summarize_apart(loyalty: DataFrame, purchases: DataFrame, by: str) -> DataFrame:
+    """One summary for each value of the column `by`. Rows that differ in it never pair."""
+    owner = F.struct(by, "user_id")
+    rows = summarize(loyalty.withColumn("user_id", owner), purchases.withColumn("user_id", owner))
+    return rows.withColumns({name: F.col("user_id")[name] for name in (by, "user_id")})
+
+
 def entries(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
     """The rows of both tables as `KEY` and `MEASURES`; purchases have no country."""
     one = F.lit(1).cast("bigint")

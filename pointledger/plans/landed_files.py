@@ -7,17 +7,18 @@ from pointledger.datasets import ALL_FIELDS, DATASETS, Dataset
 from pointledger.functions.money import total
 from pointledger.functions.parsing import null_if_missing
 from pointledger.operators import cleaning, headers, profiling, staging, validation
-from pointledger.operators.frames import for_each_dataset, only
+from pointledger.operators.frames import for_each_dataset, look_up, only, stack
 from pointledger.plans.loading import report_ignored
 from pointledger.plans.summaries import publish_summary
 from pointledger.session import concurrently, materialize
 from pointledger.sinks.lake import Lake, OutputRoot
 from pointledger.sources.csv_text import csv_records, data_records
-from pointledger.sources.tables import list_files, of_run, read_csv_files
+from pointledger.sources.tables import has_table, list_files, of_run, read_csv_files
 
 RECORD = ["file_id", "record_no"]
 
 _TABLE = "landing_files"
+_FILE = ["file_id", "dataset", "run_id"]
 
 
 def read_landed_csv(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -120,6 +121,31 @@ def landed_files_to_summary(
     return publish_summary(lake)
 
 
+def enforce_landed_schemas(
+    spark: SparkSession, input_dir: str, output_root: OutputRoot = None, strict: bool = False
+) -> DataFrame:
+    """Hold back every file with a schema finding, stage the others, and account for all records.
+
+    Held files are kept whole in `error/held_files`, with their findings, and make no other record
+    a duplicate. With `strict` a finding fails the job once that report is written, and staging
+    stays as it was. So it does if a folder holds no CSV file at all.
+    """
+    lake, files = Lake(spark, output_root), _landed(spark, input_dir)
+    with concurrently(spark) as start:
+        start(_name_ignored, input_dir, lake, None)
+        records = materialize(csv_records(files.drop("path")))
+    if not has_table(spark, input_dir, _TABLE) and records.isEmpty():
+        raise FileNotFoundError(f"{input_dir} holds no file to load.")
+    findings = materialize(validation.validate_csv_files(records))
+    held = findings.select("file_id").distinct()
+    admitted = look_up(records.where(F.col("record_no") > 0), held, ["file_id"], "left_anti")
+    with concurrently(spark) as start:
+        start(_hold, files, findings, lake)
+        _report_findings(findings, files, lake, strict)
+        outcomes = {d: start(_admit, only(admitted, d), only(files, d), d, lake) for d in DATASETS}
+    return _file_accounts(records, findings, for_each_dataset(lambda d: outcomes[d].result()))
+
+
 def compact_landing_zone(
     spark: SparkSession, input_dir: str, output_root: OutputRoot = None
 ) -> DataFrame:
@@ -162,13 +188,54 @@ def _few_files(rows: DataFrame) -> DataFrame:
 
 def _validate(files: DataFrame, lake: Lake, strict: bool) -> DataFrame:
     findings = materialize(validation.validate_csv_files(csv_records(files)))
+    _report_findings(findings, files, lake, strict)
+    return findings
+
+
+def _report_findings(findings: DataFrame, files: DataFrame, lake: Lake, strict: bool) -> None:
     with concurrently(lake.spark) as start:
         for dataset in DATASETS:
             report = lake.errors("file_findings", dataset.name)
             start(report.report_runs, _few_files(only(findings, dataset)), only(files, dataset))
     if strict:
         validation.require_none(findings)
-    return findings
+
+
+def _hold(files: DataFrame, findings: DataFrame, lake: Lake) -> None:
+    errors = F.sort_array(F.collect_list(F.struct("check_no", "error")))["error"]
+    reasons = findings.groupBy("file_id").agg(errors.alias("findings"))
+    held = files.select(*_FILE, "path", "content").join(reasons, "file_id")
+    lake.errors("held_files", format="parquet").replace_runs(held, files)
+
+
+def _admit(records: DataFrame, files: DataFrame, dataset: Dataset, lake: Lake) -> DataFrame:
+    """Replace a dataset's staging table and quarantine, and return each record's outcome."""
+    named = headers.by_name(records, dataset.fields, keep=[*RECORD, "run_id"])
+    judged = cleaning.judge(named, dataset)
+    rows = materialize(staging.with_outcome(judged, dataset, RECORD, within=["run_id"]))
+    clean = cleaning.passed(rows.where(F.col("outcome") != "duplicate"), dataset)
+    clean = clean.select(*dataset.columns, "run_id")
+    rejects, unfit = cleaning.rejected(rows).drop("outcome"), staging.set_aside(clean, dataset)
+    with concurrently(lake.spark) as start:
+        start(lake.staging.replace, dataset.table, staging.stage(clean, dataset).drop("run_id"))
+        start(lake.rejects(dataset).replace_runs, _few_files(rejects), files)
+        start(lake.set_aside(dataset).replace_runs, _few_files(unfit), files)
+    return rows.select("file_id", "run_id", "outcome", "reject_reason")
+
+
+def _file_accounts(records: DataFrame, findings: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Count each file's rows in all three frames, in one aggregation."""
+    outcome = F.col("outcome")
+    files = stack([records.select(*_FILE, "record_no"), findings, outcomes]).groupBy(*_FILE)
+    return files.agg(
+        F.when(F.count("error") > 0, "held").otherwise("admitted").alias("status"),
+        F.count("error").cast("int").alias("findings"),
+        F.count_if(F.col("record_no") > 0).alias("data_records"),
+        F.count("reject_reason").alias("rejected_rows"),
+        F.count_if(outcome == "duplicate").alias("duplicate_rows"),
+        F.count_if(outcome == "set_aside").alias("unfit_rows"),
+        F.count_if(outcome == "staged").alias("staged_rows"),
+    )
 
 
 def _transform(files: DataFrame, dataset: Dataset, lake: Lake) -> DataFrame:

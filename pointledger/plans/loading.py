@@ -1,6 +1,7 @@
 """Jobs that fill the typed staging tables, from processed CSV files or from landed rows."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pointledger.sinks.zones import new_run_id
 from pointledger.sources import processed
 from pointledger.sources.csv_text import data_records
 from pointledger.sources.tables import (
+    Runs,
     has_table,
     list_files,
     of_run,
@@ -91,34 +93,64 @@ def raw_rows_to_summary(
         return publish_summary(lake)
 
 
-def bulk_load(input_dir: str, lake: Lake, run_id: str | None = None) -> None:
+def bulk_load(
+    input_dir: str,
+    lake: Lake,
+    run_id: str | None = None,
+    keep: Sequence[str] = (),
+    stream_all: bool = False,
+) -> dict[Dataset, DataFrame]:
     """Load the files of one or all runs by position, each wholly or not at all.
 
     Files that failed or were ignored are named in the error zone. A folder or run without a file
-    to load is taken for a mistake: this then raises, and leaves staging as it is.
+    to load is taken for a mistake: this then raises, and leaves staging as it is. Returns the
+    staging tables as stored; `keep` names columns of the files, such as `run_id`, to add to them.
     """
     spark = lake.spark
     chosen = of_run(list_files(spark, input_dir, processed.TABLE, processed.SUFFIXES), run_id)
     is_whole_table = run_id is None and has_table(spark, input_dir, processed.TABLE)
-
-    def parse(dataset: Dataset) -> DataFrame:
-        records = processed.processed_records(spark, input_dir, dataset, run_id)
-        return materialize(staging.by_position(records, dataset).drop("fields", "field_text"))
-
     with concurrently(spark) as start:
-        parsed = {dataset: start(parse, dataset) for dataset in DATASETS}
+        parsed = {d: start(parse_files, input_dir, lake, d, run_id, stream_all) for d in DATASETS}
         start(report_ignored, chosen, lake, processed.TABLE)
         if not is_whole_table and chosen.where("NOT ignored").isEmpty():
             raise FileNotFoundError(f"{input_dir} holds no file to load.")
 
-    failed = for_each_dataset(lambda dataset: _failed_files(parsed[dataset].result()))
+    def stage(dataset: Dataset) -> DataFrame:
+        sound = sound_files(parsed[dataset].result())
+        return lake.staging.replace(dataset.table, sound.select(*keep, *dataset.columns))
+
+    failed = for_each_dataset(lambda dataset: failed_files(parsed[dataset].result()))
     with concurrently(spark) as start:
         start(lake.errors("failed_files").report_runs, failed, chosen)
-        for dataset in DATASETS:
-            records = parsed[dataset].result()
-            faulty = records.where(F.col("fault").isNotNull()).select("file_id").distinct()
-            sound = records.join(faulty, "file_id", "left_anti").select(*dataset.columns)
-            start(lake.staging.replace, dataset.table, sound)
+        loads = {dataset: start(stage, dataset) for dataset in DATASETS}
+    return {dataset: load.result() for dataset, load in loads.items()}
+
+
+def parse_files(
+    input_dir: str, lake: Lake, dataset: Dataset, run_id: Runs = None, stream_all: bool = False
+) -> DataFrame:
+    """A dataset's processed records, typed by position and stored once, each with its `fault`."""
+    records = processed.processed_records(lake.spark, input_dir, dataset, run_id, stream_all)
+    return materialize(staging.by_position(records, dataset).drop("fields", "field_text"))
+
+
+def sound_files(records: DataFrame) -> DataFrame:
+    """The records of the files in which no record has a fault."""
+    faulty = records.where(F.col("fault").isNotNull()).select("file_id").distinct()
+    return records.join(faulty, "file_id", "left_anti")
+
+
+def failed_files(records: DataFrame) -> DataFrame:
+    """Each file with a fault: how many it has, and the first with its record's number."""
+    starts = records.groupBy("file_id").agg(F.min("position").alias("start"))
+    record_no = F.col("first.position") - F.col("start") + 1
+    return (
+        records.where(F.col("fault").isNotNull())
+        .groupBy("file_id", "run_id", "path")
+        .agg(F.count("*").alias("faults"), F.min(F.struct("position", "fault")).alias("first"))
+        .join(starts, "file_id")
+        .select("file_id", "run_id", "path", "faults", record_no.alias("record_no"), "first.fault")
+    )
 
 
 def report_ignored(files: DataFrame, lake: Lake, kind: str) -> None:
@@ -192,19 +224,6 @@ def _faults(files: DataFrame) -> DataFrame:
     return checked.where(F.col("fault").isNotNull())
 
 
-def _failed_files(records: DataFrame) -> DataFrame:
-    """Each file with a fault: how many it has, and the first with its record's number."""
-    starts = records.groupBy("file_id").agg(F.min("position").alias("start"))
-    record_no = F.col("first.position") - F.col("start") + 1
-    return (
-        records.where(F.col("fault").isNotNull())
-        .groupBy("file_id", "run_id", "path")
-        .agg(F.count("*").alias("faults"), F.min(F.struct("position", "fault")).alias("first"))
-        .join(starts, "file_id")
-        .select("file_id", "run_id", "path", "faults", record_no.alias("record_no"), "first.fault")
-    )
-
-
 def _history_entries(files: DataFrame, records: DataFrame, loaded: DataFrame) -> DataFrame:
     checked = records.groupBy("file_id").agg(
         F.count("*").alias("records"), F.count("fault").alias("faults")

@@ -63,6 +63,11 @@ class DayTable:
         schema = T.StructType(list(self.schema)).add(DAY, T.DateType())
         return self.spark.read.schema(schema).parquet(self.path)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table, including the days that `rows` lacks."""
+        writer = by_day(rows.select(*self.schema.names), self.time_column)
+        writer.option("partitionOverwriteMode", "static").parquet(self.path)
+
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that `rows` has. Use `rewrite` for rows that derive from this table."""
         writer = by_day(rows.select(*self.schema.names), self.time_column)

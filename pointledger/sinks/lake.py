@@ -67,8 +67,8 @@ class Lake:
         """Clean rows that are too large or too long for staging."""
         return self.errors("set_aside", dataset.name)
 
-    def errors(self, *names: str) -> ZoneTable:
-        return ZoneTable(self.spark, self.path("error", *names))
+    def errors(self, *names: str, format: str = "csv") -> ZoneTable:
+        return ZoneTable(self.spark, self.path("error", *names), format)
 
     def report(self, name: str) -> ZoneTable:
         return ZoneTable(self.spark, self.path("reports", name))

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,6 +93,7 @@ class ZoneTable:
     spark: SparkSession
     path: str
     format: str = "csv"
+    rows_per_file: int = ROWS_PER_FILE
 
     def has_run(self, run_id: str) -> bool:
         return filesystem.exists(self.spark, f"{self.path}/{run_folder(run_id)}")
@@ -115,6 +116,10 @@ class ZoneTable:
         ):
             self._clear(rows, source.agg(F.max("run_id")).first()[0] or "")
 
+    def replace_runs_by_one_file(self, rows: DataFrame, source: DataFrame) -> None:
+        """Like `replace_runs`, for a receiver that wants one file a run. One task writes each."""
+        replace(self, rows_per_file=0).replace_runs(rows.repartition("run_id"), source)
+
     def report_runs(self, rows: DataFrame, source: DataFrame) -> None:
         """Store rows that carry a `run_id`, replacing each run that `source` has, and no other.
 
@@ -148,6 +153,5 @@ class ZoneTable:
     def _writer(self, rows: DataFrame):
         is_csv = self.format == "csv"
         writer = as_text(rows).write.options(**CSV_WRITE_OPTIONS) if is_csv else rows.write
-        return (
-            writer.format(self.format).mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
-        )
+        writer = writer.option("maxRecordsPerFile", self.rows_per_file)
+        return writer.format(self.format).mode("overwrite")

@@ -58,6 +58,20 @@ def data_records(files: DataFrame) -> DataFrame:
     return csv_records(files).where(F.col("record_no") > 0)
 
 
+def without_records(files: DataFrame, numbers: str) -> DataFrame:
+    """Cut the records that the array column `numbers` names out of each file's `content`.
+
+    All other records keep their quotes and line endings. A file with null there is not split.
+    """
+    is_cut = F.col(numbers).isNotNull()
+    with_endings = F.regexp_extract_all("content", F.lit(rf"\G{_RECORD}(?:\r?\n)*+"), 0)
+    kept = F.array_except(F.sequence(F.lit(0), F.size("records") - 1), numbers)
+    rest = F.array_join(F.transform(kept, lambda number: F.get("records", number)), "")
+    split = with_computed(files, records=F.when(is_cut, with_endings))
+    content = F.when(is_cut, rest).otherwise(F.col("content"))
+    return split.withColumn("content", content).drop("records", numbers)
+
+
 def read_uniform_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """CSV files of any size that share one header, as text columns with null for missing values.
 

@@ -15,7 +15,8 @@ BATCH_BYTES = 32 << 30
 ANY_AGE = "36500d"
 
 _FILES = "path string, size bigint, content binary"
-_RUN_FOLDER = r"(?:^|/)run_id=([^/]*)/"
+# Spark gives the folder of an empty run id a stand-in name.
+_RUN_FOLDER = r"(?:^|/)run_id=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/"
 _RUN_STAMP = r"\d{4}(?:-\d\d){5}"
 
 

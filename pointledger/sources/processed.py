@@ -11,7 +11,7 @@ from pointledger.operators.frames import only, stack
 from pointledger.sinks.zones import text_of
 from pointledger.sources import folders
 from pointledger.sources.csv_text import data_records
-from pointledger.sources.tables import has_table, of_run, read_csv_files
+from pointledger.sources.tables import Runs, has_table, of_run, read_csv_files
 
 TABLE = "processed_files"
 SUFFIXES = (".csv", ".parquet")
@@ -22,20 +22,30 @@ _ORIGIN = ["file_id", "run_id", "path"]
 
 
 def processed_records(
-    spark: SparkSession, input_dir: str, dataset: Dataset, run_id: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    dataset: Dataset,
+    run_id: Runs = None,
+    stream_all: bool = False,
 ) -> DataFrame:
-    """`file_id, run_id, path, position, fields` for a dataset's data records of one or all runs.
+    """`file_id, run_id, path, position, fields` for a dataset's data records of the given runs.
 
-    The positions of a file's records are consecutive, but may start anywhere.
+    The positions of a file's records are consecutive, but may start anywhere. With `stream_all`
+    a folder's CSV files are streamed whatever their size.
     """
-    files = only(read_csv_files(spark, input_dir, TABLE, run_id), dataset)
+
+    def held_files() -> DataFrame:
+        return only(read_csv_files(spark, input_dir, TABLE, run_id), dataset)
+
     if has_table(spark, input_dir, TABLE):
-        return _held_records(files)
+        return _held_records(held_files())
+    held_bytes = 0 if stream_all else STREAMED_BYTES
     parts = [
-        _held_records(files.where(F.col("size") <= STREAMED_BYTES)),
-        _streamed_records(spark, str(input_dir), dataset, run_id),
+        _streamed_records(spark, str(input_dir), dataset, run_id, held_bytes),
         _parquet_records(spark, str(input_dir), dataset, run_id),
     ]
+    if held_bytes:
+        parts.append(_held_records(held_files().where(F.col("size") <= held_bytes)))
     return stack(parts)
 
 
@@ -44,21 +54,19 @@ def _held_records(files: DataFrame) -> DataFrame:
 
 
 def _streamed_records(
-    spark: SparkSession, folder: str, dataset: Dataset, run_id: str | None
+    spark: SparkSession, folder: str, dataset: Dataset, run_id: Runs, above_bytes: int
 ) -> DataFrame:
     """Spark's reader marks a record with too many or too few fields, which here then has none."""
     schema = ", ".join(f"{name} string" for name in [*dataset.columns, "misfit"])
     reader = _reader(spark, ".csv").options(columnNameOfCorruptRecord="misfit", columnPruning=False)
     rows = reader.csv(folder, schema, header=True, escape='"', multiLine=True)
-    rows = _own(rows.where(F.col("_metadata.file_size") > STREAMED_BYTES), folder, dataset, run_id)
+    rows = _own(rows.where(F.col("_metadata.file_size") > above_bytes), folder, dataset, run_id)
     fields = F.when(F.col("misfit").isNull(), _texts(dataset.columns)).otherwise(F.array())
     position = F.monotonically_increasing_id()
     return rows.select(*_ORIGIN, position.alias("position"), fields.alias("fields"))
 
 
-def _parquet_records(
-    spark: SparkSession, folder: str, dataset: Dataset, run_id: str | None
-) -> DataFrame:
+def _parquet_records(spark: SparkSession, folder: str, dataset: Dataset, run_id: Runs) -> DataFrame:
     schema = cleaning.clean_schema(dataset)
     rows = _own(_reader(spark, ".parquet").schema(schema).parquet(folder), folder, dataset, run_id)
     position, fields = F.col("_metadata.row_index"), _texts(map(text_of, schema))
@@ -69,7 +77,7 @@ def _reader(spark: SparkSession, suffix: str) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
 
 
-def _own(rows: DataFrame, folder: str, dataset: Dataset, run_id: str | None) -> DataFrame:
+def _own(rows: DataFrame, folder: str, dataset: Dataset, run_id: Runs) -> DataFrame:
     """The rows of the dataset's and the run's files. Other files are not opened."""
     path = folders.relative_path(rows.sparkSession, folder).alias("path")
     return of_run(only(folders.with_origin(rows.select("*", "_metadata", path)), dataset), run_id)

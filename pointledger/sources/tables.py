@@ -9,6 +9,9 @@ from pointledger import filesystem
 from pointledger.datasets import DATASETS, LOYALTY, PURCHASES, Dataset
 from pointledger.sources import folders
 
+# One run, several, or with None all of them.
+Runs = str | Sequence[str] | None
+
 # The usual size of a Parquet row group, which is the least that a task can read.
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -57,7 +60,7 @@ def read_workbook_files(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def read_csv_files(
-    spark: SparkSession, input_dir: str, name: str, run_id: str | None = None
+    spark: SparkSession, input_dir: str, name: str, run_id: Runs = None
 ) -> DataFrame:
     """One row per CSV file of a known dataset, from the table `name` or else from the folder."""
     if not has_table(spark, input_dir, name):
@@ -81,9 +84,11 @@ def list_files(
     return files.select("run_id", "path", (~is_used.eqNullSafe(True)).alias("ignored"))
 
 
-def of_run(rows: DataFrame, run_id: str | None) -> DataFrame:
-    """The rows of one run, or of all."""
-    return rows if run_id is None else rows.where(F.col("run_id") == run_id)
+def of_run(rows: DataFrame, run_id: Runs) -> DataFrame:
+    """The rows of one run, of several, or of all."""
+    if run_id is None:
+        return rows
+    return rows.where(F.col("run_id").isin([run_id] if isinstance(run_id, str) else list(run_id)))
 
 
 def _has_known_dataset() -> Column:

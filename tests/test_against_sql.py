@@ -14,6 +14,9 @@ from pointledger.plans import (
     loading_sql,
     quality,
     quality_sql,
+    rollback,
+    runs,
+    runs_sql,
     summaries,
     summaries_sql,
     users,
@@ -29,6 +32,8 @@ STATEMENTS = {
     kpis: kpis_sql,
     loading: loading_sql,
     quality: quality_sql,
+    rollback: runs_sql,
+    runs: runs_sql,
     summaries: summaries_sql,
     users: users_sql,
     forecasts: exact_sql,
