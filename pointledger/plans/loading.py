@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pointledger.datasets import DATASETS, Dataset
 from pointledger.functions.money import or_zero, total
 from pointledger.operators import cleaning, staging
-from pointledger.operators.frames import for_each_dataset, only, small_frame, stack
+from pointledger.operators.frames import for_each_dataset, look_up, only, small_frame, stack
 from pointledger.plans.summaries import publish_summary
 from pointledger.session import concurrently, materialize
 from pointledger.sinks.increments import IncrementalTable
@@ -142,14 +142,17 @@ def sound_files(records: DataFrame) -> DataFrame:
 
 def failed_files(records: DataFrame) -> DataFrame:
     """Each file with a fault: how many it has, and the first with its record's number."""
-    starts = records.groupBy("file_id").agg(F.min("position").alias("start"))
-    record_no = F.col("first.position") - F.col("start") + 1
-    return (
+    failed = (
         records.where(F.col("fault").isNotNull())
         .groupBy("file_id", "run_id", "path")
         .agg(F.count("*").alias("faults"), F.min(F.struct("position", "fault")).alias("first"))
-        .join(starts, "file_id")
-        .select("file_id", "run_id", "path", "faults", record_no.alias("record_no"), "first.fault")
+    )
+    about = ["file_id", "run_id", "path", "faults"]
+    return (
+        look_up(records.select("file_id", "position"), failed, ["file_id"], "inner")
+        .groupBy(*about, "first.fault")
+        .agg(F.count_if(F.col("position") <= F.col("first.position")).alias("record_no"))
+        .select(*about, "record_no", "fault")
     )
 
 

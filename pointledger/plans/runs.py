@@ -21,8 +21,8 @@ def load_large_run_files(
 ) -> DataFrame:
     """Hand clean rows over as one CSV file per dataset and run, and load staging from these files.
 
-    Every file streams through the task that writes or reads it, so its size is bounded by no
-    memory and never changes how it is read. The staged rows keep their file's `run_id`.
+    A file streams through the one task that writes it, and is read in pieces by many. So no memory
+    bounds its size, and its size never changes how it is read. Staged rows keep their `run_id`.
     """
     lake = Lake(spark, output_root)
     with concurrently(spark) as start:

@@ -5,11 +5,12 @@ number and how many fields it really had. The checks and the loads need all thre
 are cut out with regular expressions, inside the JVM.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointledger.functions.parsing import null_if_missing
 from pointledger.operators.frames import share_out, with_computed
+from pointledger.session import materialize
 
 # A quote opens a quoted field only at the start of a field, and a lone CR is ordinary text.
 # All repeats are possessive, so matching takes linear time and no stack on text of any length.
@@ -19,10 +20,14 @@ _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _COMMA_AND_FIELD = rf"\G,((?:{_QUOTED})?+[^,]*+)"
 _NEEDLESSLY_QUOTED = r'^"[^",]*+"(?:,"[^",]*+")*+\z'
+_ALL_QUOTES_CLOSED = rf'^(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,\n]*+[,\n])*+\z'
+_BYTE_ORDER_MARK_BYTES = 3
 
 RECORDS_PER_BLOCK = 10_000
 # Smaller files are not worth cutting into blocks.
 LARGE_FILE_BYTES = 1 << 20
+# Spark holds up to 128 pieces on a task's heap while it gathers lines, so they are kept small.
+LINES_PER_PIECE = 1_000
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -58,6 +63,32 @@ def data_records(files: DataFrame) -> DataFrame:
     return csv_records(files).where(F.col("record_no") > 0)
 
 
+def records_of_lines(lines: DataFrame, kept: list[str]) -> DataFrame:
+    """The data records of files of any size, as `kept`, a rising `position` and `fields`.
+
+    `lines` is a text scan that breaks at line feeds only, with `file_id` and `_metadata`. Many
+    tasks share a file. Each gathers its lines into pieces without knowing if a piece begins inside
+    quotes, and notes the outcome for both cases. A window over those notes then settles it, and a
+    piece that does begin so hands the rest of that record back to the piece in which it started.
+    """
+    piece, text, inside = ["file_id", "place"], F.col("text"), F.col("inside")
+    pieces = materialize(_pieces(lines, kept))
+    as_stored = F.when(F.col("padded"), F.left(text, F.length(text) - 1)).otherwise(text)
+    placed = pieces.join(_seams(pieces), piece).withColumn("text", as_stored)
+    parts = F.sort_array(F.collect_list(F.struct("place", F.left(text, "overhang").alias("part"))))
+    ending = F.array_join(parts["part"], "")
+    handed_back = placed.where(inside).groupBy("file_id", "owner").agg(ending)
+    own = F.when(inside, F.substr(text, F.col("overhang") + 1)).otherwise(text)
+    blocks = placed.join(handed_back.toDF(*piece, "ending"), piece, "left")
+    records = with_computed(blocks, block=F.concat_ws("", own, "ending")).select(
+        *kept, "number", "has_header", F.posexplode(_split_records(F.col("block")))
+    )
+    position = F.col("number").cast("bigint") * LINES_PER_PIECE + F.col("pos")
+    data = records.where((F.col("pos") > 0) | ~F.col("has_header"))
+    split = with_computed(data, fields=_split_fields(F.col("col")))
+    return split.select(*kept, position.alias("position"), "fields")
+
+
 def without_records(files: DataFrame, numbers: str) -> DataFrame:
     """Cut the records that the array column `numbers` names out of each file's `content`.
 
@@ -83,6 +114,62 @@ def read_uniform_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return values.toDF(*rows.columns)
 
 
+def _pieces(lines: DataFrame, kept: list[str]) -> DataFrame:
+    """Runs of whole lines, as `text`, with how each ends.
+
+    A piece `opens` if it ends inside quotes when it begins outside, and `stays` if it does when it
+    begins inside. `overhang` is then the number of characters that finish the earlier record.
+    """
+    run = F.call_function("div", F.col("line_no"), F.lit(LINES_PER_PIECE))
+    place = F.struct(F.col("_metadata.file_block_start").alias("split"), run.alias("run"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    text = F.col("text")
+    resumed = F.concat(F.lit('"'), text)
+    notes = {
+        "opens": text.contains('"') & ~text.rlike(_ALL_QUOTES_CLOSED),
+        "stays": ~resumed.rlike(_ALL_QUOTES_CLOSED),
+        "overhang": F.length(F.regexp_extract(resumed, rf"^{_RECORD}(?:\r?\n)?", 0)) - 1,
+        "characters": F.length(text),
+        "bytes": F.octet_length(text),
+        "is_blank": text.rlike(r"^(?:\r?\n)*+\z"),
+    }
+    return (
+        lines.withColumn("line_no", F.monotonically_increasing_id())
+        .groupBy(*kept, F.col("_metadata.file_size").alias("size"), place.alias("place"))
+        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
+        .withColumns(notes)
+    )
+
+
+def _seams(pieces: DataFrame) -> DataFrame:
+    """Which pieces begin `inside` quotes, and the piece, `owner`, whose record they go on with.
+
+    A piece that ends alike in both cases settles the state, and any other that opens flips it. The
+    last piece is `padded` if the file itself does not end in a line feed.
+    """
+    whole = Window.partitionBy("file_id")
+    in_order = whole.orderBy("place")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.col("flips")
+    settled = F.max(F.when(F.col("opens") == F.col("stays"), flips)).over(earlier)
+    starts_record = ~F.col("inside") | (F.col("overhang") < F.col("characters"))
+    surplus = F.sum("bytes").over(whole) - F.col("size")
+    is_last = F.lead("place").over(in_order).isNull()
+    return (
+        pieces.withColumn("flips", F.count_if("opens").over(earlier))
+        .withColumn("inside", (flips - F.coalesce(settled, F.lit(0))) % 2 == 1)
+        .select(
+            "file_id",
+            "place",
+            "inside",
+            F.row_number().over(in_order).alias("number"),
+            F.max(F.when(starts_record, F.col("place"))).over(earlier).alias("owner"),
+            (F.count_if(~F.col("is_blank")).over(earlier) == 0).alias("has_header"),
+            (is_last & surplus.isin(1, 1 - _BYTE_ORDER_MARK_BYTES)).alias("padded"),
+        )
+    )
+
+
 def _split_blocks(content: Column, first_record: Column) -> Column:
     """At least one block, even for a file without records."""
     blocks = F.regexp_extract_all(content, F.lit(rf"\G(?:{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+"), 0)

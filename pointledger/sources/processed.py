@@ -10,13 +10,13 @@ from pointledger.operators import cleaning
 from pointledger.operators.frames import only, stack
 from pointledger.sinks.zones import text_of
 from pointledger.sources import folders
-from pointledger.sources.csv_text import data_records
+from pointledger.sources.csv_text import data_records, records_of_lines
 from pointledger.sources.tables import Runs, has_table, of_run, read_csv_files
 
 TABLE = "processed_files"
 SUFFIXES = (".csv", ".parquet")
-# A CSV file above this size is streamed through a task instead of being held in one value.
-STREAMED_BYTES = 256 << 20
+# A CSV file above this size is read in pieces, by many tasks. Its records are the same either way.
+STREAMED_BYTES = 32 << 20
 
 _ORIGIN = ["file_id", "run_id", "path"]
 
@@ -30,8 +30,8 @@ def processed_records(
 ) -> DataFrame:
     """`file_id, run_id, path, position, fields` for a dataset's data records of the given runs.
 
-    The positions of a file's records are consecutive, but may start anywhere. With `stream_all`
-    a folder's CSV files are streamed whatever their size.
+    Positions rise within a file, and may have gaps. With `stream_all` a folder's CSV files are
+    read in pieces whatever their size.
     """
 
     def held_files() -> DataFrame:
@@ -56,14 +56,9 @@ def _held_records(files: DataFrame) -> DataFrame:
 def _streamed_records(
     spark: SparkSession, folder: str, dataset: Dataset, run_id: Runs, above_bytes: int
 ) -> DataFrame:
-    """Spark's reader marks a record with too many or too few fields, which here then has none."""
-    schema = ", ".join(f"{name} string" for name in [*dataset.columns, "misfit"])
-    reader = _reader(spark, ".csv").options(columnNameOfCorruptRecord="misfit", columnPruning=False)
-    rows = reader.csv(folder, schema, header=True, escape='"', multiLine=True)
-    rows = _own(rows.where(F.col("_metadata.file_size") > above_bytes), folder, dataset, run_id)
-    fields = F.when(F.col("misfit").isNull(), _texts(dataset.columns)).otherwise(F.array())
-    position = F.monotonically_increasing_id()
-    return rows.select(*_ORIGIN, position.alias("position"), fields.alias("fields"))
+    lines = _reader(spark, ".csv").text(folder, lineSep="\n")
+    large = lines.where(F.col("_metadata.file_size") > above_bytes)
+    return records_of_lines(_own(large, folder, dataset, run_id), _ORIGIN)
 
 
 def _parquet_records(spark: SparkSession, folder: str, dataset: Dataset, run_id: Runs) -> DataFrame:

@@ -94,6 +94,7 @@ def test_streamed_files_load_like_those_held_whole(spark, small_dir, inbox, tmp_
     endings = [f"{USER},US", f"{USER},US,1,", f"{USER},US,", '"a""\nb",US,1']
     for number, ending in enumerate(endings):
         contents[f"loyalty/odd{number}.csv"] = points_csv(1) + f"\n{NOON},{ending}\n".encode()
+    contents["loyalty/mixed.csv"] = points_csv(1) + f"{NOON},{USER},US,2\r\n".encode()
     folder, results = inbox(contents), []
     for limit in (processed.STREAMED_BYTES, 0):
         monkeypatch.setattr(processed, "STREAMED_BYTES", limit)
