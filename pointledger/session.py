@@ -66,10 +66,10 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/pointledger-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: dict | None = None) -> DataFrame:
     """Compute `rows` once into shared scratch space, where they outlive any executor."""
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -5,6 +5,9 @@ number and how many fields it really had. The checks and the loads need all thre
 are cut out with regular expressions, inside the JVM.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,8 +29,9 @@ _BYTE_ORDER_MARK_BYTES = 3
 RECORDS_PER_BLOCK = 10_000
 # Smaller files are not worth cutting into blocks.
 LARGE_FILE_BYTES = 1 << 20
-# Spark holds up to 128 pieces on a task's heap while it gathers lines, so they are kept small.
 LINES_PER_PIECE = 1_000
+# Spark reads up to 4,096 stored pieces at once, unless their row group ends earlier.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2 << 20, "parquet.block.row.count.limit": 64}
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -63,16 +67,42 @@ def data_records(files: DataFrame) -> DataFrame:
     return csv_records(files).where(F.col("record_no") > 0)
 
 
-def records_of_lines(lines: DataFrame, kept: list[str]) -> DataFrame:
-    """The data records of files of any size, as `kept`, a rising `position` and `fields`.
+def line_pieces(lines: DataFrame) -> DataFrame:
+    """`uri, size, place, text` for runs of lines of a text scan that breaks at line feeds only.
 
-    `lines` is a text scan that breaks at line feeds only, with `file_id` and `_metadata`. Many
-    tasks share a file. Each gathers its lines into pieces without knowing if a piece begins inside
-    quotes, and notes the outcome for both cases. A window over those notes then settles it, and a
-    piece that does begin so hands the rest of that record back to the piece in which it started.
+    Lines arrive in order, so the task that read them joins them, without a sort or a shuffle.
+    """
+
+    def gather(batches):
+        for batch in batches:
+            is_start = np.arange(len(batch)) % LINES_PER_PIECE == 0
+            for key in (batch["uri"], batch["split"]):
+                is_start[1:] |= pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False)
+            offsets = np.append(np.flatnonzero(is_start), len(batch))
+            text = pc.binary_join(pa.ListArray.from_arrays(offsets, batch["text"]), b"\n")
+            yield batch.drop_columns("text").take(offsets[:-1]).append_column("text", text)
+
+    numbered = lines.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").cast("binary").alias("text"),
+    )
+    place = F.struct("split", "line_no").alias("place")
+    text = F.concat(F.col("text").cast("string"), F.lit("\n")).alias("text")
+    return numbered.mapInArrow(gather, numbered.schema).select("uri", "size", place, text)
+
+
+def records_of_pieces(pieces: DataFrame, kept: list[str]) -> DataFrame:
+    """The data records in `line_pieces` with a `file_id`, as `kept`, a rising `position`, `fields`.
+
+    Many tasks share a file, and none knows if a piece begins inside quotes, so each notes the
+    outcome for both cases. A window over those notes then settles it, and a piece that does begin
+    so hands the rest of that record back to the piece in which it started.
     """
     piece, text, inside = ["file_id", "place"], F.col("text"), F.col("inside")
-    pieces = materialize(_pieces(lines, kept))
+    pieces = materialize(_with_notes(pieces), _SMALL_ROW_GROUPS)
     as_stored = F.when(F.col("padded"), F.left(text, F.length(text) - 1)).otherwise(text)
     placed = pieces.join(_seams(pieces), piece).withColumn("text", as_stored)
     parts = F.sort_array(F.collect_list(F.struct("place", F.left(text, "overhang").alias("part"))))
@@ -114,15 +144,12 @@ def read_uniform_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return values.toDF(*rows.columns)
 
 
-def _pieces(lines: DataFrame, kept: list[str]) -> DataFrame:
-    """Runs of whole lines, as `text`, with how each ends.
+def _with_notes(pieces: DataFrame) -> DataFrame:
+    """Add what `_seams` has to know of each piece, so that it need not read the text.
 
     A piece `opens` if it ends inside quotes when it begins outside, and `stays` if it does when it
     begins inside. `overhang` is then the number of characters that finish the earlier record.
     """
-    run = F.call_function("div", F.col("line_no"), F.lit(LINES_PER_PIECE))
-    place = F.struct(F.col("_metadata.file_block_start").alias("split"), run.alias("run"))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
     text = F.col("text")
     resumed = F.concat(F.lit('"'), text)
     notes = {
@@ -133,12 +160,7 @@ def _pieces(lines: DataFrame, kept: list[str]) -> DataFrame:
         "bytes": F.octet_length(text),
         "is_blank": text.rlike(r"^(?:\r?\n)*+\z"),
     }
-    return (
-        lines.withColumn("line_no", F.monotonically_increasing_id())
-        .groupBy(*kept, F.col("_metadata.file_size").alias("size"), place.alias("place"))
-        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text"))
-        .withColumns(notes)
-    )
+    return pieces.withColumns(notes)
 
 
 def _seams(pieces: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pointledger.operators import cleaning
 from pointledger.operators.frames import only, stack
 from pointledger.sinks.zones import text_of
 from pointledger.sources import folders
-from pointledger.sources.csv_text import data_records, records_of_lines
+from pointledger.sources.csv_text import data_records, line_pieces, records_of_pieces
 from pointledger.sources.tables import Runs, has_table, of_run, read_csv_files
 
 TABLE = "processed_files"
@@ -58,7 +58,9 @@ def _streamed_records(
 ) -> DataFrame:
     lines = _reader(spark, ".csv").text(folder, lineSep="\n")
     large = lines.where(F.col("_metadata.file_size") > above_bytes)
-    return records_of_lines(_own(large, folder, dataset, run_id), _ORIGIN)
+    pieces = line_pieces(_own(large, folder, dataset, run_id))
+    named = pieces.withColumn("path", folders.relative_path(spark, folder, F.col("uri")))
+    return records_of_pieces(folders.with_origin(named), _ORIGIN)
 
 
 def _parquet_records(spark: SparkSession, folder: str, dataset: Dataset, run_id: Runs) -> DataFrame:
