@@ -1,16 +1,17 @@
 """Group embeddings that are near duplicates, from the threshold edges of a neighbour graph.
 
 Equal vectors are first merged into one node. Where even the largest neighbour list overflows, the
-whole component is compared exactly in tiles, so the bound on lists loses no link.
+whole component is compared exactly with every node that could link to it, inside it or not, and the
+components are formed anew. So the bound on lists loses no link.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointledger.llm.nn_descent import Descent, neighbour_graph
+from pointledger.llm.crowds import crowd_links
+from pointledger.llm.nn_descent import Descent, neighbour_graph, true_link_counts
 from pointledger.llm.storage import Scratch, store
-from pointledger.llm.tiles import count_links
-from pointledger.llm.vectors import count_and_dimension, has_direction, unit_rows
+from pointledger.llm.vectors import count_and_dimension, has_direction
 from pointledger.operators.components import connected_components
 from pointledger.operators.frames import look_up
 
@@ -22,7 +23,8 @@ def near_duplicate_embeddings(
 
     Two rows of one label are linked if their cosine, in double precision, reaches the threshold.
     `n_links` counts the rows found to be linked directly, `component_id` is the smallest id that
-    links reach, and `kept` marks that id. `pack_size` only bounds a tile.
+    links reach, and `kept` marks that id. `pack_size` only bounds a tile. `audited_recall` is the
+    share that `n_links` holds of a sample's true links to other vectors, however many each has.
 
     A row with a null id or label, or whose vector is null, empty or zero or holds a null or
     non-finite component, links with nothing and is kept. Shorter vectors are padded with zeros.
@@ -41,8 +43,10 @@ def near_duplicate_embeddings(
             .withColumns({"node": F.monotonically_increasing_id(), "scope": F.xxhash64("label")})
         )
         _, dimension = count_and_dimension(nodes)
-        graph, recall = neighbour_graph(nodes, dimension, descent, scratch)
-        linked = _linked_nodes(nodes, graph, dimension, descent, pack_size, scratch)
+        truth = scratch.store(true_link_counts(nodes, dimension, descent))
+        graph = neighbour_graph(nodes, truth, dimension, descent, scratch)
+        linked = scratch.store(_linked_nodes(nodes, graph, dimension, descent, pack_size, scratch))
+        recall = _audited_recall(linked, truth)
         outcomes = store(
             nodes.join(linked, "node", "left").select(
                 "label",
@@ -72,29 +76,35 @@ def _linked_nodes(
 ) -> DataFrame:
     """`node, component_id, n_links` for the nodes that have a link to another node."""
     links = graph.where(descent.is_link).select("node", "neighbour")
-    overflowing = graph.where("overflows AND place = 1").select("node", "overflows")
-    members = nodes.join(connected_components(links), "node").join(overflowing, "node", "left")
-    components = members.groupBy("component").agg(
-        F.min("first_id").alias("component_id"),
-        F.when(F.count("overflows") > 0, F.ceil(F.count("*") / pack_size)).alias("packs"),
+    overflowing = graph.where("overflows").select("node", "overflows").distinct()
+    listed = connected_components(links)
+    members = listed.join(overflowing, "node", "left")
+    crowds = members.groupBy("component").agg(
+        F.when(F.count("overflows") > 0, F.ceil(F.count("*") / pack_size)).alias("packs")
     )
-    members = scratch.store(look_up(members, components, ["component"]))
+    pack = F.xxhash64("component", F.pmod(F.xxhash64("node"), "packs")).alias("pack")
+    crowded = look_up(listed, crowds.where("packs IS NOT NULL"), ["component"], "inner")
+    packs = scratch.store(crowded.select("node", pack))
 
     both_ways = links.union(links.select("neighbour", "node")).distinct()
-    listed = members.where("packs IS NULL").select(F.col("node").alias("neighbour"), "copies")
-    from_lists = both_ways.join(listed, "neighbour").select("node", "copies")
+    copies = nodes.select(F.col("node").alias("neighbour"), F.col("copies").alias("n_links"))
+    found = both_ways.join(packs, "node", "left_anti").join(copies, "neighbour")
+    components = listed
+    if not packs.isEmpty():
+        exact = crowd_links(nodes, packs, dimension, descent.threshold, pack_size, scratch)
+        exact = scratch.store(exact)
+        found = found.unionByName(exact)
+        components = connected_components(listed.union(exact.select("node", "neighbour")))
 
-    def near(tile):
-        units = unit_rows(tile["vector"], dimension)
-        return units @ units.T >= descent.threshold
-
-    crowded = members.where("packs IS NOT NULL")
-    crowded = crowded.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("packs") - 1)))
-    packs = {
-        "pack": F.xxhash64("component", F.pmod(F.xxhash64("node"), "packs")),
-        "other_pack": F.xxhash64("component", "other"),
-    }
-    tiles = crowded.withColumns(packs).select("node", "copies", "vector", *packs)
-    counts = count_links(tiles, near).select("node", "n_links").union(from_lists)
-    counts = counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    members = nodes.select("node", "first_id").join(components, "node")
+    names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    members = look_up(members, names, ["component"])
     return members.select("node", "component_id").join(counts, "node")
+
+
+def _audited_recall(linked: DataFrame, truth: DataFrame) -> float:
+    """The share that `n_links` holds of all links that brute force gives the audited nodes."""
+    audited = truth.join(linked, "node", "left")
+    found, wanted = audited.agg(F.sum("n_links"), F.sum("true_rows")).first()
+    return (found or 0) / wanted if wanted else 1.0

@@ -55,14 +55,13 @@ class Descent:
 
 
 def neighbour_graph(
-    nodes: DataFrame, dimension: int, descent: Descent, scratch: Scratch
-) -> tuple[DataFrame, float]:
-    """The lists of `node, scope, vector` rows within their scopes, and the audited recall.
+    nodes: DataFrame, truth: DataFrame, dimension: int, descent: Descent, scratch: Scratch
+) -> DataFrame:
+    """The lists of `node, scope, vector` rows within their scopes, audited on `true_link_counts`.
 
     The graph has `node, neighbour, cosine`. `links` counts a list's links, and `overflows` marks
     the lists that are all links even at their largest size.
     """
-    truth = scratch.store(_true_link_counts(nodes, dimension, descent))
     graph = scratch.store(_trim(_seed(nodes, dimension, descent, 0), descent))
     recall, stalled = 0.0, False
     for number in range(1, descent.max_passes + 1):
@@ -74,9 +73,9 @@ def neighbour_graph(
         graph = scratch.store(_trim(known.union(met), descent))
         recall, stalled = _audit(graph, truth, descent)
         if stalled and recall >= descent.recall:
-            return graph, recall
+            return graph
     warnings.warn(f"The neighbour graph did not settle; its audited recall is {recall:.3f}.")
-    return graph, recall
+    return graph
 
 
 def _trim(edges: DataFrame, descent: Descent) -> DataFrame:
@@ -178,30 +177,36 @@ def _compare(
         yield pa.record_batch(dict(zip(("node", "neighbour", "cosine"), columns)))
 
 
-def _true_link_counts(nodes: DataFrame, dimension: int, descent: Descent) -> DataFrame:
-    """`node, true_links` for a sample of bounded size, each compared with all nodes."""
-    nodes = nodes.select("node", "scope", "vector")
+def true_link_counts(nodes: DataFrame, dimension: int, descent: Descent) -> DataFrame:
+    """`node, true_links, true_rows` for a sample of bounded size, each compared with all nodes.
+
+    `true_links` counts the linked nodes, and `true_rows` adds up their `copies`.
+    """
+    nodes = nodes.select("node", "scope", "vector", "copies")
     sample = nodes.orderBy(F.xxhash64("scope", "vector")).limit(descent.audit_nodes).toArrow()
     shared = nodes.sparkSession.sparkContext.broadcast(sample)
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         audited = unit_rows(shared.value["vector"], dimension)
         ids, scopes = (shared.value[name].to_numpy()[:, None] for name in ("node", "scope"))
-        counts = np.zeros(len(ids), np.int64)
+        counts, rows = np.zeros((2, len(ids)), np.int64)
         for batch in batches:
             for part in pa.table(batch).to_batches(_VECTORS_AT_ONCE):
                 near = audited @ unit_rows(part["vector"], dimension).T >= descent.threshold
                 near &= (scopes == part["scope"].to_numpy()) & (ids != part["node"].to_numpy())
                 counts += near.sum(axis=1)
-        yield pa.record_batch({"node": ids[:, 0], "true_links": counts}).filter(counts > 0)
+                rows += np.einsum("ij,j->i", near, part["copies"].to_numpy())
+        found = pa.record_batch({"node": ids[:, 0], "true_links": counts, "true_rows": rows})
+        yield found.filter(counts > 0)
 
-    return nodes.mapInArrow(count, "node bigint, true_links bigint")
+    parts = nodes.mapInArrow(count, "node bigint, true_links bigint, true_rows bigint")
+    return parts.groupBy("node").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
 
 def _audit(graph: DataFrame, truth: DataFrame, descent: Descent) -> tuple[float, bool]:
     """The share found of the audited links that lists have room for, and whether progress ended."""
-    wanted = F.least(F.sum("true_links"), F.lit(descent.max_neighbours)).alias("wanted")
-    wanted = dict(truth.groupBy("node").agg(wanted).collect())
+    wanted = F.least("true_links", F.lit(descent.max_neighbours))
+    wanted = dict(truth.select("node", wanted).collect())
     growing = ~F.col("overflows")
     found, links, new = (
         graph.where(descent.is_link)

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from pointledger.llm import crowds, embedding_dedup
 from pointledger.llm.embedding_dedup import near_duplicate_embeddings
 from pointledger.llm.nn_descent import Descent
 from tests.llm.corpora import UNUSABLE_VECTORS, embeddings, smallest_reachable, units, with_clashes
@@ -41,6 +42,41 @@ def test_descent_and_audit_make_up_for_poor_seeds(spark, rows):
     assert np.mean([count / true for count, true in pairs if true]) >= 0.95
 
 
+@pytest.fixture(scope="module")
+def bridged_crowds():
+    """Per label, two crowds joined by one link, and two copies of a vector with one link to them.
+
+    Vectors one step apart on a circle are linked only if they are also set off from it alike.
+    """
+    chance, made = np.random.default_rng(7), []
+    for label in range(3):
+        offsets = 0.02 * units(chance.standard_normal((599, 62)).tolist())
+        places = [(0, n) for n in range(300)] + [(1, n) for n in range(299, 599)] + [(-1, 0)] * 2
+        for step, n in places:
+            angle = step * np.arccos(0.98001)
+            made.append((np.r_[np.cos(angle), np.sin(angle), offsets[n]].tolist(), label))
+    return [(n, *row) for n, row in enumerate(made)]
+
+
+def test_one_link_joins_two_large_crowds(spark, bridged_crowds, monkeypatch):
+    monkeypatch.setattr(crowds, "_CELL_SIDE", 4)
+    found = near_duplicate_embeddings(embeddings(spark, bridged_crowds), pack_size=100).collect()
+    assert sum(row.kept for row in found) == 3
+    assert sorted(row[:4] for row in found) == plain_dedup(bridged_crowds)
+    assert found[0].audited_recall == 1
+
+
+def test_the_audit_notices_links_lost_beyond_the_lists(spark, bridged_crowds, monkeypatch):
+    counted = embedding_dedup._linked_nodes
+
+    def cut_short(*arguments):
+        return counted(*arguments).selectExpr("node", "component_id", "32 AS n_links")
+
+    monkeypatch.setattr(embedding_dedup, "_linked_nodes", cut_short)
+    found = near_duplicate_embeddings(embeddings(spark, bridged_crowds[:100])).first()
+    assert found.audited_recall == pytest.approx(32 / 99)
+
+
 def test_odd_rows(spark):
     vector = [1.0, 2.0]
     rows = [(1, vector, 0), (1, vector, 0), (2, [2.0, 4.0, 0.0], 0)]
