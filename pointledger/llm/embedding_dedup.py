@@ -24,7 +24,8 @@ def near_duplicate_embeddings(
     Two rows of one label are linked if their cosine, in double precision, reaches the threshold.
     `n_links` counts the rows found to be linked directly, `component_id` is the smallest id that
     links reach, and `kept` marks that id. `pack_size` only bounds a tile. `audited_recall` is the
-    share that `n_links` holds of a sample's true links to other vectors, however many each has.
+    share that `n_links` holds of a sample's true links to other vectors, however many each has,
+    and null if the sample has none.
 
     A row with a null id or label, or whose vector is null, empty or zero or holds a null or
     non-finite component, links with nothing and is kept. Shorter vectors are padded with zeros.
@@ -62,7 +63,7 @@ def near_duplicate_embeddings(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -103,8 +104,8 @@ def _linked_nodes(
     return members.select("node", "component_id").join(counts, "node")
 
 
-def _audited_recall(linked: DataFrame, truth: DataFrame) -> float:
+def _audited_recall(linked: DataFrame, truth: DataFrame) -> float | None:
     """The share that `n_links` holds of all links that brute force gives the audited nodes."""
     audited = truth.join(linked, "node", "left")
     found, wanted = audited.agg(F.sum("n_links"), F.sum("true_rows")).first()
-    return (found or 0) / wanted if wanted else 1.0
+    return (found or 0) / wanted if wanted else None

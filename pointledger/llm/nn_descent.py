@@ -5,6 +5,9 @@ A neighbour's neighbour is likely a neighbour. So in each pass, the nodes that l
 listed by it are brought together and compared, and every node keeps the best it has seen. A list
 that holds nothing but links, the edges at or above the threshold, may be hiding more and is
 doubled. Random projections seed the lists, and an audit against brute force says when to stop.
+
+Where links are rare, the audit's sample may hold none. So each sampled node without a link gets a
+probe, a made-up partner just above the threshold, which the descent has to find like any other.
 """
 
 import warnings
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pointledger.llm.arrays import ranges, run_offsets
+from pointledger.llm.arrays import hash_rows, ranges, run_offsets
 from pointledger.llm.batches import Batches, lists, whole_groups
 from pointledger.llm.frames import clustered
 from pointledger.llm.storage import Scratch
@@ -30,6 +33,8 @@ _VECTORS_AT_ONCE = 1024
 _PROPOSALS = 2
 # Bars that every cosine passes, and that none does.
 _TAKES_ALL, _TAKES_NONE = -2.0, 2.0
+# A probe's angle to its node, as a share of the threshold's. The rest is room for rounding.
+_PROBE_ANGLE = 0.999
 
 
 @dataclass(frozen=True)
@@ -38,7 +43,8 @@ class Descent:
 
     Lists hold `neighbours` nodes and grow up to `max_neighbours`. `trees` random projections seed
     them, and as many are added whenever the descent stalls short of `recall`, as measured on
-    `audit_nodes` nodes. After `max_passes` the graph is taken as it is, with a warning.
+    `audit_nodes` nodes, for their links and for their probes apart. After `max_passes` the graph
+    is taken as it is, with a warning.
     """
 
     threshold: float = 0.98
@@ -60,8 +66,11 @@ def neighbour_graph(
     """The lists of `node, scope, vector` rows within their scopes, audited on `true_link_counts`.
 
     The graph has `node, neighbour, cosine`. `links` counts a list's links, and `overflows` marks
-    the lists that are all links even at their largest size.
+    the lists that are all links even at their largest size. Negative nodes are reserved for probes.
     """
+    lone = _sample(nodes, descent).join(truth, "node", "left_anti")
+    probes = scratch.store(_probes(lone, dimension, descent.threshold))
+    nodes, planted = nodes.select(*probes.columns).union(probes), probes.count()
     graph = scratch.store(_trim(_seed(nodes, dimension, descent, 0), descent))
     recall, stalled = 0.0, False
     for number in range(1, descent.max_passes + 1):
@@ -71,11 +80,12 @@ def neighbour_graph(
             met = _local_join(nodes, graph, dimension, descent)
         known = graph.select("node", "neighbour", "cosine", F.lit(False).alias("fresh"))
         graph = scratch.store(_trim(known.union(met), descent))
-        recall, stalled = _audit(graph, truth, descent)
+        recall, stalled = _audit(graph, truth, planted, descent)
         if stalled and recall >= descent.recall:
-            return graph
-    warnings.warn(f"The neighbour graph did not settle; its audited recall is {recall:.3f}.")
-    return graph
+            break
+    else:
+        warnings.warn(f"The neighbour graph did not settle; its audited recall is {recall:.3f}.")
+    return graph.where(_joins_real_nodes())
 
 
 def _trim(edges: DataFrame, descent: Descent) -> DataFrame:
@@ -177,13 +187,39 @@ def _compare(
         yield pa.record_batch(dict(zip(("node", "neighbour", "cosine"), columns)))
 
 
+def _sample(nodes: DataFrame, descent: Descent) -> DataFrame:
+    return nodes.orderBy(F.xxhash64("scope", "vector")).limit(descent.audit_nodes)
+
+
+def _probes(nodes: DataFrame, dimension: int, threshold: float) -> DataFrame:
+    """For each node n the node -1 - n, turned away from it in a random direction."""
+    angle = _PROBE_ANGLE * np.arccos(np.clip(threshold, 0, 1))
+
+    def beside_nodes(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ids, units = batch["node"].to_numpy(), unit_rows(batch["vector"], dimension)
+            seeds = hash_rows(units.view(np.uint64))
+            aside = np.array([np.random.default_rng(n).standard_normal(dimension) for n in seeds])
+            aside -= (aside * units).sum(axis=1, keepdims=True) * units
+            aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(np.finfo(float).tiny)
+            turned = (np.cos(angle) * units + np.sin(angle) * aside).astype(np.float32)
+            vectors = lists(turned.ravel(), np.full(len(ids), dimension))
+            yield pa.record_batch({"node": -1 - ids, "scope": batch["scope"], "vector": vectors})
+
+    return nodes.mapInArrow(beside_nodes, "node bigint, scope bigint, vector array<float>")
+
+
+def _joins_real_nodes() -> Column:
+    return F.least("node", "neighbour") >= 0
+
+
 def true_link_counts(nodes: DataFrame, dimension: int, descent: Descent) -> DataFrame:
     """`node, true_links, true_rows` for a sample of bounded size, each compared with all nodes.
 
     `true_links` counts the linked nodes, and `true_rows` adds up their `copies`.
     """
     nodes = nodes.select("node", "scope", "vector", "copies")
-    sample = nodes.orderBy(F.xxhash64("scope", "vector")).limit(descent.audit_nodes).toArrow()
+    sample = _sample(nodes, descent).toArrow()
     shared = nodes.sparkSession.sparkContext.broadcast(sample)
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -203,14 +239,19 @@ def true_link_counts(nodes: DataFrame, dimension: int, descent: Descent) -> Data
     return parts.groupBy("node").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
 
-def _audit(graph: DataFrame, truth: DataFrame, descent: Descent) -> tuple[float, bool]:
-    """The share found of the audited links that lists have room for, and whether progress ended."""
+def _audit(graph: DataFrame, truth: DataFrame, probes: int, descent: Descent) -> tuple[float, bool]:
+    """The recall so far, and whether progress ended.
+
+    It is the lower of two shares found: of the audited links that lists have room for, and of the
+    probes. Only a graph without nodes has neither.
+    """
     wanted = F.least("true_links", F.lit(descent.max_neighbours))
     wanted = dict(truth.select("node", wanted).collect())
-    growing = ~F.col("overflows")
-    found, links, new = (
-        graph.where(descent.is_link)
-        .agg(*map(F.count_if, (F.col("node").isin(*wanted), growing, growing & F.col("fresh"))))
-        .first()
-    )
-    return found / sum(wanted.values()) if wanted else 1.0, new <= (1 - descent.recall) * links
+    audited = descent.is_link & F.col("node").isin(*wanted)
+    audited &= _joins_real_nodes() | F.col("overflows")
+    probed = (F.col("node") >= 0) & (F.col("neighbour") == -1 - F.col("node"))
+    growing = descent.is_link & _joins_real_nodes() & ~F.col("overflows")
+    counts = map(F.count_if, (audited, probed, growing, growing & F.col("fresh")))
+    found, met, links, new = graph.agg(*counts).first()
+    shares = [part / of for part, of in ((found, sum(wanted.values())), (met, probes)) if of]
+    return min(shares, default=1.0), new <= (1 - descent.recall) * links

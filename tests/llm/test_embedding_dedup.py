@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pointledger.llm import crowds, embedding_dedup
 from pointledger.llm.embedding_dedup import near_duplicate_embeddings
@@ -77,6 +78,34 @@ def test_the_audit_notices_links_lost_beyond_the_lists(spark, bridged_crowds, mo
     assert found.audited_recall == pytest.approx(32 / 99)
 
 
+@pytest.fixture(scope="module")
+def rare_pairs(spark):
+    """Lone vectors and a few pairs just above the threshold, none of them in the audit's sample."""
+    chance = np.random.default_rng(3)
+    vectors = units(chance.standard_normal((3000, 64)).tolist())
+    aside = chance.standard_normal((100, 64))
+    aside = units((aside - (aside * vectors[:100]).sum(axis=1)[:, None] * vectors[:100]).tolist())
+    partners = 0.981 * vectors[:100] + np.sqrt(1 - 0.981**2) * aside
+    made = [(n, vector, 0) for n, vector in enumerate(np.vstack([vectors, partners]).tolist())]
+    drawn = embeddings(spark, made).orderBy(F.xxhash64(F.xxhash64("label"), "embedding")).head(400)
+    dropped = {row.vec_id % 3000 + 3000 for row in drawn}
+    return [row for row in made if row[0] not in dropped]
+
+
+def test_rare_pairs_are_found_though_the_sample_holds_none(spark, rare_pairs):
+    descent = Descent(trees=2, audit_nodes=300)
+    found = near_duplicate_embeddings(embeddings(spark, rare_pairs), descent).collect()
+    assert sum(not row.kept for row in found) >= 0.97 * (len(rare_pairs) - 3000)
+    assert all(row.n_links <= true[1] for row, true in zip(sorted(found), plain_dedup(rare_pairs)))
+    assert len(found) == len(rare_pairs) and found[0].audited_recall is None
+
+
+def test_poor_seeds_are_noticed_though_the_sample_holds_no_link(spark, rare_pairs):
+    descent = Descent(trees=1, audit_nodes=300, max_passes=1)
+    with pytest.warns(UserWarning, match="did not settle"):
+        near_duplicate_embeddings(embeddings(spark, rare_pairs), descent)
+
+
 def test_odd_rows(spark):
     vector = [1.0, 2.0]
     rows = [(1, vector, 0), (1, vector, 0), (2, [2.0, 4.0, 0.0], 0)]
