@@ -1,5 +1,8 @@
 """Questions about folders, asked of whichever Hadoop file system a path names."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +102,53 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, spark._jsc.hadoopConfiguration())
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file within its file system, making the target's folder if need be."""
+    system, location = resolve(spark, target)
+    system.mkdirs(location.getParent())
+    if not system.rename(resolve(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+@contextmanager
+def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder in `parent`, which goes at the end of the block."""
+    folder = f"{parent}/.work-{uuid.uuid4().hex}"
+    system, location = resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
+def can_concat(spark: SparkSession, folder: str) -> bool:
+    """Whether files under an existing folder can be joined. HDFS does not join encrypted ones."""
+    system, location = _without_checksums(spark, folder)
+    capable = system.hasPathCapability(location, "fs.capability.paths.concat")
+    return capable and not system.getFileStatus(location).isEncrypted()
+
+
+def concat(spark: SparkSession, sources: list[str], target: str) -> None:
+    """Join files of one folder into a new one there. Some file systems use the sources up."""
+    system, location = _without_checksums(spark, target)
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    paths = spark.sparkContext._gateway.new_array(as_path, len(sources))
+    for number, source in enumerate(sources):
+        paths[number] = as_path(source)
+    system.createNewFile(location)
+    system.concat(location, paths)
+
+
+def _without_checksums(spark: SparkSession, path: str):
+    """Like `resolve`, but below the layer of checksum files that keeps local files from joining."""
+    system, location = resolve(spark, path)
+    if (uri := system.getUri()).getScheme() == "file":
+        system = spark._jvm.org.apache.hadoop.fs.RawLocalFileSystem()
+        system.initialize(uri, spark._jsc.hadoopConfiguration())
+    return system, location
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Leave an empty marker file."""
     system, location = resolve(spark, path)

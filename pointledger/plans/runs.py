@@ -21,7 +21,7 @@ def load_large_run_files(
 ) -> DataFrame:
     """Hand clean rows over as one CSV file per dataset and run, and load staging from these files.
 
-    A file streams through the one task that writes it, and is read in pieces by many. So no memory
+    A file is streamed out, in parts where the store can join them, and read in pieces. So no memory
     bounds its size, and its size never changes how it is read. Staged rows keep their `run_id`.
     """
     lake = Lake(spark, output_root)

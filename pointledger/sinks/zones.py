@@ -1,6 +1,7 @@
 """Zone tables: one folder per run, so that runs add up and a retry replaces only itself."""
 
 import re
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -12,7 +13,7 @@ from pyspark.sql import types as T
 from pointledger import filesystem
 from pointledger.datasets import HEADER_OF_COLUMN
 from pointledger.functions.parsing import EXACT_NUMBER
-from pointledger.session import cached
+from pointledger.session import cached, concurrently
 
 # How a run is named after the moment it starts.
 RUN_ID_FORMAT = "%Y-%m-%d-%H-%M-%S"
@@ -111,14 +112,28 @@ class ZoneTable:
     def replace_runs(self, rows: DataFrame, source: DataFrame) -> None:
         """Like `report_runs`, but a table without rows gets a header, so any tool can read it."""
         self.report_runs(rows, source)
-        if not any(
-            name.startswith("run_id=") for name in filesystem.names_in(self.spark, self.path)
-        ):
-            self._clear(rows, source.agg(F.max("run_id")).first()[0] or "")
+        self._keep_readable(rows, source)
 
     def replace_runs_by_one_file(self, rows: DataFrame, source: DataFrame) -> None:
-        """Like `replace_runs`, for a receiver that wants one file a run. One task writes each."""
-        replace(self, rows_per_file=0).replace_runs(rows.repartition("run_id"), source)
+        """Like `replace_runs`, for a receiver that wants one file a run.
+
+        Many tasks write the CSV parts of a large run, and the file system joins them under one
+        header. Where it cannot, and for Parquet, one task writes each run.
+        """
+        stored = set(self._run_folders(self.path))
+        with filesystem.work_folder(self.spark, self.path) as work:
+            if self.format != "csv" or not filesystem.can_concat(self.spark, work):
+                replace(self, rows_per_file=0).replace_runs(rows.repartition("run_id"), source)
+                return
+            joined = self._joined_runs(rows, work)
+            with concurrently(self.spark) as start:
+                for name, file in joined.items():
+                    start(self._put_in_place, rows, file, f"{self.path}/{name}")
+        if untouched := stored - set(joined):
+            for run_id in _runs_of(source):
+                if run_folder(run_id) in untouched:
+                    self._clear(rows, run_id)
+        self._keep_readable(rows, source)
 
     def report_runs(self, rows: DataFrame, source: DataFrame) -> None:
         """Store rows that carry a `run_id`, replacing each run that `source` has, and no other.
@@ -142,6 +157,49 @@ class ZoneTable:
     def read_run(self, schema: T.StructType, run_id: str) -> DataFrame:
         return self._read(f"{self.path}/{run_folder(run_id)}", schema)
 
+    def _joined_runs(self, rows: DataFrame, work: str) -> dict[str, str]:
+        """Build each run's file under `work`, and give its path by the name of the run's folder."""
+
+        def parts_in(folder: str) -> list[str]:
+            names = filesystem.names_in(self.spark, folder)
+            return [f"{folder}/{name}" for name in names if name.startswith("part-")]
+
+        def join(folder: str) -> str:
+            filesystem.copy(self.spark, header, f"{folder}/header")
+            sources = [f"{folder}/header", *parts_in(folder)]
+            filesystem.concat(self.spark, sources, f"{folder}/joined")
+            return f"{folder}/joined"
+
+        self._write_header(rows, f"{work}/header")
+        [header] = parts_in(f"{work}/header")
+        writer = self._writer(rows.hint("rebalance", "run_id")).option("header", False)
+        writer.partitionBy("run_id").save(runs := f"{work}/runs")
+        with concurrently(self.spark) as start:
+            joins = {name: start(join, f"{runs}/{name}") for name in self._run_folders(runs)}
+        return {name: file.result() for name, file in joins.items()}
+
+    def _put_in_place(self, rows: DataFrame, file: str, folder: str) -> None:
+        """A retried run is overwritten by a bare header, and that new file gives way to `file`."""
+        if filesystem.exists(self.spark, folder):
+            earlier = filesystem.names_in(self.spark, folder)
+            self._write_header(rows, folder)
+            new = set(filesystem.names_in(self.spark, folder)).difference(earlier)
+            [header] = (name for name in new if name.startswith("part-"))
+            system, location = filesystem.resolve(self.spark, f"{folder}/{header}")
+            system.delete(location, False)
+        filesystem.move(self.spark, file, f"{folder}/part-00000-{uuid.uuid4()}.csv")
+
+    def _write_header(self, rows: DataFrame, folder: str) -> None:
+        self._writer(rows.drop("run_id").limit(0)).save(folder)
+
+    def _run_folders(self, path: str) -> list[str]:
+        names = filesystem.names_in(self.spark, path)
+        return [name for name in names if name.startswith("run_id=")]
+
+    def _keep_readable(self, rows: DataFrame, source: DataFrame) -> None:
+        if not self._run_folders(self.path):
+            self._clear(rows, source.agg(F.max("run_id")).first()[0] or "")
+
     def _clear(self, rows: DataFrame, run_id: str) -> None:
         self.replace_run(rows.drop("run_id").limit(0), run_id)
 

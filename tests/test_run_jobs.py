@@ -8,11 +8,13 @@ from fractions import Fraction
 
 import pytest
 
+from pointledger import filesystem
 from pointledger.datasets import DATASETS
 from pointledger.operators.validation import SchemaMismatch
 from pointledger.plans import landed_files, lineage, runs
 from pointledger.session import concurrently
 from pointledger.sinks.lake import Lake
+from pointledger.sinks.zones import ZoneTable
 from tests import brute_force
 from tests.helpers import assert_same_rows, csv_files, csv_rows, data_files, rows_of, write_tables
 from tests.odd_tables import HEADERS
@@ -171,6 +173,38 @@ def test_run_files_keep_every_character_and_strays_are_named(spark, tmp_path):
     assert reported("ignored", "path") == ["loyalty/run_id=r0/notes.txt"]
 
 
+def test_many_tasks_write_the_one_file_of_a_large_run(spark, tmp_path, monkeypatch):
+    tasks, concat = [], filesystem.concat
+
+    def counting(session, sources, target):
+        tasks.append(len({source.rpartition("/part-")[2][:5] for source in sources[1:]}))
+        concat(session, sources, target)
+
+    monkeypatch.setattr(filesystem, "concat", counting)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    rows = session.range(0, 40_000, 1, 8).selectExpr("IF(id < 5, 'a/b', 'large') AS run_id", "id")
+    ZoneTable(session, str(tmp_path)).replace_runs_by_one_file(rows, rows)
+    assert max(tasks) > 1
+    small, large = csv_files(tmp_path)
+    assert small[0] == large[0] == ["id"] and len(small) == 6
+    assert sorted(int(n) for [n] in large[1:]) == list(range(5, 40_000))
+    assert {path.name for path in tmp_path.iterdir()} == {"run_id=a%2Fb", "run_id=large"}
+
+
+@pytest.mark.parametrize("joins", [True, False])
+def test_a_retry_replaces_the_one_file_of_its_own_runs(spark, tmp_path, monkeypatch, joins):
+    monkeypatch.setattr(filesystem, "can_concat", lambda *_: joins)
+    table = ZoneTable(spark, str(tmp_path))
+    rows = spark.range(6).selectExpr("concat('r', id % 3) AS run_id", "id")
+    table.replace_runs_by_one_file(rows.limit(0), rows)
+    assert csv_files(tmp_path) == [[["id"]]]
+    table.replace_runs_by_one_file(rows, rows)
+    table.replace_runs_by_one_file(rows.where("id = 0"), rows.where("run_id < 'r2'"))
+    assert [len(file) for file in csv_files(tmp_path)] == [2, 1, 3]
+    assert_same_rows(table.read(rows.schema), [("r0", 0), ("r2", 2), ("r2", 5)])
+
+
 def test_drift_equals_a_comparison_at_every_value(spark, tmp_path):
     draw = random.Random(1)
     values = [0, 1, 2, 3, 1000, 1001, 1002, 1003, 2**62, 2**62 + 1, 2**63 - 1]
