@@ -1,10 +1,11 @@
 """Find the passages of a corpus that may hold repeats, and the cell in which each must be checked.
 
-Every window of a text has an anchor: the smallest hash among its substrings of half the length (a
-minimizer; Roberts et al., 2004). Equal windows have equal anchors. A window whose anchor occurs in
-no other document is therefore unique, and all others are sent to the cell of their anchor's first
-occurrence. No repeat is lost, and since neighbouring anchors tend to have neighbouring first
-occurrences, copied text travels in long passages rather than window by window.
+Every window of a text has an anchor: the hash of a substring of about three fifths of its length,
+which the window's bytes alone select (a mod-minimizer; Groot Koerkamp and Pibiri, 2024). Equal
+windows have equal anchors. A window whose anchor occurs in no other document is therefore unique,
+and all others are sent to the cell of their anchor's first occurrence. No repeat is lost, and since
+neighbouring anchors tend to have neighbouring first occurrences, copied text travels in long
+passages rather than window by window.
 
 Any rule that gives one anchor one cell would do. The anchors that a sample shows to be hot get
 their cell beforehand, so their occurrences never have to meet in one task.
@@ -19,26 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointledger.llm.arrays import GOLDEN_RATIO, mix, over_runs, ranges, run_numbers, run_offsets
-from pointledger.llm.batches import (
-    Batches,
-    bytes_of,
-    chunks,
-    packed_columns,
-    records,
-    scatter,
-    unpack,
-)
+from pointledger.llm.batches import Batches, bytes_of, chunks, packed_columns, records
 from pointledger.llm.frames import shard_count, total
+from pointledger.llm.postings import scatter, unpack
 from pointledger.llm.storage import store
 
 # Windows that start at `start` and the following bytes of a document, with their anchor or cell.
 # An anchor is known by its shard and 32 more bits; a collision only adds a candidate.
+# Cells whose numbers collide are checked as one.
 _WINDOWS = [("row_no", "<i8"), ("start", "<i4"), ("windows", "<i4")]
 _ANCHORED = np.dtype([("anchor", "<i4"), *_WINDOWS])
-_ROUTED = np.dtype([("cell", "<i8"), *_WINDOWS])
+_ROUTED = np.dtype([("cell", "<i4"), *_WINDOWS])
 
 _CHUNK_BYTES = 8 << 20
 _CACHE_BYTES = 1 << 16
+_PLACE_MASK = (1 << 32) - 1
 _TEXT_BYTES_PER_SHARD = 8 << 20
 _CELL_SPAN = 1024
 _PASSAGE_WINDOWS = 2048
@@ -139,6 +135,12 @@ def _anchored(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _minimizers(data: np.ndarray, window: int) -> np.ndarray:
+    """The anchor of every window.
+
+    The place of the window's smallest short seed, modulo the number of places that an anchor can
+    have, selects it. So it moves in whole strides for as long as that seed stays the smallest.
+    """
+
     def chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         mixed = left * GOLDEN_RATIO
         mixed ^= mixed >> np.uint64(29)
@@ -146,14 +148,19 @@ def _minimizers(data: np.ndarray, window: int) -> np.ndarray:
         mixed *= GOLDEN_RATIO
         return mixed
 
-    length = (window + 1) // 2
-    hashes = _sliding(chain, data.astype(np.uint64), length)
-    return _sliding(np.minimum, hashes, window - length + 1)
+    stride = max(1, 3 * window // 7)
+    seed = max(1, window - 2 * stride + 1)
+    seeds = _sliding(chain, data.astype(np.uint64), seed)
+    places = np.arange(len(seeds))
+    keys = seeds.view(np.int64) & ~_PLACE_MASK | places
+    smallest = _sliding(np.minimum, keys, window - seed + 1) & _PLACE_MASK
+    starts = places[: len(smallest)]
+    shifts = (np.arange(window) % stride).take(smallest - starts)
+    return _sliding(chain, seeds, window - stride + 1, covered=seed).take(starts + shifts)
 
 
-def _sliding(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
-    """Combine every `width` consecutive values, from halves that may overlap."""
-    covered = 1
+def _sliding(combine: Callable, values: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
+    """Widen values that stand for `covered` places each to `width`, by halves that may overlap."""
     while covered < width:
         step = min(covered, width - covered)
         values, covered = combine(values[:-step], values[step:]), covered + step
@@ -174,7 +181,7 @@ def _shared(anchored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cell(row_no: np.ndarray, start: np.ndarray) -> np.ndarray:
-    return mix(row_no).view(np.int64) + start // _CELL_SPAN
+    return mix(row_no).astype(np.int32) + start // _CELL_SPAN
 
 
 def _routed(anchored: np.ndarray, cells: np.ndarray) -> np.ndarray:
@@ -198,6 +205,6 @@ def _join_neighbours(routed: np.ndarray, window: int) -> pa.Table:
             "row_no": routed["row_no"][firsts][run],
             "start": piece_starts.astype(np.int32),
             "length": (windows + window - 1).astype(np.int32),
-            "cell": routed["cell"][firsts][run],
+            "cell": routed["cell"][firsts][run].astype(np.int64),
         }
     )

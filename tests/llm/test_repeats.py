@@ -3,11 +3,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pointledger.llm import anchors, bwt
+from pointledger.llm import anchors, bwt, postings, repeats
+from pointledger.llm.arrays import mix
 from pointledger.llm.repeats import find_repeats, remove_repeats
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -21,6 +23,8 @@ from tests.llm.corpora import (
 )
 
 SHARDS = st.lists(st.text("ab\0", min_size=1, max_size=60), min_size=1, max_size=4)
+INTS = st.integers(0, 2**31 - 1)
+PLACES = st.lists(st.tuples(st.integers(-9, 9), st.integers(0, 2**63 - 1), INTS, INTS))
 
 
 def assert_plain(spark, rows, window, **options):
@@ -65,6 +69,42 @@ def test_hot_anchors_are_routed_without_meeting(spark, monkeypatch):
     assert len(found[0][0]) > 10
 
 
+def test_a_crowded_cell_is_shuffled_a_part_at_a_time(spark, monkeypatch):
+    shuffled, look_up = [], repeats.look_up
+    monkeypatch.setattr(repeats, "look_up", lambda *a: shuffled.append(a[0].count()) or look_up(*a))
+    monkeypatch.setattr(repeats, "_LEAST_WAVE_BYTES", 6000)
+    chance = random.Random(5)
+    notice = prose(chance, 20, "de")
+    rows = [(n, f"{prose(chance, 9)} {notice} {prose(chance, 9)}") for n in range(100)]
+    assert_plain(spark, rows, 50, cell_bytes=1500)
+    assert 0 < max(shuffled) <= 6000 < sum(shuffled)
+
+
+def test_anchors_take_less_room_than_their_text():
+    chance = random.Random(6)
+    texts = [prose(chance, 500).encode() for _ in range(200)]
+    batch = pa.record_batch({"row_no": np.arange(200) + (7 << 33), "text": texts})
+    packed = anchors.scatter(*anchors._anchored(batch, 50), shards=500)
+    assert packed.nbytes < 0.85 * sum(map(len, texts))
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(PLACES, st.integers(1, 5))
+def test_packed_places_come_back_unchanged(places, shards):
+    found = np.array(places, anchors._ANCHORED)
+    packed = postings.scatter(found, mix(found["anchor"]), shards)
+    assert sorted(postings.unpack(packed, found.dtype).tolist()) == sorted(places)
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.text("ab", min_size=70, max_size=110), st.integers(1, 70))
+def test_an_anchor_depends_on_its_window_alone(text, window):
+    data = np.frombuffer(text.encode(), np.uint8)
+    windows = np.lib.stride_tricks.sliding_window_view(data, window)
+    alone = [anchors._minimizers(one, window).item() for one in windows]
+    assert anchors._minimizers(data, window).tolist() == alone
+
+
 @pytest.mark.parametrize("window", [1, 11])
 def test_random_texts_full_of_overlaps(spark, window):
     chance = random.Random(window)
