@@ -4,12 +4,14 @@ Each stage takes a session, the documents that its predecessor kept and the data
 the last return the columns of their input. Odd rows are treated as each stage's operator says.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointledger.llm import jaccard_join, language_id, mixing, packing, queries, repeats
 from pointledger.llm.frames import unwrap, wrap
-from pointledger.llm.storage import store
+from pointledger.llm.storage import Scratch, store
 from pointledger.sources.tables import table_path
 
 
@@ -71,8 +73,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
+    """Apply the stages to `documents`. Each result is written as Parquet and read by the next.
+
+    An intermediate result gives up its room as soon as the next one is stored.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as held:
+        for stage in earlier:
+            with held.pop_all():
+                docs = held.enter_context(Scratch(spark)).store(stage(spark, docs, sf_dir))
+        return store(last(spark, docs, sf_dir))

@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from pointledger import filesystem
 from pointledger.llm import queries
 from pointledger.llm.storage import store
 from tests.llm.corpora import (
@@ -90,3 +91,17 @@ def test_packing_holds_every_copy_on_a_lap_of_its_own(outputs):
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_intermediate_results_give_up_their_room(spark, tmp_path, monkeypatch):
+    documents(spark, [(1, "text")]).write.parquet(str(tmp_path / "documents.parquet"))
+    files, present = [], []
+
+    def stage(spark, docs, _):
+        files.append(docs.inputFiles()[0])
+        present.append([filesystem.exists(spark, file) for file in files])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 4)
+    assert corpus_pipeline.run(spark, str(tmp_path)).first().text == "text"
+    assert present[-1] == [True, False, False, True]
