@@ -10,7 +10,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pointledger.datasets import DATASETS, Dataset
-from pointledger.session import task_count
+from pointledger.session import materialize, task_count
+
+MOST_BROADCAST_ROWS = 500_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -68,3 +70,13 @@ def look_up(rows: DataFrame, values: DataFrame, keys: list[str], how: str = "lef
     lets Spark broadcast it where its measured size allows.
     """
     return rows.join(values.hint("rebalance"), keys, how)
+
+
+def side_table(rows: DataFrame) -> DataFrame:
+    """Store the narrow, usually short side of a join, and broadcast it if it does prove short.
+
+    Spark guesses the size of a derived table from that of its source. By the time adaptive
+    execution knows better, the long side of the join has been shuffled.
+    """
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= MOST_BROADCAST_ROWS else stored

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pointledger.datasets import DATASETS, Dataset
 from pointledger.functions.money import or_zero, total
 from pointledger.operators import cleaning, staging
-from pointledger.operators.frames import for_each_dataset, look_up, only, small_frame, stack
+from pointledger.operators.frames import for_each_dataset, only, side_table, small_frame, stack
 from pointledger.plans.summaries import publish_summary
 from pointledger.session import concurrently, materialize
 from pointledger.sinks.increments import IncrementalTable
@@ -137,7 +137,7 @@ def parse_files(
 def sound_files(records: DataFrame) -> DataFrame:
     """The records of the files in which no record has a fault."""
     faulty = records.where(F.col("fault").isNotNull()).select("file_id").distinct()
-    return records.join(faulty, "file_id", "left_anti")
+    return records.join(side_table(faulty), "file_id", "left_anti")
 
 
 def failed_files(records: DataFrame) -> DataFrame:
@@ -149,7 +149,8 @@ def failed_files(records: DataFrame) -> DataFrame:
     )
     about = ["file_id", "run_id", "path", "faults"]
     return (
-        look_up(records.select("file_id", "position"), failed, ["file_id"], "inner")
+        records.select("file_id", "position")
+        .join(side_table(failed), "file_id")
         .groupBy(*about, "first.fault")
         .agg(F.count_if(F.col("position") <= F.col("first.position")).alias("record_no"))
         .select(*about, "record_no", "fault")

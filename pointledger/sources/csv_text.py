@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointledger.functions.parsing import null_if_missing
-from pointledger.operators.frames import share_out, with_computed
+from pointledger.operators.frames import share_out, side_table, with_computed
 from pointledger.session import materialize
 
 # A quote opens a quoted field only at the start of a field, and a lone CR is ordinary text.
@@ -32,6 +32,7 @@ LARGE_FILE_BYTES = 1 << 20
 LINES_PER_PIECE = 1_000
 # Spark reads up to 4,096 stored pieces at once, unless their row group ends earlier.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 2 << 20, "parquet.block.row.count.limit": 64}
+_DENSE_TEXT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -102,14 +103,14 @@ def records_of_pieces(pieces: DataFrame, kept: list[str]) -> DataFrame:
     so hands the rest of that record back to the piece in which it started.
     """
     piece, text, inside = ["file_id", "place"], F.col("text"), F.col("inside")
-    pieces = materialize(_with_notes(pieces), _SMALL_ROW_GROUPS)
+    pieces = materialize(_with_notes(pieces), _SMALL_ROW_GROUPS | _DENSE_TEXT)
     as_stored = F.when(F.col("padded"), F.left(text, F.length(text) - 1)).otherwise(text)
-    placed = pieces.join(_seams(pieces), piece).withColumn("text", as_stored)
+    placed = pieces.join(side_table(_seams(pieces)), piece).withColumn("text", as_stored)
     parts = F.sort_array(F.collect_list(F.struct("place", F.left(text, "overhang").alias("part"))))
     ending = F.array_join(parts["part"], "")
     handed_back = placed.where(inside).groupBy("file_id", "owner").agg(ending)
     own = F.when(inside, F.substr(text, F.col("overhang") + 1)).otherwise(text)
-    blocks = placed.join(handed_back.toDF(*piece, "ending"), piece, "left")
+    blocks = placed.join(side_table(handed_back.toDF(*piece, "ending")), piece, "left")
     records = with_computed(blocks, block=F.concat_ws("", own, "ending")).select(
         *kept, "number", "has_header", F.posexplode(_split_records(F.col("block")))
     )

@@ -5,6 +5,8 @@ import random
 import pytest
 
 from pointledger.datasets import LOYALTY
+from pointledger.plans import loading
+from pointledger.sinks.lake import Lake
 from pointledger.sources import csv_text, processed
 from tests.helpers import rows_of
 
@@ -44,3 +46,15 @@ def test_size_never_changes_the_records(spark, tmp_path, monkeypatch, tiny_split
     monkeypatch.setattr(processed, "STREAMED_BYTES", 0)
     monkeypatch.setattr(csv_text, "LINES_PER_PIECE", lines_per_piece)
     assert records() == held
+
+
+def test_a_load_shuffles_neither_text_nor_records(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    (tmp_path / "loyalty.csv").write_text("h\n" + "2024-01-01,ab12cde,US,1\n" * 3000)
+    records = processed.processed_records(session, tmp_path, LOYALTY, stream_all=True)
+    parsed = loading.parse_files(tmp_path, Lake(session), LOYALTY, stream_all=True)
+    for rows in (records, loading.sound_files(parsed)):
+        rows.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        assert rows.count() == 3000
