@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointledger.functions.money import ratio
-from pointledger.functions.times import day_of
 from pointledger.operators import activity
 from pointledger.operators.frames import with_computed
 from pointledger.operators.ranking import running_totals
@@ -66,7 +65,7 @@ def flag_unusual_accounts(
     A habit is compared among accounts with about as many observations, so a short history is not
     suspicious for being noisy. The score adds up an account's deviations like a distance.
     """
-    habits = materialize(user_habits(activity.user_hours(*read_staged(spark, data_dir))))
+    habits = materialize(user_habits(activity.user_hours_by_day(*read_staged(spark, data_dir))))
     norms = Lake(spark, output_root).keep("normal_habits", fit_norms(habits))
     return rank_accounts(habits, norms, threshold)
 
@@ -84,7 +83,7 @@ def user_habits(user_hours: DataFrame) -> DataFrame:
         **{name: F.sum(name) for name in ("loyalty_rows", "purchases", "revenue")},
     }
     users = (
-        user_hours.groupBy("user_id", day_of("hour_start"))
+        user_hours.groupBy("user_id", "event_day")
         .agg(*(value.alias(name) for name, value in sums.items()))
         .groupBy("user_id")
         .agg(F.count("*").alias("active_days"), *(F.sum(name).alias(name) for name in sums))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pointledger.functions.money import as_money, total
 from pointledger.functions.times import day_of, floor_hour
 from pointledger.operators.frames import stack
+from pointledger.operators.user_days import reduce_user_days
 
 COUNTS = ["loyalty_rows", "points", "purchases"]
 MEASURES = [*COUNTS, "revenue"]
@@ -38,31 +39,29 @@ def user_hours(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
     `pairing_rows` and `pairing_points` cover the loyalty rows exactly at `hour_start`, which are
     the only ones that the summary pairs with purchases.
     """
+    return user_hours_by_day(loyalty, purchases).drop("event_day")
+
+
+def user_hours_by_day(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
+    """`user_hours` with the `event_day` by which, with the user, they are cheap to group again."""
     on_the_hour = F.col("event_time") == F.col("hour_start")
-    return (
-        events(loyalty, purchases)
-        .withColumn("hour_start", floor_hour("event_time"))
-        .groupBy("user_id", "hour_start")
-        .agg(
-            *totals(),
-            total(F.when(on_the_hour, F.col("loyalty_rows"))).alias("pairing_rows"),
-            total(F.when(on_the_hour, F.col("points"))).alias("pairing_points"),
-        )
-    )
+    pairing = {
+        "pairing_rows": F.when(on_the_hour, F.col("loyalty_rows")),
+        "pairing_points": F.when(on_the_hour, F.col("points")),
+    }
+    rows = events(loyalty, purchases).withColumn("hour_start", floor_hour("event_time"))
+    sums = [*totals(), *(total(name).alias(name) for name in pairing)]
+    return reduce_user_days(rows.withColumns(pairing), "event_time", ["hour_start"], sums)
 
 
 def user_days(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
     """`MEASURES` per user and calendar day, with the day's first and last times."""
-    return (
-        events(loyalty, purchases)
-        .groupBy("user_id", day_of("event_time").alias("event_day"))
-        .agg(
-            *totals(),
-            F.min("event_time").alias("first_seen"),
-            F.max("event_time").alias("last_seen"),
-            F.min(F.when(F.col("purchases") > 0, F.col("event_time"))).alias("first_purchase"),
-        )
-    )
+    time = F.col("event_time")
+    bought_at = F.when(F.col("purchases") > 0, time)
+    times = {"first_seen": time, "last_seen": time, "first_purchase": bought_at}
+    extremes = [pick(name).alias(name) for pick, name in zip((F.min, F.max, F.min), times)]
+    rows = events(loyalty, purchases).withColumns(times)
+    return reduce_user_days(rows, "event_time", [], [*totals(), *extremes])
 
 
 def user_totals(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
