@@ -5,7 +5,7 @@ and the pairs are summed. So n purchases count an hour's points n times, and k l
 its revenue k times. The pairs are never built. Both tables are reduced to tallies in one
 aggregation and the tallies are multiplied, so a shared account with k rows and n purchases in an
 hour costs k + n instead of k * n. The plan has two shuffles and no join, and its windows see the
-tallies of one user and day.
+tallies of one user and day. In a large table only the busiest accounts pass through both shuffles.
 """
 
 from collections.abc import Sequence
@@ -25,6 +25,7 @@ from pointledger.functions.money import (
 )
 from pointledger.functions.times import day_of, floor_hour
 from pointledger.operators.frames import stack
+from pointledger.operators.user_days import USER_DAY, reduce_user_days
 
 KEY = ["app_date", "user_id", "country"]
 PURCHASE_MEASURES = ["purchases", "revenue", "without_id"]
@@ -49,7 +50,7 @@ def summarize(loyalty: DataFrame, purchases: DataFrame, points_once: bool = Fals
     purchase without a loyalty row at the start of its hour is left out. A purchase whose
     `transaction_id` is null brings its revenue but is not counted.
     """
-    return summarize_entries(entries(loyalty, purchases), points_once)
+    return _summarize_tallies(_day_tallies(entries(loyalty, purchases), MEASURES), points_once)
 
 
 def summarize_apart(loyalty: DataFrame, purchases: DataFrame, by: str) -> DataFrame:
@@ -86,8 +87,18 @@ def tally(rows: DataFrame, measures: Sequence[str] = tuple(MEASURES)) -> DataFra
 
 
 def summarize_entries(rows: DataFrame, points_once: bool = False) -> DataFrame:
-    """The summary of entries or tallies, which must be complete for each user and day in them."""
-    hours = _pair(tally(rows), PURCHASE_MEASURES)
+    """The summary of a batch of entries or tallies, complete for each user and day in them."""
+    return _summarize_tallies(tally(rows).withColumn("event_day", day_of("app_date")), points_once)
+
+
+def _day_tallies(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """`tally` for stored tables of any size, with each tally's `event_day`."""
+    sums = [F.sum(name).alias(name) for name in measures]
+    return reduce_user_days(rows, "app_date", ["app_date", "country"], sums)
+
+
+def _summarize_tallies(tallies: DataFrame, points_once: bool) -> DataFrame:
+    hours = _pair(tallies, PURCHASE_MEASURES)
     figures = _figures()
     return hours.select(
         *KEY,
@@ -106,7 +117,7 @@ def restatements(old_entries: DataFrame, new_entries: DataFrame) -> DataFrame:
     """
     old_measures = {f"old_{name}": F.col(name) for name in MEASURES}
     rows = stack([old_entries.withColumns(old_measures), new_entries])
-    both = tally(rows, [*MEASURES, *old_measures])
+    both = _day_tallies(rows, [*MEASURES, *old_measures])
     hours = _pair(both, [prefix + name for prefix in ("", "old_") for name in PURCHASE_MEASURES])
     existed = F.col("old_loyalty_rows").isNotNull()
     old, new = _figures("old_"), _figures()
@@ -126,7 +137,7 @@ def exact_report(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
     for name in ("points", "revenue"):
         parts[f"{name}_cents"], parts[f"{name}_rest"] = split_cents(F.col(name))
     split = entries(loyalty, purchases).withColumns(parts)
-    tallies = tally(split, ["loyalty_rows", "purchases", "without_id", *parts])
+    tallies = _day_tallies(split, ["loyalty_rows", "purchases", "without_id", *parts])
     hours = _pair(tallies, ["purchases", "without_id", "revenue_cents", "revenue_rest"])
     rows, bought = F.col("loyalty_rows"), F.col("purchases")
     paid = [F.col("revenue_cents"), F.col("revenue_rest")]
@@ -145,17 +156,14 @@ def exact_report(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def _user_day() -> WindowSpec:
-    return Window.partitionBy("user_id", "event_day")
+    return Window.partitionBy(*USER_DAY)
 
 
 def _pair(tallies: DataFrame, purchase_measures: Sequence[str]) -> DataFrame:
     """The loyalty tallies, each with the purchase measures of its user and time."""
     same_time = _user_day().orderBy("app_date").rangeBetween(Window.currentRow, Window.currentRow)
-    return (
-        tallies.withColumn("event_day", day_of("app_date"))
-        .withColumns({name: F.max(name).over(same_time) for name in purchase_measures})
-        .where(F.col("loyalty_rows").isNotNull())
-    )
+    paired = tallies.withColumns({name: F.max(name).over(same_time) for name in purchase_measures})
+    return paired.where(F.col("loyalty_rows").isNotNull())
 
 
 def _counted(prefix: str = "") -> Column:
