@@ -1,5 +1,6 @@
 """Withdrawing a faulty run from staging and from the published summary."""
 
+import hashlib
 from collections.abc import Mapping
 from urllib.parse import quote, unquote
 
@@ -22,6 +23,9 @@ _FIGURES = [name for name in summary.SCHEMA.names if name not in summary.KEY]
 _ORIGIN = [T.StructField("row_id", T.LongType()), T.StructField("run_id", T.StringType())]
 _RESTATED_BY = T.StructField("restated_by", T.ArrayType(T.StringType()))
 _RUN_DAYS = f"dataset string, run_id string, {DAY} date"
+# Days of users are hashed into so many slots, which bounds what a withdrawal broadcasts. A day that
+# merely shares a slot with an affected one is summarised again and comes out as it was.
+_SLOTS = 1 << 22
 
 
 def roll_back_run(
@@ -46,8 +50,8 @@ class RevocableSummary:
     """Staging and its summary, stored by day under `revocable/`, from which runs can be taken out.
 
     Beside them lie every run's own copy of each purchase, and an index of the days on which each
-    run has rows. A withdrawal reads and rewrites only those days. Each summary row lists in
-    `restated_by` the withdrawals that changed it.
+    run has rows. A withdrawal reads and rewrites only those days, and on them it summarises again
+    only the run's users. Each summary row lists in `restated_by` the withdrawals that changed it.
     """
 
     def __init__(self, lake: Lake):
@@ -70,7 +74,7 @@ class RevocableSummary:
         with concurrently(self.spark) as start:
             stagings = {d: start(self._stage, raw[d].where(is_valid), d) for d in DATASETS}
         days = for_each_dataset(lambda dataset: stagings[dataset].result())
-        rows = self._summarize(F.lit(True))
+        rows = _summarize(*(table.read() for table in self.staged.values()))
         with concurrently(self.spark) as start:
             start(days.write.mode("overwrite").parquet, self._path("run_days"))
             unchanged = F.array().cast(_RESTATED_BY.dataType)
@@ -85,10 +89,12 @@ class RevocableSummary:
             table.recover()
         is_own = F.col("run_id") == run_id
         days = self.spark.read.schema(_RUN_DAYS).parquet(self._path("run_days")).where(is_own)
+        is_touched = is_day_of(days)
+        affected = self._affected_slots(run_id, is_touched & is_own)
         with concurrently(self.spark) as start:
             start(_remove, self.staged[LOYALTY], is_own, is_day_of(only(days, LOYALTY)))
             start(self._withdraw_purchases, is_own, is_day_of(only(days, PURCHASES)))
-        self._restate(run_id, is_day_of(days))
+        self._restate(run_id, is_touched, affected)
         filesystem.touch(self.spark, self._path("withdrawn", f"run-{quote(run_id, safe='')}"))
 
     def withdrawn(self) -> list[str]:
@@ -116,18 +122,33 @@ class RevocableSummary:
         left = _staged_once(self.copies.read().where(is_touched), PURCHASES)
         table.rewrite(stack([gone, left.withColumn("removed", F.lit(False))]))
 
-    def _restate(self, run_id: str, is_touched: Column) -> None:
+    def _affected_slots(self, run_id: str, is_own: Column) -> DataFrame:
+        """The slots of a run's rows, stored before any is removed so that a retry knows them."""
+        edition = len(filesystem.names_in(self.spark, self._path("editions")))
+        folder = self._path("affected", f"{edition}-{hashlib.sha256(run_id.encode()).hexdigest()}")
+        if not filesystem.is_complete(self.spark, folder):
+            rows = stack(table.read() for table in (self.staged[LOYALTY], self.copies))
+            slots = rows.where(is_own).select(_slot().alias("slot")).distinct()
+            slots.write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema("slot bigint").parquet(folder)
+
+    def _restate(self, run_id: str, is_touched: Column, affected: DataFrame) -> None:
+        def part(table: DayTable, how: str) -> DataFrame:
+            days = table.read().where(is_touched)
+            return days.join(F.broadcast(affected), _slot() == F.col("slot"), how)
+
+        with concurrently(self.spark) as start:
+            left = [start(materialize, part(table, "semi")) for table in self.staged.values()]
         figures, new = F.struct(*_FIGURES), F.col("new")
-        rebuilt = self._summarize(is_touched).select(*summary.KEY, figures.alias("new"))
-        rows = self.summary.read().where(is_touched).join(rebuilt, summary.KEY, "left")
+        rebuilt = _summarize(*(rows.result() for rows in left))
+        rebuilt = rebuilt.select(*summary.KEY, figures.alias("new"))
+        rows = part(self.summary, "semi").join(rebuilt, summary.KEY, "left")
         noted = F.when(~new.eqNullSafe(figures), F.array_append("restated_by", run_id))
         restated_by = F.coalesce(noted, "restated_by").alias("restated_by")
         removed = new.isNull().alias("removed")
-        self.summary.rewrite(rows.select(*summary.KEY, "new.*", restated_by, removed))
-
-    def _summarize(self, is_wanted: Column) -> DataFrame:
-        loyalty, purchases = (table.read().where(is_wanted) for table in self.staged.values())
-        return summary.summarize(loyalty, purchases.drop("transaction_id"))
+        restated = rows.select(*summary.KEY, "new.*", restated_by, removed)
+        others = part(self.summary, "anti").withColumn("removed", F.lit(False))
+        self.summary.rewrite(stack([restated, others]))
 
     def _table(self, name: str, fields: list[T.StructField], time: str = "event_time") -> DayTable:
         return DayTable(self.spark, self._path(name), T.StructType(fields), time)
@@ -147,6 +168,14 @@ def _digest(rows: DataFrame) -> str:
     return "_".join(map(str, rows.select(F.count("*"), F.sum(hashes)).first()))
 
 
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("user_id", DAY), _SLOTS)
+
+
+def _summarize(loyalty: DataFrame, purchases: DataFrame) -> DataFrame:
+    return summary.summarize(loyalty, purchases.drop("transaction_id"))
+
+
 def _staged_once(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return staging.stage(cleaning.drop_copies(rows, dataset, order=["row_id"]), dataset)
 

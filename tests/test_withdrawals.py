@@ -61,6 +61,21 @@ def test_a_stopped_rollback_is_finished_and_later_rows_are_seen(spark, tmp_path)
     assert_same_rows(withdraw(spark, folder, root, "r3"), expected)
 
 
+def test_a_rollback_summarises_only_the_users_of_its_run_again(spark, tmp_path, monkeypatch):
+    bystander = (9, "r1", NOON, str(NOON), OTHER, "US", "4")
+    tables = RUNS | {"raw_loyalty": [*RUNS["raw_loyalty"], bystander]}
+    users, summarize = [], rollback.summary.summarize
+
+    def noting(loyalty, purchases):
+        users.append({row.user_id for row in loyalty.collect()})
+        return summarize(loyalty, purchases)
+
+    monkeypatch.setattr(rollback.summary, "summarize", noting)
+    rows = withdraw(spark, write_tables(tmp_path / "in", **tables), tmp_path / "out", "r2")
+    assert_same_rows(rows, [*WITHOUT_SECOND, (NOON, 4, 0, False)])
+    assert users == [{USER, OTHER}, {USER}]
+
+
 def bare(text: str | None) -> str | None:
     return brute_force.value((text or "").strip(" \t\r\n"))
 
